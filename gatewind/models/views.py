@@ -1,0 +1,54 @@
+"""The models computed on the fly from a folder of bronze tables, narrowed to their state columns.
+
+Reports and features take silver rows as DataFrames. A deployment passes them its stored tables; the
+queries that start from bronze pass them these.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gatewind.models import gold, silver
+from gatewind.sources.inputs import read_input
+
+
+def flight_rows(spark: SparkSession, data_dir: str, operations: bool = False) -> DataFrame:
+    """Cleaned rows of keyed flights, repeats included."""
+    flights = silver.keyed(silver.clean_flights(read_input(spark, data_dir, "bronze_flights"), operations))
+    return flights if operations else silver.flight_states(flights)
+
+
+def snapshots(spark: SparkSession, data_dir: str, operations: bool = False) -> DataFrame:
+    """The snapshot history of keyed flights."""
+    return silver.flight_snapshots(flight_rows(spark, data_dir, operations))
+
+
+def latest_flights(spark: SparkSession, data_dir: str, operations: bool = False) -> DataFrame:
+    """The current state of keyed flights."""
+    return silver.flight_latest(flight_rows(spark, data_dir, operations))
+
+
+def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned weather readings, replaced copies included."""
+    return silver.weather_states(silver.clean_weather(read_input(spark, data_dir, "bronze_weather")))
+
+
+def observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather history, one observation per airport and time."""
+    return silver.weather_observations(readings(spark, data_dir))
+
+
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows of keyed flights."""
+    return gold.training_rows(snapshots(spark, data_dir), observations(spark, data_dir))
+
+
+def newest_load(spark: SparkSession, data_dir: str, table: str = "bronze_flights") -> datetime | None:
+    """When a bronze table was last loaded, which is the clock of jobs that run on stored history."""
+    return read_input(spark, data_dir, table).selectExpr("max(loaded_at)").first()[0]
+
+
+def newest_loads(spark: SparkSession, data_dir: str) -> list[datetime]:
+    """The newest load time of each bronze table that has rows."""
+    loads = (newest_load(spark, data_dir, table) for table in ("bronze_flights", "bronze_weather"))
+    return [load for load in loads if load]
