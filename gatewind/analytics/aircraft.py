@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.functions.times import HOUR, MINUTE, period_number
-from gatewind.operators.timeline import running, with_adjacent
+from gatewind.operators.reshape import fenced
+from gatewind.operators.timeline import Timeline
 from gatewind.rules import IS_CANCELLED, IS_LATE
 
 # A delay is taken to carry over to a leg that is scheduled at most this much later.
@@ -49,6 +50,7 @@ def knock_on_chains(departures: DataFrame) -> DataFrame:
     place every leg at once, however long the chain is.
     """
     aircraft, order = ["aircraft_reg"], ["sched_dep_ts_utc", "flight_key"]
+    timeline = Timeline(aircraft, order)
     legs = departures.where(f"aircraft_reg IS NOT NULL AND NOT {IS_CANCELLED}").selectExpr(
         *aircraft, *order, "departure_airport_iata", "arrival_airport_iata", "dep_delay_min", f"{IS_LATE} AS is_late"
     )
@@ -56,11 +58,11 @@ def knock_on_chains(departures: DataFrame) -> DataFrame:
         "previous.is_late AND previous.arrival_airport_iata = departure_airport_iata AND departure_airport_iata != ''"
     ) & (F.expr("sched_dep_ts_utc - previous.sched_dep_ts_utc") <= F.lit(KNOCK_ON_LIMIT))
     delayed = (
-        with_adjacent(legs, aircraft, order, ["is_late", "arrival_airport_iata", "sched_dep_ts_utc"])
+        timeline.with_adjacent(legs, ["is_late", "arrival_airport_iata", "sched_dep_ts_utc"])
         .where("is_late")
         .select(*aircraft, *order, "dep_delay_min", F.when(continues, 0).otherwise(1).alias("chain"), F.lit(1).alias("leg"))
     )
-    numbered = running(delayed, aircraft, order, {"chain": F.sum, "leg": F.sum})
+    numbered = fenced(timeline.running(delayed, {"chain": F.sum, "leg": F.sum}))
     chains = numbered.groupBy(*aircraft, "chain").agg(
         F.expr("min_by(flight_key, leg) AS root_flight_key"),
         F.expr("min(leg) AS first_leg"),

@@ -57,22 +57,22 @@ def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each flight's snapshots into status periods with the times they were valid."""
-    return statuses.status_history(views.snapshots(spark, data_dir))
+    return statuses.status_history(*views.ordered_snapshots(spark, data_dir))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how flights move between statuses at each airport."""
-    return statuses.status_transitions(views.snapshots(spark, data_dir), views.latest_flights(spark, data_dir))
+    return statuses.status_transitions(*views.ordered_snapshots(spark, data_dir))
 
 
 def delay_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe how each flight's announced delay changed, and how much notice was given."""
-    return statuses.delay_revisions(views.snapshots(spark, data_dir))
+    return statuses.delay_revisions(*views.ordered_snapshots(spark, data_dir))
 
 
 def estimate_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each airline's announced delays are from the final ones, by hours ahead."""
-    return statuses.estimate_error_by_lead(views.snapshots(spark, data_dir), views.latest_flights(spark, data_dir))
+    return statuses.estimate_error_by_lead(views.snapshots(spark, data_dir))
 
 
 def board_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

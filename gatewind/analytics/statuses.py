@@ -1,36 +1,40 @@
-"""How flights change from snapshot to snapshot. The functions take the snapshots of keyed flights."""
+"""How flights change from snapshot to snapshot.
 
-from pyspark.sql import DataFrame, Window
+The functions take the snapshots of keyed flights. Those that walk through a flight's history accept an
+`order` from `silver.snapshot_order`; the default is safe for histories of any length.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.analytics.delays import SCHED_DATE
 from gatewind.functions.times import HOUR, MINUTE, elapsed, floor_time, minutes_between, whole_periods
-from gatewind.models.silver import flight_precedence
+from gatewind.models.silver import SNAPSHOT_ORDER, flight_precedence
 from gatewind.operators.latest import latest_per_key, top_per_key
-from gatewind.operators.timeline import running, with_adjacent
+from gatewind.operators.reshape import fenced
+from gatewind.operators.timeline import Timeline
 from gatewind.rules import DELAY_THRESHOLD_MIN, IS_CANCELLED, IS_COMPLETED, IS_LATE, POLL_WINDOW
 
-_FLIGHT, _LOAD_ORDER = ["flight_key"], ["loaded_at_ts_utc"]
 _STARTS_PERIOD = "(previous.status_normalized IS DISTINCT FROM status_normalized)"
 
 
-def _in_sequence(snapshots: DataFrame, *columns: str) -> DataFrame:
-    narrow = snapshots.selectExpr(*_FLIGHT, *_LOAD_ORDER, "status_normalized", *columns)
-    return with_adjacent(narrow, _FLIGHT, _LOAD_ORDER, ["status_normalized", *_LOAD_ORDER])
+def _in_sequence(snapshots: DataFrame, order: Timeline, *columns: str) -> DataFrame:
+    compared = ["status_normalized", "loaded_at_ts_utc"]
+    return order.with_adjacent(snapshots.selectExpr("flight_key", *compared, *columns), compared)
 
 
-def status_history(snapshots: DataFrame) -> DataFrame:
+def status_history(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> DataFrame:
     """One row per run of snapshots with the same status, with the load times between which it held."""
-    starts = _in_sequence(snapshots).selectExpr(
-        *_FLIGHT,
-        *_LOAD_ORDER,
+    starts = _in_sequence(snapshots, order).selectExpr(
+        "flight_key",
+        "loaded_at_ts_utc",
         "status_normalized",
         f"int({_STARTS_PERIOD}) AS period_no",
         "nullif(previous.status_normalized, status_normalized) AS previous_status",
         "IF(next.status_normalized != status_normalized, next.loaded_at_ts_utc, NULL) AS valid_to",
     )
     return (
-        running(starts, _FLIGHT, _LOAD_ORDER, {"period_no": F.sum})
+        order.running(starts, {"period_no": F.sum})
         .groupBy("flight_key", F.expr("int(period_no) AS period_no"), "status_normalized")
         .agg(
             F.expr("max(previous_status) AS previous_status"),
@@ -41,10 +45,10 @@ def status_history(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def status_changes(snapshots: DataFrame) -> DataFrame:
+def status_changes(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> DataFrame:
     """Every snapshot whose status differs from that of the one loaded before it."""
     return (
-        _in_sequence(snapshots, "dep_delay_min", "sched_dep_ts_utc")
+        _in_sequence(snapshots, order, "dep_delay_min", "sched_dep_ts_utc")
         .where("previous.status_normalized != status_normalized")
         .selectExpr(
             "flight_key",
@@ -58,34 +62,38 @@ def status_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def status_transitions(snapshots: DataFrame, latest: DataFrame) -> DataFrame:
+def status_transitions(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> DataFrame:
     """Per airport, how often flights move from one status to another, and how long they stayed before."""
-    period_starts = _in_sequence(snapshots).where(_STARTS_PERIOD)
-    moves = (
-        _in_sequence(period_starts)
-        .where("previous IS NOT NULL")
-        .withColumn("minutes_before", elapsed("previous.loaded_at_ts_utc", "loaded_at_ts_utc", MINUTE))
-        .selectExpr("flight_key", "previous.status_normalized AS from_status", "status_normalized AS to_status", "minutes_before")
+    # The last snapshot stays even if it starts no period, because it names the flight's airport.
+    starts = _in_sequence(snapshots, order, "departure_airport_iata").where(f"{_STARTS_PERIOD} OR next IS NULL")
+    per_flight = (
+        _in_sequence(starts, order, "departure_airport_iata")
+        .withColumn("minutes", elapsed("previous.loaded_at_ts_utc", "loaded_at_ts_utc", MINUTE))
+        .groupBy("flight_key", F.expr("previous.status_normalized AS from_status"), F.expr("status_normalized AS to_status"))
+        .agg(
+            F.expr("count(*) AS moves"),
+            F.expr("sum(minutes) AS minutes"),
+            F.expr("max(IF(next IS NULL, departure_airport_iata, NULL)) AS last_airport"),
+        )
+        .withColumn("departure_airport_iata", F.expr("max(last_airport) OVER (PARTITION BY flight_key)"))
     )
     counted = (
-        moves.join(latest.select("flight_key", "departure_airport_iata"), "flight_key")
+        per_flight.where("from_status != to_status")
         .groupBy("departure_airport_iata", "from_status", "to_status")
-        .agg(
-            F.expr("count(*) AS transitions"),
-            F.expr("count(DISTINCT flight_key) AS flights"),
-            F.expr("avg(minutes_before) AS mean_minutes_before"),
-        )
+        .agg(F.expr("sum(moves) AS transitions"), F.expr("count(*) AS flights"), F.expr("sum(minutes) AS minutes"))
+    )
+    return counted.selectExpr(
+        "* EXCEPT (minutes)",
+        "transitions / sum(transitions) OVER (PARTITION BY departure_airport_iata, from_status) AS transition_share",
+        "minutes / transitions AS mean_minutes_before",
     )
-    share = "transitions / sum(transitions) OVER (PARTITION BY departure_airport_iata, from_status)"
-    return counted.selectExpr(*counted.columns[:-1], f"{share} AS transition_share", "mean_minutes_before")
 
 
-def delay_revisions(snapshots: DataFrame) -> DataFrame:
+def delay_revisions(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> DataFrame:
     """Per flight, how its announced delay changed and how much notice of a delay was given."""
-    narrow = snapshots.selectExpr(*_FLIGHT, *_LOAD_ORDER, "dep_delay_min", "sched_dep_ts_utc")
     reported_late_at = f"IF({IS_LATE}, loaded_at_ts_utc, NULL)"
     return (
-        with_adjacent(narrow, _FLIGHT, _LOAD_ORDER, ["dep_delay_min"])
+        order.with_adjacent(snapshots, ["dep_delay_min"])
         .withColumn("notice_min", minutes_between("loaded_at_ts_utc", "sched_dep_ts_utc"))
         .groupBy("flight_key")
         .agg(
@@ -101,13 +109,17 @@ def delay_revisions(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def estimate_error_by_lead(snapshots: DataFrame, latest: DataFrame) -> DataFrame:
+def estimate_error_by_lead(snapshots: DataFrame) -> DataFrame:
     """Per airline and whole hours ahead: how far announced delays were from those of completed flights."""
-    finals = latest.where(IS_COMPLETED).selectExpr(
-        "flight_key", "airline_iata", "dep_delay_min AS final_delay", "loaded_at_ts_utc AS final_load"
+    used = ("flight_key", "loaded_at_ts_utc", "sched_dep_ts_utc", "dep_delay_min", "status_normalized", "airline_iata")
+    history = fenced(snapshots.selectExpr(*used))
+    finals = (
+        latest_per_key(history, ["flight_key"], ["loaded_at_ts_utc"])
+        .where(IS_COMPLETED)
+        .selectExpr("flight_key", "airline_iata", "dep_delay_min AS final_delay", "loaded_at_ts_utc AS final_load")
     )
     return (
-        snapshots.where("loaded_at_ts_utc <= sched_dep_ts_utc")
+        history.where("loaded_at_ts_utc <= sched_dep_ts_utc")
         .drop("airline_iata")
         .join(finals, "flight_key")
         .where("loaded_at_ts_utc < final_load")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.analytics.delays import figures
-from gatewind.functions.times import time_literal
-from gatewind.operators.timeline import folded, running, with_adjacent
+from gatewind.functions.times import DAY, time_literal
+from gatewind.operators.timeline import Timeline, folded
 from gatewind.rules import IS_BAD_WEATHER, IS_CANCELLED, IS_COMPLETED, OBSERVATION_LIFETIME
 from gatewind.sources.scratch import materialize
 
@@ -111,17 +111,19 @@ def bad_weather_spells(observations: DataFrame, latest: DataFrame) -> DataFrame:
     series = observations.where("airport_iata != ''").selectExpr(*airport, "obs_ts_utc AS at", f"{IS_BAD_WEATHER} AS is_bad")
     continues = F.expr("previous.is_bad") & (F.expr("at - previous.at") <= lifetime)
     bad = (
-        with_adjacent(series, airport, ["at"], ["at", "is_bad"])
+        Timeline(airport, ["at"], DAY)
+        .with_adjacent(series, ["at", "is_bad"])
         .where("is_bad")
         .withColumn("started_at", F.when(continues, None).otherwise(F.col("at")))
         .withColumn("ended_at", F.least("next.at", F.col("at") + lifetime))
         .drop("previous", "next")
     )
     departures = latest.groupBy(F.expr("departure_airport_iata AS airport_iata"), F.expr("sched_dep_ts_utc AS at"))
-    timeline = bad.unionByName(departures.agg(*figures(*counts)), allowMissingColumns=True)
+    both = bad.unionByName(departures.agg(*figures(*counts)), allowMissingColumns=True)
     # Observations have no `flights`, so they sort before the flights of the same instant.
     return (
-        running(timeline, airport, ["at", "flights"], {"started_at": F.max, "ended_at": F.max})
+        Timeline(airport, ["at", "flights"], DAY)
+        .running(both, {"started_at": F.max, "ended_at": F.max})
         .where("at < ended_at")
         .groupBy(*airport, "started_at")
         .agg(

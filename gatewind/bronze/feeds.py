@@ -53,58 +53,56 @@ class Feed:
         """The bronze types of the feed's fields, by lower-case name."""
         return {name.lower(): type_ for name, type_ in self.provider_fields.items()}
 
+    def parsed(self, landed: DataFrame) -> DataFrame:
+        """Every landed row with its fields in their bronze types, its `row_hash`, and its text in `raw`.
+
+        Fields are picked by name: absent ones are null, and other columns are ignored.
+        """
+        present = {name.lower(): name for name in landed.columns}
+        text = [f"CAST({present.get(name, 'NULL')} AS {type_}) AS {name}" for name, type_ in untyped(self.fields).items()]
+        rows = landed.selectExpr("source_file", "landed_at", f"struct({', '.join(text)}) AS raw")
+        return rows.withColumns(self._typed).withColumn("row_hash", self._row_hash)
+
+    def accepted(self, landed: DataFrame, loaded_at: str = "landed_at") -> DataFrame:
+        """The loadable rows in the bronze schema. `loaded_at` is SQL over `landed_at` and the typed fields."""
+        sound = self.parsed(landed).where(" AND ".join(f"NOT {self._fails(name)}" for name in self._strict_fields))
+        return sound.selectExpr(*self.fields, "source_file", f"{loaded_at} AS loaded_at", "row_hash")
+
+    def rejected(self, landed: DataFrame) -> DataFrame:
+        """The rows that cannot be loaded, whole and untouched, with `bad_column`, `raw_value` and `reason`."""
+        faulty = self.parsed(landed).where(" OR ".join(map(self._fails, self._strict_fields)))
+        return faulty.withColumn("fault", self._first_fault).selectExpr("source_file", "landed_at", "raw.*", "fault.*")
+
+    @property
+    def _strict_fields(self) -> list[str]:
+        return [name for name, type_ in self.fields.items() if type_.startswith(("boolean", *_NUMERIC_TYPES))]
+
+    def _fails(self, name: str) -> str:
+        return f"({name} IS NULL)" if name in self.required else f"(raw.{name} IS NOT NULL AND {name} IS NULL)"
+
     @cached_property
-    def typed(self) -> dict[str, Column]:
-        """Each landed text field converted to its bronze type."""
-        landed_types = untyped(self.fields)
-        return {
-            name: F.expr(name) if type_ == landed_types[name] else parse_as(F.expr(name), type_)
-            for name, type_ in self.fields.items()
-        }
+    def _typed(self) -> dict[str, Column]:
+        return {name: parse_as(F.expr(f"raw.{name}"), type_) for name, type_ in self.fields.items()}
 
     @cached_property
-    def row_hash(self) -> Column:
-        """The hash of a landed row's uncleaned identity fields."""
+    def _row_hash(self) -> Column:
         writers: dict[str, Callable[[str], Column]] = {
             "string": F.expr,
-            "timestamp_ntz": lambda name: millisecond_text(self.typed[name]),
-            "double": lambda name: parse_decimal(F.expr(name), _HASHED_COORDINATE).cast("string"),
+            "timestamp_ntz": millisecond_text,
+            "double": lambda name: parse_decimal(F.expr(f"raw.{name}"), _HASHED_COORDINATE).cast("string"),
         }
         return identity_hash(*(writers[self.fields[name]](name) for name in self.identity))
 
     @cached_property
-    def fault(self) -> Column:
-        """A struct of `bad_column`, `raw_value` and `reason` for a landed row's first fault, or null."""
-        strict = [name for name, type_ in self.fields.items() if type_.startswith(("boolean", *_NUMERIC_TYPES))]
-        return F.coalesce(*map(self._fault_in, strict))
-
-    def accepted(self, landed: DataFrame, loaded_at: Column | None = None) -> DataFrame:
-        """The loadable rows in the bronze schema. The load time defaults to `landed_at`."""
-        lineage = {"loaded_at": F.expr("landed_at") if loaded_at is None else loaded_at, "row_hash": self.row_hash}
-        sound = self._as_text(landed).where(self.fault.isNull())
-        return sound.withColumns({**self.typed, **lineage}).selectExpr(*self.fields, "source_file", *lineage)
-
-    def rejected(self, landed: DataFrame) -> DataFrame:
-        """The rows that cannot be loaded, whole and untouched, with the field at fault and the reason."""
-        rows = self._as_text(landed)
-        return rows.withColumn("fault", self.fault).where("fault IS NOT NULL").selectExpr(*rows.columns, "fault.*")
-
-    def _as_text(self, landed: DataFrame) -> DataFrame:
-        """The feed's fields picked by name and as text. Absent ones are null, and others are ignored."""
-        present = {name.lower(): name for name in landed.columns}
-        fields = [f"CAST({present.get(name, 'NULL')} AS {type_}) AS {name}" for name, type_ in untyped(self.fields).items()]
-        return landed.selectExpr("source_file", "landed_at", *fields)
-
-    def _fault_in(self, name: str) -> Column:
-        text = F.expr(name)
-        fails = self.typed[name].isNull()
-        reason = F.when(text.isNull(), "missing")
-        if self.fields[name].startswith(_NUMERIC_TYPES):
-            reason = reason.when(is_numeral(text), "overflow")
-        fault = F.struct(
-            F.lit(name).alias("bad_column"), text.alias("raw_value"), reason.otherwise("invalid").alias("reason")
-        )
-        return F.when(fails if name in self.required else text.isNotNull() & fails, fault)
+    def _first_fault(self) -> Column:
+        def fault(name: str) -> Column:
+            text = F.expr(f"raw.{name}")
+            overflows = is_numeral(text) if self.fields[name].startswith(_NUMERIC_TYPES) else F.lit(False)
+            reason = F.when(text.isNull(), "missing").when(overflows, "overflow").otherwise("invalid")
+            details = F.struct(F.lit(name).alias("bad_column"), text.alias("raw_value"), reason.alias("reason"))
+            return F.when(F.expr(self._fails(name)), details)
+
+        return F.coalesce(*map(fault, self._strict_fields))
 
 
 FLIGHTS = Feed(

@@ -3,7 +3,7 @@
 import logging
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewind.bronze.feeds import FEEDS, Feed
@@ -38,9 +38,7 @@ def unloaded(landed: DataFrame, loaded: DataFrame) -> DataFrame:
     return landed.join(repeated.join_side(), "source_file", "left_anti") if repeated.row_count else landed
 
 
-def load_files(
-    lake: Lakehouse, feed: Feed, landed: DataFrame, loaded_at: Column | None = None, progress: Progress | None = None
-) -> DataFrame:
+def load_files(lake: Lakehouse, feed: Feed, landed: DataFrame, progress: Progress | None = None) -> DataFrame:
     """Append the accepted rows of whole files in one commit, and return them as read back.
 
     Rejected rows are quarantined first and once per delivery of a file, so a load that stops between
@@ -49,7 +47,7 @@ def load_files(
     bronze = lake.table(feed.table)
     before = bronze.version().number
     lake.table(feed.quarantine).append_missing(feed.rejected(landed), ["source_file", "landed_at"])
-    bronze.append(feed.accepted(landed, loaded_at), progress)
+    bronze.append(feed.accepted(landed), progress)
     return bronze.added_after(before)
 
 

@@ -58,16 +58,16 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_flight_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the time text of every landed flight row into UTC times, zoned local times and dates."""
     temporal = ("timestamp_ntz", "date", ZONED_TIME)
-    times = {name: FLIGHTS.typed[name] for name, type_ in FLIGHTS.fields.items() if type_ in temporal}
-    parsed = read_input(spark, data_dir, "landed_flights").withColumns(times)
+    times = [name for name, type_ in FLIGHTS.fields.items() if type_ in temporal]
+    parsed = FLIGHTS.parsed(read_input(spark, data_dir, "landed_flights"))
     return plain_types(parsed.selectExpr("source_file", "number", *times))
 
 
 def landed_row_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often, and in how many files, each row identity of both feeds was landed."""
     hashes = concat_batches(
-        read_input(spark, data_dir, f"landed_{feed.subject}").select(
-            F.lit(feed.name).alias("feed"), feed.row_hash.alias("row_hash"), "source_file"
+        feed.parsed(read_input(spark, data_dir, f"landed_{feed.subject}")).selectExpr(
+            f"'{feed.name}' AS feed", "row_hash", "source_file"
         )
         for feed in FEEDS
     )

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from gatewind.functions.times import MINUTE, WEEK, floor_time
 from gatewind.models.gold import flights_at_cutoff
+from gatewind.models.silver import FLIGHT_STATE, SNAPSHOT_ORDER
 from gatewind.operators.intervals import fold_covering, sum_covering
-from gatewind.operators.timeline import with_adjacent
+from gatewind.operators.reshape import fenced
+from gatewind.operators.timeline import Timeline
 from gatewind.rules import IS_CANCELLED, IS_LATE, LABEL_HORIZON, PREDICTION_LEAD
-from gatewind.sources.scratch import materialize
 
 HISTORY_SPAN = WEEK
 
@@ -29,7 +30,7 @@ def recent_delay_rates(labelled_flights: DataFrame) -> DataFrame:
     """The delayed share of the airport's and the airline's flights whose label closed in the past week."""
     scopes = {"airport": "'airport ' || departure_airport_iata", "airline": "'airline ' || airline_iata"}
     columns = ("flight_key", "cutoff_ts_utc", "sched_dep_ts_utc", "departure_airport_iata", "airline_iata", "is_delayed_15")
-    flights = materialize(labelled_flights.selectExpr(*columns), "labelled_flights")
+    flights = fenced(labelled_flights.selectExpr(*columns))
     closed_at = F.col("sched_dep_ts_utc") + LABEL_HORIZON
     history = flights.withColumns({"since": closed_at, "until": closed_at + HISTORY_SPAN}).selectExpr(
         f"explode(array({', '.join(scopes.values())})) AS key", "since", "until", "1 AS flights", "is_delayed_15 AS delayed"
@@ -46,19 +47,19 @@ def recent_delay_rates(labelled_flights: DataFrame) -> DataFrame:
     return sum_covering(flights, lookups, history, ["flights", "delayed"]).selectExpr("flight_key", "cutoff_ts_utc", *rates)
 
 
-def congestion(snapshots: DataFrame) -> DataFrame:
+def congestion(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> DataFrame:
     """How many other departures were planned around each flight at its airport, and how many ran late."""
     early = _early_snapshots(snapshots, CONGESTION_SPAN)
-    states = (
-        _relevant_cutoffs(early, -CONGESTION_SPAN, CONGESTION_SPAN)
+    states = fenced(
+        _relevant_cutoffs(early, order, -CONGESTION_SPAN, CONGESTION_SPAN)
         .where(f"NOT {IS_CANCELLED}")
         .selectExpr("flight_key AS own_key", "departure_airport_iata AS key", "since", "until", "1 AS planned", f"int({IS_LATE}) AS late")
     )
-    states = materialize(states, "known_states")
     is_own_state = "own_key = flight_key AND key = departure_airport_iata AND since <= cutoff_ts_utc AND cutoff_ts_utc < until"
     lookups = {"around": ("departure_airport_iata", "cutoff_ts_utc")}
+    flights = flights_at_cutoff(early).select("flight_key", *lookups["around"])
     return (
-        sum_covering(flights_at_cutoff(early), lookups, states, ["planned", "late"])
+        sum_covering(flights, lookups, states, ["planned", "late"])
         .join(states, F.expr(is_own_state), "left")
         .selectExpr(
             "flight_key",
@@ -69,18 +70,18 @@ def congestion(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def inbound_aircraft(snapshot_operations: DataFrame) -> DataFrame:
+def inbound_aircraft(snapshot_operations: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> DataFrame:
     """The known status and delay of the leg that each flight's aircraft was to fly before it.
 
     Aircraft get swapped, so a leg counts only while its known state names the aircraft. The latest
     scheduled minute wins, then the smallest key.
     """
-    early = _early_snapshots(snapshot_operations, INBOUND_SPAN)
+    early = _early_snapshots(snapshot_operations, INBOUND_SPAN, "aircraft_reg")
     leg = "struct(TIMESTAMP_NTZ '1970-01-01' - sched_minute AS age, flight_key, status_normalized, dep_delay_min) AS leg"
-    states = _relevant_cutoffs(early, MINUTE, INBOUND_SPAN).selectExpr("aircraft_reg AS key", "since", "until", leg)
-    flights = flights_at_cutoff(early, carry=["aircraft_reg"])
+    states = _relevant_cutoffs(early, order, MINUTE, INBOUND_SPAN).selectExpr("aircraft_reg AS key", "since", "until", leg)
     lookups = {"inbound": ("aircraft_reg", "cutoff_ts_utc")}
-    return fold_covering(flights, lookups, materialize(states, "known_states"), {"leg": F.min}, INBOUND_SPAN).selectExpr(
+    flights = flights_at_cutoff(early, carry=["aircraft_reg"]).select("flight_key", *lookups["inbound"])
+    return fold_covering(flights, lookups, states, {"leg": F.min}, INBOUND_SPAN).selectExpr(
         "flight_key",
         "cutoff_ts_utc",
         "aircraft_reg",
@@ -90,13 +91,14 @@ def inbound_aircraft(snapshot_operations: DataFrame) -> DataFrame:
     )
 
 
-def _early_snapshots(snapshots: DataFrame, latest_offset: timedelta) -> DataFrame:
+def _early_snapshots(snapshots: DataFrame, latest_offset: timedelta, *carry: str) -> DataFrame:
     """The snapshots loaded before the cutoff of a flight scheduled up to `latest_offset` after their own."""
-    dated = snapshots.withColumn("sched_minute", floor_time("sched_dep_ts_utc", MINUTE))
-    return dated.where(F.expr("loaded_at_ts_utc - sched_minute") < F.lit(latest_offset + MINUTE - PREDICTION_LEAD))
+    narrow = snapshots.selectExpr("flight_key", "loaded_at_ts_utc", *FLIGHT_STATE, *carry)
+    is_early = F.expr("loaded_at_ts_utc - sched_minute") < F.lit(latest_offset + MINUTE - PREDICTION_LEAD)
+    return fenced(narrow.withColumn("sched_minute", floor_time("sched_dep_ts_utc", MINUTE)).where(is_early))
 
 
-def _relevant_cutoffs(snapshots: DataFrame, earliest_offset: timedelta, latest_offset: timedelta) -> DataFrame:
+def _relevant_cutoffs(snapshots: DataFrame, order: Timeline, earliest_offset: timedelta, latest_offset: timedelta) -> DataFrame:
     """Add the cutoffs from `since` to before `until` at which a snapshot counts for another flight.
 
     It must be its flight's newest state then, and the other flight's scheduled minute must lie between
@@ -107,5 +109,5 @@ def _relevant_cutoffs(snapshots: DataFrame, earliest_offset: timedelta, latest_o
         "since": F.greatest("loaded_at_ts_utc", own_cutoff + earliest_offset),
         "until": F.least("next.loaded_at_ts_utc", own_cutoff + (latest_offset + MINUTE)),
     }
-    in_order = with_adjacent(snapshots, ["flight_key"], ["loaded_at_ts_utc"], ["loaded_at_ts_utc"])
+    in_order = order.with_adjacent(snapshots, ["loaded_at_ts_utc"])
     return in_order.withColumns(bounds).where("since < until")

@@ -33,7 +33,8 @@ def known_at_cutoff(flights: DataFrame, readings: DataFrame) -> DataFrame:
         f"""stack(2, greatest(obs_ts_utc, loaded_at_ts_utc), {ranked}, NULL,
                      obs_ts_utc, NULL, struct(obs_ts_utc, loaded_at_ts_utc)) AS (at, known, in_gold)""",
     )
-    return fold_as_of(flights, {"weather": _AT_CUTOFF}, events, {"known": F.max, "in_gold": F.max}).selectExpr(
+    asking = flights.select("flight_key", *_AT_CUTOFF)
+    return fold_as_of(asking, {"weather": _AT_CUTOFF}, events, {"known": F.max, "in_gold": F.max}).selectExpr(
         "flight_key",
         "cutoff_ts_utc",
         *weather_features("weather.known"),
@@ -58,7 +59,8 @@ def trend(flights: DataFrame, observations: DataFrame) -> DataFrame:
         "airport_iata AS key", "obs_ts_utc AS since", *(f"{value} AS {name}" for name, (_, value) in parts.items())
     ).withColumn("until", F.col("since") + TREND_SPAN)
     folds = {name: fold for name, (fold, _) in parts.items()}
-    return fold_covering(flights, {"span": _AT_CUTOFF}, spans, folds, TREND_SPAN, TREND_SPAN).selectExpr(
+    asking = flights.select("flight_key", *_AT_CUTOFF)
+    return fold_covering(asking, {"span": _AT_CUTOFF}, spans, folds, TREND_SPAN, TREND_SPAN).selectExpr(
         "flight_key",
         "cutoff_ts_utc",
         "coalesce(span.observations, 0) AS observations",

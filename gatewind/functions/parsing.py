@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gatewind.functions.times import MINUTE, utc_instant
+from gatewind.functions.times import MINUTE, utc_instant, whole_periods
 from gatewind.schemas import ZONED_TIME
 
 # The accepted spellings of a flag, in lower case.
@@ -16,9 +16,11 @@ _ZONE = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
 # Captures the clock reading. A zone may follow a time of day, but not a bare date.
 _TIME_TEXT = rf"^ *({_DATE}(?:{_CLOCK}|(?= *\z)))(?:{_ZONE})? *\z"
 
-_NUMERAL = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
-# Numerals that are or round to zero, but whose exponent is too extreme for a decimal cast.
-_VANISHING = r"^ *[+-]?(?:[0.]++[eE]|[\d.]++[eE]-0*+\d{5})"
+_MANTISSA = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)"
+_NUMERAL = rf"{_MANTISSA}(?:[eE][+-]?\d++)? *\z"
+# A decimal cast cannot take extreme exponents. Such a numeral overflows, unless it is or rounds to zero.
+_CASTABLE = rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})? *\z"
+_VANISHING = rf"(?:^ *[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++|{_MANTISSA}[eE]-0*+\d{{5,}}) *\z"
 
 
 def parse_utc_time(text: Column) -> Column:
@@ -37,15 +39,19 @@ def parse_date(text: Column) -> Column:
 
 def parse_local_time(text: Column) -> Column:
     """ISO-style text as a struct of its `instant` and its `offset_min` from UTC; no zone means 0."""
-    reading, offset = parse_utc_time(text), _offset_minutes(text)
-    instant = utc_instant(reading - offset * F.lit(MINUTE))
-    return F.when(reading.isNotNull(), F.struct(instant.alias("instant"), offset.alias("offset_min")))
+    reading = parse_utc_time(text)
+    in_utc = reading - _offset_minutes(text) * F.lit(MINUTE)
+    parts = {"instant": utc_instant(in_utc), "offset_min": whole_periods(in_utc, reading, MINUTE).cast("int")}
+    # Both parts are null for bad text. Unlike a CASE, this form lets Spark parse the text only once.
+    unknown = F.expr("struct(timestamp(NULL) AS instant, int(NULL) AS offset_min)")
+    return F.nullif(F.struct(*(value.alias(name) for name, value in parts.items())), unknown)
 
 
-def _offset_minutes(valid_text: Column) -> Column:
-    zone = F.substring(F.rtrim(valid_text), -len("+HH:mm"), len("+HH:mm"))
-    minutes = F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")
-    return F.when(zone.like("+__:__"), minutes).when(zone.like("-__:__"), -minutes).otherwise(0)
+def _offset_minutes(text: Column) -> Column:
+    ending = F.right(F.rtrim(text), F.lit(len("+HH:mm")))
+    is_offset = F.left(ending, F.lit(1)).isin("+", "-") & text.contains(":")
+    hhmm = F.when(is_offset, F.replace(ending, F.lit(":")).try_cast("int")).otherwise(0)
+    return (hhmm / 100).cast("int") * 60 + hhmm % 100
 
 
 def parse_flag(text: Column) -> Column:
@@ -67,8 +73,8 @@ def parse_double(text: Column) -> Column:
 
 def parse_decimal(text: Column, decimal_type: str) -> Column:
     """A numeral rounded half away from zero to a decimal type; null if the result does not fit."""
-    value = F.when(text.rlike(_VANISHING), "0").otherwise(text)
-    return F.when(is_numeral(text), value.try_cast(decimal_type))
+    value = F.when(text.rlike(_CASTABLE), text.try_cast(decimal_type))
+    return F.coalesce(value, F.when(text.rlike(_VANISHING), F.lit(0).cast(decimal_type)))
 
 
 def parse_bigint(text: Column) -> Column:
@@ -87,7 +93,7 @@ _PARSERS = {
 
 def parse_as(text: Column, data_type: str) -> Column:
     """Text converted to a bronze column type by the parser for that type."""
-    if data_type == "string":
+    if data_type in ("string", "array<string>"):
         return text
     if data_type == ZONED_TIME:
         return parse_local_time(text)

@@ -81,21 +81,25 @@ def utc_instant(time: Column | str) -> Column:
     return F.timestamp_micros(whole_periods(time_literal(_UNIX_EPOCH), time, MICROSECOND))
 
 
-def _text(time: Column | str, layout: str) -> Column:
-    return F.substring(as_column(time).cast("string"), 1, len(layout))
-
-
 def minute_stamp(time: Column | str) -> Column:
     """A time written like 202602031305."""
-    return F.translate(_text(time, "yyyy-MM-dd HH:mm"), "- :", "")
+    time = as_column(time)
+    digits = F.year(time).cast("bigint")
+    for field in (F.month, F.dayofmonth, F.hour, F.minute):
+        digits = digits * 100 + field(time)
+    return F.lpad(digits.cast("string"), len("yyyyMMddHHmm"), "0")
 
 
 def iso_seconds(time: Column | str) -> Column:
     """A time written like 2026-02-03T13:05:00Z."""
-    return F.concat(F.translate(_text(time, "yyyy-MM-dd HH:mm:ss"), " ", "T"), F.lit("Z"))
+    return F.concat(F.replace(_seconds_text(time), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def millisecond_text(time: Column | str) -> Column:
     """A time written like 2026-02-03 13:05:00.000."""
     millis = (period_number(time, MILLISECOND) % 1000).cast("string")
-    return F.concat(_text(time, "yyyy-MM-dd HH:mm:ss"), F.lit("."), F.lpad(millis, 3, "0"))
+    return F.concat(_seconds_text(time), F.lit("."), F.lpad(millis, 3, "0"))
+
+
+def _seconds_text(time: Column | str) -> Column:
+    return F.substring(as_column(time).cast("string"), 1, len("yyyy-MM-dd HH:mm:ss"))

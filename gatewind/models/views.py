@@ -9,12 +9,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewind.models import gold, silver
+from gatewind.operators.timeline import Timeline
 from gatewind.sources.inputs import read_input
 
 
 def flight_rows(spark: SparkSession, data_dir: str, operations: bool = False) -> DataFrame:
     """Cleaned rows of keyed flights, repeats included."""
-    flights = silver.keyed(silver.clean_flights(read_input(spark, data_dir, "bronze_flights"), operations))
+    bronze = read_input(spark, data_dir, "bronze_flights").where(f"NOT {silver.IS_KEYLESS}")
+    flights = silver.clean_flights(bronze, operations)
     return flights if operations else silver.flight_states(flights)
 
 
@@ -23,6 +25,11 @@ def snapshots(spark: SparkSession, data_dir: str, operations: bool = False) -> D
     return silver.flight_snapshots(flight_rows(spark, data_dir, operations))
 
 
+def ordered_snapshots(spark: SparkSession, data_dir: str, operations: bool = False) -> tuple[DataFrame, Timeline]:
+    """The snapshot history of keyed flights, and how to line it up."""
+    return snapshots(spark, data_dir, operations), silver.snapshot_order(flight_rows(spark, data_dir))
+
+
 def latest_flights(spark: SparkSession, data_dir: str, operations: bool = False) -> DataFrame:
     """The current state of keyed flights."""
     return silver.flight_latest(flight_rows(spark, data_dir, operations))

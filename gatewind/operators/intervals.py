@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewind.functions.times import MICROSECOND, period_number
-from gatewind.operators.timeline import Fold, Lookup, attach_answers, fold_as_of, folded, lookup_points
+from gatewind.operators.reshape import fenced
+from gatewind.operators.timeline import Fold, Lookup, answer_lookups, fold_as_of, folded
 
 # Each block width is this many times the next smaller one.
 _WIDTH_STEP = 8
@@ -47,14 +48,16 @@ def fold_covering(
     one block of each width that its key uses. Interval lengths lie between `shortest` and `longest`.
     """
     widths = _block_widths(longest, shortest)
-    spans = _spans(intervals, widths)
-    points = lookup_points(rows, lookups)
-    if len(widths) == 1:
-        visits = points.withColumn("width", F.lit(widths[0]))
-    else:
-        visits = points.distinct().join(spans.select("key", "width").distinct(), "key")
-    answers = _sweep(visits, _pieces(spans, list(folds)), folds)
-    return attach_answers(rows, lookups, answers, list(folds))
+    spans = fenced(_spans(intervals, widths))
+
+    def answer(points: DataFrame) -> DataFrame:
+        if len(widths) == 1:
+            visits = points.withColumn("width", F.lit(widths[0]))
+        else:
+            visits = points.join(spans.select("key", "width").distinct(), "key")
+        return _sweep(visits, _pieces(spans, list(folds)), folds)
+
+    return answer_lookups(rows, lookups, answer)
 
 
 def _block_widths(longest: timedelta, shortest: timedelta) -> list[int]:

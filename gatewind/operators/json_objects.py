@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatewind.operators.reshape import fenced
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 # Spark stops reading after a body's first value. To notice text behind it, the body is parsed as the
@@ -23,8 +25,7 @@ def with_json_object(rows: DataFrame, body: str, fields: str, name: str) -> Data
     is_whole = F.expr(f"size(_parsed.items) = 2 AND get(_parsed.items, 1).{_END_FIELD}")
     is_sound = F.expr("_parsed.error IS NULL") | is_json(body)
     document = F.when(is_whole & is_sound, F.expr("_parsed.items[0]"))
-    # Behind a generator, filters on the result cannot be rewritten into further parses of the body.
-    return parsed.withColumn(name, F.explode(F.array(document))).drop("_parsed")
+    return fenced(parsed.withColumn(name, document).drop("_parsed"))
 
 
 def is_json(body: str) -> Column:

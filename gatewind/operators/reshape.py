@@ -15,6 +15,15 @@ def concat_batches(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
+def fenced(rows: DataFrame) -> DataFrame:
+    """The same rows behind a generator, across which Catalyst moves neither filters nor projections.
+
+    A filter on an expensive column then reads its value instead of computing it again, and branches
+    that use the rows differently keep identical plans below the fence, so they share its shuffles.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def flatten_structs(rows: DataFrame, separator: str = "__") -> DataFrame:
     """One column per leaf of every struct, named by its path. Lists stay whole."""
     columns = [

@@ -8,67 +8,75 @@ traffic of the busiest airport, airline, aircraft or flight.
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gatewind.functions.times import as_column, period_number
+from gatewind.functions.times import DAY, HOUR, period_number
+from gatewind.operators.reshape import fenced
 
 # An aggregate that ignores nulls and can be applied to its own results: `F.sum`, `F.max` or `F.min`.
 Fold = Callable[[str], Column]
-# The key and the time at which a row looks something up.
-Lookup = tuple[Column | str, Column | str]
+# SQL for the key and the time at which a row looks something up.
+Lookup = tuple[str, str]
 
-SLICE = timedelta(hours=6)
+_CAN_MATCH = "key IS NOT NULL AND at IS NOT NULL"
 
 
-def with_adjacent(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Add the structs `previous` and `next` with `columns` of a key's neighbouring rows.
+class Timeline(NamedTuple):
+    """How rows line up: by `keys`, in an `order` that starts with a time that is never null.
 
-    `order` starts with a time that is never null and must leave no ties within a key. Inside a slice
-    this is `lag` and `lead`. The first and last rows of all slices then meet to find the neighbours
-    that lie across a slice boundary, while the other rows stay with their slice.
+    `slice_length` may be None only where every key is known to have few rows.
     """
-    value = F.struct(*columns)
-    inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    across = Window.partitionBy(*keys, "_inner_slice").orderBy(*order)
-    return (
-        rows.withColumn("_slice", period_number(order[0], SLICE))
-        .withColumns({"previous": F.lag(value).over(inside), "next": F.lead(value).over(inside)})
-        .withColumn("_inner_slice", F.expr("IF(previous IS NULL OR next IS NULL, NULL, _slice)"))
-        .withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag(value).over(across)),
-                "next": F.coalesce("next", F.lead(value).over(across)),
-            }
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    slice_length: timedelta | None = HOUR
+
+    def with_adjacent(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add the structs `previous` and `next` with `columns` of the neighbouring rows. No two rows may tie.
+
+        Inside a slice this is `lag` and `lead`. The first and last rows of all slices then meet to find
+        the neighbours that lie across a slice boundary, while the other rows stay with their slice.
+        """
+        value = F.expr(f"struct({', '.join(columns)})")
+        neighbours = {"previous": F.lag(value), "next": F.lead(value)}
+        if self.slice_length is None:
+            return rows.withColumns(_over(neighbours, self._window()))
+        across = _over(neighbours, self._window("_inner_slice"))
+        return (
+            self._sliced(rows)
+            .withColumns(_over(neighbours, self._window("_slice")))
+            .withColumn("_inner_slice", F.expr("IF(previous IS NULL OR next IS NULL, NULL, _slice)"))
+            .withColumns({name: F.coalesce(name, found) for name, found in across.items()})
+            .drop("_slice", "_inner_slice")
         )
-        .drop("_slice", "_inner_slice")
-    )
 
+    def running(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+        """Replace each column in `folds` by its fold over the key's rows up to and including this one.
+
+        Each slice is seeded with one extra row that holds the fold of all earlier slices. Having no
+        time, the seed sorts first and is dropped afterwards.
+        """
+        totals, start = {name: fold(name) for name, fold in folds.items()}, Window.unboundedPreceding
+        if self.slice_length is None:
+            return rows.withColumns(_over(totals, self._window().rowsBetween(start, 0)))
+        sliced = self._sliced(fenced(rows))
+        earlier_slices = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(start, -1)
+        seeds = sliced.groupBy(*self.keys, "_slice").agg(*folded(folds)).withColumns(_over(totals, earlier_slices))
+        return (
+            sliced.unionByName(seeds, allowMissingColumns=True)
+            .withColumns(_over(totals, self._window("_slice").rowsBetween(start, 0)))
+            .where(f"{self.order[0]} IS NOT NULL")
+            .drop("_slice")
+        )
 
-def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
-) -> DataFrame:
-    """Replace each column in `folds` by its fold over the key's rows up to and including this one.
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_slice", period_number(self.order[0], self.slice_length))
 
-    `order` starts with a time that is never null. Each slice is seeded with one extra row that holds
-    the fold of all earlier slices; having no time, the seed sorts first and is dropped afterwards.
-    """
-    sliced = rows.withColumn("_slice", period_number(order[0], SLICE))
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*folded(folds))
-        .withColumns({name: fold(name).over(earlier) for name, fold in folds.items()})
-    )
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.unionByName(seeds, allowMissingColumns=True)
-        .withColumns({name: fold(name).over(so_far) for name, fold in folds.items()})
-        .where(f"{order[0]} IS NOT NULL")
-    )
+    def _window(self, *within: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 
 
 def fold_as_of(
@@ -76,18 +84,10 @@ def fold_as_of(
 ) -> DataFrame:
     """Add one struct per lookup with the folds of all events of its key at or before its time.
 
-    `events` has the columns `key` and `at` and one column per fold. Events and lookups are first
-    reduced to one row per key and instant, so rows are never paired with events.
+    `events` has the columns `key` and `at` and one column per fold. Events and lookups are both reduced
+    to one row per key and instant, so a slice is bounded by the clock and rows never pair with events.
     """
-    timeline = (
-        lookup_points(rows, lookups)
-        .withColumn("_asked", F.lit(True))
-        .unionByName(events.where("key IS NOT NULL AND at IS NOT NULL"), allowMissingColumns=True)
-        .groupBy("key", "at")
-        .agg(*folded({"_asked": F.max, **folds}))
-    )
-    answers = running(timeline, ["key"], ["at"], folds).where("_asked")
-    return attach_answers(rows, lookups, answers, list(folds))
+    return _look_up(rows, lookups, events.groupBy("key", "at").agg(*folded(folds)), folds)
 
 
 def asof_join(
@@ -95,12 +95,12 @@ def asof_join(
 ) -> DataFrame:
     """Add one struct per lookup: the newest `history` row of its key at or before its time, or null.
 
-    There is no age limit, and a null key matches nothing. The matched row travels as one value, so
-    its nulls are never filled from older rows.
+    `history` has one row per key and time. There is no age limit, and a null key matches nothing. The
+    matched row travels as one value, so its nulls are never filled from older rows.
     """
     payload = [time, *(name for name in history.columns if name not in (key, time))]
     events = history.selectExpr(f"{key} AS key", f"{time} AS at", f"struct({', '.join(payload)}) AS newest")
-    matched = fold_as_of(rows, lookups, events, {"newest": F.max})
+    matched = _look_up(rows, lookups, events, {"newest": F.max})
     return matched.withColumns({name: F.expr(f"{name}.newest") for name in lookups})
 
 
@@ -109,18 +109,32 @@ def folded(folds: Mapping[str, Fold]) -> list[Column]:
     return [fold(name).alias(name) for name, fold in folds.items()]
 
 
-def lookup_points(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
-    """The `key` and the time `at` of every lookup that can match, repeats included."""
-    points = [F.struct(as_column(key).alias("key"), as_column(at).alias("at")) for key, at in lookups.values()]
-    return rows.select(F.inline(F.array(*points))).where("key IS NOT NULL AND at IS NOT NULL")
-
-
-def attach_answers(
-    rows: DataFrame, lookups: Mapping[str, Lookup], answers: DataFrame, columns: Sequence[str]
+def answer_lookups(
+    rows: DataFrame, lookups: Mapping[str, Lookup], answer: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Join answers that are unique by `key` and `at` back to the rows that asked, one struct per lookup."""
+    """Answer every distinct lookup once, and join the answers back to the rows as one struct per lookup.
+
+    `answer` takes the distinct points `key` and `at`, and returns at most one row for each with further
+    columns. However many rows ask the same, the join is an equi-join that adaptive execution can split.
+    """
+    rows = fenced(rows)
+    asked = ", ".join(f"struct({key} AS key, {at} AS at)" for key, at in lookups.values())
+    answers = answer(rows.selectExpr(f"inline(array({asked}))").where(_CAN_MATCH).distinct())
+    values = ", ".join(name for name in answers.columns if name not in ("key", "at"))
     for name, (key, at) in lookups.items():
-        answer = answers.selectExpr("key AS _key", "at AS _at", f"struct({', '.join(columns)}) AS {name}")
-        asking = rows.withColumns({"_key": as_column(key), "_at": as_column(at)})
-        rows = asking.join(answer, ["_key", "_at"], "left").drop("_key", "_at")
+        found = answers.selectExpr("key AS _key", "at AS _at", f"struct({values}) AS {name}")
+        rows = rows.join(found, F.expr(f"({key}) = _key AND ({at}) = _at"), "left").drop("_key", "_at")
     return rows
+
+
+def _look_up(rows: DataFrame, lookups: Mapping[str, Lookup], events: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+    def answer(points: DataFrame) -> DataFrame:
+        # Events have no `_asked`, so they sort before the lookups of the same instant.
+        both = points.selectExpr("*", "true AS _asked").unionByName(events.where(_CAN_MATCH), allowMissingColumns=True)
+        return Timeline(["key"], ["at", "_asked"], DAY).running(both, folds).where("_asked").drop("_asked")
+
+    return answer_lookups(rows, lookups, answer)
+
+
+def _over(columns: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
+    return {name: column.over(window) for name, column in columns.items()}

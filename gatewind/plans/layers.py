@@ -46,8 +46,6 @@ SILVER_MODELS = (FLIGHT_SNAPSHOTS, FLIGHT_LATEST, WEATHER_OBSERVATIONS, WEATHER_
 TRAINING_ROWS = "gold.training_rows"
 KEYLESS_FLIGHTS = "quarantine.keyless_flights"
 
-_IS_KEYLESS = "(number IS NULL OR departure_airport_iata IS NULL)"
-
 
 def build_silver(lake: Lakehouse, quarantine_keyless: bool = False) -> None:
     """Rebuild and publish the four silver models from all of bronze.
@@ -65,7 +63,7 @@ def build_silver(lake: Lakehouse, quarantine_keyless: bool = False) -> None:
 
     jobs = [partial(build_model, model) for model in SILVER_MODELS]
     if quarantine_keyless:
-        jobs.append(partial(build, KEYLESS_FLIGHTS, FLIGHTS.table, lambda bronze: bronze.where(_IS_KEYLESS)))
+        jobs.append(partial(build, KEYLESS_FLIGHTS, FLIGHTS.table, lambda bronze: bronze.where(silver.IS_KEYLESS)))
     in_parallel(lake.spark, *jobs)
     for model in SILVER_MODELS:
         lake.publish(model.table)
@@ -82,7 +80,7 @@ def refresh_silver(
 
     def set_aside() -> None:
         rows, progress = _unseen(lake, KEYLESS_FLIGHTS, FLIGHTS.table)
-        lake.table(KEYLESS_FLIGHTS).append(rows.where(_IS_KEYLESS), progress)
+        lake.table(KEYLESS_FLIGHTS).append(rows.where(silver.IS_KEYLESS), progress)
 
     jobs = [partial(refresh, model) for model in models]
     in_parallel(lake.spark, *jobs, *([set_aside] if quarantine_keyless else []))
@@ -126,7 +124,7 @@ def changes_since(table: Table, earlier: Version, keys: Sequence[str]) -> DataFr
 
 def _cleaned(model: SilverModel, bronze: DataFrame, without_keyless: bool) -> DataFrame:
     if without_keyless and model.source == FLIGHTS.table:
-        bronze = bronze.where(f"NOT {_IS_KEYLESS}")
+        bronze = bronze.where(f"NOT {silver.IS_KEYLESS}")
     return model.clean(bronze)
 
 

@@ -5,7 +5,6 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gatewind.bronze import loads
 from gatewind.bronze.feeds import FLIGHTS, WEATHER, Feed
@@ -79,7 +78,7 @@ def backfill(lake: Lakehouse, landed_flights: DataFrame, landed_weather: DataFra
     """
 
     def reload(feed: Feed, landed: DataFrame) -> None:
-        polled_at = F.coalesce(feed.typed[feed.poll_time_field], "landed_at")
+        polled_at = f"coalesce({feed.poll_time_field}, landed_at)"
         lake.table(feed.quarantine).overwrite(feed.rejected(landed))
         lake.table(feed.table).overwrite(feed.accepted(landed, loaded_at=polled_at))
 

@@ -51,7 +51,7 @@ def _update_status_changes(lake: Lakehouse, progress: Progress, bronze: DataFram
     # A late snapshot can add, alter or remove changes, so the touched days are derived anew.
     state = lake.table("state.status_snapshots")
     state.merge(_states(bronze), silver.flight_snapshots, progress)
-    lake.table("live.status_changes").follow(state, statuses.status_changes)
+    lake.table("live.status_changes").follow(state, lambda rows: statuses.status_changes(rows, silver.snapshot_order(rows)))
 
 
 def _update_punctuality(lake: Lakehouse, progress: Progress, bronze: DataFrame) -> None:
