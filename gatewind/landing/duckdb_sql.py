@@ -62,6 +62,7 @@ DEPARTURE_ROWS = f"""(
         FROM (SELECT *, {_DOCUMENT} FROM departure_responses)
         WHERE response_id IN (SELECT response_id FROM ({RESPONSE_SHAPE_CHECK}) WHERE verdict = 'ok')))"""
 
+# NaN is tested as text, because DuckDB answers `isnan` in a filter from Parquet statistics, which omit it.
 _WEATHER_ROWS = f"""(
     SELECT airport_code, lat, lon, strftime(polled_at, '%Y-%m-%dT%H:%M:%SZ') AS obs_ts_utc,
            {_number("main.temp")} AS temp_c, {_number("main.feels_like")} AS feels_like_c,
@@ -72,7 +73,7 @@ _WEATHER_ROWS = f"""(
            document ->> '$.weather[0].description' AS weather_desc,
            TRY_CAST(document ->> '$.id' AS BIGINT) AS city_id, polled_at, {_RUN_START}
     FROM (SELECT *, {_DOCUMENT} FROM weather_responses)
-    WHERE json_type(document) = 'OBJECT' AND NOT isnan(lat) AND NOT isnan(lon)
+    WHERE json_type(document) = 'OBJECT' AND NOT contains(lat::VARCHAR || lon::VARCHAR, 'nan')
       AND ifnull(regexp_matches(airport_code, '\\S'), true))"""
 
 _RUN_AIRPORTS = f"({airports_in_use(DEPARTURE_ROWS, 'run_start')})"

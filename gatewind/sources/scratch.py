@@ -4,8 +4,7 @@ import tempfile
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 # The most rows that `Stored.join_side` broadcasts. Such rows are a key and a few numbers each.
 BROADCAST_ROW_LIMIT = 500_000
@@ -46,10 +45,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_counting(rows: DataFrame, label: str, condition: str) -> tuple[DataFrame, int]:
-    """Materialize rows and, in the same pass, count those that meet a condition."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.expr(f"count_if({condition}) AS matches")), label)
-    return stored, written.get["matches"]
+    """Materialize rows and count those that meet a condition."""
+    stored = materialize(rows, label)
+    return stored, stored.where(condition).count()
 
 
 def store(rows: DataFrame, label: str) -> Stored:

@@ -13,7 +13,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -135,13 +135,13 @@ class Table:
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys the table does not hold yet. If there are none, it stays as it is."""
-        base, written = self.version(), Observation()
+        base = self.version()
         if not base.number:
             self.append(rows)
             return
         missing = rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti").selectExpr(*rows.columns)
-        folders = self._write(base, missing.observe(written, F.expr("count(*) AS row_count")))
-        if written.get["row_count"]:
+        folders = self._write(base, missing)
+        if not self.read_folders(base, folders).isEmpty():
             self._commit(base, rows.schema, [*base.folders, *folders], None)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
