@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.functions.times import HOUR, MINUTE, period_number
-from gatewind.operators.reshape import fenced
+from gatewind.operators.hints import fenced
 from gatewind.operators.timeline import Timeline
 from gatewind.rules import IS_CANCELLED, IS_LATE
 
@@ -46,8 +46,8 @@ def physical_departures(latest_operations: DataFrame) -> DataFrame:
 def knock_on_chains(departures: DataFrame) -> DataFrame:
     """Every delayed physical departure with its place in its aircraft's unbroken chain of delayed legs.
 
-    A chain is a run in the aircraft's timeline, so a running count and the most recent chain start
-    place every leg at once, however long the chain is.
+    A chain is a run in the aircraft's timeline, so running counts of legs and of chain starts place
+    every leg at once, however long the chain is.
     """
     aircraft, order = ["aircraft_reg"], ["sched_dep_ts_utc", "flight_key"]
     timeline = Timeline(aircraft, order)
@@ -60,7 +60,8 @@ def knock_on_chains(departures: DataFrame) -> DataFrame:
     delayed = (
         timeline.with_adjacent(legs, ["is_late", "arrival_airport_iata", "sched_dep_ts_utc"])
         .where("is_late")
-        .select(*aircraft, *order, "dep_delay_min", F.when(continues, 0).otherwise(1).alias("chain"), F.lit(1).alias("leg"))
+        .withColumn("chain", F.when(continues, 0).otherwise(1))
+        .selectExpr(*aircraft, *order, "dep_delay_min", "chain", "1 AS leg")
     )
     numbered = fenced(timeline.running(delayed, {"chain": F.sum, "leg": F.sum}))
     chains = numbered.groupBy(*aircraft, "chain").agg(
@@ -69,7 +70,7 @@ def knock_on_chains(departures: DataFrame) -> DataFrame:
         F.expr("int(count(*)) AS chain_length"),
         F.expr("sum(dep_delay_min) AS chain_delay_min"),
     )
-    return numbered.join(chains, [*aircraft, "chain"]).selectExpr(
+    return numbered.join(fenced(chains), [*aircraft, "chain"]).selectExpr(
         "flight_key",
         "aircraft_reg",
         "dep_delay_min",

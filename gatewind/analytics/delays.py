@@ -92,13 +92,15 @@ def punctuality_cube(latest: DataFrame) -> DataFrame:
     return (
         cells.cube(*axes)
         .agg(F.expr("int(grouping_id()) AS total_level"), *sums)
-        .selectExpr("total_level", *axes, *counts, "try_divide(net_delay_minutes, flights - cancelled) AS mean_delay_min")
+        .withColumn("mean_delay_min", F.expr("try_divide(net_delay_minutes, flights - cancelled)"))
+        .select("total_level", *axes, *counts, "mean_delay_min")
     )
 
 
 def cancellation_trend(latest: DataFrame, prior_days: int = 7) -> DataFrame:
     """Each airport's daily cancellation rate beside the pooled rate of the calendar days before."""
-    prior = Window.partitionBy("departure_airport_iata").orderBy(F.unix_date("sched_date")).rangeBetween(-prior_days, -1)
+    by_date = Window.partitionBy("departure_airport_iata").orderBy(F.unix_date("sched_date"))
+    prior = by_date.rangeBetween(-prior_days, -1)
     return (
         latest.groupBy("departure_airport_iata", F.expr(SCHED_DATE))
         .agg(*figures("flights", "cancelled", "cancelled_share"))

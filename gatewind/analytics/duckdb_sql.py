@@ -13,7 +13,8 @@ PLACES = "(SELECT airport_code AS airport_iata, lat, lon FROM airports WHERE isf
 COUNTS = """count(flight_key) AS flights, count(*) FILTER (is_cancelled) AS cancelled,
     count(*) FILTER (is_delayed) AS delayed"""
 
-_IS_BAD = "ifnull(condition_main IN ('Thunderstorm', 'Snow', 'Fog') OR wind_speed_mps >= 12 OR visibility_m < 1500, false)"
+_IS_BAD = """ifnull(
+    condition_main IN ('Thunderstorm', 'Snow', 'Fog') OR wind_speed_mps >= 12 OR visibility_m < 1500, false)"""
 
 
 def distance_km(a: str, b: str) -> str:
@@ -216,8 +217,8 @@ WEATHER_DAILY_SUMMARY = f"""
 BAD_WEATHER_SPELLS = f"""
     WITH bad AS (
         SELECT airport_iata, obs_ts_utc,
-               least(obs_ts_utc + INTERVAL 6 HOUR, lead(obs_ts_utc) OVER (PARTITION BY airport_iata ORDER BY obs_ts_utc))
-                   AS holds_until
+               least(obs_ts_utc + INTERVAL 6 HOUR,
+                     lead(obs_ts_utc) OVER (PARTITION BY airport_iata ORDER BY obs_ts_utc)) AS holds_until
         FROM {OBSERVATIONS}
         WHERE airport_iata != ''
         QUALIFY {_IS_BAD}),

@@ -11,7 +11,7 @@ from gatewind.landing.airports import positions
 from gatewind.operators.graphs import page_rank
 from gatewind.operators.proximity import linked_regions
 from gatewind.rules import IS_BAD_WEATHER, IS_DELAYED, NEIGHBOUR_RADIUS_KM
-from gatewind.sources.scratch import materialize, materialize_counting
+from gatewind.sources.scratch import materialize
 
 RANK_ITERATIONS = 20
 
@@ -60,13 +60,14 @@ def disruption_reach(latest: DataFrame) -> DataFrame:
 
     taken, reached = delayed.where(F.col("origin") == hub), None
     for legs in itertools.count(1):
-        reached, improved = materialize_counting(_arrive(taken, legs, reached), "reached", "improved")
-        if not improved:
-            return reached.select("sched_date", "airport_iata", hub.alias("hub_iata"), "fewest_legs", "earliest_inbound_ts")
-        frontier = reached.where("improved").select(
-            "sched_date", F.expr("airport_iata AS origin"), (F.col("earliest_inbound_ts") + MIN_CONNECTION).alias("ready_at")
-        )
-        taken = delayed.join(frontier, ["sched_date", "origin"]).where("dep_best_ts_utc >= ready_at")
+        reached = materialize(_arrive(taken, legs, reached), "reached")
+        frontier = reached.where("improved")
+        if frontier.isEmpty():
+            break
+        ready_at = (F.col("earliest_inbound_ts") + MIN_CONNECTION).alias("ready_at")
+        ready = frontier.select("sched_date", F.expr("airport_iata AS origin"), ready_at)
+        taken = delayed.join(ready, ["sched_date", "origin"]).where("dep_best_ts_utc >= ready_at")
+    return reached.select("sched_date", "airport_iata", hub.alias("hub_iata"), "fewest_legs", "earliest_inbound_ts")
 
 
 def _arrive(taken: DataFrame, legs: int, reached: DataFrame | None) -> DataFrame:

@@ -3,51 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewind.analytics import aircraft, delays, network, sketches, statuses, weather
-from gatewind.models import gold, silver, views
+from gatewind.bronze.feeds import FLIGHTS
+from gatewind.models import gold, silver
+from gatewind.models.history import History
 from gatewind.operators.reshape import plain_types
-from gatewind.sources.inputs import read_input
 from gatewind.sources.lakehouse import Lakehouse
 
 
 def delay_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize departure delays per airport."""
-    return delays.by_airport(views.latest_flights(spark, data_dir))
+    return delays.by_airport(History(spark, data_dir).latest_flights())
 
 
 def worst_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each airline's three routes that lose the most minutes to delay."""
-    return delays.worst_routes(views.latest_flights(spark, data_dir))
+    return delays.worst_routes(History(spark, data_dir).latest_flights())
 
 
 def delay_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how delay builds up over the local day and week at each airport."""
-    return delays.by_local_hour(views.latest_flights(spark, data_dir, operations=True))
+    return delays.by_local_hour(History(spark, data_dir).latest_flights(operations=True))
 
 
 def punctuality_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total delays and cancellations for every combination of airport, airline and day."""
-    return delays.punctuality_cube(views.latest_flights(spark, data_dir))
+    return delays.punctuality_cube(History(spark, data_dir).latest_flights())
 
 
 def cancellation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each airport's daily cancellation rate with the week before."""
-    return delays.cancellation_trend(views.latest_flights(spark, data_dir))
+    return delays.cancellation_trend(History(spark, data_dir).latest_flights())
 
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of announced delays per airline over the whole history."""
-    return sketches.delay_percentiles(silver.clean_flights(read_input(spark, data_dir, "bronze_flights")))
+    return sketches.delay_percentiles(silver.clean_flights(History(spark, data_dir).bronze(FLIGHTS)))
 
 
 def approx_distinct_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily traffic sketches, and estimate distinct flights and aircraft per period from them."""
-    daily = sketches.daily_traffic(views.flight_rows(spark, data_dir, operations=True))
+    daily = sketches.daily_traffic(History(spark, data_dir).flight_rows(operations=True))
     return sketches.traffic_by_period(Lakehouse.scratch(spark, "traffic").save("gold.daily_traffic", daily))
 
 
 def physical_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold codeshare listings into one row per aircraft movement."""
-    return aircraft.physical_departures(views.latest_flights(spark, data_dir, operations=True))
+    return aircraft.physical_departures(History(spark, data_dir).latest_flights(operations=True))
 
 
 def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,39 +58,42 @@ def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each flight's snapshots into status periods with the times they were valid."""
-    return statuses.status_history(*views.ordered_snapshots(spark, data_dir))
+    history = History(spark, data_dir)
+    return statuses.status_history(history.snapshots(), history.snapshot_order())
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how flights move between statuses at each airport."""
-    return statuses.status_transitions(*views.ordered_snapshots(spark, data_dir))
+    history = History(spark, data_dir)
+    return statuses.status_transitions(history.snapshots(), history.snapshot_order())
 
 
 def delay_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe how each flight's announced delay changed, and how much notice was given."""
-    return statuses.delay_revisions(*views.ordered_snapshots(spark, data_dir))
+    history = History(spark, data_dir)
+    return statuses.delay_revisions(history.snapshots(), history.snapshot_order())
 
 
 def estimate_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each airline's announced delays are from the final ones, by hours ahead."""
-    return statuses.estimate_error_by_lead(views.snapshots(spark, data_dir))
+    return statuses.estimate_error_by_lead(History(spark, data_dir).snapshots())
 
 
 def board_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every three-hour departure board as it was known at each full hour."""
-    return statuses.hourly_boards(views.flight_rows(spark, data_dir))
+    return statuses.hourly_boards(History(spark, data_dir).flight_rows())
 
 
 def open_flights_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the flights without a final status, with the current weather at both ends."""
-    current = silver.weather_latest(views.readings(spark, data_dir))
-    clock = views.newest_load(spark, data_dir)
-    return plain_types(weather.open_flights_with_weather(views.latest_flights(spark, data_dir), current, clock))
+    history = History(spark, data_dir)
+    flights = weather.open_flights(history.latest_flights(), history.current_weather(), history.clock())
+    return plain_types(flights)
 
 
 def weather_impact_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare delay rates by the weather condition seen three hours before departure."""
-    return weather.impact_by_condition(views.training_rows(spark, data_dir))
+    return weather.impact_by_condition(History(spark, data_dir).training_rows())
 
 
 def weather_impact_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,28 +108,31 @@ def weather_delay_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each airport's weather per day."""
-    return plain_types(weather.daily_summary(views.observations(spark, data_dir)))
+    return plain_types(weather.daily_summary(History(spark, data_dir).observations()))
 
 
 def bad_weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each airport's spells of bad weather and count the flights disrupted during them."""
-    return weather.bad_weather_spells(views.observations(spark, data_dir), views.latest_flights(spark, data_dir))
+    history = History(spark, data_dir)
+    return weather.bad_weather_spells(history.observations(), history.latest_flights())
 
 
 def delay_source_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank airports by how much delay they send into the route network."""
-    return network.delay_source_rank(views.latest_flights(spark, data_dir))
+    return network.delay_source_rank(History(spark, data_dir).latest_flights())
 
 
 def disruption_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find per day the airports that delay at the busiest airport could have reached."""
-    return network.disruption_reach(views.latest_flights(spark, data_dir))
+    return network.disruption_reach(History(spark, data_dir).latest_flights())
 
 
 def storm_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group neighbouring airports that have bad weather in the same hour."""
-    return network.storm_regions(views.observations(spark, data_dir), read_input(spark, data_dir, "airports"))
+    history = History(spark, data_dir)
+    return network.storm_regions(history.observations(), history.airports())
 
 
 def _origin_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.departure_facts(views.latest_flights(spark, data_dir), views.observations(spark, data_dir), ["origin"])
+    history = History(spark, data_dir)
+    return gold.departure_facts(history.latest_flights(), history.observations(), ["origin"])

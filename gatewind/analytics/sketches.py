@@ -36,6 +36,10 @@ def traffic_by_period(daily: DataFrame) -> DataFrame:
     return (
         daily.selectExpr("*", periods)
         .groupBy("departure_airport_iata", "period_kind", "period")
-        .agg(F.expr("coalesce(period, min(sched_date)) AS period_start"), F.expr("sum(row_count) AS row_count"), *estimates)
+        .agg(
+            F.expr("coalesce(period, min(sched_date)) AS period_start"),
+            F.expr("sum(row_count) AS row_count"),
+            *estimates,
+        )
         .drop("period")
     )

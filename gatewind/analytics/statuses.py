@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from gatewind.analytics.delays import SCHED_DATE
 from gatewind.functions.times import HOUR, MINUTE, elapsed, floor_time, minutes_between, whole_periods
 from gatewind.models.silver import SNAPSHOT_ORDER, flight_precedence
+from gatewind.operators.hints import fenced
 from gatewind.operators.latest import latest_per_key, top_per_key
-from gatewind.operators.reshape import fenced
 from gatewind.operators.timeline import Timeline
 from gatewind.rules import DELAY_THRESHOLD_MIN, IS_CANCELLED, IS_COMPLETED, IS_LATE, POLL_WINDOW
 
@@ -69,7 +69,8 @@ def status_transitions(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -
     per_flight = (
         _in_sequence(starts, order, "departure_airport_iata")
         .withColumn("minutes", elapsed("previous.loaded_at_ts_utc", "loaded_at_ts_utc", MINUTE))
-        .groupBy("flight_key", F.expr("previous.status_normalized AS from_status"), F.expr("status_normalized AS to_status"))
+        .withColumns({"from_status": F.col("previous.status_normalized"), "to_status": F.col("status_normalized")})
+        .groupBy("flight_key", "from_status", "to_status")
         .agg(
             F.expr("count(*) AS moves"),
             F.expr("sum(minutes) AS minutes"),
@@ -121,7 +122,7 @@ def estimate_error_by_lead(snapshots: DataFrame) -> DataFrame:
     return (
         history.where("loaded_at_ts_utc <= sched_dep_ts_utc")
         .drop("airline_iata")
-        .join(finals, "flight_key")
+        .join(fenced(finals), "flight_key")
         .where("loaded_at_ts_utc < final_load")
         .withColumn("error", F.expr("dep_delay_min - final_delay"))
         .groupBy("airline_iata", whole_periods("loaded_at_ts_utc", "sched_dep_ts_utc", HOUR).alias("lead_hours"))
@@ -162,7 +163,9 @@ def hourly_boards(flights: DataFrame) -> DataFrame:
 def disruption_reports(flights: DataFrame) -> DataFrame:
     """One row per cleaned flight row and alert that it triggers: 'delayed', 'cancelled' or both."""
     triggers = f"stack(2, 'delayed', {IS_LATE}, 'cancelled', {IS_CANCELLED}) AS (alert_type, triggered)"
-    reports = flights.selectExpr("flight_key", triggers, "loaded_at_ts_utc AS first_reported_at", "dep_delay_min", SCHED_DATE)
+    reports = flights.selectExpr(
+        "flight_key", triggers, "loaded_at_ts_utc AS first_reported_at", "dep_delay_min", SCHED_DATE
+    )
     return reports.where("triggered").drop("triggered")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gatewind.analytics.delays import figures
 from gatewind.functions.times import DAY, time_literal
+from gatewind.operators.hints import sized
 from gatewind.operators.timeline import Timeline, folded
 from gatewind.rules import IS_BAD_WEATHER, IS_CANCELLED, IS_COMPLETED, OBSERVATION_LIFETIME
 from gatewind.sources.scratch import materialize
@@ -21,14 +22,16 @@ _CURRENT_WEATHER = ("obs_ts_utc", "condition_main", "wind_speed_mps", "visibilit
 _CORRELATED = ("temp_c", "wind_speed_mps", "visibility_m")
 
 
-def open_flights_with_weather(latest: DataFrame, current_weather: DataFrame, clock: datetime | None) -> DataFrame:
+def open_flights(latest: DataFrame, current_weather: DataFrame, clock: datetime | None) -> DataFrame:
     """The flights without a final status, whether they are overdue, and the weather at both ends."""
+    current = materialize(current_weather.select("airport_iata", *_CURRENT_WEATHER), "current_weather")
+    airport_count = current.count()
     flights = latest.where(f"NOT {IS_CANCELLED} AND NOT {IS_COMPLETED}").selectExpr(
         "flight_key", "departure_airport_iata", "arrival_airport_iata", "status_normalized", "dep_best_ts_utc"
     )
     flights = flights.withColumn("is_overdue", F.col("dep_best_ts_utc") < time_literal(clock))
     for end, airport in {"origin": "departure_airport_iata", "dest": "arrival_airport_iata"}.items():
-        weather = current_weather.selectExpr("airport_iata", *(f"{name} AS {end}_{name}" for name in _CURRENT_WEATHER))
+        weather = sized(current.withColumnsRenamed({name: f"{end}_{name}" for name in _CURRENT_WEATHER}), airport_count)
         flights = flights.join(weather, F.expr(f"{airport} = airport_iata"), "left").drop("airport_iata")
     return flights
 
@@ -36,7 +39,8 @@ def open_flights_with_weather(latest: DataFrame, current_weather: DataFrame, clo
 def impact_by_condition(training_rows: DataFrame) -> DataFrame:
     """The delayed share per weather condition at the cutoff, and its `lift` over the overall share."""
     grouped = training_rows.groupBy(F.expr("wx_obs_ts_utc IS NOT NULL AS has_weather"), "condition_main")
-    counts = materialize(grouped.agg(F.expr("count(*) AS flights"), F.expr("sum(is_delayed_15) AS delayed")), "conditions")
+    totals = grouped.agg(F.expr("count(*) AS flights"), F.expr("sum(is_delayed_15) AS delayed"))
+    counts = materialize(totals, "conditions")
     overall = counts.selectExpr("sum(delayed) / sum(flights)").scalar()
     shares = counts.withColumn("delayed_share", F.expr("delayed / flights"))
     return shares.withColumn("lift", F.try_divide("delayed_share", overall))
@@ -61,9 +65,10 @@ def delay_correlation(facts: DataFrame) -> DataFrame:
     Constant series are recognized by their extremes, because a computed variance is rarely exactly 0.
     """
     measures = ", ".join(f"'{name}', double(origin_{name})" for name in _CORRELATED)
+    one_row_per_measure = f"stack({len(_CORRELATED)}, {measures}) AS (measure_name, x)"
     moments = (
         facts.where("NOT is_cancelled")
-        .selectExpr("departure_airport_iata", "dep_delay_min", f"stack({len(_CORRELATED)}, {measures}) AS (measure_name, x)")
+        .selectExpr("departure_airport_iata", "dep_delay_min", one_row_per_measure)
         .withColumn("y", F.expr("IF(x IS NULL, NULL, double(dep_delay_min))"))
         .groupBy("departure_airport_iata", "measure_name")
         .agg(
@@ -108,7 +113,9 @@ def bad_weather_spells(observations: DataFrame, latest: DataFrame) -> DataFrame:
     flights share one timeline, on which each row inherits the spell that is current; no join is needed.
     """
     airport, lifetime, counts = ["airport_iata"], F.lit(OBSERVATION_LIFETIME), ("flights", "cancelled", "delayed")
-    series = observations.where("airport_iata != ''").selectExpr(*airport, "obs_ts_utc AS at", f"{IS_BAD_WEATHER} AS is_bad")
+    series = observations.where("airport_iata != ''").selectExpr(
+        *airport, "obs_ts_utc AS at", f"{IS_BAD_WEATHER} AS is_bad"
+    )
     continues = F.expr("previous.is_bad") & (F.expr("at - previous.at") <= lifetime)
     bad = (
         Timeline(airport, ["at"], DAY)

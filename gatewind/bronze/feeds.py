@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from gatewind.functions.parsing import is_numeral, parse_as, parse_decimal
 from gatewind.functions.text import identity_hash
 from gatewind.functions.times import millisecond_text
-from gatewind.schemas import PROVIDER_FLIGHT_FIELDS, WEATHER_FIELDS, Fields, untyped
+from gatewind.operators.hints import fenced
+from gatewind.schemas import LANDING_LINEAGE, PROVIDER_FLIGHT_FIELDS, WEATHER_FIELDS, Fields, untyped
 
 _NUMERIC_TYPES = ("bigint", "double", "decimal")
 
@@ -48,59 +49,77 @@ class Feed:
         """The table of the feed's rejected rows in a lakehouse."""
         return f"quarantine.landed_{self.subject}"
 
+    @property
+    def landed_input(self) -> str:
+        """The input table of the feed's rows that wait to be loaded."""
+        return f"landed_{self.subject}"
+
+    @property
+    def bronze_input(self) -> str:
+        """The input table of the feed's loaded rows."""
+        return f"bronze_{self.subject}"
+
     @cached_property
     def fields(self) -> Fields:
         """The bronze types of the feed's fields, by lower-case name."""
         return {name.lower(): type_ for name, type_ in self.provider_fields.items()}
 
     def parsed(self, landed: DataFrame) -> DataFrame:
-        """Every landed row with its fields in their bronze types, its `row_hash`, and its text in `raw`.
+        """Every landed row with its fields in their bronze types. A strict field keeps its text as `raw_<name>`.
 
         Fields are picked by name: absent ones are null, and other columns are ignored.
         """
-        present = {name.lower(): name for name in landed.columns}
-        text = [f"CAST({present.get(name, 'NULL')} AS {type_}) AS {name}" for name, type_ in untyped(self.fields).items()]
-        rows = landed.selectExpr("source_file", "landed_at", f"struct({', '.join(text)}) AS raw")
-        return rows.withColumns(self._typed).withColumn("row_hash", self._row_hash)
+        return self._as_text(landed).select(*LANDING_LINEAGE, *self._typed)
+
+    def hashed(self, parsed: DataFrame) -> DataFrame:
+        """Add the `row_hash` to parsed rows."""
+        return parsed.withColumn("row_hash", self._row_hash)
 
     def accepted(self, landed: DataFrame, loaded_at: str = "landed_at") -> DataFrame:
         """The loadable rows in the bronze schema. `loaded_at` is SQL over `landed_at` and the typed fields."""
-        sound = self.parsed(landed).where(" AND ".join(f"NOT {self._fails(name)}" for name in self._strict_fields))
+        conditions = [f"({name} IS NOT NULL OR raw_{name} IS NULL)" for name in self._strict_fields]
+        conditions += [f"{name} IS NOT NULL" for name in self.required]
+        sound = self.hashed(fenced(self.parsed(landed)).where(" AND ".join(conditions)))
         return sound.selectExpr(*self.fields, "source_file", f"{loaded_at} AS loaded_at", "row_hash")
 
     def rejected(self, landed: DataFrame) -> DataFrame:
         """The rows that cannot be loaded, whole and untouched, with `bad_column`, `raw_value` and `reason`."""
-        faulty = self.parsed(landed).where(" OR ".join(map(self._fails, self._strict_fields)))
-        return faulty.withColumn("fault", self._first_fault).selectExpr("source_file", "landed_at", "raw.*", "fault.*")
+        judged = fenced(self._as_text(landed).withColumn("fault", self._first_fault))
+        return judged.where("fault IS NOT NULL").selectExpr(*LANDING_LINEAGE, *self.fields, "fault.*")
 
     @property
     def _strict_fields(self) -> list[str]:
         return [name for name, type_ in self.fields.items() if type_.startswith(("boolean", *_NUMERIC_TYPES))]
 
-    def _fails(self, name: str) -> str:
-        return f"({name} IS NULL)" if name in self.required else f"(raw.{name} IS NOT NULL AND {name} IS NULL)"
+    def _as_text(self, landed: DataFrame) -> DataFrame:
+        present = {name.lower(): name for name in landed.columns}
+        fields = untyped(self.fields).items()
+        text = [f"CAST({present.get(name, 'NULL')} AS {type_}) AS {name}" for name, type_ in fields]
+        return landed.selectExpr(*LANDING_LINEAGE, *text)
 
     @cached_property
-    def _typed(self) -> dict[str, Column]:
-        return {name: parse_as(F.expr(f"raw.{name}"), type_) for name, type_ in self.fields.items()}
+    def _typed(self) -> list[Column]:
+        values = [parse_as(F.col(name), type_).alias(name) for name, type_ in self.fields.items()]
+        return [*values, *(F.col(name).alias(f"raw_{name}") for name in self._strict_fields)]
 
     @cached_property
     def _row_hash(self) -> Column:
         writers: dict[str, Callable[[str], Column]] = {
-            "string": F.expr,
+            "string": F.col,
             "timestamp_ntz": millisecond_text,
-            "double": lambda name: parse_decimal(F.expr(f"raw.{name}"), _HASHED_COORDINATE).cast("string"),
+            "double": lambda name: parse_decimal(F.col(f"raw_{name}"), _HASHED_COORDINATE).cast("string"),
         }
         return identity_hash(*(writers[self.fields[name]](name) for name in self.identity))
 
     @cached_property
     def _first_fault(self) -> Column:
         def fault(name: str) -> Column:
-            text = F.expr(f"raw.{name}")
-            overflows = is_numeral(text) if self.fields[name].startswith(_NUMERIC_TYPES) else F.lit(False)
+            text, type_ = F.col(name), self.fields[name]
+            overflows = is_numeral(text) if type_.startswith(_NUMERIC_TYPES) else F.lit(False)
             reason = F.when(text.isNull(), "missing").when(overflows, "overflow").otherwise("invalid")
             details = F.struct(F.lit(name).alias("bad_column"), text.alias("raw_value"), reason.alias("reason"))
-            return F.when(F.expr(self._fails(name)), details)
+            needs_value = text.isNotNull() | F.lit(name in self.required)
+            return F.when(needs_value & parse_as(text, type_).isNull(), details)
 
         return F.coalesce(*map(fault, self._strict_fields))
 

@@ -1,30 +1,30 @@
 """Appending landed rows to the bronze tables, each file once and without stopping at a bad row."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.bronze.feeds import FEEDS, Feed
-from gatewind.schemas import untyped
+from gatewind.operators.hints import sized
+from gatewind.schemas import INPUT_TABLES, LANDING_LINEAGE, untyped
 from gatewind.session import in_parallel
-from gatewind.sources.inputs import input_path, read_input
+from gatewind.sources.inputs import read_input
 from gatewind.sources.lakehouse import Lakehouse
 from gatewind.sources.parquet_blobs import read_records
-from gatewind.sources.scratch import materialize_counting, store
+from gatewind.sources.scratch import materialize
 from gatewind.sources.table import Progress
 
 log = logging.getLogger(__name__)
 
 
-def working_copy(spark: SparkSession, data_dir: str, label: str, feeds: tuple[Feed, ...] = FEEDS) -> Lakehouse:
-    """A scratch lakehouse whose bronze tables start with the rows of the given ones, which stay untouched."""
-    lake = Lakehouse.scratch(spark, label)
-    for feed in feeds:
-        name = f"bronze_{feed.subject}"
-        lake.table(feed.table).start_from(input_path(data_dir, name), read_input(spark, data_dir, name).schema)
-    return lake
+def create_bronze(lake: Lakehouse) -> None:
+    """Create the bronze tables that the lakehouse lacks, empty and with their declared schemas."""
+    for feed in FEEDS:
+        if not lake.table(feed.table).exists():
+            lake.table(feed.table).start_from([], INPUT_TABLES[feed.bronze_input])
 
 
 def unloaded(landed: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -34,32 +34,36 @@ def unloaded(landed: DataFrame, loaded: DataFrame) -> DataFrame:
     rows are filtered where they lie instead of being shuffled by file.
     """
     waiting, known = (rows.select("source_file").distinct() for rows in (landed, loaded))
-    repeated = store(waiting.join(known, "source_file", "left_semi"), "loaded_files")
-    return landed.join(repeated.join_side(), "source_file", "left_anti") if repeated.row_count else landed
+    repeated = materialize(waiting.join(known, "source_file", "left_semi"), "loaded_files")
+    count = repeated.count()
+    return landed.join(sized(repeated, count), "source_file", "left_anti") if count else landed
 
 
 def load_files(lake: Lakehouse, feed: Feed, landed: DataFrame, progress: Progress | None = None) -> DataFrame:
     """Append the accepted rows of whole files in one commit, and return them as read back.
 
-    Rejected rows are quarantined first and once per delivery of a file, so a load that stops between
-    the two writes can simply be run again.
+    Rejected rows are quarantined before that commit and once per delivery of a file, so a load that stops
+    at any point can simply be run again.
     """
     bronze = lake.table(feed.table)
     before = bronze.version().number
-    lake.table(feed.quarantine).append_missing(feed.rejected(landed), ["source_file", "landed_at"])
-    bronze.append(feed.accepted(landed), progress)
+    commit, _ = in_parallel(
+        lake.spark,
+        lambda: bronze.prepare_append(feed.accepted(landed), progress),
+        lambda: lake.table(feed.quarantine).append_missing(feed.rejected(landed), list(LANDING_LINEAGE)),
+    )
+    commit()
     return bronze.added_after(before)
 
 
 def load_new_files(lake: Lakehouse, feed: Feed, landed: DataFrame) -> DataFrame:
     """Load the files that the bronze table does not hold yet, and return the rows appended."""
-    bronze = lake.table(feed.table)
-    return load_files(lake, feed, unloaded(landed, bronze.read()) if bronze.exists() else landed)
+    return load_files(lake, feed, _not_in_bronze(lake, feed, landed))
 
 
-def load_waiting_files(lake: Lakehouse, data_dir: str, feeds: tuple[Feed, ...] = FEEDS) -> list[DataFrame]:
-    """Load the landed tables of an input folder side by side, and return the rows appended per feed."""
-    landed = {feed: read_input(lake.spark, data_dir, f"landed_{feed.subject}") for feed in feeds}
+def load_waiting_files(lake: Lakehouse, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> list[DataFrame]:
+    """Load the landed tables of a data folder side by side, and return the rows appended per feed."""
+    landed = {feed: read_input(lake.spark, data_dir, feed.landed_input) for feed in feeds}
     return in_parallel(lake.spark, *(partial(load_new_files, lake, feed, rows) for feed, rows in landed.items()))
 
 
@@ -68,14 +72,16 @@ def load_drifting_files(lake: Lakehouse, feed: Feed, stage_files: DataFrame) ->
 
     Files that cannot be read are listed in `quarantine.unreadable_<subject>` and do not stop the load.
     """
-    bronze = lake.table(feed.table)
-    files = stage_files.where(F.col("feed") == feed.name).withColumn("source_file", F.col("file_path"))
-    if bronze.exists():
-        files = unloaded(files, bronze.read())
-    records = read_records(files, untyped(feed.provider_fields))
-    records, unreadable = materialize_counting(records, "records", "NOT readable")
-    if unreadable:
+    staged = stage_files.where(F.col("feed") == feed.name).withColumn("source_file", F.col("file_path"))
+    records = materialize(read_records(_not_in_bronze(lake, feed, staged), untyped(feed.provider_fields)), "records")
+    unreadable = records.where("NOT readable").select(*LANDING_LINEAGE)
+    if count := unreadable.count():
         report = f"quarantine.unreadable_{feed.subject}"
-        lake.table(report).append_missing(records.where("NOT readable").select("source_file", "landed_at"), ["source_file"])
-        log.warning("%d %s files are not readable Parquet; see %s", unreadable, feed.name, report)
+        lake.table(report).append_missing(unreadable, list(LANDING_LINEAGE))
+        log.warning("%d %s files are not readable Parquet; see %s", count, feed.name, report)
     return load_files(lake, feed, records.where("readable"))
+
+
+def _not_in_bronze(lake: Lakehouse, feed: Feed, landed: DataFrame) -> DataFrame:
+    bronze = lake.table(feed.table)
+    return unloaded(landed, bronze.read()) if bronze.version().folders else landed

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from gatewind.bronze import loads
 from gatewind.bronze.feeds import FEEDS, FLIGHTS, WEATHER, Feed
-from gatewind.operators.reshape import concat_batches, plain_types
+from gatewind.operators.reshape import concat_batches, labelled, plain_types
 from gatewind.schemas import ZONED_TIME
 from gatewind.session import in_parallel
 from gatewind.sources.csv import read_csv, write_csv
-from gatewind.sources.inputs import read_input
+from gatewind.sources.inputs import read_input, read_inputs, working_copy
 from gatewind.sources.lakehouse import Lakehouse
 from gatewind.sources.scratch import scratch_path
 
@@ -41,7 +41,7 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark, "load_rejects")
 
     def quarantine(feed: Feed) -> DataFrame:
-        landed, bronze = (read_input(spark, data_dir, f"{stage}_{feed.subject}") for stage in ("landed", "bronze"))
+        landed, bronze = read_inputs(spark, data_dir, feed.landed_input, feed.bronze_input)
         return lake.save(feed.quarantine, feed.rejected(loads.unloaded(landed, bronze))).selectExpr(
             f"'{feed.name}' AS feed",
             "source_file",
@@ -65,12 +65,9 @@ def parse_flight_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_row_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often, and in how many files, each row identity of both feeds was landed."""
-    hashes = concat_batches(
-        feed.parsed(read_input(spark, data_dir, f"landed_{feed.subject}")).selectExpr(
-            f"'{feed.name}' AS feed", "row_hash", "source_file"
-        )
-        for feed in FEEDS
-    )
+    landed = {feed: read_input(spark, data_dir, feed.landed_input) for feed in FEEDS}
+    identities = {feed.name: feed.hashed(feed.parsed(rows)) for feed, rows in landed.items()}
+    hashes = labelled("feed", {name: rows.select("row_hash", "source_file") for name, rows in identities.items()})
     counts = [F.expr("count(*) AS row_count"), F.expr("count(DISTINCT source_file) AS file_count")]
     return plain_types(hashes.groupBy("feed", "row_hash").agg(*counts))
 
@@ -82,8 +79,8 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_landed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lake = loads.working_copy(spark, data_dir, f"load_{feed.subject}", (feed,))
-    return plain_types(loads.load_new_files(lake, feed, read_input(spark, data_dir, f"landed_{feed.subject}")))
+    lake = working_copy(spark, data_dir, f"load_{feed.subject}", [feed.bronze_input])
+    return plain_types(loads.load_new_files(lake, feed, read_input(spark, data_dir, feed.landed_input)))
 
 
 def _load_staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

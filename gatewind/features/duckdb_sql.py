@@ -8,7 +8,8 @@ _STATES = f"""states AS MATERIALIZED (
     SELECT *, lead(loaded_at_ts_utc, 1, 'infinity') OVER (PARTITION BY flight_key ORDER BY loaded_at_ts_utc)
         AS replaced_at
     FROM {models.keyed(models.flight_snapshots(operations=True))})"""
-_IS_KNOWN_STATE = "s.flight_key != f.flight_key AND s.loaded_at_ts_utc <= cutoff_ts_utc AND cutoff_ts_utc < s.replaced_at"
+_IS_KNOWN_STATE = """s.flight_key != f.flight_key
+    AND s.loaded_at_ts_utc <= cutoff_ts_utc AND cutoff_ts_utc < s.replaced_at"""
 
 WEATHER_KNOWN_AT_CUTOFF = f"""
     WITH {_EXAMPLES},

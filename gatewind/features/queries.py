@@ -3,39 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewind.features import traffic, weather
-from gatewind.models import gold, views
+from gatewind.models import gold
+from gatewind.models.history import History
 from gatewind.operators.reshape import plain_types
-from gatewind.sources.inputs import read_input
 
 
 def weather_known_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach only weather that had been loaded by the cutoff, and flag where gold used later knowledge."""
-    flights = gold.flights_at_cutoff(views.snapshots(spark, data_dir))
-    return plain_types(weather.known_at_cutoff(flights, views.readings(spark, data_dir)))
+    history = History(spark, data_dir)
+    flights = gold.flights_at_cutoff(history.snapshots())
+    return plain_types(weather.known_at_cutoff(flights, history.readings()))
 
 
 def weather_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the six hours of weather before each flight's cutoff."""
-    flights = gold.flights_at_cutoff(views.snapshots(spark, data_dir))
-    return plain_types(weather.trend(flights, views.observations(spark, data_dir)))
+    history = History(spark, data_dir)
+    flights = gold.flights_at_cutoff(history.snapshots())
+    return plain_types(weather.trend(flights, history.observations()))
 
 
 def nearby_weather_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give flights with missing or stale weather a recent observation from the nearest reporting airport."""
-    rows, observations = views.training_rows(spark, data_dir), views.observations(spark, data_dir)
-    return plain_types(weather.nearby_fallback(rows, observations, read_input(spark, data_dir, "airports")))
+    history = History(spark, data_dir)
+    return plain_types(weather.nearby_fallback(history.training_rows(), history.observations(), history.airports()))
 
 
 def recent_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each airport's and airline's delay rate over the past week, without looking ahead."""
-    return traffic.recent_delay_rates(gold.flights_at_cutoff(views.snapshots(spark, data_dir), gold.delay_label()))
+    return traffic.recent_delay_rates(gold.flights_at_cutoff(History(spark, data_dir).snapshots(), gold.delay_label()))
 
 
 def congestion_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the other departures planned around each flight, and those already running late."""
-    return traffic.congestion(views.snapshots(spark, data_dir))
+    return traffic.congestion(History(spark, data_dir).snapshots())
 
 
 def inbound_aircraft_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the status and delay of the aircraft's previous leg, as known at each flight's cutoff."""
-    return traffic.inbound_aircraft(views.snapshots(spark, data_dir, operations=True))
+    return traffic.inbound_aircraft(History(spark, data_dir).snapshots(operations=True))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from gatewind.functions.times import MINUTE, WEEK, floor_time
 from gatewind.models.gold import flights_at_cutoff
 from gatewind.models.silver import FLIGHT_STATE, SNAPSHOT_ORDER
+from gatewind.operators.hints import fenced
 from gatewind.operators.intervals import fold_covering, sum_covering
-from gatewind.operators.reshape import fenced
 from gatewind.operators.timeline import Timeline
 from gatewind.rules import IS_CANCELLED, IS_LATE, LABEL_HORIZON, PREDICTION_LEAD
 
@@ -28,39 +28,57 @@ INBOUND_SPAN = 720 * MINUTE
 
 def recent_delay_rates(labelled_flights: DataFrame) -> DataFrame:
     """The delayed share of the airport's and the airline's flights whose label closed in the past week."""
-    scopes = {"airport": "'airport ' || departure_airport_iata", "airline": "'airline ' || airline_iata"}
-    columns = ("flight_key", "cutoff_ts_utc", "sched_dep_ts_utc", "departure_airport_iata", "airline_iata", "is_delayed_15")
-    flights = fenced(labelled_flights.selectExpr(*columns))
-    closed_at = F.col("sched_dep_ts_utc") + LABEL_HORIZON
-    history = flights.withColumns({"since": closed_at, "until": closed_at + HISTORY_SPAN}).selectExpr(
-        f"explode(array({', '.join(scopes.values())})) AS key", "since", "until", "1 AS flights", "is_delayed_15 AS delayed"
-    )
-    lookups = {scope: (key, "cutoff_ts_utc") for scope, key in scopes.items()}
-    rates = [
-        rate
-        for scope in scopes
-        for rate in (
-            f"coalesce({scope}.flights, 0) AS {scope}_flights",
-            f"try_divide({scope}.delayed, {scope}.flights) AS {scope}_delayed_share",
+    flights = fenced(
+        labelled_flights.withColumn("since", F.col("sched_dep_ts_utc") + LABEL_HORIZON).selectExpr(
+            "flight_key",
+            "cutoff_ts_utc",
+            "'airport ' || departure_airport_iata AS airport_key",
+            "'airline ' || airline_iata AS airline_key",
+            "since",
+            "is_delayed_15 AS delayed",
         )
-    ]
-    return sum_covering(flights, lookups, history, ["flights", "delayed"]).selectExpr("flight_key", "cutoff_ts_utc", *rates)
+    )
+    history = flights.withColumn("until", F.col("since") + HISTORY_SPAN).selectExpr(
+        "explode(array(airport_key, airline_key)) AS key", "since", "until", "1 AS flights", "delayed"
+    )
+    lookups = {"airport": ("airport_key", "cutoff_ts_utc"), "airline": ("airline_key", "cutoff_ts_utc")}
+    return sum_covering(flights, lookups, history, ["flights", "delayed"]).selectExpr(
+        "flight_key",
+        "cutoff_ts_utc",
+        "coalesce(airport.flights, 0) AS airport_flights",
+        "try_divide(airport.delayed, airport.flights) AS airport_delayed_share",
+        "coalesce(airline.flights, 0) AS airline_flights",
+        "try_divide(airline.delayed, airline.flights) AS airline_delayed_share",
+    )
 
 
 def congestion(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> DataFrame:
-    """How many other departures were planned around each flight at its airport, and how many ran late."""
+    """How many other departures were planned around each flight at its airport, and how many ran late.
+
+    All states that count at an airport and cutoff are summed, and the flight's own is then taken out.
+    """
     early = _early_snapshots(snapshots, CONGESTION_SPAN)
     states = fenced(
         _relevant_cutoffs(early, order, -CONGESTION_SPAN, CONGESTION_SPAN)
         .where(f"NOT {IS_CANCELLED}")
-        .selectExpr("flight_key AS own_key", "departure_airport_iata AS key", "since", "until", "1 AS planned", f"int({IS_LATE}) AS late")
+        .selectExpr(
+            "flight_key AS own_key",
+            "own_cutoff",
+            "departure_airport_iata AS key",
+            "since",
+            "until",
+            "1 AS planned",
+            f"int({IS_LATE}) AS late",
+        )
     )
-    is_own_state = "own_key = flight_key AND key = departure_airport_iata AND since <= cutoff_ts_utc AND cutoff_ts_utc < until"
+    in_own_cutoff_minute = states.where("since < own_cutoff + INTERVAL 1 MINUTE AND own_cutoff < until")
+    is_own_state = F.expr("""own_key = flight_key AND key = departure_airport_iata
+                             AND since <= cutoff_ts_utc AND cutoff_ts_utc < until""")
     lookups = {"around": ("departure_airport_iata", "cutoff_ts_utc")}
     flights = flights_at_cutoff(early).select("flight_key", *lookups["around"])
     return (
         sum_covering(flights, lookups, states, ["planned", "late"])
-        .join(states, F.expr(is_own_state), "left")
+        .join(in_own_cutoff_minute, is_own_state, "left")
         .selectExpr(
             "flight_key",
             "cutoff_ts_utc",
@@ -77,8 +95,12 @@ def inbound_aircraft(snapshot_operations: DataFrame, order: Timeline = SNAPSHOT_
     scheduled minute wins, then the smallest key.
     """
     early = _early_snapshots(snapshot_operations, INBOUND_SPAN, "aircraft_reg")
-    leg = "struct(TIMESTAMP_NTZ '1970-01-01' - sched_minute AS age, flight_key, status_normalized, dep_delay_min) AS leg"
-    states = _relevant_cutoffs(early, order, MINUTE, INBOUND_SPAN).selectExpr("aircraft_reg AS key", "since", "until", leg)
+    states = _relevant_cutoffs(early, order, MINUTE, INBOUND_SPAN).selectExpr(
+        "aircraft_reg AS key",
+        "since",
+        "until",
+        "struct(TIMESTAMP_NTZ '1970-01-01' - sched_minute AS age, flight_key, status_normalized, dep_delay_min) AS leg",
+    )
     lookups = {"inbound": ("aircraft_reg", "cutoff_ts_utc")}
     flights = flights_at_cutoff(early, carry=["aircraft_reg"]).select("flight_key", *lookups["inbound"])
     return fold_covering(flights, lookups, states, {"leg": F.min}, INBOUND_SPAN).selectExpr(
@@ -98,16 +120,21 @@ def _early_snapshots(snapshots: DataFrame, latest_offset: timedelta, *carry: str
     return fenced(narrow.withColumn("sched_minute", floor_time("sched_dep_ts_utc", MINUTE)).where(is_early))
 
 
-def _relevant_cutoffs(snapshots: DataFrame, order: Timeline, earliest_offset: timedelta, latest_offset: timedelta) -> DataFrame:
+def _relevant_cutoffs(
+    snapshots: DataFrame, order: Timeline, earliest_offset: timedelta, latest_offset: timedelta
+) -> DataFrame:
     """Add the cutoffs from `since` to before `until` at which a snapshot counts for another flight.
 
     It must be its flight's newest state then, and the other flight's scheduled minute must lie between
     the two offsets from its own, both inclusive.
     """
-    own_cutoff = F.col("sched_minute") - F.lit(PREDICTION_LEAD)
     bounds = {
-        "since": F.greatest("loaded_at_ts_utc", own_cutoff + earliest_offset),
-        "until": F.least("next.loaded_at_ts_utc", own_cutoff + (latest_offset + MINUTE)),
+        "since": F.greatest("loaded_at_ts_utc", F.col("own_cutoff") + earliest_offset),
+        "until": F.least("next.loaded_at_ts_utc", F.col("own_cutoff") + (latest_offset + MINUTE)),
     }
-    in_order = order.with_adjacent(snapshots, ["loaded_at_ts_utc"])
-    return in_order.withColumns(bounds).where("since < until")
+    return (
+        order.with_adjacent(snapshots, ["loaded_at_ts_utc"])
+        .withColumn("own_cutoff", F.col("sched_minute") - F.lit(PREDICTION_LEAD))
+        .withColumns(bounds)
+        .where("since < until")
+    )

@@ -112,11 +112,11 @@ def _coverage(observations: DataFrame) -> DataFrame:
 
     A block is covered up to `covered_until` by the block before it, and from `covered_from` by its own.
     """
+    own_and_next_block = "stack(2, own, obs_ts_utc, NULL, own + 1, NULL, expires) AS (block, since, until)"
     return (
-        observations.withColumns(
-            {"own": period_number("obs_ts_utc", OBSERVATION_LIFETIME), "expires": F.col("obs_ts_utc") + OBSERVATION_LIFETIME}
-        )
-        .selectExpr("airport_iata AS donor_iata", "stack(2, own, obs_ts_utc, NULL, own + 1, NULL, expires) AS (block, since, until)")
+        observations.withColumn("own", period_number("obs_ts_utc", OBSERVATION_LIFETIME))
+        .withColumn("expires", F.col("obs_ts_utc") + OBSERVATION_LIFETIME)
+        .selectExpr("airport_iata AS donor_iata", own_and_next_block)
         .groupBy("donor_iata", "block")
         .agg(F.expr("max(until) AS covered_until"), F.expr("min(since) AS covered_from"))
     )

@@ -53,6 +53,13 @@ RESPONSE_SHAPE_CHECK = f"""
            END::BIGINT AS element_count
     FROM (SELECT *, {_DOCUMENT} FROM departure_responses)"""
 
+WEATHER_RESPONSE_CHECK = f"""
+    SELECT response_id, airport_code, polled_at,
+           CASE WHEN document IS NULL THEN 'unreadable'
+                WHEN json_type(document) = 'OBJECT' THEN 'ok'
+                ELSE 'not_object' END AS verdict
+    FROM (SELECT *, {_DOCUMENT} FROM weather_responses)"""
+
 _RUN_START = "time_bucket(INTERVAL 6 HOUR, polled_at) AS run_start"
 
 DEPARTURE_ROWS = f"""(
@@ -88,6 +95,9 @@ LAND_WEATHER = f"""
 
 LAND_AIRPORTS_IN_USE = airports_in_use("landed_flights", "source_file")
 
+WEATHER_TARGETS = f"""
+    SELECT DISTINCT airport_code, lat, lon FROM ({LAND_AIRPORTS_IN_USE}) WHERE lat + lon IS NOT NULL"""
+
 POLL_AND_LAND = f"""
     SELECT run_start, feed, {_folder("feed", "run_start")} AS folder, count(*) AS row_count,
            {_folder("parent", "run_start")} AS parent_folder

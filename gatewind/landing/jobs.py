@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 from gatewind.functions.times import floor_time
 from gatewind.landing import responses as decode
 from gatewind.landing.airports import CODE_COLUMNS, airports_in_use
-from gatewind.landing.zone import LandedFeed, LandingZone, dates_in
+from gatewind.landing.zone import MANIFEST, LandedFeed, LandingZone, dates_in
 from gatewind.operators.guards import require_columns, require_rows
 from gatewind.operators.reshape import concat_batches
 from gatewind.rules import DEPARTURE_PROVIDER, RUN_INTERVAL
 from gatewind.schemas import FLIGHT_FIELDS, WEATHER_FIELDS, untyped
 from gatewind.session import in_parallel
-from gatewind.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 RUN_REPORT = "landing.runs"
 
+# The input tables of a run, in the order in which `poll_and_land` takes them.
+RUN_INPUTS = ("departure_responses", "weather_responses", "airports")
+
 _POLL = {"response_id": "bigint", "polled_at": "timestamp_ntz"}
 _PLACE = {"airport_code": "string", "lat": "double", "lon": "double"}
 
@@ -96,21 +98,26 @@ def land_airports_in_use(zone: LandingZone, landed_flights: DataFrame, airports:
 def poll_and_land(
     zone: LandingZone, departure_responses: DataFrame, weather_responses: DataFrame, airports: DataFrame
 ) -> DataFrame:
-    """Land the three feeds of every run, and return one row per run and feed that has rows.
+    """Land the three feeds of every run, and return the zone's manifest as one row per run and feed.
 
     A run holds the responses of one slot of `RUN_INTERVAL`. All runs go through each task together, and
     each task reads what the one before it wrote. Runs without departures or airports are recorded as
     failed in `RUN_REPORT`; they do not stop the others.
     """
-    polls = departure_responses.select("polled_at").union(weather_responses.select("polled_at"))
-    runs = materialize(_with_run_start(polls).select("run_start").distinct(), "runs")
-    batches = _beside_quarantine(
+    polls = _with_run_start(departure_responses.select("polled_at").union(weather_responses.select("polled_at")))
+    _beside_quarantine(
         zone,
-        lambda: _land_runs(zone, departure_responses, weather_responses, airports, dates_in(runs, "run_start")),
+        lambda: _land_runs(zone, departure_responses, weather_responses, airports, dates_in(polls, "run_start")),
         departure_responses=decode.misshapen_boards(departure_responses),
         weather_responses=decode.misshapen_weather(weather_responses),
     )
-    _report_runs(zone, runs, batches)
+    batches = (
+        zone.lake.read(MANIFEST)
+        .groupBy("folder_time", "feed", "folder", "parent")
+        .agg(F.expr("sum(row_count) AS row_count"))
+        .selectExpr("folder_time AS run_start", "feed", "folder", "row_count", "parent AS parent_folder")
+    )
+    _report_runs(zone, polls, batches)
     return batches
 
 
@@ -121,37 +128,21 @@ def _with_run_start(rows: DataFrame) -> DataFrame:
 def _land_runs(
     zone: LandingZone, boards: DataFrame, reports: DataFrame, airports: DataFrame, dates: Collection[date]
 ) -> DataFrame:
-    parents = {
-        DEPARTURES.name: F.lit(None).cast("string"),
-        RUN_AIRPORTS.name: zone.folder(DEPARTURES, "run_start"),
-        WEATHER.name: zone.folder(RUN_AIRPORTS, "run_start"),
-    }
-    landed = {}
-
-    def land(feed: LandedFeed, rows: DataFrame) -> DataFrame:
-        by_run = feed._replace(fields={**feed.fields, "run_start": "timestamp_ntz"})
-        landed[feed.name] = zone.land(by_run, rows, "run_start", dates, parents[feed.name])
-        return landed[feed.name]
-
-    departures = land(DEPARTURES, _with_run_start(decode.departure_rows(boards)))
-    in_use = land(RUN_AIRPORTS, airports_in_use(departures, airports, per=["run_start"]))
-    readings = _with_run_start(decode.weather_rows(reports))
-    land(WEATHER, readings.join(in_use, ["run_start", "airport_code"], "left_semi"))
-
-    placed = concat_batches(
-        rows.select("run_start", F.lit(name).alias("feed"), "folder", parents[name].alias("parent_folder"))
-        for name, rows in landed.items()
-    )
-    batches = placed.groupBy(*placed.columns).agg(F.expr("count(*) AS row_count"))
-    return materialize(batches.select("run_start", "feed", "folder", "row_count", "parent_folder"), "batches")
+    def land(feed: LandedFeed, rows: DataFrame, parent: LandedFeed | None) -> DataFrame:
+        return zone.land(feed, rows, "run_start", dates, parent and zone.folder(parent, "folder_time"))
+
+    departures = _with_run_start(land(DEPARTURES, _with_run_start(decode.departure_rows(boards)), None))
+    in_use = land(RUN_AIRPORTS, airports_in_use(departures, airports, per=["run_start"]), DEPARTURES)
+    wanted = _with_run_start(reports).join(in_use, ["run_start", "airport_code"], "left_semi")
+    return land(WEATHER, _with_run_start(decode.weather_rows(wanted)), RUN_AIRPORTS)
 
 
-def _report_runs(zone: LandingZone, runs: DataFrame, batches: DataFrame) -> None:
+def _report_runs(zone: LandingZone, polls: DataFrame, batches: DataFrame) -> None:
     def outcomes(rows: DataFrame) -> DataFrame:
         seen = [F.expr(f"max({name}) AS {name}") for name in ("has_departures", "has_airports")]
         return rows.groupBy("run_start").agg(*seen, F.expr("NOT max(has_airports) AS failed"))
 
-    found = runs.join(batches, "run_start", "left").selectExpr(
+    found = concat_batches([polls, batches]).selectExpr(
         "run_start", "feed <=> 'departures' AS has_departures", "feed <=> 'airports' AS has_airports"
     )
     zone.lake.table(RUN_REPORT).merge(outcomes(found), outcomes)

@@ -6,7 +6,7 @@ from gatewind.landing import airports, jobs, responses, stage
 from gatewind.landing.zone import LandingZone
 from gatewind.operators.reshape import plain_types
 from gatewind.schemas import FLIGHT_FIELDS, WEATHER_FIELDS
-from gatewind.sources.inputs import read_as_stored, read_input
+from gatewind.sources.inputs import read_as_stored, read_input, read_inputs
 from gatewind.sources.lakehouse import Lakehouse
 
 
@@ -35,8 +35,7 @@ def land_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three landing tasks for every six-hourly run, and list what was written from what."""
     zone = LandingZone(Lakehouse.scratch(spark, "poll_and_land"))
-    inputs = [read_input(spark, data_dir, name) for name in ("departure_responses", "weather_responses", "airports")]
-    return jobs.poll_and_land(zone, *inputs)
+    return jobs.poll_and_land(zone, *read_inputs(spark, data_dir, *jobs.RUN_INPUTS))
 
 
 def response_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +43,18 @@ def response_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.board_shapes(read_input(spark, data_dir, "departure_responses")).drop("body")
 
 
+def weather_response_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell sound and broken weather responses apart."""
+    shapes = responses.weather_shapes(read_input(spark, data_dir, "weather_responses"))
+    return shapes.select("response_id", "airport_code", "polled_at", "verdict")
+
+
+def weather_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the places to request weather for: the airports of all landed flights that have both coordinates."""
+    in_use = airports.airports_in_use(*read_inputs(spark, data_dir, "landed_flights", "airports"))
+    return responses.weather_targets(in_use)
+
+
 def airport_coords_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up every airport code of the flight history, keeping those that the dimension lacks."""
     flights = read_input(spark, data_dir, "bronze_flights")

@@ -121,10 +121,15 @@ def weather_rows(responses: DataFrame) -> DataFrame:
     return flat.selectExpr(*WEATHER_FIELDS, "response_id", "polled_at")
 
 
+def weather_shapes(responses: DataFrame) -> DataFrame:
+    """Weather responses with a `verdict` on their body: 'ok' for a JSON object, 'not_object' or 'unreadable'."""
+    verdict = F.when(F.isnotnull("report"), "ok").when(is_json("body"), "not_object").otherwise("unreadable")
+    return with_json_object(responses, "body", "id: string", "report").withColumn("verdict", verdict).drop("report")
+
+
 def misshapen_weather(responses: DataFrame) -> DataFrame:
-    """The weather responses whose body is not a JSON object, whole and with their `verdict`."""
-    others = with_json_object(responses, "body", "id: string", "report").where("report IS NULL").drop("report")
-    return others.withColumn("verdict", F.when(is_json("body"), "not_object").otherwise("unreadable"))
+    """The weather responses that cannot be landed, whole and with their `verdict`."""
+    return weather_shapes(responses).where("verdict != 'ok'")
 
 
 def _holds_only_objects() -> Column:

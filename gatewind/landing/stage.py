@@ -4,8 +4,9 @@ The functions take one row per file, with `file_path`, `feed`, `modified_at` and
 `scan_stage` makes such rows from a real folder.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from gatewind.functions.parsing import parse_date
 from gatewind.functions.times import SECOND, elapsed, utc_reading
@@ -18,12 +19,13 @@ from gatewind.sources.parquet_blobs import describe_files
 REQUIRED_COLUMNS = {"departures": CODE_COLUMNS, "airports": ("airport_code", "lat", "lon")}
 
 
-def scan_stage(spark: SparkSession, root: str) -> DataFrame:
-    """The non-empty files under `<root>/bronze/<feed>/`, with paths relative to the root."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/bronze")
+def scan_stage(reader: DataFrameReader | DataStreamReader, folder: str, feed: str) -> DataFrame:
+    """The non-empty files under a feed's folder, as a batch or as a stream according to the reader."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    found = reader.format("binaryFile").schema(schema).option("recursiveFileLookup", True).load(folder)
     return found.select(
-        F.regexp_extract("path", r".*/(bronze/[^/]+/.+)", 1).alias("file_path"),
-        F.regexp_extract("path", r".*/bronze/([^/]+)/.+", 1).alias("feed"),
+        F.col("path").alias("file_path"),
+        F.lit(feed).alias("feed"),
         utc_reading("modificationTime").alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )
@@ -92,9 +94,11 @@ def schema_drift(stage_files: DataFrame) -> DataFrame:
         )
     )
     files_without = "max(file_count) OVER (PARTITION BY feed) - max(file_count) OVER (PARTITION BY feed, name)"
-    return counted.selectExpr(
-        "feed", "name AS column_name", "kind", "file_count", f"{files_without} AS files_without", "first_seen", "last_seen"
-    ).where("kind IS NOT NULL")
+    return (
+        counted.withColumn("files_without", F.expr(files_without))
+        .where("kind IS NOT NULL")
+        .selectExpr("feed", "name AS column_name", "kind", "file_count", "files_without", "first_seen", "last_seen")
+    )
 
 
 def lineage(stage_files: DataFrame) -> DataFrame:

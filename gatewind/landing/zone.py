@@ -1,5 +1,6 @@
 """The landing zone: Snappy Parquet in UTC time folders, and a manifest of what was written from what."""
 
+import random
 from collections.abc import Collection, Mapping
 from datetime import date, datetime
 from typing import NamedTuple
@@ -8,14 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.functions.times import naive_utc, time_literal
+from gatewind.operators.hints import sized
 from gatewind.schemas import Fields, ddl
 from gatewind.sources import files
 from gatewind.sources.lakehouse import Lakehouse
-from gatewind.sources.scratch import store
 from gatewind.sources.table import no_rows
 
 MANIFEST = "landing.manifest"
 
+# What reading adds to every landed row.
+_PLACEMENT: Fields = {"folder": "string", "folder_time": "timestamp_ntz", "file_path": "string"}
+
+# Hadoop stages a write under this number. Were it always 0, a write would also commit what a dead one left there.
+_STAGING_NUMBER = "mapreduce.job.application.attempt.id"
+
 
 class LandedFeed(NamedTuple):
     """A kind of landing file: its folder name, who supplies it, its columns, and those that identify a row."""
@@ -62,47 +69,62 @@ class LandingZone:
         `dates` must cover the rows. A row that is in its folder already is not written again, and a
         file that an interrupted call left unrecorded is recorded now, so landing can always be repeated.
         """
-        if self._date_folders(feed, dates):
+        has_earlier_files = bool(self._date_folders(feed, dates))
+        if has_earlier_files:
             rows = rows.join(self.read(feed, dates), list(feed.identity), "left_anti")
-        placed = rows.withColumns(self._level_values(time)).selectExpr(*feed.fields, *self.levels)
-        # Rebalancing gives a quiet minute one file and spreads a crowded one over many tasks.
-        writer = placed.hint("rebalance", *self.levels).write.mode("append").partitionBy(*self.levels)
-        writer.parquet(self._feed_root(feed), compression="snappy")
+        self._write(feed, rows, time)
         landed = self.read(feed, dates)
-        self._record(feed, landed, parent)
+        manifest, entries = self.lake.table(MANIFEST), self._manifest_entries(feed, landed, parent)
+        if has_earlier_files:
+            manifest.append_missing(entries, ["file_path"])
+        else:
+            manifest.append(entries)
         return landed
 
     def read(self, feed: LandedFeed, dates: Collection[date]) -> DataFrame:
-        """A feed's rows on some dates, each with the `folder` and the `file_path` that hold it."""
+        """A feed's rows on some dates, each with its `folder`, that folder's time and its `file_path`."""
         spark, folders = self.lake.spark, self._date_folders(feed, dates)
         if not folders:
-            return no_rows(spark, {**feed.fields, "folder": "string", "file_path": "string"})
+            return no_rows(spark, {**feed.fields, **_PLACEMENT})
         reader = spark.read.schema(ddl({**feed.fields, **dict.fromkeys(self.levels, "string")}))
         rows = reader.option("basePath", self._feed_root(feed)).parquet(*folders)
         folder = self._folder_name(feed, {level: F.col(level) for level in self.levels})
-        file_path = F.concat_ws("/", folder, "_metadata.file_name")
-        return rows.withColumns({"folder": folder, "file_path": file_path}).drop(*self.levels)
+        placement = {
+            "folder": folder,
+            "folder_time": F.concat_ws(" ", "dt", F.concat_ws(":", *self.levels[1:])).cast("timestamp_ntz"),
+            "file_path": F.concat_ws("/", folder, "_metadata.file_name"),
+        }
+        return rows.withColumns(placement).drop(*self.levels)
 
     def arrivals(self, feed: LandedFeed, after_version: int) -> DataFrame:
         """The rows of the files that the manifest gained after one of its versions."""
         entries = self.lake.table(MANIFEST).added_after(after_version).where(F.col("feed") == feed.name)
-        arrived = store(entries.select("file_path", "folder_date").distinct(), "arrived_files")
-        rows = self.read(feed, dates_in(arrived.rows, "folder_date"))
-        return rows.join(arrived.join_side(), "file_path", "left_semi")
+        entries_per_date = dict(entries.groupBy(F.expr("date(folder_time)")).count().collect())
+        arrived = sized(entries.select("file_path"), sum(entries_per_date.values()))
+        return self.read(feed, entries_per_date).join(arrived, "file_path", "left_semi")
 
-    def _record(self, feed: LandedFeed, landed: DataFrame, parent: Column | None) -> None:
+    def _write(self, feed: LandedFeed, rows: DataFrame, time: str) -> None:
+        placed = rows.withColumns(self._level_values(time)).selectExpr(*feed.fields, *self.levels)
+        # Rebalancing gives a quiet minute one file and spreads a crowded one over many tasks.
+        (
+            placed.hint("rebalance", *self.levels)
+            .write.mode("append")
+            .option(_STAGING_NUMBER, random.randrange(1, 2**31))
+            .partitionBy(*self.levels)
+            .parquet(self._feed_root(feed), compression="snappy")
+        )
+
+    def _manifest_entries(self, feed: LandedFeed, landed: DataFrame, parent: Column | None) -> DataFrame:
         parent = F.lit(None) if parent is None else parent
         tags = F.create_map(*(F.lit(str(part)) for tag in self.tags.items() for part in tag))
         details = {
             "feed": F.lit(feed.name),
-            "folder_date": F.expr("date(regexp_extract(folder, 'dt=([^/]+)'))"),
             "source": F.lit(feed.source),
             "ingested_at": time_literal(self.ingested_at),
             "tags": tags.cast("map<string,string>"),
         }
-        per_file = landed.groupBy("folder", "file_path", parent.cast("string").alias("parent"))
-        entries = per_file.agg(F.expr("count(*) AS row_count")).withColumns(details)
-        self.lake.table(MANIFEST).append_missing(entries, ["file_path"])
+        per_file = landed.groupBy(*_PLACEMENT, parent.cast("string").alias("parent"))
+        return per_file.agg(F.expr("count(*) AS row_count")).withColumns(details)
 
     def _feed_root(self, feed: LandedFeed) -> str:
         return f"{self.root}/bronze/{feed.name}"

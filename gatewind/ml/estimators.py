@@ -16,14 +16,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.models.gold import TRAINING_COLUMNS
+from gatewind.models.gold import FLIGHT_FEATURES, WEATHER_FEATURES
 from gatewind.rules import DELAY_THRESHOLD_MIN
 
 HASH_BUCKETS = 2**15
 PENALTY = 0.002
 
 # A category needs about this many examples before trees trust its own rate as much as the overall one.
-_TARGET_SMOOTHING = 50.0
+_SMOOTHING = 50.0
 
 
 class FeatureGroup(NamedTuple):
@@ -47,7 +47,10 @@ FEATURE_GROUPS: Mapping[str, FeatureGroup] = {
     "airline": FeatureGroup(numbers={}, categories={"airline": "airline_iata"}),
     "airport": FeatureGroup(numbers={}, categories={"origin": "departure_airport_iata"}),
     "time": FeatureGroup(
-        numbers={"day_sine": "sin(sched_dep_hour_utc * pi() / 12)", "day_cosine": "cos(sched_dep_hour_utc * pi() / 12)"},
+        numbers={
+            "day_sine": "sin(sched_dep_hour_utc * pi() / 12)",
+            "day_cosine": "cos(sched_dep_hour_utc * pi() / 12)",
+        },
         categories={"hours": "sched_dep_hour_utc div 3", "weekday": "sched_dep_dow_utc"},
     ),
     # These signs are rare but nearly decisive, so they are scaled up to feel the penalty less.
@@ -62,8 +65,8 @@ FEATURE_GROUPS: Mapping[str, FeatureGroup] = {
     ),
 }
 
-_MODEL_COLUMNS = [name for name in TRAINING_COLUMNS if name != "is_delayed_15"]
-_SOLVER = {"standardization": False, "maxIter": 50, "tol": 1e-4}
+# An iteration is a pass over the examples. Held-out accuracy stops improving after about a dozen.
+_SOLVER = {"standardization": False, "maxIter": 15, "tol": 1e-4}
 
 
 def hashed_features(groups: Iterable[str], output: str = "features") -> list[Transformer]:
@@ -75,7 +78,8 @@ def hashed_features(groups: Iterable[str], output: str = "features") -> list[Tra
 
 def logistic(groups: Iterable[str] = FEATURE_GROUPS, penalty: float = PENALTY) -> Pipeline:
     """Ridge logistic regression. Inputs are not standardized, so that rare categories shrink most."""
-    return Pipeline(stages=[*hashed_features(groups), LogisticRegression(regParam=penalty, family="binomial", **_SOLVER)])
+    regression = LogisticRegression(regParam=penalty, family="binomial", **_SOLVER)
+    return Pipeline(stages=[*hashed_features(groups), regression])
 
 
 def ridge(groups: Iterable[str] = FEATURE_GROUPS, penalty: float = 0.5) -> Pipeline:
@@ -88,7 +92,7 @@ def trees(classifier: Estimator, groups: Iterable[str] = FEATURE_GROUPS) -> Pipe
     numbers, categories = _inputs(groups)
     buckets = {name: f"pmod(hash({value}), {HASH_BUCKETS})" for name, value in categories.items()}
     rates = [f"{name}_rate" for name in buckets]
-    encoder = TargetEncoder(inputCols=list(buckets), outputCols=rates, handleInvalid="keep", smoothing=_TARGET_SMOOTHING)
+    encoder = TargetEncoder(inputCols=list(buckets), outputCols=rates, handleInvalid="keep", smoothing=_SMOOTHING)
     # The encoder marks its output as categorical; passing it through an expression makes it a number.
     levels = {f"{rate}_value": f"{rate} + 0" for rate in rates}
     assembler = VectorAssembler(inputCols=[*numbers, *levels], outputCol="features")
@@ -101,14 +105,15 @@ def fit(pipeline: Pipeline, examples: DataFrame, label: str) -> PipelineModel:
     Two featureless rows labelled 0 and 1 act as a Laplace prior. They weigh nothing beside real history,
     and keep the model defined where there is none or only one outcome.
     """
-    known = examples.selectExpr(*_MODEL_COLUMNS, f"double({label}) AS label")
+    known = examples.selectExpr(*FLIGHT_FEATURES, *WEATHER_FEATURES, f"double({label}) AS label")
     prior = examples.sparkSession.range(0, 2, numPartitions=1).selectExpr("double(id) AS label")
     return pipeline.fit(known.unionByName(prior, allowMissingColumns=True))
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str = "delay_probability") -> DataFrame:
     """The rows with the classifier's probability of label 1."""
-    return model.transform(rows).withColumn(name, vector_to_array(F.col("probability"))[1]).selectExpr(*rows.columns, name)
+    probability = vector_to_array(F.col("probability"))[1]
+    return model.transform(rows).withColumn(name, probability).selectExpr(*rows.columns, name)
 
 
 def _inputs(groups: Iterable[str]) -> tuple[dict[str, str], dict[str, str]]:

@@ -11,6 +11,8 @@ from gatewind.models import gold
 from gatewind.models.silver import keyed
 from gatewind.rules import IS_CANCELLED, LABEL_HORIZON
 
+DELAY_LABEL = "is_delayed_15"
+
 
 def labelled_examples(snapshots: DataFrame, observations: DataFrame) -> DataFrame:
     """The training rows of keyed flights, with the further outcomes `is_cancelled` and `final`."""

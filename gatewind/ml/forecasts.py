@@ -1,9 +1,12 @@
-"""Training, saving, evaluating and explaining the forecasts made at a flight's cutoff."""
+"""Training, evaluating and explaining the forecasts made at a flight's cutoff.
+
+Test predictions and their metrics are stored as `ml.<model>_predictions` and `ml.<model>_metrics`.
+"""
 
 import logging
-import uuid
+from datetime import datetime
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -11,44 +14,40 @@ from pyspark.sql import functions as F
 
 from gatewind.functions.times import time_literal
 from gatewind.ml import estimators
-from gatewind.ml.examples import TimeSplit
+from gatewind.ml.examples import DELAY_LABEL, TimeSplit, label_closed_by
+from gatewind.ml.registry import load_model, save_model
+from gatewind.models.silver import keyed
 from gatewind.session import in_parallel
-from gatewind.sources import files
 from gatewind.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
 
+DELAY_MODEL = "delay"
 
-def save_model(lake: Lakehouse, name: str, model: PipelineModel) -> None:
-    """Store a model as the newest version of its name. Earlier versions stay, and a half-written one is never seen."""
-    folder = f"{lake.root}/models/{name}"
-    path = f"{folder}/{uuid.uuid4().hex[:12]}"
-    model.save(path)
-    files.create_text(lake.spark, f"{folder}/{len(_releases(lake, folder)) + 1:06}.release", path)
 
+def train_delay_model(
+    lake: Lakehouse, training_rows: DataFrame, clock: datetime | None, pipeline: Pipeline | None = None
+) -> None:
+    """Fit a pipeline, by default the standard one, on all labels closed by the clock, and save it for scoring."""
+    closed = keyed(training_rows).where(label_closed_by(clock))
+    save_model(lake, DELAY_MODEL, estimators.fit(pipeline or estimators.logistic(), closed, DELAY_LABEL))
 
-def load_model(lake: Lakehouse, name: str) -> PipelineModel:
-    """The newest saved model of that name."""
-    folder = f"{lake.root}/models/{name}"
-    if not (releases := _releases(lake, folder)):
-        raise FileNotFoundError(f"no model has been saved at {folder}")
-    return PipelineModel.load(files.read_text(lake.spark, f"{folder}/{releases[-1]}"))
 
+def score_flights(lake: Lakehouse, training_rows: DataFrame) -> DataFrame:
+    """Give rows a `delay_probability` from the saved delay model, and store them as `ml.delay_scores`."""
+    scored = estimators.with_probability(load_model(lake, DELAY_MODEL), training_rows)
+    return lake.save("ml.delay_scores", scored.select("flight_key", "cutoff_ts_utc", DELAY_LABEL, "delay_probability"))
 
-def classify(lake: Lakehouse, name: str, examples: DataFrame, split: TimeSplit, label: str, probability: str) -> DataFrame:
-    """Train and save a classifier, and return the test examples with its `probability` column.
 
-    Predictions and test metrics are stored as `ml.<name>_predictions` and `ml.<name>_metrics`.
-    """
-    model = estimators.fit(estimators.logistic(), split.learning(examples), label)
+def predict_delays(lake: Lakehouse, examples: DataFrame, split: TimeSplit) -> DataFrame:
+    """Train and save the delay model, and return the test flights with their `delay_probability`."""
+    return _classify(lake, DELAY_MODEL, examples, split, DELAY_LABEL, "delay_probability")
 
-    def evaluate() -> DataFrame:
-        scored = estimators.with_probability(model, split.test(examples), probability)
-        predictions = lake.save(f"ml.{name}_predictions", scored.select("flight_key", "cutoff_ts_utc", label, probability))
-        _report(lake, name, _classifier_metrics(predictions, label, probability))
-        return predictions
 
-    return in_parallel(lake.spark, evaluate, lambda: save_model(lake, name, model))[0]
+def predict_cancellations(lake: Lakehouse, examples: DataFrame, split: TimeSplit) -> DataFrame:
+    """Train and save a model on flights not yet cancelled at the cutoff, and return their `cancel_probability`."""
+    on_board = examples.where("status_at_cutoff != 'cancelled'")
+    return _classify(lake, "cancellation", on_board, split, "is_cancelled", "cancel_probability").drop("cutoff_ts_utc")
 
 
 def predict_delay_minutes(lake: Lakehouse, examples: DataFrame, split: TimeSplit) -> DataFrame:
@@ -109,8 +108,18 @@ def _with_terms(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _releases(lake: Lakehouse, folder: str) -> list[str]:
-    return [name for name in files.list_names(lake.spark, folder) if name.endswith(".release")]
+def _classify(
+    lake: Lakehouse, name: str, examples: DataFrame, split: TimeSplit, label: str, probability: str
+) -> DataFrame:
+    model = estimators.fit(estimators.logistic(), split.learning(examples), label)
+
+    def evaluate() -> DataFrame:
+        scored = estimators.with_probability(model, split.test(examples), probability)
+        stored = lake.save(f"ml.{name}_predictions", scored.select("flight_key", "cutoff_ts_utc", label, probability))
+        _report(lake, name, _classifier_metrics(stored, label, probability))
+        return stored
+
+    return in_parallel(lake.spark, evaluate, lambda: save_model(lake, name, model))[0]
 
 
 def _classifier_metrics(predictions: DataFrame, label: str, probability: str) -> DataFrame:

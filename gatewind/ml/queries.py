@@ -1,15 +1,17 @@
 """Model jobs over a folder of input tables. Models, predictions and metrics go to a fresh scratch lakehouse."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gatewind.bronze.loads import load_waiting_files, working_copy
+from gatewind.bronze.loads import load_waiting_files
 from gatewind.ml import estimators, forecasts, selection, weather
-from gatewind.ml.examples import TimeSplit, label_closed_by, labelled_examples, weekly_folds
-from gatewind.ml.selection import LABEL
-from gatewind.models import views
+from gatewind.ml.examples import DELAY_LABEL, TimeSplit, labelled_examples, weekly_folds
+from gatewind.models.history import History
 from gatewind.models.silver import keyed
 from gatewind.plans import layers
 from gatewind.session import in_parallel
+from gatewind.sources.inputs import working_copy
 from gatewind.sources.lakehouse import Lakehouse
 from gatewind.sources.scratch import materialize
 
@@ -18,78 +20,69 @@ FOLDS = 3
 
 def delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier flights which of the last week's flights will be delayed, three hours ahead."""
-    lake = Lakehouse.scratch(spark, "delay_classifier")
-    return forecasts.classify(lake, "delay", _examples(spark, data_dir), _last_week(spark, data_dir), LABEL, "delay_probability")
+    return forecasts.predict_delays(Lakehouse.scratch(spark, "delay_classifier"), *_examples(spark, data_dir))
 
 
 def cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict which of the last week's flights that were still on the board will be cancelled."""
-    lake = Lakehouse.scratch(spark, "cancellation_model")
-    on_board = _examples(spark, data_dir).where("status_at_cutoff != 'cancelled'")
-    split = _last_week(spark, data_dir)
-    return forecasts.classify(lake, "cancellation", on_board, split, "is_cancelled", "cancel_probability").drop("cutoff_ts_utc")
+    return forecasts.predict_cancellations(Lakehouse.scratch(spark, "cancellation_model"), *_examples(spark, data_dir))
 
 
 def delay_minutes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict how many minutes late each of the last week's flights will finally leave."""
-    lake = Lakehouse.scratch(spark, "delay_minutes_model")
-    return forecasts.predict_delay_minutes(lake, _examples(spark, data_dir), _last_week(spark, data_dir))
+    return forecasts.predict_delay_minutes(Lakehouse.scratch(spark, "delay_minutes_model"), *_examples(spark, data_dir))
 
 
 def delay_prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each predicted delay risk by weather, airline, airport, time and announced delay."""
-    examples, split = _examples(spark, data_dir), _last_week(spark, data_dir)
-    model = estimators.fit(estimators.logistic(), split.learning(examples), LABEL)
+    examples, split = _examples(spark, data_dir)
+    model = estimators.fit(estimators.logistic(), split.learning(examples), DELAY_LABEL)
     return forecasts.explain(model, split.learning(examples), split.test(examples))
 
 
 def delay_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the delay model on each of the last three weeks, trained on what was known before it."""
-    folds = weekly_folds(views.newest_load(spark, data_dir), FOLDS)
-    return selection.backtest(Lakehouse.scratch(spark, "backtest"), _examples(spark, data_dir), folds)
+    examples, split = _examples(spark, data_dir)
+    return selection.backtest(Lakehouse.scratch(spark, "backtest"), examples, weekly_folds(split.clock, FOLDS))
 
 
 def delay_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank model families, settings and feature sets on weekly folds, and save the best."""
-    folds = weekly_folds(views.newest_load(spark, data_dir), FOLDS)
-    return selection.search(Lakehouse.scratch(spark, "model_search"), _examples(spark, data_dir), folds)
+    examples, split = _examples(spark, data_dir)
+    return selection.search(Lakehouse.scratch(spark, "model_search"), examples, weekly_folds(split.clock, FOLDS))
 
 
 def score_new_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a delay model, load the waiting files, and score the flights they bring with the reloaded model."""
     lake = working_copy(spark, data_dir, "score_new_flights")
-    target, histories = lake.table(layers.TRAINING_ROWS), [layers.FLIGHT_SNAPSHOTS, layers.WEATHER_OBSERVATIONS]
-    layers.refresh_silver(lake, histories)
-    closed = keyed(layers.refresh_gold(lake)).where(label_closed_by(views.newest_load(spark, data_dir)))
-    before = target.version()
-
-    def train() -> None:
-        forecasts.save_model(lake, "delay", estimators.fit(estimators.logistic(), closed, LABEL))
+    target = lake.table(layers.TRAINING_ROWS)
+    layers.refresh_silver(lake, layers.HISTORIES)
+    in_parallel(spark, partial(layers.refresh_gold, lake), partial(load_waiting_files, lake, data_dir))
+    before, known_flights = target.version(), target.read()
 
-    def load() -> None:
-        load_waiting_files(lake, data_dir)
-        layers.refresh_silver(lake, histories)
+    def refresh() -> None:
+        layers.refresh_silver(lake, layers.HISTORIES)
         layers.refresh_gold(lake)
 
-    in_parallel(spark, train, load)
+    train = partial(forecasts.train_delay_model, lake, known_flights, History(spark, data_dir).clock())
+    in_parallel(spark, train, refresh)
     new_flights = keyed(layers.changes_since(target, before, ["flight_key"])).where("change_type = 'inserted'")
-    scored = estimators.with_probability(forecasts.load_model(lake, "delay"), new_flights)
-    return lake.save("ml.delay_scores", scored.select("flight_key", "cutoff_ts_utc", LABEL, "delay_probability"))
+    return forecasts.score_flights(lake, new_flights)
 
 
 def weather_effect_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how each weather measurement changes the odds of delay, with the others held fixed."""
-    return weather.delay_effects(views.training_rows(spark, data_dir))
+    return weather.delay_effects(History(spark, data_dir).training_rows())
 
 
 def weather_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the observations into six recurring kinds of weather."""
-    return weather.regimes(Lakehouse.scratch(spark, "weather_regimes"), views.observations(spark, data_dir))
-
-
-def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(labelled_examples(views.snapshots(spark, data_dir), views.observations(spark, data_dir)), "examples")
+    return weather.regimes(Lakehouse.scratch(spark, "weather_regimes"), History(spark, data_dir).observations())
 
 
-def _last_week(spark: SparkSession, data_dir: str) -> TimeSplit:
-    return TimeSplit.weeks_back(views.newest_load(spark, data_dir))
+def _examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TimeSplit]:
+    """The labelled examples of a data folder, stored, and the split that tests on their last week."""
+    history = History(spark, data_dir)
+    examples = labelled_examples(history.snapshots(), history.observations())
+    stored, clock = in_parallel(spark, partial(materialize, examples, "examples"), history.clock)
+    return stored, TimeSplit.weeks_back(clock)

@@ -1,6 +1,6 @@
 """Judging delay models on time-ordered folds, each trained only on what was known before its test week."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -11,29 +11,28 @@ from pyspark.sql import functions as F
 
 from gatewind.functions.times import time_literal
 from gatewind.ml import estimators
-from gatewind.ml.examples import TimeSplit, label_closed_by
-from gatewind.ml.forecasts import save_model
+from gatewind.ml.examples import DELAY_LABEL, TimeSplit
+from gatewind.ml.forecasts import train_delay_model
 from gatewind.operators.latest import first_rows
 from gatewind.operators.reshape import concat_batches
 from gatewind.session import in_parallel
 from gatewind.sources.lakehouse import Lakehouse
 
-LABEL = "is_delayed_15"
-
 FEATURE_SETS: Mapping[str, Sequence[str]] = {
     "all": tuple(estimators.FEATURE_GROUPS),
     "no_weather": ("airline", "airport", "time", "announced_delay"),
     "no_codes": ("weather", "time", "announced_delay"),
 }
 
-_SQUARED_ERROR = f"pow(delay_probability - {LABEL}, 2)"
+_SQUARED_ERROR = f"pow(delay_probability - {DELAY_LABEL}, 2)"
 
 
 def _forest(groups: Sequence[str], trees: int, depth: int) -> Pipeline:
-    return estimators.trees(RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=20, seed=7), groups)
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=20, seed=7)
+    return estimators.trees(forest, groups)
 
 
-_FAMILIES: Mapping[str, Callable[..., Pipeline]] = {"logistic_regression": estimators.logistic, "random_forest": _forest}
+_FAMILIES = {"logistic_regression": estimators.logistic, "random_forest": _forest}
 
 
 class Candidate(NamedTuple):
@@ -66,18 +65,18 @@ def backtest(lake: Lakehouse, examples: DataFrame, folds: Mapping[int, TimeSplit
     predictions = lake.save("ml.backtest_predictions", concat_batches(in_parallel(lake.spark, *jobs)))
 
     def summary(fold: int, split: TimeSplit) -> DataFrame:
-        train_rows, share = split.learning(examples).selectExpr("count(*)", f"avg({LABEL})").first()
+        train_rows, share = split.learning(examples).selectExpr("count(*)", f"avg({DELAY_LABEL})").first()
         return predictions.where(f"fold = {fold}").select(
             F.lit(fold).alias("fold"),
             time_literal(split.start).alias("test_start"),
             F.expr(f"bigint({train_rows}) AS train_rows"),
             F.expr("count(*) AS test_rows"),
-            F.expr(f"count_if({LABEL} = 1) AS test_delayed"),
-            F.avg((F.col(LABEL) - F.lit(share)) ** 2).alias("baseline_brier"),
+            F.expr(f"count_if({DELAY_LABEL} = 1) AS test_delayed"),
+            F.avg((F.col(DELAY_LABEL) - F.lit(share)) ** 2).alias("baseline_brier"),
             F.expr(f"avg(IF({train_rows} > 0, {_SQUARED_ERROR}, NULL)) AS model_brier"),
         )
 
-    return concat_batches(summary(fold, split) for fold, split in folds.items())
+    return concat_batches(in_parallel(lake.spark, *(partial(summary, fold, split) for fold, split in folds.items())))
 
 
 def search(
@@ -87,7 +86,7 @@ def search(
 
     def scored(number: int, candidate: Candidate, fold: int) -> DataFrame:
         settings = ", ".join(f"{name}={value}" for name, value in candidate.settings.items())
-        likelihood = f"greatest(IF({LABEL} = 1, delay_probability, 1 - delay_probability), 1e-15D)"
+        likelihood = f"greatest(IF({DELAY_LABEL} = 1, delay_probability, 1 - delay_probability), 1e-15D)"
         return _predict_fold(candidate, examples, fold, folds[fold]).selectExpr(
             f"{number} AS candidate",
             f"'{candidate.family}' AS family",
@@ -113,12 +112,11 @@ def search(
     ranking = lake.save("ml.search_ranking", ranked.withColumn("is_best", F.expr("model_rank = 1")))
 
     best = candidates[ranking.where("is_best").first().candidate]
-    history = examples.where(label_closed_by(folds[max(folds)].clock))
-    save_model(lake, "delay", estimators.fit(best.pipeline(), history, LABEL))
+    train_delay_model(lake, examples, folds[max(folds)].clock, best.pipeline())
     return ranking.drop("candidate")
 
 
 def _predict_fold(candidate: Candidate, examples: DataFrame, fold: int, split: TimeSplit) -> DataFrame:
-    model = estimators.fit(candidate.pipeline(), split.learning(examples), LABEL)
+    model = estimators.fit(candidate.pipeline(), split.learning(examples), DELAY_LABEL)
     scored = estimators.with_probability(model, split.test(examples))
-    return scored.selectExpr(f"{fold} AS fold", "flight_key", "cutoff_ts_utc", LABEL, "delay_probability")
+    return scored.selectExpr(f"{fold} AS fold", "flight_key", "cutoff_ts_utc", DELAY_LABEL, "delay_probability")

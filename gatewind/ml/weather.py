@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gatewind.session import in_parallel
 from gatewind.sources.lakehouse import Lakehouse
-from gatewind.sources.scratch import materialize, store
+from gatewind.sources.scratch import materialize
 
 EFFECT_TERMS = ("temp_c", "pressure_hpa", "humidity_pct", "wind_speed_mps", "visibility_m")
 REGIME_MEASUREMENTS = ("temp_c", "pressure", "humidity", "wind_speed_mps", "visibility_m")
@@ -38,11 +38,11 @@ def delay_effects(training_rows: DataFrame) -> DataFrame:
 
     Uses the rows that have all five measurements. Coefficients are null unless both labels occur.
     """
-    complete = materialize(training_rows.selectExpr(*EFFECT_TERMS, "is_delayed_15 AS label").dropna(), "weather_effects")
+    complete = materialize(training_rows.selectExpr(*EFFECT_TERMS, "is_delayed_15 AS label").dropna(), "effects")
     rows_used, has_both_labels = complete.selectExpr("count(*)", "min(label) < max(label)").first()
     coefficients = [None] * (1 + len(EFFECT_TERMS))
     if has_both_labels:
-        regression = LogisticRegression(regParam=_EFFECT_PENALTY, standardization=False, tol=1e-10, maxIter=200)
+        regression = LogisticRegression(regParam=_EFFECT_PENALTY, standardization=False, tol=1e-8, maxIter=200)
         model = regression.fit(standardized(complete, EFFECT_TERMS))
         coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
     terms = [
@@ -54,13 +54,14 @@ def delay_effects(training_rows: DataFrame) -> DataFrame:
 
 def regimes(lake: Lakehouse, observations: DataFrame) -> DataFrame:
     """Cluster the complete observations by k-means, and store each regime's centre in the original units."""
-    complete, count = store(observations.selectExpr("airport_iata", "obs_ts_utc", *REGIME_MEASUREMENTS).dropna(), "points")
-    if count:
+    measured = observations.selectExpr("airport_iata", "obs_ts_utc", *REGIME_MEASUREMENTS)
+    complete = materialize(measured.dropna(), "points")
+    if complete.isEmpty():
+        assigned = complete.withColumn("regime", F.lit(0))
+    else:
         points = standardized(complete, REGIME_MEASUREMENTS)
         attempts = in_parallel(lake.spark, *(partial(_cluster, points, seed) for seed in _REGIME_SEEDS))
         assigned = min(attempts, key=lambda model: model.summary.trainingCost).transform(points)
-    else:
-        assigned = complete.withColumn("regime", F.lit(0))
     centre = [F.expr(f"avg(double({name})) AS {name}") for name in REGIME_MEASUREMENTS]
     lake.save("ml.regime_centres", assigned.groupBy("regime").agg(F.expr("count(*) AS observations"), *centre))
     return assigned.select("airport_iata", "obs_ts_utc", "regime")

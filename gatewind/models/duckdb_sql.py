@@ -1,5 +1,6 @@
 """The models stated independently as DuckDB SQL over the input tables; the tests compare Spark with it."""
 
+from gatewind.models.gold import FLIGHT_FEATURES
 from gatewind.models.silver import FLIGHT_DETAILS, FLIGHT_STATE, OPERATIONS, WEATHER_DETAILS, WEATHER_STATE
 
 
@@ -118,12 +119,26 @@ def keyed(flights: str) -> str:
 
 
 CLEAN_FLIGHTS = clean_flights()
+CLEAN_WEATHER = clean_weather()
 FLIGHT_SNAPSHOTS = flight_snapshots()
 FLIGHT_LATEST = flight_latest()
 WEATHER_OBSERVATIONS = weather_observations()
 WEATHER_LATEST = f"SELECT DISTINCT ON (airport_iata) * FROM ({WEATHER_OBSERVATIONS}) ORDER BY obs_ts_utc DESC"
 TRAINING_ROWS = training_rows()
 
+SNAPSHOT_AT_CUTOFF = f"SELECT {', '.join(FLIGHT_FEATURES)} FROM {keyed(TRAINING_ROWS)}"
+
+DELAY_LABEL = f"""
+    SELECT flight_key, (max(dep_delay_min) >= 15)::INT AS is_delayed_15
+    FROM {keyed(FLIGHT_SNAPSHOTS)}
+    WHERE loaded_at_ts_utc - sched_dep_ts_utc <= INTERVAL 6 HOUR
+    GROUP BY flight_key"""
+
+WEATHER_ASOF = f"""
+    SELECT flight_key, {CUTOFF_WEATHER_COLUMNS}
+    FROM ({SNAPSHOT_AT_CUTOFF})
+    ASOF JOIN ({WEATHER_OBSERVATIONS}) w ON departure_airport_iata = airport_iata AND cutoff_ts_utc >= obs_ts_utc"""
+
 TRAINING_ROWS_BY_LEAD = " UNION ALL ".join(
     f"SELECT {lead} AS lead_min, * FROM {keyed(training_rows(lead_min=lead))}" for lead in (60, 180, 360)
 )

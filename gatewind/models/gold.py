@@ -23,7 +23,8 @@ WEATHER_FEATURES = {
     "condition_main": "condition_main",
 }
 
-TRAINING_COLUMNS = (
+# What a training row says about the flight itself.
+FLIGHT_FEATURES = (
     "flight_key",
     "departure_airport_iata",
     "arrival_airport_iata",
@@ -36,10 +37,10 @@ TRAINING_COLUMNS = (
     "delay_so_far_min",
     "sched_dep_hour_utc",
     "sched_dep_dow_utc",
-    *WEATHER_FEATURES,
-    "is_delayed_15",
 )
 
+TRAINING_COLUMNS = (*FLIGHT_FEATURES, *WEATHER_FEATURES, "is_delayed_15")
+
 _FACT_WEATHER = ("obs_ts_utc", "condition_main", "temp_c", "wind_speed_mps", "visibility_m")
 
 
@@ -77,6 +78,11 @@ def delay_label(threshold_min: int = DELAY_THRESHOLD_MIN, horizon: timedelta = L
     return ever_reported(f"dep_delay_min >= {threshold_min}", horizon).alias("is_delayed_15")
 
 
+def delay_labels(snapshots: DataFrame) -> DataFrame:
+    """The label of every keyed flight that has a snapshot within the label horizon."""
+    return snapshots.groupBy("flight_key").agg(delay_label()).where("is_delayed_15 IS NOT NULL")
+
+
 def final_state() -> Column:
     """Aggregate over a flight's snapshots: the struct `final` of the one loaded last."""
     return F.expr("max(struct(loaded_at_ts_utc, status_normalized, dep_delay_min, departure_airport_iata)) AS final")

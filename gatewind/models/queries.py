@@ -4,7 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatewind.models import gold, silver, views
+from gatewind.models import gold, silver
+from gatewind.models.history import History
 from gatewind.operators.latest import first_rows
 from gatewind.operators.reshape import plain_types
 from gatewind.sources.inputs import read_input
@@ -21,6 +22,11 @@ def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_types(_flights(spark, data_dir))
 
 
+def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalize the bronze weather readings that have an airport and a time."""
+    return plain_types(_readings(spark, data_dir))
+
+
 def flight_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history of flight snapshots, one per flight and load."""
     return _published("silver.flight_snapshots", silver.flight_snapshots(_flights(spark, data_dir)))
@@ -41,22 +47,39 @@ def weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published("silver.weather_latest", silver.weather_latest(_readings(spark, data_dir)))
 
 
+def snapshot_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each flight's state as it was known three hours before its scheduled departure."""
+    return gold.flights_at_cutoff(History(spark, data_dir).snapshots()).selectExpr(*gold.FLIGHT_FEATURES)
+
+
+def delay_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every flight seen by six hours after its schedule as delayed or not, even if gold lacks it."""
+    return gold.delay_labels(History(spark, data_dir).snapshots())
+
+
+def weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match flights to their airport's newest observation at the cutoff, leaving out those without one."""
+    history = History(spark, data_dir)
+    matched = gold.with_cutoff_weather(gold.flights_at_cutoff(history.snapshots()), history.observations())
+    return plain_types(matched.where("wx_obs_ts_utc IS NOT NULL").selectExpr("flight_key", *gold.WEATHER_FEATURES))
+
+
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build what was known about each flight three hours ahead, and whether it was then delayed."""
     snapshots = silver.flight_snapshots(silver.flight_states(_flights(spark, data_dir)))
-    return _published("gold.training_rows", gold.training_rows(snapshots, views.observations(spark, data_dir)))
+    return _published("gold.training_rows", gold.training_rows(snapshots, History(spark, data_dir).observations()))
 
 
 def training_rows_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the training rows for predictions one, three and six hours ahead."""
-    snapshots, observations = views.snapshots(spark, data_dir), views.observations(spark, data_dir)
-    return plain_types(gold.training_rows_by_lead(snapshots, observations, LEADS_MIN))
+    history = History(spark, data_dir)
+    return plain_types(gold.training_rows_by_lead(history.snapshots(), history.observations(), LEADS_MIN))
 
 
 def departure_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every flight's delay and cancellation indicators, with the weather at both ends."""
-    facts = gold.departure_facts(views.latest_flights(spark, data_dir), views.observations(spark, data_dir))
-    return _published("gold.departure_facts", facts)
+    history = History(spark, data_dir)
+    return _published("gold.departure_facts", gold.departure_facts(history.latest_flights(), history.observations()))
 
 
 def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +99,6 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published(name: str, rows: DataFrame) -> DataFrame:
     lake = Lakehouse.scratch(rows.sparkSession, name.partition(".")[2])
-    lake.table(name).overwrite(rows)
-    return plain_types(lake.publish(name))
+    stored = lake.save(name, rows)
+    lake.publish(name)
+    return plain_types(stored)

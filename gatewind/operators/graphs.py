@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.sources.scratch import Stored, materialize, materialize_counting, store
+from gatewind.sources.scratch import materialize
 
 _ITERATIONS_PER_WRITE = 5
 
+# SQL for the name of the extra node through which `page_rank` spreads scores evenly.
+_POOL = "''"
+
 
 def find_roots(nodes: DataFrame, node: str, parent: str, carry: Sequence[str] = ()) -> DataFrame:
     """Follow parent links from every node until the parent is null or unknown.
@@ -18,10 +21,8 @@ def find_roots(nodes: DataFrame, node: str, parent: str, carry: Sequence[str] =
     pass doubles the distance jumped, so a chain of any length takes a logarithmic number of joins.
     """
     columns = [node, parent, *carry]
-    own = f"struct({', '.join(columns)})"
-    walks = nodes.selectExpr(*columns, f"{own} AS root", "0L AS depth", f"{parent} IS NOT NULL AS is_open")
-    open_before = None
-    while True:
+
+    def jump(walks: DataFrame) -> DataFrame:
         ahead = walks.selectExpr(f"{node} AS _node", "struct(root, depth, is_open) AS ahead")
         jumped = (
             walks.where("is_open")
@@ -33,37 +34,51 @@ def find_roots(nodes: DataFrame, node: str, parent: str, carry: Sequence[str] =
                 "coalesce(ahead.is_open, false) AS is_open",
             )
         )
-        walks, still_open = materialize_counting(walks.where("NOT is_open").unionByName(jumped), "walks", "is_open")
+        return walks.where("NOT is_open").unionByName(jumped)
+
+    own = f"struct({', '.join(columns)})"
+    walks = nodes.selectExpr(*columns, f"{own} AS root", "0L AS depth", f"{parent} IS NOT NULL AS is_open")
+    open_before = None
+    while True:
+        walks = materialize(jump(walks), "walks")
+        still_open = walks.where("is_open").count()
         # Of the walks that can end, the shortest always ends in the next pass; the rest are cyclic.
         if still_open in (0, open_before):
-            return walks.selectExpr(*columns, "IF(is_open, NULL, root) AS root", "int(IF(is_open, NULL, depth)) AS depth")
+            break
         open_before = still_open
+    return walks.selectExpr(*columns, "IF(is_open, NULL, root) AS root", "int(IF(is_open, NULL, depth)) AS depth")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """The weighted PageRank `score` of every `node` of the edges `source`, `target` and `weight`.
 
-    Scores start equal, and a node without outgoing edges spreads its score over all nodes. That
-    spreading goes through one pool, the null node, which holds the summed score of such nodes. An
-    iteration is therefore a single join and aggregation, with no total to fetch in between. The edges
-    are read twice, so they should be stored.
+    Nodes are named by text that is not empty. Scores start equal, and a node without outgoing edges
+    spreads its score over all nodes. That spreading goes through a pool, an extra node that holds the
+    summed score of such nodes, so no total is fetched between iterations. Scores come out of each
+    aggregation partitioned for the next join, which makes an iteration a single shuffle.
+    The edges are read twice, so they should be stored.
     """
     ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (source, weight)")
-    nodes, node_count = store(ends.groupBy("source").agg(F.expr("sum(weight) AS outgoing")), "nodes")
-    even = 1 / max(node_count, 1)
+    nodes = materialize(ends.groupBy("source").agg(F.expr("sum(weight) AS outgoing")), "nodes")
+    even = 1 / max(nodes.count(), 1)
 
-    shares = edges.join(nodes, "source").selectExpr("source", "target", "weight / outgoing AS share")
-    from_pool = nodes.selectExpr("NULL AS source", "source AS target", f"{even!r}D AS share")
+    # A link passes on a `share` of its source's score plus a fixed `base`.
+    along_edges = edges.join(nodes, "source").selectExpr(
+        "source", "target", f"{damping!r}D * weight / outgoing AS share", "0D AS base"
+    )
+    from_pool = nodes.selectExpr(
+        f"{_POOL} AS source", "source AS target", f"{damping * even!r}D AS share", f"{(1 - damping) * even!r}D AS base"
+    )
     # Whatever reaches a node without outgoing edges is credited to the pool as well.
-    receivers = nodes.selectExpr("source AS target", "explode(IF(outgoing = 0, array(source, NULL), array(source))) AS node")
-    links = materialize(shares.unionByName(from_pool).join(receivers, "target").drop("target"), "links")
-    start = materialize(receivers.groupBy("node").agg(F.expr(f"count(*) * {even!r}D AS score")), "scores")
+    credits = nodes.selectExpr("source AS target", f"stack(2, source, 1, {_POOL}, int(outgoing = 0)) AS (node, credit)")
+    credited = along_edges.unionByName(from_pool).join(credits, "target").groupBy("source", "node")
+    totals = [F.expr(f"sum(credit * {part}) AS {part}") for part in ("share", "base")]
+    links = materialize(credited.agg(*totals), "links")
 
-    scores, restart = start, start.selectExpr("node", f"{1 - damping!r}D * score AS score")
+    scores = credits.groupBy("node").agg(F.expr(f"sum(credit) * {even!r}D AS score"))
     for iteration in range(1, iterations + 1):
-        senders = Stored(scores.withColumnRenamed("node", "sender"), node_count + 1).join_side()
-        passed = links.join(senders, F.expr("source <=> sender")).selectExpr("node", f"{damping!r}D * share * score AS score")
-        scores = passed.unionByName(restart).groupBy("node").agg(F.expr("sum(score) AS score"))
+        senders = scores.withColumnRenamed("node", "source").hint("merge")
+        scores = links.join(senders, "source").groupBy("node").agg(F.expr("sum(share * score + base) AS score"))
         if iteration % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores, "scores")
-    return scores.where("node IS NOT NULL")
+    return scores.where(f"node != {_POOL}")

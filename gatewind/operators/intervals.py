@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewind.functions.times import MICROSECOND, period_number
-from gatewind.operators.reshape import fenced
+from gatewind.operators.hints import fenced
 from gatewind.operators.timeline import Fold, Lookup, answer_lookups, fold_as_of, folded
 
 # Each block width is this many times the next smaller one.

@@ -29,7 +29,7 @@ def neighbours(places: DataFrame, candidates: DataFrame, name: str, radius_km: f
         .selectExpr("*", f"inline(array({steps}))")
         .selectExpr(name, "lat", "lon", *(f"{axis} + d{axis} AS {axis}" for axis in _AXES))
     )
-    offered = candidates.withColumns(cube).selectExpr(f"{name} AS neighbour", "lat AS its_lat", "lon AS its_lon", *_AXES)
+    offered = candidates.withColumns(cube).withColumnsRenamed({name: "neighbour", "lat": "its_lat", "lon": "its_lon"})
     return (
         searched.join(offered, list(_AXES))
         .select(name, "neighbour", great_circle_km("lat", "lon", "its_lat", "its_lon").alias("distance_km"))

@@ -1,6 +1,6 @@
 """Changing the shape of rows without changing what they say."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,13 +15,9 @@ def concat_batches(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
-def fenced(rows: DataFrame) -> DataFrame:
-    """The same rows behind a generator, across which Catalyst moves neither filters nor projections.
-
-    A filter on an expensive column then reads its value instead of computing it again, and branches
-    that use the rows differently keep identical plans below the fence, so they share its shuffles.
-    """
-    return rows.selectExpr("inline(array(struct(*)))")
+def labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all frames, each preceded by its frame's name in `column`."""
+    return concat_batches(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
 
 
 def flatten_structs(rows: DataFrame, separator: str = "__") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gatewind.functions.times import DAY, HOUR, period_number
-from gatewind.operators.reshape import fenced
+from gatewind.operators.hints import fenced
 
 # An aggregate that ignores nulls and can be applied to its own results: `F.sum`, `F.max` or `F.min`.
 Fold = Callable[[str], Column]

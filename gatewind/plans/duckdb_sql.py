@@ -98,6 +98,21 @@ def _keyed_gold(loaded_flights: str, loaded_weather: str) -> str:
 
 QUALITY_REPORT = f"{_built('bronze_flights', 'bronze_weather')} {_report(f'greatest({LAST_LOADS})')}"
 
+# Each published table with its relation here and its number of columns.
+_LAYER_TABLES = {
+    "bronze.flights": ("bronze_flights", 33),
+    "bronze.weather": ("bronze_weather", 17),
+    "silver.flight_snapshots": ("flight_snapshots", 22),
+    "silver.flight_latest": ("flight_latest", 22),
+    "silver.weather_observations": ("weather_observations", 17),
+    "silver.weather_latest": ("weather_latest", 17),
+    "gold.training_rows": ("training_rows", 21),
+}
+LAYER_TABLES = _built("bronze_flights", "bronze_weather") + " UNION ALL".join(
+    f" SELECT '{table}' AS table_name, {columns} AS column_count, count(*) AS row_count FROM {relation}"
+    for table, (relation, columns) in _LAYER_TABLES.items()
+)
+
 _KEYABLE_FLIGHTS = "(FROM bronze_flights WHERE number IS NOT NULL AND departure_airport_iata IS NOT NULL)"
 GATED_GOLD_BUILD = f"{_gated('strict', 'bronze_flights')} UNION ALL {_gated('quarantine', _KEYABLE_FLIGHTS)}"
 

@@ -21,7 +21,9 @@ def silver_tables(lake: Lakehouse) -> dict[str, DataFrame]:
     return {model.name: lake.read(model.table) for model in layers.SILVER_MODELS}
 
 
-def check_layer(lake: Lakehouse, report: str, models: Mapping[str, DataFrame], clock: datetime | None) -> dict[str, int]:
+def check_layer(
+    lake: Lakehouse, report: str, models: Mapping[str, DataFrame], clock: datetime | None
+) -> dict[str, int]:
     """Run the models' checks, store the report, and return how many checks each model failed."""
     failed = dict.fromkeys(models, 0)
     for check in lake.save(report, run_checks(models, clock)).where("NOT passed").collect():
@@ -31,7 +33,7 @@ def check_layer(lake: Lakehouse, report: str, models: Mapping[str, DataFrame], c
 
 
 def gate_gold(
-    lake: Lakehouse, clock: datetime | None, write_gold: Callable[[Lakehouse], DataFrame] = layers.refresh_gold
+    lake: Lakehouse, clock: datetime | None, write_gold: Callable[[Lakehouse], None] = layers.refresh_gold
 ) -> dict[str, int]:
     """Check silver, and only if every check passes write gold and check it too.
 
@@ -41,4 +43,5 @@ def gate_gold(
     failed = check_layer(lake, SILVER_REPORT, silver_tables(lake), clock)
     if any(failed.values()):
         return failed
-    return failed | check_layer(lake, GOLD_REPORT, {"training_rows": write_gold(lake)}, clock)
+    write_gold(lake)
+    return failed | check_layer(lake, GOLD_REPORT, {"training_rows": lake.read(layers.TRAINING_ROWS)}, clock)

@@ -43,6 +43,9 @@ WEATHER_OBSERVATIONS = SilverModel(
 WEATHER_LATEST = SilverModel("weather_latest", WEATHER.table, silver.clean_weather, silver.weather_latest)
 SILVER_MODELS = (FLIGHT_SNAPSHOTS, FLIGHT_LATEST, WEATHER_OBSERVATIONS, WEATHER_LATEST)
 
+# The models that gold is built from.
+HISTORIES = (FLIGHT_SNAPSHOTS, WEATHER_OBSERVATIONS)
+
 TRAINING_ROWS = "gold.training_rows"
 KEYLESS_FLIGHTS = "quarantine.keyless_flights"
 
@@ -60,13 +63,12 @@ def build_silver(lake: Lakehouse, quarantine_keyless: bool = False) -> None:
 
     def build_model(model: SilverModel) -> None:
         build(model.table, model.source, lambda bronze: model.reduce(_cleaned(model, bronze, quarantine_keyless)))
+        lake.publish(model.table)
 
     jobs = [partial(build_model, model) for model in SILVER_MODELS]
     if quarantine_keyless:
         jobs.append(partial(build, KEYLESS_FLIGHTS, FLIGHTS.table, lambda bronze: bronze.where(silver.IS_KEYLESS)))
     in_parallel(lake.spark, *jobs)
-    for model in SILVER_MODELS:
-        lake.publish(model.table)
 
 
 def refresh_silver(
@@ -77,6 +79,7 @@ def refresh_silver(
     def refresh(model: SilverModel) -> None:
         rows, progress = _unseen(lake, model.table, model.source)
         lake.table(model.table).merge(_cleaned(model, rows, quarantine_keyless), model.reduce, progress)
+        lake.publish(model.table)
 
     def set_aside() -> None:
         rows, progress = _unseen(lake, KEYLESS_FLIGHTS, FLIGHTS.table)
@@ -84,19 +87,17 @@ def refresh_silver(
 
     jobs = [partial(refresh, model) for model in models]
     in_parallel(lake.spark, *jobs, *([set_aside] if quarantine_keyless else []))
-    for model in models:
-        lake.publish(model.table)
 
 
-def build_gold(lake: Lakehouse) -> DataFrame:
+def build_gold(lake: Lakehouse) -> None:
     """Rebuild and publish the training rows from all of silver."""
     progress = _history_versions(lake)
     rows = gold.training_rows(lake.read(FLIGHT_SNAPSHOTS.table), lake.read(WEATHER_OBSERVATIONS.table))
     lake.table(TRAINING_ROWS).overwrite(rows, progress)
-    return lake.publish(TRAINING_ROWS)
+    lake.publish(TRAINING_ROWS)
 
 
-def refresh_gold(lake: Lakehouse) -> DataFrame:
+def refresh_gold(lake: Lakehouse) -> None:
     """Recompute the training rows of the days that new snapshots or observations can change, and publish."""
     target, progress = lake.table(TRAINING_ROWS), _history_versions(lake)
     seen = target.version()
@@ -107,7 +108,7 @@ def refresh_gold(lake: Lakehouse) -> DataFrame:
             observations = _weather_for_days(observations, days)
         rows = gold.training_rows(lake.table(FLIGHT_SNAPSHOTS.table).read(days), observations)
         target.replace_days(rows, days, progress)
-    return lake.publish(TRAINING_ROWS)
+    lake.publish(TRAINING_ROWS)
 
 
 def changes_since(table: Table, earlier: Version, keys: Sequence[str]) -> DataFrame:
@@ -136,12 +137,12 @@ def _unseen(lake: Lakehouse, target: str, source: str) -> tuple[DataFrame, dict[
 
 
 def _history_versions(lake: Lakehouse) -> dict[str, int]:
-    return {model.table: lake.table(model.table).version().number for model in (FLIGHT_SNAPSHOTS, WEATHER_OBSERVATIONS)}
+    return {model.table: lake.table(model.table).version().number for model in HISTORIES}
 
 
 def _stale_gold_days(lake: Lakehouse, seen: Version) -> set[str] | None:
     """The days of gold that silver has changed under; None for all, after a rebuild of the snapshots."""
-    snapshots, observations = (lake.table(model.table) for model in (FLIGHT_SNAPSHOTS, WEATHER_OBSERVATIONS))
+    snapshots, observations = (lake.table(model.table) for model in HISTORIES)
     days = snapshots.version().days_changed_after(seen.progress.get(FLIGHT_SNAPSHOTS.table, 0))
     if days is None:
         return None

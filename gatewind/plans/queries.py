@@ -6,16 +6,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatewind.bronze.feeds import FLIGHTS, WEATHER, Feed
-from gatewind.bronze.loads import load_waiting_files, working_copy
-from gatewind.models import gold, views
-from gatewind.operators.reshape import concat_batches, plain_types
+from gatewind.bronze.feeds import FEEDS, FLIGHTS, WEATHER, Feed
+from gatewind.bronze.loads import load_waiting_files
+from gatewind.landing.jobs import RUN_INPUTS
+from gatewind.models import gold
+from gatewind.models.history import History
+from gatewind.operators.reshape import labelled, plain_types
 from gatewind.plans import gate, layers, runs
 from gatewind.plans.steps import run_steps
 from gatewind.quality.checks import QualityError, run_checks
-from gatewind.quality.monitors import labelled, load_stats
+from gatewind.quality.monitors import load_stats
 from gatewind.session import in_parallel
-from gatewind.sources.inputs import read_input
+from gatewind.sources.inputs import read_inputs, working_copy
 from gatewind.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
@@ -24,27 +26,38 @@ log = logging.getLogger(__name__)
 def responses_to_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole scheduled job, from stored responses to gold. A closed gate gives no rows."""
     lake = Lakehouse.scratch(spark, "scheduled_run")
-    inputs = [read_input(spark, data_dir, name) for name in ("departure_responses", "weather_responses", "airports")]
     try:
-        return plain_types(runs.scheduled_run(lake, *inputs))
+        return plain_types(runs.scheduled_run(lake, *read_inputs(spark, data_dir, *RUN_INPUTS)))
     except QualityError as failure:
         log.error("no training rows: %s", failure)
-        histories = gate.silver_tables(lake)
-        return plain_types(gold.training_rows(histories["flight_snapshots"], histories["weather_observations"]).limit(0))
+        return plain_types(gold.training_rows(*(lake.read(model.table) for model in layers.HISTORIES)).limit(0))
+
+
+def layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the bronze, silver and gold tables in the catalog, and size each by reading it under its name."""
+    lake = working_copy(spark, data_dir, "layer_tables")
+    in_parallel(spark, partial(runs.publish_bronze, lake), partial(layers.build_silver, lake))
+    layers.build_gold(lake)
+
+    def size(name: str) -> DataFrame:
+        rows = spark.table(lake.catalog_name(name))
+        return rows.selectExpr(f"{len(rows.columns)} AS column_count", "count(*) AS row_count")
+
+    return labelled("table_name", {name: size(name) for name in lake.table_names() if lake.is_published(name)})
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and gold, run all nineteen checks on them, and store the report."""
     lake = working_copy(spark, data_dir, "quality_report")
-    layers.build_silver(lake)
-    models = {**gate.silver_tables(lake), "training_rows": layers.build_gold(lake)}
-    clock = max(views.newest_loads(spark, data_dir), default=None)
-    return lake.save("quality.report", run_checks(models, clock))
+    newest_loads, _ = in_parallel(spark, History(spark, data_dir).newest_loads, partial(layers.build_silver, lake))
+    layers.build_gold(lake)
+    models = {**gate.silver_tables(lake), "training_rows": lake.read(layers.TRAINING_ROWS)}
+    return lake.save("quality.report", run_checks(models, max(newest_loads, default=None)))
 
 
 def gated_gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold only if silver passes its checks: once on bronze as it is, once without keyless rows."""
-    clock = min(views.newest_loads(spark, data_dir), default=None)
+    clock = min(History(spark, data_dir).newest_loads(), default=None)
     modes = {"strict": False, "quarantine": True}
     builds = in_parallel(spark, *(partial(_gated_build, spark, data_dir, clock, aside) for aside in modes.values()))
     return labelled("run_mode", dict(zip(modes, builds)))
@@ -53,11 +66,10 @@ def gated_gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_interrupted_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pause a load between its two feeds, resume it, start it once more, and count what the tables hold."""
     lake = working_copy(spark, data_dir, "resumed_run")
-    steps = runs.load_steps(lake, *_landed(spark, data_dir))
+    steps = {**runs.load_steps(lake, *_landed(spark, data_dir)), **runs.silver_steps(lake, quarantine_keyless=False)}
     for stop_after in ("load_flights", None, None):
-        run_steps(lake, "load", steps, stop_after)
-    bronze = {"bronze_flights": lake.read(FLIGHTS.table), "bronze_weather": lake.read(WEATHER.table)}
-    tables = bronze | gate.silver_tables(lake)
+        run_steps(lake, steps, "load", stop_after)
+    tables = {feed.bronze_input: lake.read(feed.table) for feed in FEEDS} | gate.silver_tables(lake)
     return labelled("table_name", {name: load_stats(rows) for name, rows in tables.items()})
 
 
@@ -66,9 +78,9 @@ def late_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = working_copy(spark, data_dir, "late_data_refresh")
     target = lake.table(layers.TRAINING_ROWS)
     layers.refresh_silver(lake)
-    layers.refresh_gold(lake)
+    # Gold reads only silver, so the loads can run beside its first build without showing in it.
+    in_parallel(spark, partial(layers.refresh_gold, lake), partial(load_waiting_files, lake, data_dir))
     before = target.version()
-    load_waiting_files(lake, data_dir)
     layers.refresh_silver(lake)
     layers.refresh_gold(lake)
     return plain_types(layers.changes_since(target, before, ["flight_key"]))
@@ -91,7 +103,7 @@ def backfill_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_input(spark, data_dir, name) for name in ("landed_flights", "landed_weather")]
+    return read_inputs(spark, data_dir, FLIGHTS.landed_input, WEATHER.landed_input)
 
 
 def _gated_build(spark: SparkSession, data_dir: str, clock: datetime | None, quarantine_keyless: bool) -> DataFrame:
@@ -99,25 +111,25 @@ def _gated_build(spark: SparkSession, data_dir: str, clock: datetime | None, qua
     layers.build_silver(lake, quarantine_keyless)
     failed = gate.gate_gold(lake, clock, write_gold=layers.build_gold)
 
-    def outcome(table: str) -> DataFrame:
-        model = table.partition(".")[2]
+    def outcome(model: str, table: str) -> DataFrame:
         if lake.is_published(table):
             figures = lake.read(table).selectExpr("true", "count(*)", f"bigint({failed[model]})")
         else:
             figures = spark.sql("SELECT false, bigint(NULL), bigint(NULL)")
-        return labelled("model", {model: figures.toDF("published", "row_count", "failed_checks")})
+        return figures.toDF("published", "row_count", "failed_checks")
 
-    return concat_batches(map(outcome, [*(model.table for model in layers.SILVER_MODELS), layers.TRAINING_ROWS]))
+    tables = {model.name: model.table for model in layers.SILVER_MODELS} | {"training_rows": layers.TRAINING_ROWS}
+    return labelled("model", {model: outcome(model, table) for model, table in tables.items()})
 
 
 def _merge_waiting_files(
     spark: SparkSession, data_dir: str, feed: Feed, models: list[layers.SilverModel], keys: list[str]
 ) -> DataFrame:
     """Store the models, merge a feed's waiting files into them, and return the changes of the first."""
-    lake = working_copy(spark, data_dir, f"merge_{feed.subject}", (feed,))
+    lake = working_copy(spark, data_dir, f"merge_{feed.subject}", [feed.bronze_input])
     target = lake.table(models[0].table)
     layers.refresh_silver(lake, models)
     before = target.version()
-    load_waiting_files(lake, data_dir, (feed,))
+    load_waiting_files(lake, data_dir, [feed])
     layers.refresh_silver(lake, models)
     return plain_types(layers.changes_since(target, before, keys))

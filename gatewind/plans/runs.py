@@ -1,13 +1,13 @@
-"""The jobs that a scheduler starts: the whole run, a load with its silver build, and a backfill."""
+"""The jobs that a scheduler starts: the whole run, loads with the build that follows them, and a backfill."""
 
-import uuid
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gatewind.bronze import loads
-from gatewind.bronze.feeds import FLIGHTS, WEATHER, Feed
+from gatewind.bronze.feeds import FEEDS, FLIGHTS, WEATHER, Feed
 from gatewind.landing import jobs as landing
 from gatewind.landing.zone import MANIFEST, LandedFeed, LandingZone
 from gatewind.operators.reshape import concat_batches
@@ -18,6 +18,7 @@ from gatewind.quality.checks import QualityError
 from gatewind.quality.monitors import load_audit, load_stats
 from gatewind.session import in_parallel
 from gatewind.sources.lakehouse import Lakehouse
+from gatewind.streaming.ingest import watch_stage
 
 LOAD_AUDIT = "quality.load_audit"
 
@@ -33,10 +34,9 @@ def scheduled_run(
 ) -> DataFrame:
     """Take stored responses through landing, bronze, silver and the checks, and return the gold table.
 
-    A row's load time is its poll time, so gold is the same whenever the run takes place. `clock` is
-    the time against which freshness is tested; for stored history it defaults to the last load of the
-    feed that ends first. Raises a QualityError if a check fails, leaving gold unwritten if it was a
-    silver check. Running again loads nothing twice; with the same `run_id` finished steps are skipped.
+    A row's load time is its poll time, so gold is the same whenever the run takes place. Running again
+    loads nothing twice; with the same `run_id` finished steps are skipped. See `build_steps` for the
+    clock and for what a failed check does.
     """
     zone = LandingZone(lake, ingested_at=clock)
 
@@ -44,32 +44,57 @@ def scheduled_run(
         feeds = {FLIGHTS: landing.DEPARTURES, WEATHER: landing.WEATHER}
         in_parallel(lake.spark, *(partial(_load_arrivals, zone, landed, feed) for feed, landed in feeds.items()))
 
-    def gate() -> None:
-        failed = gate_gold(lake, clock or _end_of_history(lake))
-        if models := [model for model, count in failed.items() if count]:
-            raise QualityError(f"checks failed on: {', '.join(models)}")
-
-    steps = {
-        "land": partial(landing.poll_and_land, zone, departure_responses, weather_responses, airports),
-        "load": load,
-        "audit": partial(_audit, lake),
-        "silver": partial(layers.refresh_silver, lake, quarantine_keyless=True),
-        "gold": gate,
-    }
-    run_steps(lake, run_id or uuid.uuid4().hex, steps, retry_delay=retry_delay)
+    land = partial(landing.poll_and_land, zone, departure_responses, weather_responses, airports)
+    run_steps(lake, {"land": land, "load": load, **build_steps(lake, clock)}, run_id, retry_delay=retry_delay)
     return lake.read(layers.TRAINING_ROWS)
 
 
+def stage_steps(lake: Lakehouse, folders: Mapping[Feed, str]) -> Steps:
+    """The steps that load the new Parquet files which another program has put under each feed's folder."""
+
+    def load(feed: Feed) -> None:
+        watch_stage(lake, feed, folders[feed]).awaitTermination()
+
+    side_by_side = partial(in_parallel, lake.spark, *(partial(load, feed) for feed in folders))
+    return {"create": partial(loads.create_bronze, lake), "load": side_by_side}
+
+
 def load_steps(lake: Lakehouse, landed_flights: DataFrame, landed_weather: DataFrame) -> Steps:
-    """The steps that load waiting files, audit the loads and bring silver up to date."""
+    """The steps that load the waiting files among landed rows."""
     return {
         "load_flights": partial(loads.load_new_files, lake, FLIGHTS, landed_flights),
         "load_weather": partial(loads.load_new_files, lake, WEATHER, landed_weather),
-        "audit": partial(_audit, lake),
-        "silver": partial(layers.refresh_silver, lake),
     }
 
 
+def silver_steps(lake: Lakehouse, quarantine_keyless: bool) -> Steps:
+    """The steps that publish and audit the bronze tables and bring silver up to date."""
+    refresh = partial(layers.refresh_silver, lake, quarantine_keyless=quarantine_keyless)
+    return {"audit": partial(publish_bronze, lake), "silver": refresh}
+
+
+def build_steps(lake: Lakehouse, clock: datetime | None = None, quarantine_keyless: bool = True) -> Steps:
+    """The steps from loaded bronze tables to checked gold.
+
+    `clock` is the time against which freshness is tested; for stored history it defaults to the last load
+    of the feed that ends first. The last step raises a QualityError if a check fails, and leaves gold
+    unwritten if it was a silver check.
+    """
+
+    def gate() -> None:
+        failed = gate_gold(lake, clock or _end_of_history(lake))
+        if models := [model for model, count in failed.items() if count]:
+            raise QualityError(f"checks failed on: {', '.join(models)}")
+
+    return {**silver_steps(lake, quarantine_keyless), "gold": gate}
+
+
+def publish_bronze(lake: Lakehouse) -> None:
+    """Publish both bronze tables, and store their row counts and newest load times as `LOAD_AUDIT`."""
+    audit = partial(lake.table(LOAD_AUDIT).overwrite, load_audit(*(lake.read(feed.table) for feed in FEEDS)))
+    in_parallel(lake.spark, audit, *(partial(lake.publish, feed.table) for feed in FEEDS))
+
+
 def backfill(lake: Lakehouse, landed_flights: DataFrame, landed_weather: DataFrame) -> DataFrame:
     """Replace bronze, silver and gold with a replay of landed rows, and return the gold table.
 
@@ -84,7 +109,8 @@ def backfill(lake: Lakehouse, landed_flights: DataFrame, landed_weather: DataFra
 
     in_parallel(lake.spark, partial(reload, FLIGHTS, landed_flights), partial(reload, WEATHER, landed_weather))
     layers.build_silver(lake, quarantine_keyless=True)
-    return layers.build_gold(lake)
+    layers.build_gold(lake)
+    return lake.read(layers.TRAINING_ROWS)
 
 
 def _load_arrivals(zone: LandingZone, landed: LandedFeed, feed: Feed) -> None:
@@ -97,10 +123,6 @@ def _load_arrivals(zone: LandingZone, landed: LandedFeed, feed: Feed) -> None:
         loads.load_files(zone.lake, feed, files, progress=progress)
 
 
-def _audit(lake: Lakehouse) -> None:
-    lake.table(LOAD_AUDIT).overwrite(load_audit(lake.read(FLIGHTS.table), lake.read(WEATHER.table)))
-
-
 def _end_of_history(lake: Lakehouse) -> datetime | None:
-    histories = (lake.read(model.table) for model in (layers.FLIGHT_SNAPSHOTS, layers.WEATHER_OBSERVATIONS))
+    histories = (lake.read(model.table) for model in layers.HISTORIES)
     return concat_batches(map(load_stats, histories)).selectExpr("min(max_loaded_at)").first()[0]

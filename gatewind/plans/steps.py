@@ -2,7 +2,8 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable
 from datetime import timedelta
 
 from gatewind.functions.times import naive_utc
@@ -12,21 +13,26 @@ from gatewind.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
 
-Steps = Mapping[str, Callable[[], object]]
+Steps = dict[str, Callable[[], object]]
 
 RETRIES = 2
 
 
 def run_steps(
-    lake: Lakehouse, run_id: str, steps: Steps, stop_after: str | None = None, retry_delay: timedelta = timedelta(0)
+    lake: Lakehouse,
+    steps: Steps,
+    run_id: str | None = None,
+    stop_after: str | None = None,
+    retry_delay: timedelta = timedelta(0),
 ) -> list[str]:
-    """Run the steps that this run has not finished yet, and return their names.
+    """Run the steps that the run with this id has not finished yet, and return their names.
 
     A step starts only after all before it have succeeded, and leaves a marker under `<root>/_runs`
-    when it has. A job can die between a step and its marker, so every step must be safe to repeat.
-    `stop_after` pauses the run behind that step.
+    when it has. One that fails is tried again `RETRIES` times, unless a quality check failed it. A job
+    can die between a step and its marker, so every step must be safe to repeat. Without an id the run
+    is a new one. `stop_after` pauses the run behind that step.
     """
-    markers = f"{lake.root}/_runs/{run_id}"
+    markers = f"{lake.root}/_runs/{run_id or uuid.uuid4().hex}"
     finished, executed = files.list_names(lake.spark, markers), []
     for name, step in steps.items():
         if name not in finished:

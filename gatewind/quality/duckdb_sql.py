@@ -1,7 +1,6 @@
 """The monitors stated independently as DuckDB SQL over the input tables; the tests compare Spark with it."""
 
 from gatewind.models import duckdb_sql as models
-from gatewind.schemas import INPUT_TABLES
 
 LAST_LOADS = "(SELECT max(loaded_at) FROM bronze_flights), (SELECT max(loaded_at) FROM bronze_weather)"
 

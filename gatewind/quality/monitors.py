@@ -1,20 +1,15 @@
 """Monitors of the loads and feeds. They report; the checks that gate a build are in `checks`."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewind.functions.times import MICROSECOND, MINUTE, SECOND, period_number, whole_periods
-from gatewind.operators.reshape import concat_batches
+from gatewind.operators.hints import fenced
+from gatewind.operators.reshape import labelled
+from gatewind.quality.checks import repeated_keys
 from gatewind.rules import FRESHNESS_LIMIT, RUN_INTERVAL, SKETCH_BITS
 
 
-def labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of all frames, each preceded by its frame's name in `column`."""
-    return concat_batches(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
-
-
 def load_stats(table: DataFrame) -> DataFrame:
     """One row with the `row_count` and `max_loaded_at` of a bronze or silver table."""
     loaded_at = "loaded_at" if "loaded_at" in table.columns else "loaded_at_ts_utc"
@@ -72,13 +67,21 @@ def poll_gaps(polls: DataFrame, airport: str, time: str) -> DataFrame:
 
 
 def duplicate_keys(rows: DataFrame, entity: str, time: str) -> DataFrame:
-    """The pairs of `entity` and `key_ts` that occur more than once, with how many hashes and files they span."""
-    copies = rows.groupBy(F.expr(f"{entity} AS entity"), F.expr(f"{time} AS key_ts")).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(DISTINCT row_hash) AS hash_count"),
-        F.expr("count(DISTINCT source_file) AS file_count"),
+    """The pairs of `entity` and `key_ts` that occur more than once, with how many hashes and files they span.
+
+    Two distinct counts triple the rows that are shuffled, so only the rows of repeated pairs get that far.
+    """
+    keyed = rows.selectExpr(f"{entity} AS entity", f"{time} AS key_ts", "row_hash", "source_file")
+    repeated = fenced(repeated_keys(keyed, ["entity", "key_ts"]).selectExpr("entity AS _entity", "key_ts AS _key_ts"))
+    return (
+        keyed.join(repeated, F.expr("entity <=> _entity AND key_ts <=> _key_ts"), "left_semi")
+        .groupBy("entity", "key_ts")
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("count(DISTINCT row_hash) AS hash_count"),
+            F.expr("count(DISTINCT source_file) AS file_count"),
+        )
     )
-    return copies.where("row_count > 1")
 
 
 def column_profile(bronze: DataFrame) -> DataFrame:

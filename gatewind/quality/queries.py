@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatewind.bronze.feeds import FEEDS, FLIGHTS, WEATHER, Feed
 from gatewind.functions.text import normalize_code
-from gatewind.models import silver, views
-from gatewind.operators.reshape import plain_types
+from gatewind.models import silver
+from gatewind.models.history import History
+from gatewind.operators.reshape import labelled, plain_types
 from gatewind.quality import checks, monitors
 from gatewind.quality.gold_audit import audit_training_rows
 from gatewind.sources.inputs import read_input
@@ -32,13 +33,14 @@ def freshness_check(spark: SparkSession, data_dir: str, clock: datetime | None =
 
     The clock defaults to the newest load of either feed.
     """
-    clock = clock or max(views.newest_loads(spark, data_dir), default=None)
+    history = History(spark, data_dir)
+    clock = clock or max(history.newest_loads(), default=None)
     # The newest copy of a key wins, so filtering before deduplication keeps the same rows and prunes the scan.
     recent = checks.loaded_recently(clock)
     flights = silver.flight_states(silver.clean_flights(_bronze(spark, data_dir, FLIGHTS)))
     histories = {
         "flight_snapshots": silver.flight_snapshots(flights.where(recent)),
-        "weather_observations": silver.weather_observations(views.readings(spark, data_dir).where(recent)),
+        "weather_observations": silver.weather_observations(history.readings().where(recent)),
     }
     report = materialize(checks.freshness(histories, clock), "freshness")
     try:
@@ -66,7 +68,7 @@ def duplicate_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         "bronze_flights": monitors.duplicate_keys(flights, "flight_key", "loaded_at_ts_utc"),
         "bronze_weather": monitors.duplicate_keys(weather, "airport_iata", "obs_ts_utc"),
     }
-    return monitors.labelled("table_name", duplicates)
+    return labelled("table_name", duplicates)
 
 
 def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +81,9 @@ def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = silver.clean_flights(_bronze(spark, data_dir, FLIGHTS))
     gaps = {
         FLIGHTS.name: monitors.poll_gaps(flights, "departure_airport_iata", "window_start_ts_utc"),
-        WEATHER.name: monitors.poll_gaps(views.readings(spark, data_dir), "airport_iata", "obs_ts_utc"),
+        WEATHER.name: monitors.poll_gaps(History(spark, data_dir).readings(), "airport_iata", "obs_ts_utc"),
     }
-    return monitors.labelled("feed", gaps)
+    return labelled("feed", gaps)
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,14 +93,14 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per airport the flights that gold misses, and its rows with weak weather or doubtful labels."""
-    snapshots, observations = views.snapshots(spark, data_dir), views.observations(spark, data_dir)
-    return audit_training_rows(snapshots, observations, views.newest_load(spark, data_dir))
+    history = History(spark, data_dir)
+    return audit_training_rows(history.snapshots(), history.observations(), history.clock())
 
 
 def _bronze(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return read_input(spark, data_dir, f"bronze_{feed.subject}")
+    return read_input(spark, data_dir, feed.bronze_input)
 
 
 def _per_table(spark: SparkSession, data_dir: str, report: Callable[[Feed, DataFrame], DataFrame]) -> DataFrame:
-    reports = {f"bronze_{feed.subject}": report(feed, _bronze(spark, data_dir, feed)) for feed in FEEDS}
-    return monitors.labelled("table_name", reports)
+    reports = {feed.bronze_input: report(feed, _bronze(spark, data_dir, feed)) for feed in FEEDS}
+    return labelled("table_name", reports)

@@ -11,21 +11,27 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 6
 
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key even where a following aggregation must then shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One session per application, so its threads can share class loaders and generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording call sites and long plan descriptions slows down jobs that consist of many short queries.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.enabled": "false",
+}
+
 
 def start_session(name: str = "gatewind") -> SparkSession:
     """A session for the command line. Master, memory and shuffle width come from `spark-submit`.
 
     The library itself changes no setting and gives the same results in any session time zone.
     """
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

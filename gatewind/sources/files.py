@@ -1,16 +1,13 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop-compatible store."""
 
+import re
 import uuid
+from collections.abc import Iterable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     store, location = _locate(spark, path)
@@ -31,10 +28,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in store.listStatus(location))
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents where they are absent."""
-    store, location = _locate(spark, folder)
-    store.mkdirs(location)
+def any_of(folder: str, names: Iterable[str]) -> str:
+    """A glob pattern that matches exactly the given paths inside a folder."""
+
+    def literal(text: str) -> str:
+        return re.sub(r"([\\*?\[\]{},])", r"\\\1", text)
+
+    return f"{literal(folder)}/{{{','.join(map(literal, names))}}}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -58,3 +58,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if store.exists(location) or not store.rename(draft, location):
         raise FileExistsError(path)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    context = spark.sparkContext
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location

@@ -1,20 +1,55 @@
-"""Reading the input tables, each of which is `<folder>/<name>.parquet`."""
+"""Reading the input tables of a data folder.
+
+A table is `<folder>/<name>.parquet`, which may be one file or a folder of files. The root of a lakehouse
+serves as a data folder too, for the inputs that it holds.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewind.schemas import INPUT_TABLES, ddl
+from gatewind.sources.lakehouse import Lakehouse
+from gatewind.sources.table import no_rows
 
+# The inputs that a lakehouse holds, each with its table there.
+LAKEHOUSE_INPUTS = {
+    "bronze_flights": "bronze.flights",
+    "bronze_weather": "bronze.weather",
+    "airports": "bronze.airports",
+}
 
-def input_path(data_dir: str, name: str) -> str:
-    """Where an input table lies. It may be one file or a folder of files."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+def input_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The Parquet files or folders that make up an input table."""
+    if name in LAKEHOUSE_INPUTS:
+        version = Lakehouse(spark, data_dir).table(LAKEHOUSE_INPUTS[name]).version()
+        if version.number:
+            return [folder.path for folder in version.folders]
+    return [f"{str(data_dir).rstrip('/')}/{name}.parquet"]
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read by column name against its declared schema. Absent columns are null."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(input_path(data_dir, name))
+    fields, paths = INPUT_TABLES[name], input_paths(spark, data_dir, name)
+    return spark.read.schema(ddl(fields)).parquet(*paths) if paths else no_rows(spark, fields)
+
+
+def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables, in the order of their names."""
+    return [read_input(spark, data_dir, name) for name in names]
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the columns it really has, for jobs that must fail when one is absent."""
-    return spark.read.parquet(input_path(data_dir, name))
+    return spark.read.parquet(*input_paths(spark, data_dir, name))
+
+
+def working_copy(
+    spark: SparkSession, data_dir: str, label: str, names: Sequence[str] = ("bronze_flights", "bronze_weather")
+) -> Lakehouse:
+    """A scratch lakehouse that starts with the rows of some input tables, which themselves stay untouched."""
+    lake = Lakehouse.scratch(spark, label)
+    for name in names:
+        lake.table(LAKEHOUSE_INPUTS[name]).start_from(input_paths(spark, data_dir, name), INPUT_TABLES[name])
+    return lake

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatewind.sources import files
 from gatewind.sources.scratch import scratch_path
-from gatewind.sources.table import Table, no_rows_sql
+from gatewind.sources.table import Table
+
+# The layers in which tables lie, in the order in which rows pass through them.
+LAYERS = ("landing", "bronze", "quarantine", "silver", "quality", "gold", "state", "live", "ml")
 
 # All null-key rows count as one flight whatever their schedule, so they share one folder.
 _FLIGHT_DAY = "IF(flight_key IS NULL, NULL, CAST(sched_dep_ts_utc AS date))"
@@ -56,20 +59,23 @@ class Lakehouse:
         self.table(name).overwrite(rows)
         return self.read(name)
 
-    def publish(self, name: str) -> DataFrame:
+    def table_names(self) -> list[str]:
+        """The names of all tables that have been written."""
+        layers = [layer for layer in files.list_names(self.spark, self.root) if layer in LAYERS]
+        names = [f"{layer}.{name}" for layer in layers for name in files.list_names(self.spark, f"{self.root}/{layer}")]
+        return [name for name in names if self.table(name).exists()]
+
+    def catalog_name(self, name: str) -> str:
+        """The name by which SQL finds a published table or a layer."""
+        return f"{self.prefix}{name}"
+
+    def publish(self, name: str) -> None:
         """Point the catalog name of a table at its current rows, creating the namespace if absent."""
-        layer, table = name.partition(".")[0], self.table(name)
-        version = table.version()
-        rows = table.read_folders(version, version.folders)
-        if version.folders:
-            inside = ",".join(folder.path.removeprefix(f"{table.path}/") for folder in version.folders)
-            query = f"SELECT * FROM parquet.`{table.path}/{{{inside}}}`"
-        else:
-            query = no_rows_sql(dict(rows.dtypes))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {f'{self.root}/{layer}'!r}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.prefix}{name} AS {query}")
-        return rows
+        layer = name.partition(".")[0]
+        location = f"{self.root}/{layer}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.catalog_name(layer)} LOCATION {location!r}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {self.table(name).as_sql()}")
 
     def is_published(self, name: str) -> bool:
         """Whether the catalog knows the table by name."""
-        return self.spark.catalog.tableExists(f"{self.prefix}{name}")
+        return self.spark.catalog.tableExists(self.catalog_name(name))

@@ -2,13 +2,9 @@
 
 import tempfile
 import uuid
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The most rows that `Stored.join_side` broadcasts. Such rows are a key and a few numbers each.
-BROADCAST_ROW_LIMIT = 500_000
-
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path of its own for one result, under `spark.checkpoint.dir`.
@@ -25,31 +21,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/gatewind/{label}_{uuid.uuid4().hex[:12]}"
 
 
-class Stored(NamedTuple):
-    """Rows that were computed once and written down, with their exact number."""
-
-    rows: DataFrame
-    row_count: int
-
-    def join_side(self) -> DataFrame:
-        """The rows, marked for broadcast if they were counted as few, and for a shuffle join if not."""
-        return self.rows.hint("broadcast" if self.row_count <= BROADCAST_ROW_LIMIT else "merge")
-
-
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them to Parquet and reading them back."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_counting(rows: DataFrame, label: str, condition: str) -> tuple[DataFrame, int]:
-    """Materialize rows and count those that meet a condition."""
-    stored = materialize(rows, label)
-    return stored, stored.where(condition).count()
-
-
-def store(rows: DataFrame, label: str) -> Stored:
-    """Materialize rows together with their number."""
-    return Stored(*materialize_counting(rows, label, "true"))

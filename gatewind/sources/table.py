@@ -11,13 +11,14 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from gatewind.schemas import Fields
+from gatewind.operators.hints import fenced
+from gatewind.schemas import Fields, ddl
 from gatewind.sources import files
 
 # The position reached in each input: a stream's batch number or another table's version.
@@ -40,7 +41,7 @@ class Version:
     """One committed state of a table. Number 0 is the table that does not exist yet."""
 
     number: int = 0
-    schema: dict | None = None
+    fields: Fields = field(default_factory=dict)
     folders: tuple[Folder, ...] = ()
     progress: Progress = field(default_factory=dict)
 
@@ -58,14 +59,13 @@ class Version:
         return None if None in days else days
 
 
-def no_rows_sql(fields: Fields) -> str:
-    """A query that has the given columns and no rows."""
-    return f"SELECT {', '.join(f'CAST(NULL AS {type_}) AS {name}' for name, type_ in fields.items())} LIMIT 0"
-
-
 def no_rows(spark: SparkSession, fields: Fields) -> DataFrame:
     """A DataFrame that has the given columns and no rows."""
-    return spark.sql(no_rows_sql(fields))
+    return spark.sql(_no_rows_sql(fields))
+
+
+def _no_rows_sql(fields: Fields) -> str:
+    return f"SELECT {', '.join(f'CAST(NULL AS {type_}) AS {name}' for name, type_ in fields.items())} LIMIT 0"
 
 
 class Table:
@@ -103,13 +103,20 @@ class Table:
 
     def read_folders(self, version: Version, folders: Iterable[Folder]) -> DataFrame:
         """The rows in some folders of a version."""
-        if version.schema is None:
+        if not version.number:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        paths = [folder.path for folder in folders]
-        if not paths:
-            return no_rows(self.spark, {column.name: column.dataType.simpleString() for column in schema})
-        return self.spark.read.schema(schema).parquet(*paths)
+        if paths := [folder.path for folder in folders]:
+            return self.spark.read.schema(ddl(version.fields)).parquet(*paths)
+        return no_rows(self.spark, version.fields)
+
+    def as_sql(self) -> str:
+        """A query for the current rows that any Spark session can run, with or without this library."""
+        version, inside = self.version(), f"{self.path}/"
+        paths = [folder.path for folder in version.folders if not folder.path.startswith(inside)]
+        if own := [folder.path.removeprefix(inside) for folder in version.folders if folder.path.startswith(inside)]:
+            paths.append(files.any_of(self.path, own))
+        scans = [f"SELECT {', '.join(version.fields)} FROM parquet.`{path}`" for path in paths]
+        return " UNION ALL ".join(scans) or _no_rows_sql(version.fields)
 
     def added_after(self, number: int) -> DataFrame:
         """The rows of the folders written after a version: new rows, or all rows of rewritten days."""
@@ -120,18 +127,23 @@ class Table:
         """The days of this table on which the rows fall. The calendar bounds their number."""
         return {day for (day,) in rows.selectExpr(self._day).distinct().collect()}
 
-    def start_from(self, path: str, schema: StructType) -> None:
-        """Create the table as a working copy of existing Parquet data.
+    def start_from(self, paths: Iterable[str], fields: Fields) -> None:
+        """Create the table with the rows of existing Parquet files or folders, or empty for none.
 
-        Committed files are never changed, so the copy shares them instead of duplicating the history.
+        Committed files are never changed, so the table shares them instead of duplicating the history.
         """
-        self._commit(Version(), schema, [Folder(files.qualified(self.spark, path), None, 1)], None)
+        self._commit(Version(), fields, [Folder(files.qualified(self.spark, path), None, 1) for path in paths], None)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows, unless the table already covers `progress`."""
+        self.prepare_append(rows, progress)()
+
+    def prepare_append(self, rows: DataFrame, progress: Progress | None = None) -> Callable[[], None]:
+        """Write rows to be added, and return the step that commits them. Until then no reader sees them."""
         base = self.version()
-        if not base.covers(progress):
-            self._commit(base, rows.schema, [*base.folders, *self._write(base, rows)], progress)
+        if base.covers(progress):
+            return lambda: None
+        return partial(self._commit, base, dict(rows.dtypes), [*base.folders, *self._write(base, rows)], progress)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys the table does not hold yet. If there are none, it stays as it is."""
@@ -139,15 +151,15 @@ class Table:
         if not base.number:
             self.append(rows)
             return
-        missing = rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti").selectExpr(*rows.columns)
-        folders = self._write(base, missing)
+        known = fenced(self.read().select(*keys).distinct())
+        folders = self._write(base, rows.join(known, list(keys), "left_anti").selectExpr(*rows.columns))
         if not self.read_folders(base, folders).isEmpty():
-            self._commit(base, rows.schema, [*base.folders, *folders], None)
+            self._commit(base, dict(rows.dtypes), [*base.folders, *folders], None)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace all rows. They are written as they come, without a shuffle into day folders."""
         base = self.version()
-        self._commit(base, rows.schema, self._write(base, rows), progress)
+        self._commit(base, dict(rows.dtypes), self._write(base, rows), progress)
 
     def replace_days(self, rows: DataFrame, days: Collection[str] | None, progress: Progress | None = None) -> None:
         """Replace the rows of some days, or of all days for None, with `rows`."""
@@ -156,7 +168,7 @@ class Table:
             kept = [folder for folder in base.folders if folder.day and folder.day not in days]
             if unsorted := [folder for folder in base.folders if folder.day is None]:
                 rows = rows.unionByName(self.read_folders(base, unsorted).where(f"NOT {self._on_days(days)}"))
-        self._commit(base, rows.schema, [*kept, *self._write_by_day(base, rows)], progress)
+        self._commit(base, dict(rows.dtypes), [*kept, *self._write_by_day(base, rows)], progress)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Progress | None = None
@@ -202,8 +214,6 @@ class Table:
         names = [name for name in files.list_names(self.spark, target) if name.startswith("day=")]
         return [Folder(f"{target}/{name}", name.removeprefix("day="), base.number + 1) for name in names]
 
-    def _commit(
-        self, base: Version, schema: StructType, folders: Iterable[Folder], progress: Progress | None
-    ) -> None:
-        version = Version(base.number + 1, schema.jsonValue(), tuple(folders), {**base.progress, **(progress or {})})
+    def _commit(self, base: Version, fields: Fields, folders: Iterable[Folder], progress: Progress | None) -> None:
+        version = Version(base.number + 1, dict(fields), tuple(folders), {**base.progress, **(progress or {})})
         files.create_text(self.spark, f"{self.path}/_commits/{version.number:010}.json", json.dumps(asdict(version)))

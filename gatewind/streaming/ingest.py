@@ -1,46 +1,50 @@
 """Streaming jobs at the edge of the lakehouse: loading landed files and tracking airports in use."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from gatewind.bronze.feeds import Feed
-from gatewind.bronze.loads import unloaded
+from gatewind.bronze.feeds import FLIGHTS, WEATHER, Feed
+from gatewind.bronze.loads import load_drifting_files, unloaded
 from gatewind.landing.airports import listed_only, mentions
 from gatewind.landing.responses import departure_rows, misshapen_boards
+from gatewind.landing.stage import scan_stage
 from gatewind.operators.reshape import concat_batches
 from gatewind.session import in_parallel
+from gatewind.sources.inputs import read_input
 from gatewind.sources.lakehouse import Lakehouse
 from gatewind.sources.table import Progress
-from gatewind.streaming.runner import StreamInput, StreamJob
+from gatewind.streaming.runner import StreamInput, StreamJob, arriving_files, for_each_batch
 
-AIRPORTS_IN_USE = "live.airports_in_use"
 
+def watch_stage(lake: Lakehouse, feed: Feed, folder: str, every: timedelta | None = None) -> StreamingQuery:
+    """Load a feed's Parquet files as they appear under a folder, whatever their columns and types.
 
-def load_job(feed: Feed) -> StreamJob:
-    """Append arriving landed rows to bronze and quarantine the rejected ones, exactly once.
-
-    A file's rows may come in several batches, so only the files that bronze held before the job's first
-    batch are skipped. That list is stored then and survives restarts.
+    The checkpoint remembers the files that were seen, so each is opened once however long it stays there.
     """
-    return StreamJob(f"load_{feed.subject}", [StreamInput(f"landed_{feed.subject}", "landed_at")], partial(_load, feed))
+
+    def load(batch: DataFrame, _: int) -> None:
+        load_drifting_files(lake, feed, batch)
+
+    stream = scan_stage(arriving_files(lake.spark), folder, feed.name)
+    return for_each_batch(stream, lake, f"stage_{feed.subject}", load, every)
 
 
 def file_outcomes(lake: Lakehouse, feed: Feed) -> DataFrame:
-    """For every file that `load_job` has seen: its rows in bronze, in quarantine and skipped."""
-    added = lake.read(feed.table).select("source_file").join(lake.read(_preloaded(feed)), "source_file", "left_anti")
-    tallies = concat_batches(
-        [
-            lake.read(_arrivals(feed)),
-            added.selectExpr("source_file", "true AS is_loaded"),
-            lake.read(feed.quarantine).selectExpr("source_file", "false AS is_loaded"),
-        ]
-    )
-    per_file = tallies.groupBy("source_file").agg(
-        F.expr("count_if(is_loaded) AS rows_loaded"),
-        F.expr("count_if(NOT is_loaded) AS rows_rejected"),
-        F.expr("sum(row_count) - count(is_loaded) AS rows_skipped"),
+    """For every file that a feed's load job has seen: its rows in bronze, in quarantine and skipped."""
+
+    def rows_per_file(table: str, name: str) -> DataFrame:
+        return lake.read(table).groupBy("source_file").agg(F.expr(f"count(*) AS {name}"))
+
+    loaded = rows_per_file(feed.table, "loaded").join(lake.read(_preloaded(feed)), "source_file", "left_anti")
+    tallies = concat_batches([lake.read(_arrivals(feed)), loaded, rows_per_file(feed.quarantine, "rejected")])
+    per_file = tallies.fillna(0).groupBy("source_file").agg(
+        F.expr("sum(loaded) AS rows_loaded"),
+        F.expr("sum(rejected) AS rows_rejected"),
+        F.expr("sum(row_count - loaded - rejected) AS rows_skipped"),
         F.expr("max(last_landed_at) AS last_landed_at"),
     )
     outcome = """CASE WHEN rows_skipped > 0 THEN 'skipped'
@@ -52,11 +56,6 @@ def file_outcomes(lake: Lakehouse, feed: Feed) -> DataFrame:
     )
 
 
-def airports_job(airports: DataFrame) -> StreamJob:
-    """Keep `AIRPORTS_IN_USE` current: every listed airport, when responses mentioned it, and how many."""
-    return StreamJob("airports_in_use", [StreamInput("departure_responses", "polled_at")], partial(_track, airports))
-
-
 def _preloaded(feed: Feed) -> str:
     return f"state.preloaded_{feed.subject}_files"
 
@@ -66,6 +65,11 @@ def _arrivals(feed: Feed) -> str:
 
 
 def _load(feed: Feed, lake: Lakehouse, progress: Progress, landed: DataFrame) -> None:
+    """Append landed rows to bronze and quarantine the rejected ones, exactly once.
+
+    A file's rows may come in several batches, so only the files that bronze held before the job's first
+    batch are skipped. That list is stored then and survives restarts.
+    """
     bronze, preloaded = lake.table(feed.table), lake.table(_preloaded(feed))
     if not preloaded.exists():
         known = bronze.read() if bronze.exists() else landed.limit(0)
@@ -78,7 +82,10 @@ def _load(feed: Feed, lake: Lakehouse, progress: Progress, landed: DataFrame) ->
     in_parallel(lake.spark, *(partial(lake.table(name).append, rows, progress) for name, rows in outputs.items()))
 
 
-def _track(airports: DataFrame, lake: Lakehouse, progress: Progress, responses: DataFrame) -> None:
+def _track_airports(lake: Lakehouse, progress: Progress, responses: DataFrame) -> None:
+    """Keep every airport of the lakehouse's dimension with when responses mentioned it, and how many did."""
+    airports = read_input(lake.spark, lake.root, "airports")
+
     def totals(rows: DataFrame) -> DataFrame:
         return rows.groupBy("airport_code").agg(
             F.expr("min(first_seen) AS first_seen"),
@@ -94,6 +101,13 @@ def _track(airports: DataFrame, lake: Lakehouse, progress: Progress, responses:
     seen = mentioned.selectExpr("airport_code", "polled_at AS first_seen", "polled_at AS last_seen", "1L AS responses")
     in_parallel(
         lake.spark,
-        partial(lake.table(AIRPORTS_IN_USE).merge, with_coordinates(seen), with_coordinates, progress),
+        partial(lake.table("live.airports_in_use").merge, with_coordinates(seen), with_coordinates, progress),
         partial(lake.table("quarantine.streamed_responses").append, misshapen_boards(responses), progress),
     )
+
+
+LOAD_FLIGHTS = StreamJob("load_flights", [StreamInput(FLIGHTS.landed_input, "landed_at")], partial(_load, FLIGHTS))
+LOAD_WEATHER = StreamJob("load_weather", [StreamInput(WEATHER.landed_input, "landed_at")], partial(_load, WEATHER))
+AIRPORTS_IN_USE = StreamJob("airports_in_use", [StreamInput("departure_responses", "polled_at")], _track_airports)
+
+JOBS = (LOAD_FLIGHTS, LOAD_WEATHER, AIRPORTS_IN_USE)

@@ -6,10 +6,9 @@ Each returns the table that the job maintains, read back from a fresh scratch la
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewind.bronze.feeds import FLIGHTS, WEATHER
-from gatewind.bronze.loads import working_copy
 from gatewind.models.silver import keyed
 from gatewind.operators.reshape import plain_types
-from gatewind.sources.inputs import read_input
+from gatewind.sources.inputs import working_copy
 from gatewind.sources.lakehouse import Lakehouse
 from gatewind.streaming import ingest, tables
 from gatewind.streaming.runner import StreamJob, replay
@@ -17,20 +16,20 @@ from gatewind.streaming.runner import StreamJob, replay
 
 def stream_load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load departure files as they arrive, and account for the rows of every file."""
-    lake = working_copy(spark, data_dir, "stream_load_flights", (FLIGHTS,))
-    return ingest.file_outcomes(_replayed(spark, data_dir, ingest.load_job(FLIGHTS), lake), FLIGHTS)
+    lake = working_copy(spark, data_dir, "stream_load_flights", [FLIGHTS.bronze_input])
+    return ingest.file_outcomes(_replayed(spark, data_dir, ingest.LOAD_FLIGHTS, lake), FLIGHTS)
 
 
 def stream_load_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load weather files as they arrive, and return the grown bronze table."""
-    lake = working_copy(spark, data_dir, "stream_load_weather", (WEATHER,))
-    return plain_types(_replayed(spark, data_dir, ingest.load_job(WEATHER), lake).read(WEATHER.table))
+    lake = working_copy(spark, data_dir, "stream_load_weather", [WEATHER.bronze_input])
+    return plain_types(_replayed(spark, data_dir, ingest.LOAD_WEATHER, lake).read(WEATHER.table))
 
 
 def stream_airports_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the list of airports to poll for weather current as departure responses arrive."""
-    job = ingest.airports_job(read_input(spark, data_dir, "airports"))
-    return _replayed(spark, data_dir, job).read(ingest.AIRPORTS_IN_USE)
+    lake = working_copy(spark, data_dir, "stream_airports_in_use", ["airports"])
+    return _replayed(spark, data_dir, ingest.AIRPORTS_IN_USE, lake).read("live.airports_in_use")
 
 
 def stream_flight_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,5 +69,5 @@ def stream_weather_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replayed(spark: SparkSession, data_dir: str, job: StreamJob, lake: Lakehouse | None = None) -> Lakehouse:
     lake = lake or Lakehouse.scratch(spark, f"stream_{job.name}")
-    replay(job, lake, {source.table: read_input(spark, data_dir, source.table) for source in job.inputs})
+    replay(job, lake, data_dir)
     return lake

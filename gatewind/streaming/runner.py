@@ -5,19 +5,28 @@ their state in day-partitioned tables instead and touch only the days of each ba
 batch after a failure; every table records the last batch it took, so the replay changes nothing.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from gatewind.functions.times import time_literal
 from gatewind.operators.reshape import concat_batches
 from gatewind.schemas import INPUT_TABLES, Fields, ddl
+from gatewind.session import in_parallel
 from gatewind.sources import files
+from gatewind.sources.inputs import input_paths, read_input
 from gatewind.sources.lakehouse import Lakehouse
+from gatewind.sources.scratch import scratch_path
+
+# A backlog is worked off in batches of this many files, so that a failure repeats only one of them.
+FILES_PER_BATCH = 10_000
+
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
 
 
 class StreamInput(NamedTuple):
@@ -33,10 +42,13 @@ class StreamInput(NamedTuple):
         declared = INPUT_TABLES[self.table]
         return {name: declared[name] for name in self.columns or declared}
 
-    def widened(self, batch: DataFrame) -> DataFrame:
-        """A batch in the table's full schema, with null in the columns that the stream does not read."""
-        declared = INPUT_TABLES[self.table].items()
-        return batch.selectExpr(*(name if name in self.fields else f"CAST(NULL AS {type_}) AS {name}" for name, type_ in declared))
+    def rows_in(self, batch: DataFrame) -> DataFrame:
+        """This input's part of a batch in the table's full schema, with null in the columns that are not read."""
+        columns = [
+            f"{self.table}.{name}" if name in self.fields else f"CAST(NULL AS {type_}) AS {name}"
+            for name, type_ in INPUT_TABLES[self.table].items()
+        ]
+        return batch.where(f"{self.table} IS NOT NULL").selectExpr(*columns)
 
 
 class StreamJob(NamedTuple):
@@ -47,54 +59,68 @@ class StreamJob(NamedTuple):
     apply: Callable[..., None]
 
 
+def arriving_files(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes every file under a folder once, however deep it lies and however old it is."""
+    options = {"recursiveFileLookup": True, "maxFileAge": _ANY_FILE_AGE, "maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.options(**options)
+
+
+def for_each_batch(
+    stream: DataFrame, lake: Lakehouse, name: str, apply: Callable[[DataFrame, int], None], every: timedelta | None
+) -> StreamingQuery:
+    """Start or resume the stream of that name. It polls `every` so often, or takes what has arrived and ends."""
+    trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{lake.root}/_checkpoints/{name}").start()
+
+
 def start(
     job: StreamJob,
     lake: Lakehouse,
-    folders: Mapping[str, str],
+    folders: Sequence[str],
     every: timedelta | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Start or resume a job on one folder per input table.
+    """Start or resume a job on one folder per input.
 
-    It looks for new files `every` so often, or takes what has arrived and ends. Several inputs run as
-    one query, so that they share a checkpoint and every table keeps a single writer.
+    Several inputs run as one query, so that they share a checkpoint and every table keeps a single writer.
     """
 
-    def watch(source: StreamInput) -> DataFrame:
-        reader = lake.spark.readStream.schema(ddl(source.fields)).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(folders[source.table]).selectExpr(f"struct(*) AS {source.table}")
+    def watch(source: StreamInput, folder: str) -> DataFrame:
+        rows = arriving_files(lake.spark, files_per_batch).schema(ddl(source.fields)).parquet(folder)
+        return rows.selectExpr(f"struct(*) AS {source.table}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parts = [
-            source.widened(batch.where(f"{source.table} IS NOT NULL").select(f"{source.table}.*"))
-            for source in job.inputs
-        ]
-        job.apply(lake, {f"stream.{job.name}": batch_id}, *parts)
+        job.apply(lake, {f"stream.{job.name}": batch_id}, *(source.rows_in(batch) for source in job.inputs))
 
-    trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    writer = concat_batches(map(watch, job.inputs)).writeStream.foreachBatch(apply).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{lake.root}/_checkpoints/{job.name}").start()
-
-
-def deliver(job: StreamJob, lake: Lakehouse, rows: Mapping[str, DataFrame]) -> None:
-    """Put rows into the job's inboxes, resume the job from its checkpoint, and let it stop when it is done."""
-    inboxes = {source.table: f"{lake.root}/inbox/{job.name}/{source.table}" for source in job.inputs}
-    for source in job.inputs:
-        files.make_folder(lake.spark, inboxes[source.table])
-        if source.table in rows:
-            rows[source.table].selectExpr(*source.fields).write.mode("append").parquet(inboxes[source.table])
-    start(job, lake, inboxes).awaitTermination()
-
-
-def replay(job: StreamJob, lake: Lakehouse, tables: Mapping[str, DataFrame]) -> None:
-    """Stream stored history through a job: the older half, a stop, and after a restart the newer half."""
-    older, newer = {}, {}
-    for source in job.inputs:
-        rows, time = tables[source.table], source.arrival_time
-        middle = rows.selectExpr(f"min({time}) + (max({time}) - min({time})) / 2").first()[0]
-        older[source.table] = rows.where(F.col(time) <= time_literal(middle))
-        newer[source.table] = rows.where((F.col(time) > time_literal(middle)) | F.isnull(time))
-    deliver(job, lake, older)
-    deliver(job, lake, newer)
+    stream = concat_batches(watch(source, folder) for source, folder in zip(job.inputs, folders, strict=True))
+    return for_each_batch(stream, lake, job.name, apply, every)
+
+
+def replay(job: StreamJob, lake: Lakehouse, data_dir: str) -> None:
+    """Stream the stored tables of a data folder through a new job, to give it its history.
+
+    The job first runs on one file of each table and stops, so that a fault shows before the bulk is
+    read. It then resumes from its checkpoint with all the others.
+    """
+    spark = lake.spark
+    folders = in_parallel(spark, *(partial(_as_several_files, spark, data_dir, source) for source in job.inputs))
+    first_files = [files.any_of(folder, _visible_names(spark, folder)[:1]) for folder in folders]
+    start(job, lake, first_files).awaitTermination()
+    start(job, lake, folders).awaitTermination()
+
+
+def _as_several_files(spark: SparkSession, data_dir: str, source: StreamInput) -> str:
+    """A table that is a flat folder of files is streamed where it lies; any other is copied in arrival order."""
+    paths = input_paths(spark, data_dir, source.table)
+    names = _visible_names(spark, paths[0]) if len(paths) == 1 else []
+    if len(names) > 1 and all(name.endswith(".parquet") for name in names):
+        return paths[0]
+    rows, copy = read_input(spark, data_dir, source.table), scratch_path(spark, source.table)
+    in_order = rows.sortWithinPartitions(source.arrival_time).selectExpr(*source.fields)
+    in_order.write.option("maxRecordsPerFile", math.ceil(rows.count() / 2)).parquet(copy)
+    return copy
+
+
+def _visible_names(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in files.list_names(spark, folder) if not name.startswith(("_", "."))]

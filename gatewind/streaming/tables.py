@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gatewind.analytics import delays, statuses, weather
 from gatewind.models import silver
@@ -51,7 +50,8 @@ def _update_status_changes(lake: Lakehouse, progress: Progress, bronze: DataFram
     # A late snapshot can add, alter or remove changes, so the touched days are derived anew.
     state = lake.table("state.status_snapshots")
     state.merge(_states(bronze), silver.flight_snapshots, progress)
-    lake.table("live.status_changes").follow(state, lambda rows: statuses.status_changes(rows, silver.snapshot_order(rows)))
+    change_log = lake.table("live.status_changes")
+    change_log.follow(state, lambda rows: statuses.status_changes(rows, silver.snapshot_order(rows)))
 
 
 def _update_punctuality(lake: Lakehouse, progress: Progress, bronze: DataFrame) -> None:
@@ -78,3 +78,13 @@ STATUS_CHANGES = StreamJob("status_changes", [_FLIGHT_STATES], _update_status_ch
 AIRPORT_PUNCTUALITY = StreamJob("airport_punctuality", [_FLIGHT_STATES], _update_punctuality)
 DISRUPTION_ALERTS = StreamJob("disruption_alerts", [_FLIGHT_STATES], _update_alerts)
 WEATHER_WINDOWS = StreamJob("weather_windows", [_WEATHER_EXTREMES], _update_weather_windows)
+
+JOBS = (
+    FLIGHT_LATEST,
+    WEATHER_LATEST,
+    TRAINING_ROWS,
+    STATUS_CHANGES,
+    AIRPORT_PUNCTUALITY,
+    DISRUPTION_ALERTS,
+    WEATHER_WINDOWS,
+)
