@@ -14,7 +14,6 @@ from gatewind.landing.jobs import RUN_INPUTS
 from gatewind.ml import forecasts
 from gatewind.ml.examples import label_closed_by
 from gatewind.models.history import History
-from gatewind.operators.reshape import plain_types
 from gatewind.plans import layers, runs
 from gatewind.plans.steps import run_steps
 from gatewind.quality.checks import QualityError
@@ -59,7 +58,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring silver up to date with bronze, check it, and bring gold up to date if it passes."""
     lake = _lake(spark, args)
-    steps = runs.build_steps(lake, args.clock, quarantine_keyless=not args.strict)
+    steps = runs.build_steps(lake, args.clock, quarantine_keyless=not args.strict, rebuild=args.rebuild)
     run_steps(lake, steps, args.run_id, retry_delay=args.retry_delay)
 
 
@@ -129,7 +128,7 @@ def _emit(rows: DataFrame, args: argparse.Namespace) -> None:
     elif args.parquet:
         rows.write.parquet(args.parquet)
     else:
-        plain_types(rows).show(args.rows)
+        rows.show(args.rows)
 
 
 def _seconds(text: str) -> timedelta:
@@ -182,7 +181,8 @@ def _parser() -> argparse.ArgumentParser:
     loader = add(load, _lake_options, _run_options, _gate_options)
     loader.add_argument("--flights", required=True, help="folder of departure files")
     loader.add_argument("--weather", required=True, help="folder of weather files")
-    add(build, _lake_options, _run_options, _gate_options)
+    builder = add(build, _lake_options, _run_options, _gate_options)
+    builder.add_argument("--rebuild", action="store_true", help="derive silver from all of bronze, as after a new rule")
     add(backfill, _lake_options, _data_options)
     streamer = add(stream, _lake_options)
     streamer.add_argument("job", choices=STREAM_JOBS)

@@ -2,7 +2,8 @@
 
 from gatewind.schemas import PROVIDER_FLIGHT_FIELDS
 
-_COORDINATES = "if(isnan(lat), NULL, lat) AS lat, if(isnan(lon), NULL, lon) AS lon"
+# NaN is tested as text, because DuckDB answers `isnan` from Parquet statistics, which omit it.
+_COORDINATES = ", ".join(f"if(contains({name}::VARCHAR, 'nan'), NULL, {name}) AS {name}" for name in ("lat", "lon"))
 _DOCUMENT = "CASE WHEN json_valid(body) THEN body::JSON END AS document"
 
 # The flight fields that are not plain text taken from a board's element.
@@ -69,7 +70,6 @@ DEPARTURE_ROWS = f"""(
         FROM (SELECT *, {_DOCUMENT} FROM departure_responses)
         WHERE response_id IN (SELECT response_id FROM ({RESPONSE_SHAPE_CHECK}) WHERE verdict = 'ok')))"""
 
-# NaN is tested as text, because DuckDB answers `isnan` in a filter from Parquet statistics, which omit it.
 _WEATHER_ROWS = f"""(
     SELECT airport_code, lat, lon, strftime(polled_at, '%Y-%m-%dT%H:%M:%SZ') AS obs_ts_utc,
            {_number("main.temp")} AS temp_c, {_number("main.feels_like")} AS feels_like_c,

@@ -67,13 +67,18 @@ def load_steps(lake: Lakehouse, landed_flights: DataFrame, landed_weather: DataF
     }
 
 
-def silver_steps(lake: Lakehouse, quarantine_keyless: bool) -> Steps:
-    """The steps that publish and audit the bronze tables and bring silver up to date."""
-    refresh = partial(layers.refresh_silver, lake, quarantine_keyless=quarantine_keyless)
-    return {"audit": partial(publish_bronze, lake), "silver": refresh}
+def silver_steps(lake: Lakehouse, quarantine_keyless: bool, rebuild: bool = False) -> Steps:
+    """The steps that publish and audit the bronze tables, and merge their new rows into silver or rebuild it."""
+    update = layers.build_silver if rebuild else layers.refresh_silver
+    return {
+        "audit": partial(publish_bronze, lake),
+        "silver": partial(update, lake, quarantine_keyless=quarantine_keyless),
+    }
 
 
-def build_steps(lake: Lakehouse, clock: datetime | None = None, quarantine_keyless: bool = True) -> Steps:
+def build_steps(
+    lake: Lakehouse, clock: datetime | None = None, quarantine_keyless: bool = True, rebuild: bool = False
+) -> Steps:
     """The steps from loaded bronze tables to checked gold.
 
     `clock` is the time against which freshness is tested; for stored history it defaults to the last load
@@ -86,7 +91,7 @@ def build_steps(lake: Lakehouse, clock: datetime | None = None, quarantine_keyle
         if models := [model for model, count in failed.items() if count]:
             raise QualityError(f"checks failed on: {', '.join(models)}")
 
-    return {**silver_steps(lake, quarantine_keyless), "gold": gate}
+    return {**silver_steps(lake, quarantine_keyless, rebuild), "gold": gate}
 
 
 def publish_bronze(lake: Lakehouse) -> None:

@@ -7,8 +7,14 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from gatewind.schemas import INPUT_TABLES
+from gatewind.schemas import INPUT_TABLES, ddl
+from gatewind.sources.lakehouse import Lakehouse
 
 
 def shared_tables(scale: str) -> str:
@@ -16,6 +22,46 @@ def shared_tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
+    """A DataFrame of tuples, or of dicts whose absent fields are null."""
+    return spark.createDataFrame(_arrow(schema, rows), schema)
+
+
+def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    """Rows in the schema of an input table."""
+    return frame(spark, ddl(INPUT_TABLES[name]), rows)
+
+
+def write_file(path: Path, name: str, rows: Iterable[dict]) -> None:
+    """Write rows as one Parquet file in the schema of an input table."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(ddl(INPUT_TABLES[name]), rows), path)
+
+
+def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
+    """Make a data folder with the given input tables."""
+    for name, rows in tables.items():
+        write_file(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """Some columns of all rows, sorted with nulls first: tuples, or bare values for a single column."""
+    collected = map(tuple, rows.selectExpr(*columns).collect())
+    ordered = sorted(collected, key=lambda row: [(value is not None, value) for value in row])
+    return [value for (value,) in ordered] if len(columns) == 1 else ordered
+
+
+def versions(lake: Lakehouse, *layers: str) -> dict[str, int]:
+    """The version number of every table in some layers."""
+    return {name: lake.table(name).version().number for name in lake.table_names() if name.startswith(layers)}
+
+
+def local_path(uri: str) -> Path:
+    """The local file or folder that a `file:` path names."""
+    return Path(uri.removeprefix("file:"))
+
+
 def run_sql(sql: str, data_dir: str, columns: Sequence[str] | None = None) -> list[tuple]:
     """The rows that DuckDB gives over the input tables of a folder, after checking the column names."""
     with duckdb.connect() as database:
@@ -29,14 +75,25 @@ def run_sql(sql: str, data_dir: str, columns: Sequence[str] | None = None) -> li
         return result.fetchall()
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Compare two multisets of rows, allowing for floating-point noise."""
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     for ours, theirs in zip(actual, expected):
         assert len(ours) == len(theirs) and all(map(_same_value, ours, theirs)), f"{ours} != {theirs}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def _arrow(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
+    struct = StructType.fromDDL(schema)
+    records = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
+    assert all(set(record) <= set(struct.names) for record in records), "a row has a field that the schema lacks"
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
+    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
+
+
 def _is_fractional(value: object) -> bool:
     return isinstance(value, float | Decimal)
 
@@ -47,6 +104,6 @@ def _sort_key(row: tuple) -> tuple[list[str], list[float]]:
 
 
 def _same_value(ours: object, theirs: object) -> bool:
-    if _is_fractional(ours) and _is_fractional(theirs):
-        return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(ours) and math.isnan(theirs))
-    return ours == theirs
+    if not (_is_fractional(ours) and _is_fractional(theirs)):
+        return ours == theirs
+    return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(ours) and math.isnan(theirs))
