@@ -27,6 +27,18 @@ def create_bronze(lake: Lakehouse) -> None:
             lake.table(feed.table).start_from([], INPUT_TABLES[feed.bronze_input])
 
 
+def load_history(lake: Lakehouse, feed: Feed) -> DataFrame:
+    """The `source_file`, `row_count` and `max_loaded_at` of every load of a file into a feed's bronze table.
+
+    The history follows bronze and reads each of its rows once, so no later load has to scan the table.
+    """
+    name = f"state.loaded_{feed.subject}_files"
+    rows, progress = lake.unseen(feed.table, by=name)
+    totals = [F.expr("count(*) AS row_count"), F.expr("max(loaded_at) AS max_loaded_at")]
+    lake.table(name).append(rows.groupBy("source_file").agg(*totals), progress)
+    return lake.read(name)
+
+
 def unloaded(landed: DataFrame, loaded: DataFrame) -> DataFrame:
     """The landed rows whose `source_file` does not occur in `loaded`.
 
@@ -83,5 +95,4 @@ def load_drifting_files(lake: Lakehouse, feed: Feed, stage_files: DataFrame) ->
 
 
 def _not_in_bronze(lake: Lakehouse, feed: Feed, landed: DataFrame) -> DataFrame:
-    bronze = lake.table(feed.table)
-    return unloaded(landed, bronze.read()) if bronze.version().folders else landed
+    return unloaded(landed, load_history(lake, feed)) if lake.table(feed.table).version().folders else landed

@@ -11,21 +11,19 @@ from gatewind.operators.reshape import plain_types
 def weather_known_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach only weather that had been loaded by the cutoff, and flag where gold used later knowledge."""
     history = History(spark, data_dir)
-    flights = gold.flights_at_cutoff(history.snapshots())
-    return plain_types(weather.known_at_cutoff(flights, history.readings()))
+    return plain_types(weather.known_at_cutoff(history.flights_at_cutoff(), history.readings()))
 
 
 def weather_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the six hours of weather before each flight's cutoff."""
     history = History(spark, data_dir)
-    flights = gold.flights_at_cutoff(history.snapshots())
-    return plain_types(weather.trend(flights, history.observations()))
+    return plain_types(weather.trend(history.flights_at_cutoff(), history.observations()))
 
 
 def nearby_weather_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give flights with missing or stale weather a recent observation from the nearest reporting airport."""
     history = History(spark, data_dir)
-    return plain_types(weather.nearby_fallback(history.training_rows(), history.observations(), history.airports()))
+    return plain_types(weather.nearby_fallback(history.flights_at_cutoff(), history.readings(), history.airports()))
 
 
 def recent_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +33,12 @@ def recent_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def congestion_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the other departures planned around each flight, and those already running late."""
-    return traffic.congestion(History(spark, data_dir).snapshots())
+    history = History(spark, data_dir)
+    return traffic.congestion(history.early_snapshots(traffic.CONGESTION_SPAN), history.snapshot_order())
 
 
 def inbound_aircraft_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the status and delay of the aircraft's previous leg, as known at each flight's cutoff."""
-    return traffic.inbound_aircraft(History(spark, data_dir).snapshots(operations=True))
+    history = History(spark, data_dir)
+    snapshots = history.early_snapshots(traffic.INBOUND_SPAN, operations=True)
+    return traffic.inbound_aircraft(snapshots, history.snapshot_order())

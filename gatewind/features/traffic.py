@@ -2,6 +2,7 @@
 
 Each asks which rows of other flights count at a given cutoff. For any such row the answer is one
 interval of cutoffs, so the features are aggregates over covering intervals and flights are never paired.
+Snapshots loaded more than a feature's span after their own cutoff count for no flight and may be left out.
 """
 
 from datetime import timedelta
@@ -57,9 +58,9 @@ def congestion(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> DataFr
 
     All states that count at an airport and cutoff are summed, and the flight's own is then taken out.
     """
-    early = _early_snapshots(snapshots, CONGESTION_SPAN)
+    history = _state_changes(snapshots, order)
     states = fenced(
-        _relevant_cutoffs(early, order, -CONGESTION_SPAN, CONGESTION_SPAN)
+        _relevant_cutoffs(history, -CONGESTION_SPAN, CONGESTION_SPAN)
         .where(f"NOT {IS_CANCELLED}")
         .selectExpr(
             "flight_key AS own_key",
@@ -75,7 +76,7 @@ def congestion(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> DataFr
     is_own_state = F.expr("""own_key = flight_key AND key = departure_airport_iata
                              AND since <= cutoff_ts_utc AND cutoff_ts_utc < until""")
     lookups = {"around": ("departure_airport_iata", "cutoff_ts_utc")}
-    flights = flights_at_cutoff(early).select("flight_key", *lookups["around"])
+    flights = flights_at_cutoff(history).select("flight_key", *lookups["around"])
     return (
         sum_covering(flights, lookups, states, ["planned", "late"])
         .join(in_own_cutoff_minute, is_own_state, "left")
@@ -94,15 +95,15 @@ def inbound_aircraft(snapshot_operations: DataFrame, order: Timeline = SNAPSHOT_
     Aircraft get swapped, so a leg counts only while its known state names the aircraft. The latest
     scheduled minute wins, then the smallest key.
     """
-    early = _early_snapshots(snapshot_operations, INBOUND_SPAN, "aircraft_reg")
-    states = _relevant_cutoffs(early, order, MINUTE, INBOUND_SPAN).selectExpr(
+    history = _state_changes(snapshot_operations, order, "aircraft_reg")
+    states = _relevant_cutoffs(history, MINUTE, INBOUND_SPAN).selectExpr(
         "aircraft_reg AS key",
         "since",
         "until",
-        "struct(TIMESTAMP_NTZ '1970-01-01' - sched_minute AS age, flight_key, status_normalized, dep_delay_min) AS leg",
+        "struct(TIMESTAMP_NTZ '1970-01-01' - own_cutoff AS age, flight_key, status_normalized, dep_delay_min) AS leg",
     )
     lookups = {"inbound": ("aircraft_reg", "cutoff_ts_utc")}
-    flights = flights_at_cutoff(early, carry=["aircraft_reg"]).select("flight_key", *lookups["inbound"])
+    flights = flights_at_cutoff(history, carry=["aircraft_reg"]).select("flight_key", *lookups["inbound"])
     return fold_covering(flights, lookups, states, {"leg": F.min}, INBOUND_SPAN).selectExpr(
         "flight_key",
         "cutoff_ts_utc",
@@ -113,28 +114,27 @@ def inbound_aircraft(snapshot_operations: DataFrame, order: Timeline = SNAPSHOT_
     )
 
 
-def _early_snapshots(snapshots: DataFrame, latest_offset: timedelta, *carry: str) -> DataFrame:
-    """The snapshots loaded before the cutoff of a flight scheduled up to `latest_offset` after their own."""
-    narrow = snapshots.selectExpr("flight_key", "loaded_at_ts_utc", *FLIGHT_STATE, *carry)
-    is_early = F.expr("loaded_at_ts_utc - sched_minute") < F.lit(latest_offset + MINUTE - PREDICTION_LEAD)
-    return fenced(narrow.withColumn("sched_minute", floor_time("sched_dep_ts_utc", MINUTE)).where(is_early))
+def _state_changes(snapshots: DataFrame, order: Timeline, *carry: str) -> DataFrame:
+    """The snapshots that changed their flight's state, each with the time `replaced_at` of the next change."""
+    state = [*FLIGHT_STATE, *carry]
+    narrow = snapshots.selectExpr("flight_key", "loaded_at_ts_utc", *state)
+    changes = order.with_adjacent(narrow, state).where(f"previous IS DISTINCT FROM struct({', '.join(state)})")
+    in_order = order.with_adjacent(changes, ["loaded_at_ts_utc"])
+    return fenced(in_order.selectExpr(*narrow.columns, "next.loaded_at_ts_utc AS replaced_at"))
 
 
-def _relevant_cutoffs(
-    snapshots: DataFrame, order: Timeline, earliest_offset: timedelta, latest_offset: timedelta
-) -> DataFrame:
-    """Add the cutoffs from `since` to before `until` at which a snapshot counts for another flight.
+def _relevant_cutoffs(states: DataFrame, earliest_offset: timedelta, latest_offset: timedelta) -> DataFrame:
+    """Add the cutoffs from `since` to before `until` at which a state counts for another flight.
 
     It must be its flight's newest state then, and the other flight's scheduled minute must lie between
     the two offsets from its own, both inclusive.
     """
     bounds = {
         "since": F.greatest("loaded_at_ts_utc", F.col("own_cutoff") + earliest_offset),
-        "until": F.least("next.loaded_at_ts_utc", F.col("own_cutoff") + (latest_offset + MINUTE)),
+        "until": F.least("replaced_at", F.col("own_cutoff") + (latest_offset + MINUTE)),
     }
     return (
-        order.with_adjacent(snapshots, ["loaded_at_ts_utc"])
-        .withColumn("own_cutoff", F.col("sched_minute") - F.lit(PREDICTION_LEAD))
+        states.withColumn("own_cutoff", floor_time("sched_dep_ts_utc", MINUTE) - F.lit(PREDICTION_LEAD))
         .withColumns(bounds)
         .where("since < until")
     )

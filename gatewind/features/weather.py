@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gatewind.functions.times import HOUR, period_number
 from gatewind.landing.airports import positions
 from gatewind.models.gold import WEATHER_FEATURES, weather_features
-from gatewind.models.silver import weather_precedence
+from gatewind.models.silver import weather_observations, weather_precedence
 from gatewind.operators.intervals import fold_covering
 from gatewind.operators.proximity import neighbours
 from gatewind.operators.timeline import asof_join, fold_as_of
@@ -71,24 +71,28 @@ def trend(flights: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def nearby_fallback(training_rows: DataFrame, observations: DataFrame, airports: DataFrame) -> DataFrame:
-    """For training rows without recent weather, the recent observation of the nearest airport that has one."""
-    is_recent = F.expr("cutoff_ts_utc - wx_obs_ts_utc") <= F.lit(OBSERVATION_LIFETIME)
-    needy = materialize(training_rows.where(~is_recent.eqNullSafe(True)).select("flight_key", *_AT_CUTOFF), "needy")
-    donors = _nearest_donors(needy.select(*_AT_CUTOFF).distinct(), observations, positions(airports))
-    history = observations.selectExpr("airport_iata", *WEATHER_FEATURES.values())
-    helped = needy.join(donors, list(_AT_CUTOFF), "left")
-    matched = asof_join(helped, {"weather": ("donor_iata", "cutoff_ts_utc")}, history, "airport_iata", "obs_ts_utc")
-    return matched.selectExpr("flight_key", *_AT_CUTOFF, "donor_iata", "distance_km", *weather_features("weather"))
+def nearby_fallback(flights: DataFrame, readings: DataFrame, airports: DataFrame) -> DataFrame:
+    """For flights without recent weather of their own, the recent observation of the nearest airport that has one.
+
+    Takes cleaned readings. Who needs and who can give weather follows from reading times alone, so copies
+    are resolved only for the measurements that are handed over.
+    """
+    coverage = materialize(_coverage(readings), "coverage")
+    at_home = _with_cover(flights.withColumn("donor_iata", F.col("departure_airport_iata")), coverage)
+    needy = materialize(at_home.where("NOT is_covered").select("flight_key", *_AT_CUTOFF), "needy")
+    donors = _nearest_donors(needy.select(*_AT_CUTOFF).distinct(), coverage, positions(airports))
+    history = weather_observations(readings).selectExpr("airport_iata", *WEATHER_FEATURES.values())
+    donated = asof_join(donors, {"weather": ("donor_iata", "cutoff_ts_utc")}, history, "airport_iata", "obs_ts_utc")
+    helped = needy.join(donated, list(_AT_CUTOFF), "left")
+    return helped.selectExpr("flight_key", *_AT_CUTOFF, "donor_iata", "distance_km", *weather_features("weather"))
 
 
-def _nearest_donors(requests: DataFrame, observations: DataFrame, places: DataFrame) -> DataFrame:
+def _nearest_donors(requests: DataFrame, coverage: DataFrame, places: DataFrame) -> DataFrame:
     """Each request for weather at an airport and cutoff, with its nearest donor or nulls.
 
     Most requests are served by one of the nearest few neighbours. Only the others go on to the next and
     larger batch, until every neighbour within the radius has been tried.
     """
-    coverage = materialize(_coverage(observations), "coverage")
     asking = places.join(requests.selectExpr("departure_airport_iata AS airport_iata").distinct(), "airport_iata")
     reporting = places.join(coverage.selectExpr("donor_iata AS airport_iata").distinct(), "airport_iata")
     nearest_first = Window.partitionBy("departure_airport_iata").orderBy("distance_km", "donor_iata")
@@ -107,14 +111,14 @@ def _nearest_donors(requests: DataFrame, observations: DataFrame, places: DataFr
     return served
 
 
-def _coverage(observations: DataFrame) -> DataFrame:
+def _coverage(readings: DataFrame) -> DataFrame:
     """When each airport has a recent observation, as one row per block of `OBSERVATION_LIFETIME`.
 
     A block is covered up to `covered_until` by the block before it, and from `covered_from` by its own.
     """
     own_and_next_block = "stack(2, own, obs_ts_utc, NULL, own + 1, NULL, expires) AS (block, since, until)"
     return (
-        observations.withColumn("own", period_number("obs_ts_utc", OBSERVATION_LIFETIME))
+        readings.withColumn("own", period_number("obs_ts_utc", OBSERVATION_LIFETIME))
         .withColumn("expires", F.col("obs_ts_utc") + OBSERVATION_LIFETIME)
         .selectExpr("airport_iata AS donor_iata", own_and_next_block)
         .groupBy("donor_iata", "block")
@@ -122,13 +126,20 @@ def _coverage(observations: DataFrame) -> DataFrame:
     )
 
 
-def _serve(requests: DataFrame, candidates: DataFrame, coverage: DataFrame) -> DataFrame:
-    offer = "IF(cutoff_ts_utc <= covered_until OR cutoff_ts_utc >= covered_from, struct(distance_km, donor_iata), NULL)"
+def _with_cover(offers: DataFrame, coverage: DataFrame) -> DataFrame:
+    """Add `is_covered`: whether `donor_iata` has a recent observation at the cutoff."""
+    is_covered = "coalesce(cutoff_ts_utc <= covered_until OR cutoff_ts_utc >= covered_from, false)"
     return (
-        requests.withColumn("block", period_number("cutoff_ts_utc", OBSERVATION_LIFETIME))
-        .join(candidates, "departure_airport_iata")
+        offers.withColumn("block", period_number("cutoff_ts_utc", OBSERVATION_LIFETIME))
         .join(coverage, ["donor_iata", "block"], "left")
+        .withColumn("is_covered", F.expr(is_covered))
+    )
+
+
+def _serve(requests: DataFrame, candidates: DataFrame, coverage: DataFrame) -> DataFrame:
+    return (
+        _with_cover(requests.join(candidates, "departure_airport_iata"), coverage)
         .groupBy(*_AT_CUTOFF)
-        .agg(F.expr(f"min({offer}) AS nearest"))
+        .agg(F.expr("min(IF(is_covered, struct(distance_km, donor_iata), NULL)) AS nearest"))
         .select(*_AT_CUTOFF, "nearest.*")
     )

@@ -1,7 +1,6 @@
 """The flight and weather history of a data folder, in the shapes that reports, features and models take."""
 
-from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +8,7 @@ from gatewind.bronze.feeds import FEEDS, FLIGHTS, WEATHER, Feed
 from gatewind.models import gold, silver
 from gatewind.operators.reshape import concat_batches
 from gatewind.operators.timeline import Timeline
+from gatewind.rules import PREDICTION_LEAD
 from gatewind.sources.inputs import read_input
 from gatewind.sources.lakehouse import Lakehouse
 
@@ -38,9 +38,20 @@ class History:
         flights = silver.clean_flights(self.bronze(FLIGHTS).where(f"NOT {silver.IS_KEYLESS}"), operations)
         return flights if operations else silver.flight_states(flights)
 
-    def snapshots(self, operations: bool = False) -> DataFrame:
+    def snapshots(self) -> DataFrame:
         """One snapshot per flight and load."""
-        return self._flights("silver.flight_snapshots", silver.flight_snapshots, operations)
+        return self._stored("silver.flight_snapshots", FLIGHTS) or silver.flight_snapshots(self.flight_rows())
+
+    def early_snapshots(self, slack: timedelta = timedelta(0), operations: bool = False) -> DataFrame:
+        """The snapshots loaded by the minute of their flight's cutoff plus some slack. Later rows are not shuffled."""
+        offset = slack - PREDICTION_LEAD
+        if not operations and (stored := self._stored("silver.flight_snapshots", FLIGHTS)):
+            return silver.loaded_within(stored, offset)
+        return silver.flight_snapshots(silver.loaded_within(self.flight_rows(operations), offset))
+
+    def flights_at_cutoff(self) -> DataFrame:
+        """The flights of the training rows in their state at the cutoff, without weather or label."""
+        return gold.flights_at_cutoff(self.early_snapshots())
 
     def snapshot_order(self) -> Timeline:
         """How to line up the snapshots of each flight."""
@@ -48,7 +59,9 @@ class History:
 
     def latest_flights(self, operations: bool = False) -> DataFrame:
         """The current state of each flight."""
-        return self._flights("silver.flight_latest", silver.flight_latest, operations)
+        if not operations and (stored := self._stored("silver.flight_latest", FLIGHTS)):
+            return stored
+        return silver.flight_latest(self.flight_rows(operations))
 
     def readings(self) -> DataFrame:
         """Cleaned weather readings, replaced copies included."""
@@ -56,11 +69,11 @@ class History:
 
     def observations(self) -> DataFrame:
         """One observation per airport and time."""
-        return self._weather("silver.weather_observations", silver.weather_observations)
+        return self._stored("silver.weather_observations", WEATHER) or silver.weather_observations(self.readings())
 
     def current_weather(self) -> DataFrame:
         """The newest observation of each airport."""
-        return self._weather("silver.weather_latest", silver.weather_latest)
+        return self._stored("silver.weather_latest", WEATHER) or silver.weather_latest(self.readings())
 
     def training_rows(self) -> DataFrame:
         """The gold training rows."""
@@ -75,15 +88,9 @@ class History:
         newest = concat_batches(self.bronze(feed).selectExpr("max(loaded_at) AS load") for feed in FEEDS)
         return [row.load for row in newest.collect() if row.load]
 
-    def _flights(self, table: str, reduce: Callable[[DataFrame], DataFrame], operations: bool) -> DataFrame:
-        stored = None if operations else self._stored(table, FLIGHTS)
-        return reduce(self.flight_rows(operations)) if stored is None else silver.flight_states(silver.keyed(stored))
-
-    def _weather(self, table: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        stored = self._stored(table, WEATHER)
-        return reduce(self.readings()) if stored is None else silver.weather_states(stored)
-
     def _stored(self, table: str, feed: Feed) -> DataFrame | None:
         lake = Lakehouse(self.spark, self.data_dir)
-        is_current = lake.table(table).version().covers({feed.table: lake.table(feed.table).version().number})
-        return lake.read(table) if is_current else None
+        if not lake.table(table).version().covers({feed.table: lake.table(feed.table).version().number}):
+            return None
+        rows = lake.read(table)
+        return silver.flight_states(silver.keyed(rows)) if feed is FLIGHTS else silver.weather_states(rows)

@@ -49,7 +49,7 @@ def weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each flight's state as it was known three hours before its scheduled departure."""
-    return gold.flights_at_cutoff(History(spark, data_dir).snapshots()).selectExpr(*gold.FLIGHT_FEATURES)
+    return History(spark, data_dir).flights_at_cutoff().selectExpr(*gold.FLIGHT_FEATURES)
 
 
 def delay_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def delay_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match flights to their airport's newest observation at the cutoff, leaving out those without one."""
     history = History(spark, data_dir)
-    matched = gold.with_cutoff_weather(gold.flights_at_cutoff(history.snapshots()), history.observations())
+    matched = gold.with_cutoff_weather(history.flights_at_cutoff(), history.observations())
     return plain_types(matched.where("wx_obs_ts_utc IS NOT NULL").selectExpr("flight_key", *gold.WEATHER_FEATURES))
 
 

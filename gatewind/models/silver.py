@@ -7,13 +7,14 @@ on how rows are partitioned.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.functions import text
-from gatewind.functions.times import MINUTE, minutes_between, utc_reading
+from gatewind.functions.times import MINUTE, floor_time, minutes_between, utc_reading
 from gatewind.operators.latest import latest_per_key, null_wins
 from gatewind.operators.timeline import Timeline
 
@@ -120,6 +121,14 @@ def keyed(flights: DataFrame) -> DataFrame:
     return flights.where("flight_key IS NOT NULL")
 
 
+def loaded_within(flights: DataFrame, offset: timedelta) -> DataFrame:
+    """The rows of keyed flights that were loaded before the end of their scheduled minute plus an offset.
+
+    The copies of a snapshot all stay or all go, so the filter may come before or after deduplication.
+    """
+    return flights.where(F.col("loaded_at_ts_utc") - floor_time("sched_dep_ts_utc", MINUTE) < F.lit(offset + MINUTE))
+
+
 def flight_precedence(flights: DataFrame) -> list[str]:
     """What decides between rows of one flight, most important first."""
     return _precedence(flights, (*FLIGHT_STATE, *FLIGHT_DETAILS, *OPERATIONS))

@@ -16,7 +16,7 @@ from gatewind.operators.hints import fenced
 from gatewind.operators.timeline import Fold, Lookup, answer_lookups, fold_as_of, folded
 
 # Each block width is this many times the next smaller one.
-_WIDTH_STEP = 8
+_WIDTH_STEP = 4
 
 
 def sum_covering(

@@ -1,7 +1,7 @@
 """The quality gate between silver and gold."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,14 +21,24 @@ def silver_tables(lake: Lakehouse) -> dict[str, DataFrame]:
     return {model.name: lake.read(model.table) for model in layers.SILVER_MODELS}
 
 
-def check_layer(
-    lake: Lakehouse, report: str, models: Mapping[str, DataFrame], clock: datetime | None
-) -> dict[str, int]:
-    """Run the models' checks, store the report, and return how many checks each model failed."""
+def check_layer(lake: Lakehouse, report: str, tables: Sequence[str], clock: datetime | None) -> dict[str, int]:
+    """Run the checks of some tables, store the report, and return how many checks each model failed.
+
+    A key lies within one day, so only the days rewritten since the layer last passed are checked again.
+    """
+    models, unchecked, progress = {}, {}, {}
+    for table in tables:
+        model = table.partition(".")[2]
+        models[model] = lake.read(table)
+        unchecked[model], position = lake.unseen(table, by=report)
+        progress |= position
+
     failed = dict.fromkeys(models, 0)
-    for check in lake.save(report, run_checks(models, clock)).where("NOT passed").collect():
+    for check in lake.save(report, run_checks(models, clock, unchecked)).where("NOT passed").collect():
         log.warning("%s fails %s on %s: %d", check.model, check.check_name, check.column_names, check.failures)
         failed[check.model] += 1
+    if not any(failed.values()):
+        lake.table(report).advance(progress)
     return failed
 
 
@@ -40,8 +50,8 @@ def gate_gold(
     Returns the number of failed checks per model. `training_rows` is absent from it when the gate
     stayed closed; an earlier gold table then keeps its rows and catches up once silver is sound again.
     """
-    failed = check_layer(lake, SILVER_REPORT, silver_tables(lake), clock)
+    failed = check_layer(lake, SILVER_REPORT, [model.table for model in layers.SILVER_MODELS], clock)
     if any(failed.values()):
         return failed
     write_gold(lake)
-    return failed | check_layer(lake, GOLD_REPORT, {"training_rows": lake.read(layers.TRAINING_ROWS)}, clock)
+    return failed | check_layer(lake, GOLD_REPORT, [layers.TRAINING_ROWS], clock)

@@ -77,12 +77,12 @@ def refresh_silver(
     """Merge the bronze rows that each model has not seen yet into it, and publish it."""
 
     def refresh(model: SilverModel) -> None:
-        rows, progress = _unseen(lake, model.table, model.source)
+        rows, progress = lake.unseen(model.source, by=model.table)
         lake.table(model.table).merge(_cleaned(model, rows, quarantine_keyless), model.reduce, progress)
         lake.publish(model.table)
 
     def set_aside() -> None:
-        rows, progress = _unseen(lake, KEYLESS_FLIGHTS, FLIGHTS.table)
+        rows, progress = lake.unseen(FLIGHTS.table, by=KEYLESS_FLIGHTS)
         lake.table(KEYLESS_FLIGHTS).append(rows.where(silver.IS_KEYLESS), progress)
 
     jobs = [partial(refresh, model) for model in models]
@@ -129,33 +129,36 @@ def _cleaned(model: SilverModel, bronze: DataFrame, without_keyless: bool) -> Da
     return model.clean(bronze)
 
 
-def _unseen(lake: Lakehouse, target: str, source: str) -> tuple[DataFrame, dict[str, int]]:
-    """The rows that `source` gained since `target` last read it, and the position they bring it to."""
-    version = lake.table(source).version()
-    folders = version.added_after(lake.table(target).version().progress.get(source, 0))
-    return lake.table(source).read_folders(version, folders), {source: version.number}
-
-
 def _history_versions(lake: Lakehouse) -> dict[str, int]:
     return {model.table: lake.table(model.table).version().number for model in HISTORIES}
 
 
 def _stale_gold_days(lake: Lakehouse, seen: Version) -> set[str] | None:
-    """The days of gold that silver has changed under; None for all, after a rebuild of the snapshots."""
-    snapshots, observations = (lake.table(model.table) for model in HISTORIES)
-    days = snapshots.version().days_changed_after(seen.progress.get(FLIGHT_SNAPSHOTS.table, 0))
-    if days is None:
+    """The days of gold that silver has changed under; None for all, after a rebuild of silver."""
+    flight_days, weather_days = (
+        lake.table(model.table).version().days_changed_after(seen.progress.get(model.table, 0)) for model in HISTORIES
+    )
+    if flight_days is None or weather_days is None:
         return None
-    # An observation can become a flight's match only between the present match and the cutoff. Both
-    # sides are reduced to one time span per airport and day before they are compared.
-    target = lake.table(TRAINING_ROWS)
-    changed = (
-        observations.added_after(seen.progress.get(WEATHER_OBSERVATIONS.table, 0))
-        .groupBy("airport_iata", F.expr("date(obs_ts_utc)"))
-        .agg(F.expr("min(obs_ts_utc) AS first_obs"), F.expr("max(obs_ts_utc) AS last_obs"))
+    if not weather_days:
+        return flight_days
+    other_days = [folder for folder in seen.folders if folder.day not in flight_days]
+    later = [folder for folder in other_days if folder.day is None or folder.day >= min(weather_days)]
+    observations, _ = lake.unseen(WEATHER_OBSERVATIONS.table, by=TRAINING_ROWS)
+    return flight_days | _days_reached(lake.table(TRAINING_ROWS).read_folders(seen, later), observations)
+
+
+def _days_reached(training_rows: DataFrame, observations: DataFrame) -> set[str]:
+    """The days with a flight for which one of the observations may be the match.
+
+    That takes an observation between the flight's present match and its cutoff. Both sides are reduced
+    to one time span per airport and day before they are compared.
+    """
+    changed = observations.groupBy("airport_iata", F.expr("date(obs_ts_utc)")).agg(
+        F.expr("min(obs_ts_utc) AS first_obs"), F.expr("max(obs_ts_utc) AS last_obs")
     )
     exposed = (
-        silver.keyed(target.read_folders(seen, [folder for folder in seen.folders if folder.day not in days]))
+        silver.keyed(training_rows)
         .groupBy("departure_airport_iata", F.expr("string(date(sched_dep_ts_utc)) AS day"))
         .agg(
             F.expr("IF(count(wx_obs_ts_utc) = count(*), min(wx_obs_ts_utc), NULL) AS oldest_match"),
@@ -164,7 +167,7 @@ def _stale_gold_days(lake: Lakehouse, seen: Version) -> set[str] | None:
     )
     reaches = F.expr("""departure_airport_iata = airport_iata AND first_obs <= last_cutoff
                         AND (oldest_match IS NULL OR last_obs >= oldest_match)""")
-    return days | {row.day for row in exposed.join(changed, reaches, "left_semi").select("day").distinct().collect()}
+    return {row.day for row in exposed.join(changed, reaches, "left_semi").select("day").distinct().collect()}
 
 
 def _weather_for_days(observations: DataFrame, days: set[str]) -> DataFrame:

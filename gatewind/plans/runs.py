@@ -15,7 +15,7 @@ from gatewind.plans import layers
 from gatewind.plans.gate import gate_gold
 from gatewind.plans.steps import Steps, run_steps
 from gatewind.quality.checks import QualityError
-from gatewind.quality.monitors import load_audit, load_stats
+from gatewind.quality.monitors import load_stats
 from gatewind.session import in_parallel
 from gatewind.sources.lakehouse import Lakehouse
 from gatewind.streaming.ingest import watch_stage
@@ -96,8 +96,17 @@ def build_steps(
 
 def publish_bronze(lake: Lakehouse) -> None:
     """Publish both bronze tables, and store their row counts and newest load times as `LOAD_AUDIT`."""
-    audit = partial(lake.table(LOAD_AUDIT).overwrite, load_audit(*(lake.read(feed.table) for feed in FEEDS)))
-    in_parallel(lake.spark, audit, *(partial(lake.publish, feed.table) for feed in FEEDS))
+
+    def publish(feed: Feed) -> DataFrame:
+        lake.publish(feed.table)
+        return loads.load_history(lake, feed).selectExpr(
+            f"'{feed.subject.upper()}' AS table_name",
+            "coalesce(sum(row_count), 0) AS row_count",
+            "max(max_loaded_at) AS max_loaded_at",
+        )
+
+    audits = in_parallel(lake.spark, *(partial(publish, feed) for feed in FEEDS))
+    lake.table(LOAD_AUDIT).overwrite(concat_batches(audits))
 
 
 def backfill(lake: Lakehouse, landed_flights: DataFrame, landed_weather: DataFrame) -> DataFrame:

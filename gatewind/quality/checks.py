@@ -81,36 +81,33 @@ def require_fresh(report: DataFrame) -> None:
         raise QualityError(f"nothing was loaded within {FRESHNESS_LIMIT} into: {', '.join(stale)}")
 
 
-def run_checks(models: Mapping[str, DataFrame], clock: datetime | None) -> DataFrame:
+def run_checks(
+    models: Mapping[str, DataFrame], clock: datetime | None, unchecked: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """One row per check of the given models, with its number of `failures` and whether it `passed`.
 
-    All null and freshness checks of a model share one scan; each uniqueness check reads only its key.
+    Null and uniqueness checks look only at a model's `unchecked` rows, if these are given. The other rows
+    must have passed before and share no key with them.
     """
-    results = [result for model, rows in models.items() for result in _check_model(model, rows, clock)]
+    results = []
+    for model, rows in models.items():
+        expected, suspects = EXPECTATIONS[model], (unchecked or models)[model]
+        nulls = {name: f"count_if({name} IS NULL)" for name in expected.not_null}
+        results.append(_results(model, "not_null", suspects, nulls))
+        for name in expected.unique:
+            results.append(_results(model, "unique", repeated_keys(suspects, [name]), {name: f"count({name})"}))
+        for names in expected.unique_combinations:
+            repeated = repeated_keys(suspects, names)
+            results.append(_results(model, "unique_combination", repeated, {",".join(names): "count(*)"}))
+        if expected.fresh:
+            recent = rows.where(loaded_recently(clock))
+            results.append(_results(model, "freshness", recent, {"loaded_at_ts_utc": "count(*) = 0"}))
     return concat_batches(results).withColumn("passed", F.expr("failures = 0"))
 
 
-def _check_model(model: str, rows: DataFrame, clock: datetime | None) -> list[DataFrame]:
-    def result(check: str, columns: Sequence[str], failures: str) -> str:
-        names = f"'{model}' AS model, '{check}' AS check_name, '{','.join(columns)}' AS column_names"
-        return f"struct({names}, bigint({failures}) AS failures)"
-
-    def evaluate(subject: DataFrame, *results: str) -> DataFrame:
-        return subject.selectExpr(f"array({', '.join(results)}) AS results").selectExpr("inline(results)")
-
-    expected = EXPECTATIONS[model]
-    by_row = [result("not_null", [name], f"count_if({name} IS NULL)") for name in expected.not_null]
-    if expected.fresh:
-        rows = rows.withColumn("is_recent", loaded_recently(clock))
-        by_row.append(result("freshness", ["loaded_at_ts_utc"], "count_if(is_recent) = 0"))
-    return [
-        evaluate(rows, *by_row),
-        *(
-            evaluate(repeated_keys(rows, [name]), result("unique", [name], f"count({name})"))
-            for name in expected.unique
-        ),
-        *(
-            evaluate(repeated_keys(rows, names), result("unique_combination", names, "count(*)"))
-            for names in expected.unique_combinations
-        ),
-    ]
+def _results(model: str, check: str, rows: DataFrame, failures: Mapping[str, str]) -> DataFrame:
+    """One report row for each entry of `failures`, which maps column names to an SQL aggregate over the rows."""
+    counts = ", ".join(f"'{names}', bigint({aggregate})" for names, aggregate in failures.items())
+    return rows.selectExpr(f"map({counts}) AS counts").selectExpr(
+        f"'{model}' AS model", f"'{check}' AS check_name", "explode(counts) AS (column_names, failures)"
+    )

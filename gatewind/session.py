@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One session per application, so its threads can share class loaders and generated code.
     "spark.sql.artifact.isolation.enabled": "false",
+    # One batch of a stream generates more classes than the default of 100, and would compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording call sites and long plan descriptions slows down jobs that consist of many short queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatewind.sources import files
 from gatewind.sources.scratch import scratch_path
-from gatewind.sources.table import Table
+from gatewind.sources.table import Progress, Table
 
 # The layers in which tables lie, in the order in which rows pass through them.
 LAYERS = ("landing", "bronze", "quarantine", "silver", "quality", "gold", "state", "live", "ml")
@@ -59,6 +59,12 @@ class Lakehouse:
         self.table(name).overwrite(rows)
         return self.read(name)
 
+    def unseen(self, source: str, by: str) -> tuple[DataFrame, Progress]:
+        """The rows written to one table since another last took from it, and the position that they bring it to."""
+        table = self.table(source)
+        version, seen = table.version(), self.table(by).version().progress.get(source, 0)
+        return table.read_folders(version, version.added_after(seen)), {source: version.number}
+
     def table_names(self) -> list[str]:
         """The names of all tables that have been written."""
         layers = [layer for layer in files.list_names(self.spark, self.root) if layer in LAYERS]

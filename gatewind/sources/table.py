@@ -195,6 +195,11 @@ class Table:
             days = upstream.days_changed_after(seen.progress.get(name, 0))
             self.replace_days(derive(source.read(days)), days, {name: upstream.number})
 
+    def advance(self, progress: Progress) -> None:
+        """Record that inputs have been dealt with, without changing a row."""
+        base = self.version()
+        self._commit(base, base.fields, base.folders, progress)
+
     def _on_days(self, days: Collection[str]) -> str:
         return f"({self._day} IN ({', '.join(map(repr, sorted(days)))}))" if days else "false"
 

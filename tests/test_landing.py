@@ -42,7 +42,7 @@ def test_every_board_gets_the_first_verdict_that_applies(spark):
 def test_wrongly_typed_fields_spoil_nothing_else(spark):
     elements = [
         board_entry(" xa 1", isCargo="perhaps", aircraft="unknown", callsign="wrong case", callSign="XAA1"),
-        board_entry(2, movement={"quality": "Basic", "airport": [{"iata": "DEN"}], "terminal": 4}, airline={"iata": "XA"}),
+        board_entry(2, movement={"quality": "x", "airport": [{"iata": "DEN"}], "terminal": 4}, airline={"iata": "XA"}),
         board_entry("XA 3", movement={"quality": ["Basic", "Live"], "runwayTime": ""}),
     ]
     rows = responses.departure_rows(table(spark, "departure_responses", [board(1, elements)]))

@@ -18,6 +18,7 @@ from tests.rows import at, flight, landed_flight, landed_reading, reading
 from tests.support import assert_same_rows, table, values, write_tables
 
 DAYS = 30
+FLIGHTS_PER_DAY = 6 * 14
 CLOCK = at("12:00", DAYS)
 LAST_WEEK = TimeSplit.weeks_back(CLOCK)
 
@@ -69,7 +70,7 @@ def test_no_label_is_learned_before_it_has_closed(examples):
 def test_the_delay_model_ranks_later_flights_and_survives_saving(lake, examples):
     predictions = forecasts.predict_delays(lake, examples, LAST_WEEK)
     labels, scores = np.array(values(predictions, DELAY_LABEL, "delay_probability")).T
-    assert len(labels) == 7 * 6 * 14
+    assert len(labels) == 7 * FLIGHTS_PER_DAY
     assert area_under_roc(labels, scores) > 0.8
     metrics = lake.read("ml.delay_metrics").first()
     assert metrics.area_under_roc == pytest.approx(area_under_roc(labels, scores))
@@ -115,7 +116,9 @@ def test_reasons_add_up_to_the_prediction_and_point_at_the_causes(examples):
 
 def test_the_backtest_scores_follow_from_its_stored_predictions(lake, examples):
     report = selection.backtest(lake, examples, weekly_folds(CLOCK, 3)).collect()
-    assert [row[:4] for row in report] == [(fold, at("00:00", day), day * 84, 588) for fold, day in enumerate((9, 16, 23), 1)]
+    assert [row[:4] for row in report] == [
+        (fold, at("00:00", day), day * FLIGHTS_PER_DAY, 7 * FLIGHTS_PER_DAY) for fold, day in enumerate((9, 16, 23), 1)
+    ]
     for row in report:
         stored = lake.read("ml.backtest_predictions").where(f"fold = {row.fold}")
         labels, scores = np.array(values(stored, DELAY_LABEL, "delay_probability")).T
@@ -131,7 +134,11 @@ def test_the_search_prefers_the_features_that_matter_and_saves_the_winner(lake,
         registry.load_model(lake, forecasts.DELAY_MODEL)
     ranking = selection.search(lake, examples, weekly_folds(CLOCK, 1)).orderBy("model_rank").collect()
     assert len(ranking) == len(selection.CANDIDATES)
-    assert (ranking[0].feature_set, ranking[0].is_best, ranking[-1].feature_set) == ("all", True, "no_weather")
+    assert [row.model_rank for row in ranking if row.is_best] == [1]
+    assert [row.model_rank for row in ranking if row.feature_set == "all"] == [1, 2, 3]
+    # Wind is the stronger of the two causes, so within one family it costs most to leave out.
+    regressions = [row.feature_set for row in ranking if row.family == "logistic_regression"]
+    assert regressions == ["all", "all", "no_codes", "no_weather"]
     assert [row.brier for row in ranking] == sorted(row.brier for row in ranking)
     assert forecasts.score_flights(lake, examples).count() == examples.count()
 

@@ -65,7 +65,7 @@ def test_lead_threshold_and_horizon_are_parameters(spark):
 
 
 def test_rows_without_a_key_form_one_flight_without_weather_or_label(spark):
-    keyless = [flight(None, loaded=at("07:00"), revised=at("16:00")), flight("XA9", airport=None), flight(scheduled=None)]
+    keyless = [flight(None, loaded=at("07:00"), revised=at("16:00")), flight(airport=None), flight(scheduled=None)]
     columns = ("flight_key", "delay_so_far_min", "wx_obs_ts_utc", "is_delayed_15")
     assert values(training_rows(spark, keyless), *columns) == [(None, 60, None, None)]
 

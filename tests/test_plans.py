@@ -8,8 +8,18 @@ from gatewind.plans import gate, layers, runs
 from gatewind.plans.steps import run_steps
 from gatewind.quality.checks import QualityError
 from gatewind.queries import QUERIES
-from tests.rows import AIRPORTS, at, board, board_entry, flight, landed_flight, landed_reading, reading, weather_response
-from tests.support import assert_same_rows, table, values, versions, write_tables
+from tests.rows import (
+    AIRPORTS,
+    at,
+    board,
+    board_entry,
+    flight,
+    landed_flight,
+    landed_reading,
+    reading,
+    weather_response,
+)
+from tests.support import assert_same_rows, frame, table, values, versions, write_tables
 
 
 def append(lake, flights=(), readings=()):
@@ -67,6 +77,19 @@ def test_gold_waits_while_a_feed_is_stale_and_then_catches_up(lake):
     assert (lake.read(gate.SILVER_REPORT).count(), lake.read(gate.GOLD_REPORT).count()) == (16, 3)
 
 
+def test_a_fault_stays_reported_until_its_day_is_repaired(spark, lake):
+    def failed_after_writing(day, keys):
+        schema = "flight_key string, sched_dep_ts_utc timestamp_ntz, cutoff_ts_utc timestamp_ntz, is_delayed_15 int"
+        rows = frame(spark, schema, [(key, at("15:00", day), at("12:00", day), 0) for key in keys])
+        target = lake.table(layers.TRAINING_ROWS)
+        target.replace_days(rows, target.days_of(rows))
+        return gate.check_layer(lake, gate.GOLD_REPORT, [layers.TRAINING_ROWS], None)["training_rows"]
+
+    writes = [(0, ["a"]), (1, ["b", "b"]), (2, ["c"]), (1, ["b"])]
+    assert [failed_after_writing(*write) for write in writes] == [0, 1, 1, 0]
+    assert lake.unseen(layers.TRAINING_ROWS, by=gate.GOLD_REPORT)[0].isEmpty()
+
+
 def test_a_refresh_equals_a_rebuild_but_rewrites_only_the_days_that_can_change(lake):
     target = lake.table(layers.TRAINING_ROWS)
 
@@ -126,6 +149,7 @@ def test_a_backfill_dates_rows_by_their_poll_and_replaces_an_earlier_one(spark,
     weeks_late = {"landed_at": at("06:00", 30)}
     readings = table(spark, "landed_weather", [landed_reading(**weeks_late), landed_reading(city_id=None)])
     for number in ("XA1", "XA2"):
-        rows = runs.backfill(lake, table(spark, "landed_flights", [landed_flight(number=number, **weeks_late)]), readings)
+        flights = table(spark, "landed_flights", [landed_flight(number=number, **weeks_late)])
+        rows = runs.backfill(lake, flights, readings)
         assert values(rows, "flight_number_clean", "snapshot_loaded_at_ts_utc") == [(number, at("06:00"))]
         assert lake.read("quarantine.landed_weather").count() == 1

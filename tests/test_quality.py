@@ -15,7 +15,8 @@ def test_every_kind_of_check_counts_its_planted_faults(spark):
         "flight_snapshots": frame(spark, "flight_key string, loaded_at_ts_utc timestamp_ntz", snapshots),
         "weather_latest": frame(spark, "airport_iata string, obs_ts_utc timestamp_ntz", weather),
     }
-    assert values(checks.run_checks(models, at("14:00")), "model", "check_name", "column_names", "failures", "passed") == [
+    report = checks.run_checks(models, at("14:00"))
+    assert values(report, "model", "check_name", "column_names", "failures", "passed") == [
         ("flight_snapshots", "freshness", "loaded_at_ts_utc", 1, False),
         ("flight_snapshots", "not_null", "flight_key", 2, False),
         ("flight_snapshots", "not_null", "loaded_at_ts_utc", 2, False),

@@ -90,7 +90,7 @@ def test_checks_and_drift_of_the_shared_stage_agree_with_opening_each_file(spark
 
 def test_a_column_loads_alike_from_every_physical_type(spark, lake):
     pressures = {"integer": [1013], "double": [1013.0], "text": ["1013"], "untyped": [None], "overflow": [10000]}
-    files = [stage_file(name, {"pressure": stored, "city_id": [7.0], "extra": [1]}) for name, stored in pressures.items()]
+    files = [stage_file(name, {"pressure": pressures[name], "city_id": [7.0], "extra": [1]}) for name in pressures]
     files += [stage_file("absent", {"city_id": [7], "temp_c": [-1.005], "PRESSURE": [1]}), stage_file("cut", SOUND[:9])]
     staged = table(spark, "stage_files", [*files, stage_file("other feed", SOUND, "airports")])
 
@@ -147,4 +147,5 @@ def test_a_real_folder_can_be_listed(spark, tmp_path):
     folder.mkdir(parents=True)
     (folder / "weather.PARQUET").write_bytes(SOUND)
     listing = stage.listing(stage.scan_stage(spark.read, str(tmp_path), "weather"))
-    assert values(listing, "extension", "size_bytes", "folder_hour", "folder_minute") == [("parquet", len(SOUND), 2, None)]
+    (file,) = listing.collect()
+    assert (file.extension, file.size_bytes, file.folder_hour, file.folder_minute) == ("parquet", len(SOUND), 2, None)

@@ -100,7 +100,8 @@ def test_a_load_that_dies_between_its_outputs_duplicates_neither(spark, tmp_path
             raise OSError("store unavailable")
         append(table, rows, progress)
 
-    arriving = [landed_flight("known"), landed_flight("a"), landed_flight("a", iscargo="?"), landed_flight("b", iscargo="")]
+    flags = [("known", "?"), ("a", "no"), ("a", "?"), ("b", "?")]
+    arriving = [landed_flight(file, iscargo=flag) for file, flag in flags]
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(Table, "append", append_except_to_quarantine)
         deliver(ingest.LOAD_FLIGHTS, lake, arriving)
