@@ -49,6 +49,11 @@ class Feed:
         """The table of the feed's rejected rows in a lakehouse."""
         return f"quarantine.landed_{self.subject}"
 
+    @property
+    def load_history(self) -> str:
+        """The table of the feed's loaded files in a lakehouse."""
+        return f"state.loaded_{self.subject}_files"
+
     @property
     def landed_input(self) -> str:
         """The input table of the feed's rows that wait to be loaded."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.bronze.feeds import FEEDS, Feed
-from gatewind.operators.hints import sized
+from gatewind.operators.hints import BROADCAST_ROW_LIMIT, sized
 from gatewind.schemas import INPUT_TABLES, LANDING_LINEAGE, untyped
 from gatewind.session import in_parallel
 from gatewind.sources.inputs import read_input
@@ -32,23 +32,28 @@ def load_history(lake: Lakehouse, feed: Feed) -> DataFrame:
 
     The history follows bronze and reads each of its rows once, so no later load has to scan the table.
     """
-    name = f"state.loaded_{feed.subject}_files"
-    rows, progress = lake.unseen(feed.table, by=name)
+    rows, progress = lake.unseen(feed.table, by=feed.load_history)
     totals = [F.expr("count(*) AS row_count"), F.expr("max(loaded_at) AS max_loaded_at")]
-    lake.table(name).append(rows.groupBy("source_file").agg(*totals), progress)
-    return lake.read(name)
+    lake.table(feed.load_history).append(rows.groupBy("source_file").agg(*totals), progress)
+    return lake.read(feed.load_history)
 
 
-def unloaded(landed: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The landed rows whose `source_file` does not occur in `loaded`.
+def without_files(landed: DataFrame, files: DataFrame) -> DataFrame:
+    """The landed rows whose `source_file` is not in a stored list.
 
-    Both sides are reduced to file names first. The names they share are usually few, so the wide landed
-    rows are filtered where they lie instead of being shuffled by file.
+    A list too long to broadcast is first cut down to the names that occur in the rows. These are usually
+    few, so the wide rows are filtered where they lie instead of being shuffled by file.
     """
-    waiting, known = (rows.select("source_file").distinct() for rows in (landed, loaded))
-    repeated = materialize(waiting.join(known, "source_file", "left_semi"), "loaded_files")
-    count = repeated.count()
-    return landed.join(sized(repeated, count), "source_file", "left_anti") if count else landed
+    names, count = files.select("source_file"), files.count()
+    if count > BROADCAST_ROW_LIMIT:
+        names = materialize(landed.select("source_file").distinct().join(names, "source_file", "left_semi"), "files")
+        count = names.count()
+    return landed.join(sized(names, count), "source_file", "left_anti")
+
+
+def unloaded(lake: Lakehouse, feed: Feed, landed: DataFrame) -> DataFrame:
+    """The landed rows of the files that a feed's bronze table does not hold yet."""
+    return without_files(landed, load_history(lake, feed)) if lake.table(feed.table).version().folders else landed
 
 
 def load_files(lake: Lakehouse, feed: Feed, landed: DataFrame, progress: Progress | None = None) -> DataFrame:
@@ -70,7 +75,7 @@ def load_files(lake: Lakehouse, feed: Feed, landed: DataFrame, progress: Progres
 
 def load_new_files(lake: Lakehouse, feed: Feed, landed: DataFrame) -> DataFrame:
     """Load the files that the bronze table does not hold yet, and return the rows appended."""
-    return load_files(lake, feed, _not_in_bronze(lake, feed, landed))
+    return load_files(lake, feed, unloaded(lake, feed, landed))
 
 
 def load_waiting_files(lake: Lakehouse, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> list[DataFrame]:
@@ -85,7 +90,7 @@ def load_drifting_files(lake: Lakehouse, feed: Feed, stage_files: DataFrame) ->
     Files that cannot be read are listed in `quarantine.unreadable_<subject>` and do not stop the load.
     """
     staged = stage_files.where(F.col("feed") == feed.name).withColumn("source_file", F.col("file_path"))
-    records = materialize(read_records(_not_in_bronze(lake, feed, staged), untyped(feed.provider_fields)), "records")
+    records = materialize(read_records(unloaded(lake, feed, staged), untyped(feed.provider_fields)), "records")
     unreadable = records.where("NOT readable").select(*LANDING_LINEAGE)
     if count := unreadable.count():
         report = f"quarantine.unreadable_{feed.subject}"
@@ -94,5 +99,15 @@ def load_drifting_files(lake: Lakehouse, feed: Feed, stage_files: DataFrame) ->
     return load_files(lake, feed, records.where("readable"))
 
 
-def _not_in_bronze(lake: Lakehouse, feed: Feed, landed: DataFrame) -> DataFrame:
-    return unloaded(landed, load_history(lake, feed)) if lake.table(feed.table).version().folders else landed
+def reload_by_poll_time(lake: Lakehouse, feed: Feed, landed: DataFrame) -> None:
+    """Replace a feed's bronze table, quarantine and load history with a replay of landed rows.
+
+    Loaded today, old polls would all lie after their cutoffs. Each row is therefore dated by its poll,
+    and by its landing only where the poll time is unreadable.
+    """
+    history = lake.table(feed.load_history)
+    accepted = feed.accepted(landed, loaded_at=f"coalesce({feed.poll_time_field}, landed_at)")
+    outputs = {feed.table: accepted, feed.quarantine: feed.rejected(landed)}
+    in_parallel(lake.spark, *(partial(lake.table(name).overwrite, rows) for name, rows in outputs.items()))
+    if history.exists():
+        history.overwrite(history.read().limit(0))

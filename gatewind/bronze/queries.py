@@ -11,7 +11,7 @@ from gatewind.operators.reshape import concat_batches, labelled, plain_types
 from gatewind.schemas import ZONED_TIME
 from gatewind.session import in_parallel
 from gatewind.sources.csv import read_csv, write_csv
-from gatewind.sources.inputs import read_input, read_inputs, working_copy
+from gatewind.sources.inputs import read_input, working_copy
 from gatewind.sources.lakehouse import Lakehouse
 from gatewind.sources.scratch import scratch_path
 
@@ -38,11 +38,11 @@ def load_drifting_weather_files(spark: SparkSession, data_dir: str) -> DataFrame
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the landed rows that the loads refuse, and list the field at fault and the reason."""
-    lake = Lakehouse.scratch(spark, "load_rejects")
+    lake = working_copy(spark, data_dir, "load_rejects")
 
     def quarantine(feed: Feed) -> DataFrame:
-        landed, bronze = read_inputs(spark, data_dir, feed.landed_input, feed.bronze_input)
-        return lake.save(feed.quarantine, feed.rejected(loads.unloaded(landed, bronze))).selectExpr(
+        waiting = loads.unloaded(lake, feed, read_input(spark, data_dir, feed.landed_input))
+        return lake.save(feed.quarantine, feed.rejected(waiting)).selectExpr(
             f"'{feed.name}' AS feed",
             "source_file",
             "landed_at",

@@ -43,8 +43,10 @@ def init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take stored responses through landing, bronze, silver and the checks to gold."""
-    inputs = read_inputs(spark, args.data, *RUN_INPUTS)
-    runs.scheduled_run(_lake(spark, args), *inputs, args.clock, args.run_id, args.retry_delay)
+    lake = _lake(spark, args)
+    boards, reports, airports = read_inputs(spark, args.data, *RUN_INPUTS)
+    airports = lake.save(LAKEHOUSE_INPUTS["airports"], airports)
+    runs.scheduled_run(lake, boards, reports, airports, args.clock, args.run_id, args.retry_delay)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,4 +1,4 @@
-"""The landing zone: Snappy Parquet in UTC time folders, and a manifest of what was written from what."""
+"""The landing zone: Parquet in UTC time folders, and a manifest of what was written from what."""
 
 import random
 from collections.abc import Collection, Mapping
@@ -50,12 +50,14 @@ class LandingZone:
         ingested_at: datetime | None = None,
         by_minute: bool = True,
         tags: Mapping[str, object] | None = None,
+        compression: str = "snappy",
     ):
         self.lake = lake
         self.root = f"{lake.root}/landing"
         self.ingested_at = naive_utc(ingested_at)
         self.levels = ("dt", "hr", "min") if by_minute else ("dt", "hr")
         self.tags = dict(tags or {})
+        self.compression = compression
 
     def folder(self, feed: LandedFeed, time: str) -> Column:
         """The folder, relative to the zone, in which a feed's rows of that time lie."""
@@ -111,7 +113,7 @@ class LandingZone:
             .write.mode("append")
             .option(_STAGING_NUMBER, random.randrange(1, 2**31))
             .partitionBy(*self.levels)
-            .parquet(self._feed_root(feed), compression="snappy")
+            .parquet(self._feed_root(feed), compression=self.compression)
         )
 
     def _manifest_entries(self, feed: LandedFeed, landed: DataFrame, parent: Column | None) -> DataFrame:

@@ -110,18 +110,9 @@ def publish_bronze(lake: Lakehouse) -> None:
 
 
 def backfill(lake: Lakehouse, landed_flights: DataFrame, landed_weather: DataFrame) -> DataFrame:
-    """Replace bronze, silver and gold with a replay of landed rows, and return the gold table.
-
-    Loaded today, old polls would all lie after their cutoffs. Each row is therefore dated by its poll,
-    and by its landing only where the poll time is unreadable.
-    """
-
-    def reload(feed: Feed, landed: DataFrame) -> None:
-        polled_at = f"coalesce({feed.poll_time_field}, landed_at)"
-        lake.table(feed.quarantine).overwrite(feed.rejected(landed))
-        lake.table(feed.table).overwrite(feed.accepted(landed, loaded_at=polled_at))
-
-    in_parallel(lake.spark, partial(reload, FLIGHTS, landed_flights), partial(reload, WEATHER, landed_weather))
+    """Replace bronze, silver and gold with a replay of landed rows, each dated by its poll, and return gold."""
+    landed = {FLIGHTS: landed_flights, WEATHER: landed_weather}
+    in_parallel(lake.spark, *(partial(loads.reload_by_poll_time, lake, feed, rows) for feed, rows in landed.items()))
     layers.build_silver(lake, quarantine_keyless=True)
     layers.build_gold(lake)
     return lake.read(layers.TRAINING_ROWS)

@@ -36,7 +36,9 @@ def run_steps(
     finished, executed = files.list_names(lake.spark, markers), []
     for name, step in steps.items():
         if name not in finished:
+            started = time.monotonic()
             _with_retries(name, step, retry_delay)
+            log.info("step %s finished in %.1f s", name, time.monotonic() - started)
             files.create_text(lake.spark, f"{markers}/{name}", naive_utc().isoformat())
             executed.append(name)
         if name == stop_after:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatewind.bronze.feeds import FLIGHTS, WEATHER, Feed
-from gatewind.bronze.loads import load_drifting_files, unloaded
+from gatewind.bronze.loads import load_drifting_files, without_files
 from gatewind.landing.airports import listed_only, mentions
 from gatewind.landing.responses import departure_rows, misshapen_boards
 from gatewind.landing.stage import scan_stage
@@ -74,7 +74,7 @@ def _load(feed: Feed, lake: Lakehouse, progress: Progress, landed: DataFrame) ->
     if not preloaded.exists():
         known = bronze.read() if bronze.exists() else landed.limit(0)
         preloaded.overwrite(known.select("source_file").distinct())
-    fresh = unloaded(landed, preloaded.read())
+    fresh = without_files(landed, preloaded.read())
     arrivals = landed.groupBy("source_file").agg(
         F.expr("count(*) AS row_count"), F.expr("max(landed_at) AS last_landed_at")
     )

@@ -6,6 +6,7 @@ import pytest
 
 from gatewind.bronze import loads
 from gatewind.bronze.feeds import FEEDS, FLIGHTS, WEATHER
+from gatewind.operators.hints import BROADCAST_ROW_LIMIT
 from gatewind.schemas import INPUT_TABLES
 from gatewind.sources.table import Table
 from tests.rows import at, landed_flight, landed_reading
@@ -70,3 +71,16 @@ def test_a_file_does_not_count_as_loaded_until_its_rejects_are_stored(spark, lak
         loads.load_new_files(lake, FLIGHTS, landed)
     loads.load_new_files(lake, FLIGHTS, landed)
     assert (lake.read(FLIGHTS.table).count(), lake.read(FLIGHTS.quarantine).count()) == (1, 1)
+
+
+def test_a_list_of_files_too_long_to_broadcast_skips_the_same_rows(spark):
+    known = spark.range(BROADCAST_ROW_LIMIT + 1).selectExpr("string(id) AS source_file")
+    landed = table(spark, "landed_flights", [landed_flight(name) for name in ("7", "7", "new", "new")])
+    assert values(loads.without_files(landed, known), "source_file") == ["new", "new"]
+
+
+def test_a_reload_forgets_the_files_that_it_replaces(spark, lake):
+    loads.load_new_files(lake, WEATHER, table(spark, "landed_weather", [landed_reading("a")]))
+    assert values(loads.load_history(lake, WEATHER), "source_file", "max_loaded_at") == [("a", at("06:05"))]
+    loads.reload_by_poll_time(lake, WEATHER, table(spark, "landed_weather", [landed_reading("b")]))
+    assert values(loads.load_history(lake, WEATHER), "source_file", "max_loaded_at") == [("b", at("06:00"))]
