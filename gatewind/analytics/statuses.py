@@ -143,7 +143,8 @@ def hourly_boards(flights: DataFrame) -> DataFrame:
     """
     hours_back = F.explode(F.array(*(F.lit(hours * HOUR) for hours in range(POLL_WINDOW // HOUR))))
     offered = (
-        flights.withColumn("sched_hour", floor_time("sched_dep_ts_utc", HOUR))
+        flights.where("loaded_at_ts_utc <= sched_dep_ts_utc")
+        .withColumn("sched_hour", floor_time("sched_dep_ts_utc", HOUR))
         .withColumn("back", hours_back)
         .withColumn("board_at", F.expr("sched_hour - back"))
         .where("loaded_at_ts_utc <= board_at")

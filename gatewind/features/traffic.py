@@ -17,6 +17,7 @@ from gatewind.operators.hints import fenced
 from gatewind.operators.intervals import fold_covering, sum_covering
 from gatewind.operators.timeline import Timeline
 from gatewind.rules import IS_CANCELLED, IS_LATE, LABEL_HORIZON, PREDICTION_LEAD
+from gatewind.sources.scratch import materialize
 
 HISTORY_SPAN = WEEK
 
@@ -59,7 +60,7 @@ def congestion(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> DataFr
     All states that count at an airport and cutoff are summed, and the flight's own is then taken out.
     """
     history = _state_changes(snapshots, order)
-    states = fenced(
+    states = (
         _relevant_cutoffs(history, -CONGESTION_SPAN, CONGESTION_SPAN)
         .where(f"NOT {IS_CANCELLED}")
         .selectExpr(
@@ -96,15 +97,15 @@ def inbound_aircraft(snapshot_operations: DataFrame, order: Timeline = SNAPSHOT_
     scheduled minute wins, then the smallest key.
     """
     history = _state_changes(snapshot_operations, order, "aircraft_reg")
-    states = _relevant_cutoffs(history, MINUTE, INBOUND_SPAN).selectExpr(
-        "aircraft_reg AS key",
-        "since",
-        "until",
-        "struct(TIMESTAMP_NTZ '1970-01-01' - own_cutoff AS age, flight_key, status_normalized, dep_delay_min) AS leg",
+    leg = "struct(TIMESTAMP_NTZ '1970-01-01' - own_cutoff AS age, flight_key, status_normalized, dep_delay_min)"
+    states = (
+        _relevant_cutoffs(history, MINUTE, INBOUND_SPAN)
+        .groupBy(F.expr("aircraft_reg AS key"), "since", "until")
+        .agg(F.expr(f"min({leg}) AS leg"))
     )
     lookups = {"inbound": ("aircraft_reg", "cutoff_ts_utc")}
     flights = flights_at_cutoff(history, carry=["aircraft_reg"]).select("flight_key", *lookups["inbound"])
-    return fold_covering(flights, lookups, states, {"leg": F.min}, INBOUND_SPAN).selectExpr(
+    return fold_covering(flights, lookups, states, {"leg": F.min}).selectExpr(
         "flight_key",
         "cutoff_ts_utc",
         "aircraft_reg",
@@ -120,7 +121,7 @@ def _state_changes(snapshots: DataFrame, order: Timeline, *carry: str) -> DataFr
     narrow = snapshots.selectExpr("flight_key", "loaded_at_ts_utc", *state)
     changes = order.with_adjacent(narrow, state).where(f"previous IS DISTINCT FROM struct({', '.join(state)})")
     in_order = order.with_adjacent(changes, ["loaded_at_ts_utc"])
-    return fenced(in_order.selectExpr(*narrow.columns, "next.loaded_at_ts_utc AS replaced_at"))
+    return materialize(in_order.selectExpr(*narrow.columns, "next.loaded_at_ts_utc AS replaced_at"), "state_changes")
 
 
 def _relevant_cutoffs(states: DataFrame, earliest_offset: timedelta, latest_offset: timedelta) -> DataFrame:

@@ -60,7 +60,7 @@ def trend(flights: DataFrame, observations: DataFrame) -> DataFrame:
     ).withColumn("until", F.col("since") + TREND_SPAN)
     folds = {name: fold for name, (fold, _) in parts.items()}
     asking = flights.select("flight_key", *_AT_CUTOFF)
-    return fold_covering(asking, {"span": _AT_CUTOFF}, spans, folds, TREND_SPAN, TREND_SPAN).selectExpr(
+    return fold_covering(asking, {"span": _AT_CUTOFF}, spans, folds).selectExpr(
         "flight_key",
         "cutoff_ts_utc",
         "coalesce(span.observations, 0) AS observations",

@@ -6,17 +6,16 @@ join would grow with their product at a busy key.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatewind.functions.times import MICROSECOND, period_number
+from gatewind.functions.times import HOUR, MICROSECOND, period_number
 from gatewind.operators.hints import fenced
 from gatewind.operators.timeline import Fold, Lookup, answer_lookups, fold_as_of, folded
 
-# Each block width is this many times the next smaller one.
-_WIDTH_STEP = 4
+# Lookups learn which levels are in use around them per stretch of this many microseconds.
+_STRETCH = 6 * HOUR // MICROSECOND
 
 
 def sum_covering(
@@ -33,75 +32,44 @@ def sum_covering(
 
 
 def fold_covering(
-    rows: DataFrame,
-    lookups: Mapping[str, Lookup],
-    intervals: DataFrame,
-    folds: Mapping[str, Fold],
-    longest: timedelta,
-    shortest: timedelta = MICROSECOND,
+    rows: DataFrame, lookups: Mapping[str, Lookup], intervals: DataFrame, folds: Mapping[str, Fold]
 ) -> DataFrame:
     """Fold columns over the intervals that cover each lookup; null if none does.
 
-    A maximum cannot be taken back, so time is cut into blocks no longer than the interval. Each piece
-    of an interval then reaches the end of its block, where a forward running fold finds it, or starts
-    with its block, where a backward one does. Short intervals use narrower blocks, and a lookup visits
-    one block of each width that its key uses. Interval lengths lie between `shortest` and `longest`.
+    A maximum cannot be taken back, so this uses the split of a disjoint sparse table. At level n, time is
+    cut into blocks of 2^n microseconds. An interval belongs to the level of the highest bit in which its
+    ends differ: there it runs to the end of an even block and continues from the start of the next. A
+    running fold forward through even blocks and backward through odd ones therefore meets an end of
+    exactly those intervals that cover a point. Repeats of one interval should be folded beforehand.
     """
-    widths = _block_widths(longest, shortest)
-    spans = fenced(_spans(intervals, widths))
-
-    def answer(points: DataFrame) -> DataFrame:
-        if len(widths) == 1:
-            visits = points.withColumn("width", F.lit(widths[0]))
-        else:
-            visits = points.join(spans.select("key", "width").distinct(), "key")
-        return _sweep(visits, _pieces(spans, list(folds)), folds)
-
-    return answer_lookups(rows, lookups, answer)
-
-
-def _block_widths(longest: timedelta, shortest: timedelta) -> list[int]:
-    widths = [longest // MICROSECOND]
-    while widths[-1] > shortest // MICROSECOND:
-        widths.append(max(widths[-1] // _WIDTH_STEP, 1))
-    return widths
-
-
-def _spans(intervals: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Intervals as their `low` and `high` microsecond, with the widest block that they fill."""
-    widest = " ".join(f"WHEN high - low + 1 >= {width} THEN {width}" for width in widths)
-    return (
+    bounds = {"low": period_number("since", MICROSECOND), "high": period_number("until", MICROSECOND) - 1}
+    spans = fenced(
         intervals.where("key IS NOT NULL AND since < until")
-        .withColumns({"low": period_number("since", MICROSECOND), "high": period_number("until", MICROSECOND) - 1})
-        .withColumn("width", F.expr(f"CASE {widest} ELSE raise_error('interval shorter than declared') END"))
-    )
-
-
-def _pieces(spans: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per span and block. Backward pieces have negated ticks, so all are swept ascending."""
-    return (
-        spans.withColumn("block", F.expr("explode(sequence(low div width, high div width))"))
-        .withColumn("direction", F.expr("IF(high + 1 >= (block + 1) * width, 1, -1)"))
-        .withColumn("tick", F.expr("IF(direction = 1, greatest(low, block * width), -high)"))
-        .select("key", "width", "block", "direction", "tick", *columns)
+        .withColumns(bounds)
+        .selectExpr("key", "low", "high", "length(bin(low ^ high)) - 1 AS level", *folds)
     )
+    ends = spans.selectExpr("key", "level", "explode(IF(low = high, array(low), array(low, high))) AS micros", *folds)
+    stretches = f"explode(sequence(low div {_STRETCH}, high div {_STRETCH})) AS stretch"
+    levels = spans.selectExpr("key", "level", stretches).distinct()
 
+    def answer(points: DataFrame) -> DataFrame:
+        visits = (
+            points.withColumn("micros", period_number("at", MICROSECOND))
+            .withColumn("stretch", F.expr(f"micros div {_STRETCH}"))
+            .join(levels, ["key", "stretch"])
+        )
+        # Ends have no `at`, so they sort before the visits of the same instant.
+        sweep = (
+            Window.partitionBy("key", "level", F.expr("shiftright(micros, level)"))
+            .orderBy(F.expr("IF(getbit(micros, level) = 0, micros, -micros)"), "at")
+            .rowsBetween(Window.unboundedPreceding, 0)
+        )
+        return (
+            visits.unionByName(ends, allowMissingColumns=True)
+            .withColumns({name: fold(name).over(sweep) for name, fold in folds.items()})
+            .where("at IS NOT NULL")
+            .groupBy("key", "at")
+            .agg(*folded(folds))
+        )
 
-def _sweep(visits: DataFrame, pieces: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
-    """Fold the pieces that each visit meets in either direction, giving one row per `key` and `at`."""
-    lane = ["key", "width", "block", "direction"]
-    stops = (
-        visits.withColumn("_micros", period_number("at", MICROSECOND))
-        .withColumn("direction", F.expr("explode(array(1, -1))"))
-        .selectExpr("key", "width", "_micros div width AS block", "direction", "direction * _micros AS tick", "at")
-    )
-    so_far = Window.partitionBy(*lane).orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        stops.unionByName(pieces, allowMissingColumns=True)
-        .groupBy(*lane, "tick")
-        .agg(*folded({"at": F.max, **folds}))
-        .withColumns({name: fold(name).over(so_far) for name, fold in folds.items()})
-        .where("at IS NOT NULL")
-        .groupBy("key", "at")
-        .agg(*folded(folds))
-    )
+    return answer_lookups(rows, lookups, answer)

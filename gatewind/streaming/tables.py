@@ -7,27 +7,36 @@ from pyspark.sql import DataFrame
 from gatewind.analytics import delays, statuses, weather
 from gatewind.models import silver
 from gatewind.plans import layers
+from gatewind.schemas import BRONZE_LINEAGE
 from gatewind.session import in_parallel
 from gatewind.sources.lakehouse import Lakehouse
 from gatewind.sources.table import Progress
 from gatewind.streaming.runner import StreamInput, StreamJob
 
-_FLIGHTS = StreamInput("bronze_flights", "loaded_at")
-_WEATHER = StreamInput("bronze_weather", "loaded_at")
-
-# Spark does not prune the columns of a batch, so jobs that need few declare just those.
-_FLIGHT_STATES = _FLIGHTS._replace(
-    columns=(
-        "number",
-        "status",
-        "departure_airport_iata",
-        "movement__scheduledtime__utc",
-        "movement__revisedtime__utc",
-        "source_file",
-        "loaded_at",
-        "row_hash",
-    )
+# Spark does not prune the columns of a batch, so each job declares just those that it needs.
+_STATE_COLUMNS = (
+    "number",
+    "status",
+    "departure_airport_iata",
+    "movement__scheduledtime__utc",
+    "movement__revisedtime__utc",
+    *BRONZE_LINEAGE,
 )
+_DETAIL_COLUMNS = (
+    "movement__airport__iata",
+    "movement__runwaytime__utc",
+    "airline__iata",
+    "airline__icao",
+    "airline__name",
+    "iscargo",
+    "source",
+    "schema_version",
+    "window_start_utc",
+    "window_end_utc",
+)
+_FLIGHTS = StreamInput("bronze_flights", "loaded_at", _STATE_COLUMNS + _DETAIL_COLUMNS)
+_FLIGHT_STATES = _FLIGHTS._replace(columns=_STATE_COLUMNS)
+_WEATHER = StreamInput("bronze_weather", "loaded_at")
 _WEATHER_EXTREMES = _WEATHER._replace(columns=("airport_code", "obs_ts_utc", "temp_c", "wind_speed", "visibility"))
 
 

@@ -74,7 +74,7 @@ def test_asof_join_takes_the_newest_row_with_its_nulls(spark, chance, questions)
 
 
 def test_aggregates_over_covering_intervals(spark, chance, questions):
-    lengths = [timedelta(0), MICROSECOND, 2 * MICROSECOND, HOUR / 2, HOUR, 5 * HOUR, 6 * HOUR - MICROSECOND, 6 * HOUR]
+    lengths = [timedelta(0), MICROSECOND, 2 * MICROSECOND, HOUR / 2, HOUR, 6 * HOUR - MICROSECOND, 6 * HOUR, DAY]
     spans = [
         (chance.choice(["hot", "hot", "cold", "", None]), since, since + chance.choice(lengths), chance.randrange(999))
         for since in moments(chance, 300)
@@ -90,10 +90,11 @@ def test_aggregates_over_covering_intervals(spark, chance, questions):
         sums.selectExpr("code", "asked", "coalesce(found.value, 0)"),
         [(*asked, sum(covering(*asked))) for asked in questions],
     )
-    greatest = intervals.fold_covering(asking, lookups, stored, {"value": F.max}, 6 * HOUR)
+    folds = {"value": F.max, "count": F.sum}
+    folded = intervals.fold_covering(asking, lookups, stored.withColumn("count", F.lit(1)), folds)
     assert_same_rows(
-        greatest.select("code", "asked", "found.value"),
-        [(*asked, max(covering(*asked), default=None)) for asked in questions],
+        folded.selectExpr("code", "asked", "found.value", "coalesce(found.count, 0)"),
+        [(*asked, max(covering(*asked), default=None), len(covering(*asked))) for asked in questions],
     )
 
 

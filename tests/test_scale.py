@@ -17,8 +17,8 @@ from gatewind.sources.inputs import read_input
 from tests.rows import DAY_ZERO
 from tests.support import shared_tables
 
-# Queries that are one plan from the input tables to the result.
-SINGLE_PLANS = (
+# Queries whose joins and windows are part of the plan that they return.
+LAZY_QUERIES = (
     "training_rows_by_lead",
     "training_rows_audit",
     "duplicate_key_violations",
@@ -53,7 +53,7 @@ def history(spark):
     return History(spark, shared_tables("sf0.001"))
 
 
-@pytest.mark.parametrize("name", SINGLE_PLANS)
+@pytest.mark.parametrize("name", LAZY_QUERIES)
 def test_no_rows_are_paired_gathered_or_sent_to_python(spark, plan, name):
     text = plan(QUERIES[name](spark, shared_tables("sf0.001")))
     assert not re.findall("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython|InArrow|InPandas", text)
