@@ -26,7 +26,8 @@ from gatewind.streaming import ingest, runner, tables
 
 log = logging.getLogger(__name__)
 
-# The exit status of a job that ran but whose data failed a check.
+# Exit statuses besides 0 for success and 1 for a crash.
+WRONG_USAGE = 2
 CHECK_FAILED = 3
 
 STREAM_JOBS = {job.name: job for job in (*ingest.JOBS, *tables.JOBS)}
@@ -117,6 +118,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except QualityError as failure:
         log.error("%s", failure)
         return CHECK_FAILED
+    except FileNotFoundError as missing:
+        log.error("%s", missing)
+        return WRONG_USAGE
     return 0
 
 

@@ -28,9 +28,9 @@ def run_steps(
     """Run the steps that the run with this id has not finished yet, and return their names.
 
     A step starts only after all before it have succeeded, and leaves a marker under `<root>/_runs`
-    when it has. One that fails is tried again `RETRIES` times, unless a quality check failed it. A job
-    can die between a step and its marker, so every step must be safe to repeat. Without an id the run
-    is a new one. `stop_after` pauses the run behind that step.
+    when it has. One that fails is tried again `RETRIES` times, unless a check failed or a table is
+    missing. A job can die between a step and its marker, so every step must be safe to repeat. Without
+    an id the run is a new one. `stop_after` pauses the run behind that step.
     """
     markers = f"{lake.root}/_runs/{run_id or uuid.uuid4().hex}"
     finished, executed = files.list_names(lake.spark, markers), []
@@ -51,7 +51,7 @@ def _with_retries(name: str, step: Callable[[], object], delay: timedelta) -> No
         try:
             step()
             return
-        except QualityError:
+        except (QualityError, FileNotFoundError):
             raise
         except Exception:
             log.warning("step %s failed and will be tried again", name, exc_info=True)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewind.sources import files
+from gatewind.sources.catalog import publish_view
 from gatewind.sources.scratch import scratch_path
 from gatewind.sources.table import Progress, Table
 
@@ -62,7 +63,7 @@ class Lakehouse:
     def unseen(self, source: str, by: str) -> tuple[DataFrame, Progress]:
         """The rows written to one table since another last took from it, and the position that they bring it to."""
         table = self.table(source)
-        version, seen = table.version(), self.table(by).version().progress.get(source, 0)
+        version, seen = table.existing_version(), self.table(by).version().progress.get(source, 0)
         return table.read_folders(version, version.added_after(seen)), {source: version.number}
 
     def table_names(self) -> list[str]:
@@ -80,7 +81,7 @@ class Lakehouse:
         layer = name.partition(".")[0]
         location = f"{self.root}/{layer}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.catalog_name(layer)} LOCATION {location!r}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {self.table(name).as_sql()}")
+        publish_view(self.table(name), self.catalog_name(name))
 
     def is_published(self, name: str) -> bool:
         """Whether the catalog knows the table by name."""

@@ -61,11 +61,8 @@ class Version:
 
 def no_rows(spark: SparkSession, fields: Fields) -> DataFrame:
     """A DataFrame that has the given columns and no rows."""
-    return spark.sql(_no_rows_sql(fields))
-
-
-def _no_rows_sql(fields: Fields) -> str:
-    return f"SELECT {', '.join(f'CAST(NULL AS {type_}) AS {name}' for name, type_ in fields.items())} LIMIT 0"
+    columns = ", ".join(f"CAST(NULL AS {type_}) AS {name}" for name, type_ in fields.items())
+    return spark.sql(f"SELECT {columns} LIMIT 0")
 
 
 class Table:
@@ -88,13 +85,20 @@ class Table:
         state = json.loads(files.read_text(self.spark, f"{self.path}/_commits/{commits[-1]}"))
         return Version(**{**state, "folders": tuple(Folder(*folder) for folder in state["folders"])})
 
+    def existing_version(self) -> Version:
+        """The newest committed state of a table that must have been written."""
+        version = self.version()
+        if not version.number:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return version
+
     def exists(self) -> bool:
         """Whether any write has been committed."""
         return self.version().number > 0
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some days. Later writes do not affect the returned DataFrame."""
-        version = self.version()
+        version = self.existing_version()
         if days is None:
             return self.read_folders(version, version.folders)
         folders = [folder for folder in version.folders if folder.day is None or folder.day in days]
@@ -103,24 +107,13 @@ class Table:
 
     def read_folders(self, version: Version, folders: Iterable[Folder]) -> DataFrame:
         """The rows in some folders of a version."""
-        if not version.number:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
         if paths := [folder.path for folder in folders]:
             return self.spark.read.schema(ddl(version.fields)).parquet(*paths)
         return no_rows(self.spark, version.fields)
 
-    def as_sql(self) -> str:
-        """A query for the current rows that any Spark session can run, with or without this library."""
-        version, inside = self.version(), f"{self.path}/"
-        paths = [folder.path for folder in version.folders if not folder.path.startswith(inside)]
-        if own := [folder.path.removeprefix(inside) for folder in version.folders if folder.path.startswith(inside)]:
-            paths.append(files.any_of(self.path, own))
-        scans = [f"SELECT {', '.join(version.fields)} FROM parquet.`{path}`" for path in paths]
-        return " UNION ALL ".join(scans) or _no_rows_sql(version.fields)
-
     def added_after(self, number: int) -> DataFrame:
         """The rows of the folders written after a version: new rows, or all rows of rewritten days."""
-        version = self.version()
+        version = self.existing_version()
         return self.read_folders(version, version.added_after(number))
 
     def days_of(self, rows: DataFrame) -> set[str]:

@@ -85,6 +85,8 @@ def start(
 
     Several inputs run as one query, so that they share a checkpoint and every table keeps a single writer.
     """
+    if len(folders) != len(job.inputs):
+        raise ValueError(f"{job.name} takes one folder each for: {', '.join(source.table for source in job.inputs)}")
 
     def watch(source: StreamInput, folder: str) -> DataFrame:
         rows = arriving_files(lake.spark, files_per_batch).schema(ddl(source.fields)).parquet(folder)
@@ -93,8 +95,7 @@ def start(
     def apply(batch: DataFrame, batch_id: int) -> None:
         job.apply(lake, {f"stream.{job.name}": batch_id}, *(source.rows_in(batch) for source in job.inputs))
 
-    stream = concat_batches(watch(source, folder) for source, folder in zip(job.inputs, folders, strict=True))
-    return for_each_batch(stream, lake, job.name, apply, every)
+    return for_each_batch(concat_batches(map(watch, job.inputs, folders)), lake, job.name, apply, every)
 
 
 def replay(job: StreamJob, lake: Lakehouse, data_dir: str) -> None:

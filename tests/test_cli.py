@@ -66,6 +66,13 @@ def test_a_stream_takes_what_has_arrived(gatewind, lake, tmp_path):
     assert values(lake.read("live.airport_punctuality"), "departure_airport_iata", "flights") == [("BOS", 1)]
 
 
+def test_missing_prerequisites_are_named_without_retrying(gatewind, tmp_path, caplog):
+    assert gatewind("build", "--retry-delay", 0) == cli.WRONG_USAGE
+    assert [message.partition(" at ")[0] for message in caplog.messages] == ["no table has been written"]
+    with pytest.raises(ValueError, match="bronze_flights, bronze_weather"):
+        gatewind("stream", "training_rows", tmp_path)
+
+
 def test_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])

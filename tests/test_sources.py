@@ -100,6 +100,30 @@ def test_a_working_copy_grows_without_touching_its_source(spark, tmp_path):
     assert values(read_input(spark, data_dir, "bronze_flights"), "number") == ["XA1"]
 
 
+def test_a_catalog_name_moves_from_version_to_version_when_published(spark, lake):
+    name = "live.disruption_alerts"
+
+    def published():
+        return values(spark.table(lake.catalog_name(name)), "alert")
+
+    def write(*rows, schema="sched_date date, alert string"):
+        changes = frame(spark, schema, rows)
+        lake.table(name).replace_days(changes, lake.table(name).days_of(changes))
+
+    write()
+    lake.publish(name)
+    write((MONDAY, "a"), (TUESDAY, "b"))
+    assert published() == []
+    lake.publish(name)
+    assert published() == ["a", "b"]
+    write((TUESDAY, "c"))
+    lake.publish(name)
+    assert published() == ["a", "c"]
+    write((MONDAY, 1), (TUESDAY, 2), schema="sched_date date, alert int")
+    lake.publish(name)
+    assert published() == [1, 2]
+
+
 def test_a_glob_matches_names_with_special_characters(spark, tmp_path):
     for number, name in enumerate(["a,b", "[c]", "a"]):
         spark.range(number, number + 1).write.parquet(str(tmp_path / name))
