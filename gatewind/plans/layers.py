@@ -57,7 +57,7 @@ def build_silver(lake: Lakehouse, quarantine_keyless: bool = False) -> None:
     """
 
     def build(table: str, source: str, rows_for: Callable[[DataFrame], DataFrame]) -> None:
-        version = lake.table(source).version()
+        version = lake.table(source).existing_version()
         bronze = lake.table(source).read_folders(version, version.folders)
         lake.table(table).overwrite(rows_for(bronze), {source: version.number})
 
@@ -171,7 +171,7 @@ def _days_reached(training_rows: DataFrame, observations: DataFrame) -> set[str]
 
 
 def _weather_for_days(observations: DataFrame, days: set[str]) -> DataFrame:
-    """The observations that flights of these days can match: those of the span, and each airport's last before it."""
+    """The observations that flights of these days can match: those of the span and each airport's last before it."""
     dates = sorted(days - {NO_DAY})
     if not dates:
         return observations.limit(0)

@@ -9,6 +9,7 @@ A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -79,10 +80,9 @@ class Table:
 
     def version(self) -> Version:
         """The newest committed state."""
-        commits = [name for name in files.list_names(self.spark, f"{self.path}/_commits") if name.endswith(".json")]
-        if not commits:
+        if not (number := self._newest_number()):
             return Version()
-        state = json.loads(files.read_text(self.spark, f"{self.path}/_commits/{commits[-1]}"))
+        state = json.loads(files.read_text(self.spark, self._commit_path(number)))
         return Version(**{**state, "folders": tuple(Folder(*folder) for folder in state["folders"])})
 
     def existing_version(self) -> Version:
@@ -98,12 +98,7 @@ class Table:
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some days. Later writes do not affect the returned DataFrame."""
-        version = self.existing_version()
-        if days is None:
-            return self.read_folders(version, version.folders)
-        folders = [folder for folder in version.folders if folder.day is None or folder.day in days]
-        rows = self.read_folders(version, folders)
-        return rows if all(folder.day for folder in folders) else rows.where(self._on_days(days))
+        return self._read_days(self.existing_version(), days)
 
     def read_folders(self, version: Version, folders: Iterable[Folder]) -> DataFrame:
         """The rows in some folders of a version."""
@@ -156,12 +151,7 @@ class Table:
 
     def replace_days(self, rows: DataFrame, days: Collection[str] | None, progress: Progress | None = None) -> None:
         """Replace the rows of some days, or of all days for None, with `rows`."""
-        base, kept = self.version(), []
-        if days is not None:
-            kept = [folder for folder in base.folders if folder.day and folder.day not in days]
-            if unsorted := [folder for folder in base.folders if folder.day is None]:
-                rows = rows.unionByName(self.read_folders(base, unsorted).where(f"NOT {self._on_days(days)}"))
-        self._commit(base, dict(rows.dtypes), [*kept, *self._write_by_day(base, rows)], progress)
+        self._replace_days(self.version(), rows, days, progress)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Progress | None = None
@@ -175,11 +165,8 @@ class Table:
         if base.covers(progress):
             return
         days = self.days_of(changes) if self._day and base.number else None
-        merged = combine(self.read(days).unionByName(changes) if base.number else changes)
-        if self._day:
-            self.replace_days(merged, days, progress)
-        else:
-            self.overwrite(merged, progress)
+        merged = combine(self._read_days(base, days).unionByName(changes) if base.number else changes)
+        self._replace_days(base, merged, days, progress)
 
     def follow(self, source: "Table", derive: Callable[[DataFrame], DataFrame]) -> None:
         """Derive anew the days that changed in another table, whose days must be the same as this one's."""
@@ -196,6 +183,24 @@ class Table:
     def _on_days(self, days: Collection[str]) -> str:
         return f"({self._day} IN ({', '.join(map(repr, sorted(days)))}))" if days else "false"
 
+    def _read_days(self, version: Version, days: Collection[str] | None) -> DataFrame:
+        if days is None:
+            return self.read_folders(version, version.folders)
+        folders = [folder for folder in version.folders if folder.day is None or folder.day in days]
+        rows = self.read_folders(version, folders)
+        return rows if all(folder.day for folder in folders) else rows.where(self._on_days(days))
+
+    def _replace_days(
+        self, base: Version, rows: DataFrame, days: Collection[str] | None, progress: Progress | None
+    ) -> None:
+        kept = []
+        if days is not None:
+            kept = [folder for folder in base.folders if folder.day and folder.day not in days]
+            if unsorted := [folder for folder in base.folders if folder.day is None]:
+                rows = rows.unionByName(self.read_folders(base, unsorted).where(f"NOT {self._on_days(days)}"))
+        written = self._write_by_day(base, rows) if self._day else self._write(base, rows)
+        self._commit(base, dict(rows.dtypes), [*kept, *written], progress)
+
     def _new_folder(self, base: Version) -> str:
         return f"{self.path}/v{base.number + 1}-{uuid.uuid4().hex[:8]}"
 
@@ -212,6 +217,20 @@ class Table:
         names = [name for name in files.list_names(self.spark, target) if name.startswith("day=")]
         return [Folder(f"{target}/{name}", name.removeprefix("day="), base.number + 1) for name in names]
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010}.json"
+
+    def _newest_number(self) -> int:
+        """Found by bisection, because a long-running stream leaves too many commits to list for every batch."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
     def _commit(self, base: Version, fields: Fields, folders: Iterable[Folder], progress: Progress | None) -> None:
         version = Version(base.number + 1, dict(fields), tuple(folders), {**base.progress, **(progress or {})})
-        files.create_text(self.spark, f"{self.path}/_commits/{version.number:010}.json", json.dumps(asdict(version)))
+        files.create_text(self.spark, self._commit_path(version.number), json.dumps(asdict(version)))

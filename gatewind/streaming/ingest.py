@@ -71,9 +71,10 @@ def _load(feed: Feed, lake: Lakehouse, progress: Progress, landed: DataFrame) ->
     batch are skipped. That list is stored then and survives restarts.
     """
     bronze, preloaded = lake.table(feed.table), lake.table(_preloaded(feed))
-    if not preloaded.exists():
+    first_batch = dict.fromkeys(progress, 0)
+    if not preloaded.version().covers(first_batch):
         known = bronze.read() if bronze.exists() else landed.limit(0)
-        preloaded.overwrite(known.select("source_file").distinct())
+        preloaded.overwrite(known.select("source_file").distinct(), first_batch)
     fresh = without_files(landed, preloaded.read())
     arrivals = landed.groupBy("source_file").agg(
         F.expr("count(*) AS row_count"), F.expr("max(landed_at) AS last_landed_at")

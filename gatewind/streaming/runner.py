@@ -93,7 +93,9 @@ def start(
         return rows.selectExpr(f"struct(*) AS {source.table}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        job.apply(lake, {f"stream.{job.name}": batch_id}, *(source.rows_in(batch) for source in job.inputs))
+        # Batch numbers start again with a new checkpoint, so they count only under its query's id.
+        query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        job.apply(lake, {f"{job.name} {query_id}": batch_id}, *(source.rows_in(batch) for source in job.inputs))
 
     return for_each_batch(concat_batches(map(watch, job.inputs, folders)), lake, job.name, apply, every)
 

@@ -72,6 +72,13 @@ def test_a_replayed_batch_changes_nothing(daily, counts):
     assert daily.version().number == 2
 
 
+def test_the_newest_of_many_versions_is_found(daily):
+    daily.start_from([], {"amount": "bigint"})
+    for number in range(2, 20):
+        daily.advance({"stream": number})
+        assert (daily.version().number, daily.version().progress) == (number, {"stream": number})
+
+
 def test_the_second_of_two_concurrent_writers_fails(daily, counts):
     commit = daily.prepare_append(counts((MONDAY, 1)))
     daily.append(counts((MONDAY, 2)))

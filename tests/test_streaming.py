@@ -119,13 +119,21 @@ def test_a_load_that_dies_between_its_outputs_duplicates_neither(spark, tmp_path
     assert versions(lake, "") == before
 
 
+def test_a_load_that_starts_over_with_a_new_checkpoint_loses_and_repeats_nothing(lake, deliver, tmp_path, monkeypatch):
+    deliver(ingest.LOAD_FLIGHTS, lake, [landed_flight("a")])
+    for_each_batch, elsewhere = runner.for_each_batch, Lakehouse(lake.spark, tmp_path / "elsewhere")
+    monkeypatch.setattr(runner, "for_each_batch", lambda stream, _, *rest: for_each_batch(stream, elsewhere, *rest))
+    deliver(ingest.LOAD_FLIGHTS, lake, [landed_flight("b")])
+    assert values(lake.read(FLIGHTS.table), "source_file") == ["a", "b"]
+
+
 def test_a_table_of_several_files_is_replayed_in_place_whatever_their_age(lake, tmp_path):
     for number in range(3):
         write_file(tmp_path / f"bronze_flights.parquet/{number}.parquet", "bronze_flights", [flight(f"XA{number}")])
     os.utime(tmp_path / "bronze_flights.parquet/2.parquet", (10**9, 10**9))
     runner.replay(tables.FLIGHT_LATEST, lake, str(tmp_path))
     assert values(lake.read("silver.flight_latest"), "flight_number_clean") == ["XA0", "XA1", "XA2"]
-    assert lake.table("silver.flight_latest").version().progress == {"stream.flight_latest": 1}
+    assert list(lake.table("silver.flight_latest").version().progress.values()) == [1]
 
 
 def test_a_watched_stage_loads_each_file_once(lake, tmp_path):
