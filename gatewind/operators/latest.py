@@ -26,8 +26,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first `count` rows in an order without ties, numbered from 1 in `row_position`."""
-    position = F.row_number().over(Window.orderBy(*order)).alias("row_position")
-    return rows.orderBy(*order).limit(count).select(position, "*")
+    ranked = f"sort_array(collect_list(struct({', '.join(order)}, struct({', '.join(rows.columns)}) AS row)))"
+    first = rows.orderBy(*order).limit(count).selectExpr(f"{ranked} AS ranked")
+    return first.selectExpr("posexplode(ranked.row)").selectExpr("pos + 1 AS row_position", "col.*")
 
 
 def null_wins(column: str) -> tuple[str, str]:

@@ -1,6 +1,7 @@
 """The command line, driven the way a team would use it."""
 
 import csv
+import re
 
 import pytest
 
@@ -73,7 +74,9 @@ def test_missing_prerequisites_are_named_without_retrying(gatewind, tmp_path, ca
         gatewind("stream", "training_rows", tmp_path)
 
 
-def test_help_lists_every_query(capsys):
+def test_help_and_documentation_list_every_query(capsys, pytestconfig):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])
     assert set(QUERIES) <= set(capsys.readouterr().out.split())
+    documented = re.findall(r"^\| `(\w+)`", (pytestconfig.rootpath / "docs/queries.md").read_text(), re.MULTILINE)
+    assert documented == list(QUERIES)
