@@ -3,7 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewind.llm import bpe, exact_dedup, licenses, token_files, url_rules, urls, vocabularies
+from gatewind.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    extraction,
+    language,
+    licenses,
+    near_dedup,
+    suffix_dedup,
+    token_files,
+    url_rules,
+    urls,
+    vocabularies,
+)
 from gatewind.sources.scratch import scratch_path
 
 # Files in the folder that TOKENIZER_DIR names.
@@ -12,6 +25,9 @@ WORD_BPE = "word_bpe_49k.json"
 
 END_OF_DOCUMENT = 2
 
+# A quarter of the documents is never learned from, so that the language models can be judged on it.
+HELD_OUT = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
+
 SITE_RULES = (
     (url_rules.ALLOW, "com/"),
     (url_rules.BLOCK, "example.com/en/"),
@@ -31,11 +47,21 @@ def byte_bpe() -> str:
     return vocabularies.definition_from_ranks(vocabularies.tokenizer_file(BYTE_BPE_RANKS))
 
 
+def language_model(docs: DataFrame) -> language.LanguageModel:
+    """The language models of the labelled documents that are not held out."""
+    return language.train(docs.where(f"NOT {HELD_OUT}"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes, and where."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text."""
+    return extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of the ids and of what they decode to."""
     return bpe.encode(read_table(spark, data_dir, "documents"), byte_bpe(), decoded=True).select(
@@ -46,20 +72,46 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, and whether the document was held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = language.identify(docs, language_model(docs))
+    return predicted.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "cross_entropy", "rejected")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and whether it is the one that stays."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of nearly equal texts, and whether it is the one that stays."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by the site rules and otherwise by the default patterns."""
     rules = [url_rules.site_rule(*rule) for rule in SITE_RULES] + url_rules.default_patterns()
     return urls.judge_urls(read_table(spark, data_dir, "pages"), url_rules.rule_table(spark, rules))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains a benchmark item, as written or with other numbers, names or units."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contamination(docs, benchmark)
+
+
 def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as a packed token stream, and give each one's place and checksum as read back."""
     path, definition = scratch_path(spark, "tokens"), vocabularies.read_definition(vocabularies.tokenizer_file(WORD_BPE))
     token_files.write_tokens(read_table(spark, data_dir, "documents"), path, definition, END_OF_DOCUMENT)
     stored = token_files.read_tokens(spark, path, as_bytes=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes or more, with a digest of what remains."""
+    cut = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
+    )
