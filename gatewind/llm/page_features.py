@@ -23,7 +23,7 @@ _RUN, _PARAGRAPH, _LIST, _LANDMARK, _HEADER, _FURNITURE, _CONTAINER = range(len(
 _FAMILY_OF = np.array([next((n for n, tags in enumerate(_FAMILIES) if tag in tags), _CONTAINER) for tag in _TAGS])
 
 # Each kind of feature has this many numbers to itself.
-_VALUES, _KINDS = 64, 9
+_VALUES, _KINDS = 64, 10
 N_FEATURES = _VALUES * _KINDS
 
 
@@ -40,43 +40,52 @@ class Pages:
         self.forest = Forest(np.maximum(parent, 0) + self._root, np.array(depth))
         self.chars = np.fromiter(map(len, self.texts), np.int64, len(self.texts))
         tag = np.array([_TAGS.get(name, _TAGS["div"]) for name in tags])
-        self.is_container = _FAMILY_OF[tag] > _LIST
-        self.features = self._features(tag, np.array(cues), np.array(link_chars))
+        # A `div` or cell around a single run of text is a paragraph in all but name.
+        has_one_run = (self.forest.subtree_sums(np.ones(len(tag))) == 2) & (np.roll(self.chars, -1) > 0)
+        family = np.where(has_one_run & (_FAMILY_OF[tag] == _CONTAINER), _PARAGRAPH, _FAMILY_OF[tag])
+        self.is_container = family > _LIST
+        self.features = self._features(tag, family, np.array(cues), np.array(link_chars))
 
     def share(self, sums: np.ndarray) -> np.ndarray:
         """Subtree sums as shares of those of the whole page."""
         return sums / np.maximum(sums[self._root], 1)
 
-    def _features(self, tag: np.ndarray, cues: np.ndarray, link_chars: np.ndarray) -> np.ndarray:
-        within, family = self.forest.subtree_sums, _FAMILY_OF[tag]
+    def _features(self, tag: np.ndarray, family: np.ndarray, cues: np.ndarray, link_chars: np.ndarray) -> np.ndarray:
+        within = self.forest.subtree_sums
         chars, unlinked = within(self.chars), self.chars - link_chars
         link_density = within(link_chars) / np.maximum(chars, 1)
 
         # A mark such as `has-sidebar` or a form tag also stands on elements that wrap the whole page.
         marked = (family == _FURNITURE) | (cues & (BOILERPLATE_CUE | HIDDEN_CUE) > 0)
-        titled = within(tag == _TAGS["h1"]) > 0
-        wraps = (within(tag == _TAGS["main"]) > 0) | (titled & (self.share(within(unlinked)) > 0.5))
-        wraps |= titled & (within(tag == _TAGS["article"]) > 0)
+        is_landmark = (family == _LANDMARK) | (cues == CONTENT_CUE)
+        titles, has_bulk = within(tag == _TAGS["h1"]), self.share(within(unlinked)) > 0.5
+        wraps = within(tag == _TAGS["main"]) > 0
+        wraps |= (titles > 0) & (has_bulk | (within(tag == _TAGS["article"]) > 0))
+        wraps |= (titles[self._root] == 0) & has_bulk & (self.share(within(is_landmark)) == 1)
         set_aside = self.forest.inherited(marked & ~wraps)
 
         prose = within(np.where(set_aside, 0, unlinked))
         paragraphs = self._paragraph_text(prose, family)
         densest = np.maximum.reduceat(paragraphs, self.offsets[:-1])[self.page]
         is_core = (paragraphs == densest) & (densest > 0)
-        is_landmark = ((family == _LANDMARK) | (cues == CONTENT_CUE)) & (prose > 0)
+        is_landmark &= prose > 0
         has_core, has_title = within(is_core) > 0, within((tag == _TAGS["h1"]) & (prose > 0)) > 0
-        has_both = has_core & has_title
+        has_both, landmarks = has_core & has_title, within(is_landmark)
+        in_landmark, in_core, in_title = map(self.forest.inherited, (is_landmark, is_core, tag == _TAGS["h1"]))
+        beside_landmark = (landmarks[self._root] > 0) & (landmarks == 0) & ~(in_landmark | has_title | in_title)
 
         columns = [
             tag,
             family * 8 + np.where(wraps, cues & CONTENT_CUE, cues),
             marked & ~wraps,
+            # Evidence adds up over children, so each must know its surroundings or many would outvote their parent.
+            np.select([set_aside, beside_landmark, in_title], [4, 5, 6], in_landmark + 2 * in_core),
             family * 8 + np.digitize(link_density, [0.01, 0.3, 0.6, 0.9]),
             family * 8 + np.digitize(chars, [1, 25, 100, 400]),
             (family >= _LANDMARK) * 8 + np.digitize(self.share(prose), [0.001, 0.1, 0.3, 0.6, 0.9]),
             np.digitize(paragraphs / np.maximum(densest, 1), [0.001, 0.25, 0.6, 1]),
             has_core + 2 * has_title + 4 * (within(has_both) > has_both) + 8 * is_core,
-            (within(is_landmark) > is_landmark) + 2 * (within(np.isin(tag, [_TAGS[name] for name in CONTROLS])) > 0),
+            (landmarks > is_landmark) + 2 * (within(np.isin(tag, [_TAGS[name] for name in CONTROLS])) > 0),
         ]
         return np.column_stack(columns).astype(np.int64) + np.arange(_KINDS) * _VALUES
 

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 _ARTICLE_MARKS = ('class="post"', 'id="content"', 'class="entry-content"', 'role="main"', 'class="story-body"')
 
 
-def labelled_layouts(count: int = 300, seed: int = 0) -> Iterator[tuple[str, str]]:
+def labelled_layouts(count: int = 400, seed: int = 0) -> Iterator[tuple[str, str]]:
     """Pairs of a page's HTML and its main text."""
     generator = random.Random(seed)
     for _ in range(count):
@@ -22,7 +22,9 @@ def labelled_layouts(count: int = 300, seed: int = 0) -> Iterator[tuple[str, str
 class _Page:
     def __init__(self, generator: random.Random):
         self._random = generator
-        self._style = generator.choice(("semantic", "semantic", "marked", "marked", "bare"))
+        self._article_style = generator.choice(("semantic", "semantic", "marked", "marked", "bare"))
+        # What surrounds a well-marked article may still bear names that mean nothing to the model.
+        self._style = generator.choice((self._article_style, self._article_style, "bare"))
         self.main_lines: list[str] = []
 
     def html(self) -> str:
@@ -39,13 +41,21 @@ class _Page:
         return f"<html><body>{self._wrapped(top + middle + bottom)}</body></html>"
 
     def _article(self) -> str:
+        surrounding_style, self._style = self._style, self._article_style
+        article = self._titled_body()
+        self._style = surrounding_style
+        return article
+
+    def _titled_body(self) -> str:
         # Without marks, only its bulk tells an article from what surrounds it.
-        blocks = self._random.choice((5, 8, 14) if self._style == "bare" else (1, 1, 2, 4, 8, 14))
+        blocks = self._random.choice((5, 8, 14) if self._style == "bare" else (1, 1, 2, 4, 8, 14, 40))
         longest = 90 if self._style == "bare" else self._random.choice((2, 12, 40, 90))
         title = f"<h1>{self._line(1, 10)}</h1>" if self._chance(0.85) else ""
         if title and self._style == "semantic" and self._chance(0.3):
             title = f"<header>{title}</header>"
         parts = [self._block(longest) for _ in range(blocks)]
+        if self._chance(0.15):
+            parts = [part.replace("<p>", "<div>").replace("</p>", "</div>") for part in parts]
         if blocks > 4 and self._chance(0.25):
             parts = [self._box("".join(parts[at : at + 3]), "section", "") for at in range(0, blocks, 3)]
         for insert in (self._advert, self._links, self._form, self._sidebar, self._notice):
@@ -54,7 +64,11 @@ class _Page:
         body = self._box("".join(parts), "div", 'class="text"') if self._chance(0.25) else "".join(parts)
         if self._style != "bare":
             body += self._some(self._footer, self._comments, chance=0.15)
-        return self._box(title + body, self._random.choice(("article", "article", "main")), self._random.choice(_ARTICLE_MARKS))
+        markup = self._random.choice(("article", "article", "main")), self._random.choice(_ARTICLE_MARKS)
+        if self._chance(0.15):
+            after = self._some(self._links, self._form, self._comments, chance=0.3)
+            return f"<div>{title}{self._box(body, *markup)}{after}</div>"
+        return self._box(title + body, *markup)
 
     def _block(self, longest: int) -> str:
         kind = self._random.choice(("p",) * 14 + ("h2", "h3", "list", "quote", "pre", "table", "figure", "div", "br", "link"))
@@ -108,11 +122,11 @@ class _Page:
         return f"<form>{appeal}<label>{self._filler(1, 4)}</label><input><button>{self._filler(1, 2)}</button></form>"
 
     def _comments(self) -> str:
-        longest = 30 if self._style == "bare" else 100
-        entries = (
-            self._box(f"<div><a href='/'>{self._filler(1, 2)}</a></div><p>{self._filler(3, longest)}</p>", "article", "")
-            for _ in range(self._random.randint(1, 4))
-        )
+        most, longest = (4, 45) if self._style == "bare" else (12, 100)
+        entry = self._random.choice(("<div><a href='/'>{0}</a></div><p>{1}</p>", "<b>{0}</b><p>{1}</p>", "<p>{1}</p>"))
+        entry = self._box(entry, "article", "") if self._chance(0.7) else entry
+        count = self._random.randint(1, most)
+        entries = (entry.format(self._filler(1, 2), self._filler(3, longest)) for _ in range(count))
         tag = "section" if self._style == "semantic" else "div"
         mark = "" if self._style == "bare" else self._random.choice(('id="comments"', 'class="post-comments"'))
         return f"<{tag} {mark}><h3>{self._filler(1, 3)}</h3>{''.join(entries)}</{tag}>"
