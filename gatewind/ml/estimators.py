@@ -65,8 +65,8 @@ FEATURE_GROUPS: Mapping[str, FeatureGroup] = {
     ),
 }
 
-# An iteration is a pass over the examples. Held-out accuracy stops improving after about a dozen.
-_SOLVER = {"standardization": False, "maxIter": 15, "tol": 1e-4}
+# The tolerance ends a fit. `maxIter` only guards against one that never settles.
+_SOLVER = {"standardization": False, "maxIter": 1000, "tol": 1e-4}
 
 
 def hashed_features(groups: Iterable[str], output: str = "features") -> list[Transformer]:
@@ -102,12 +102,15 @@ def trees(classifier: Estimator, groups: Iterable[str] = FEATURE_GROUPS) -> Pipe
 def fit(pipeline: Pipeline, examples: DataFrame, label: str) -> PipelineModel:
     """Fit on the SQL expression `label`, showing the pipeline nothing but what was known at the cutoff.
 
-    Two featureless rows labelled 0 and 1 act as a Laplace prior. They weigh nothing beside real history,
-    and keep the model defined where there is none or only one outcome.
+    Without examples, or where all have one label, there is nothing to learn and the model is a constant: the
+    label or 0 for a regression, and for a classifier the probability by Laplace's rule of succession.
     """
     known = examples.selectExpr(*FLIGHT_FEATURES, *WEATHER_FEATURES, f"double({label}) AS label")
-    prior = examples.sparkSession.range(0, 2, numPartitions=1).selectExpr("double(id) AS label")
-    return pipeline.fit(known.unionByName(prior, allowMissingColumns=True))
+    count, lowest, highest = known.selectExpr("count(*)", "coalesce(min(label), 0)", "coalesce(max(label), 0)").first()
+    if lowest < highest:
+        return pipeline.fit(known)
+    is_regression = isinstance(pipeline.getStages()[-1], LinearRegression)
+    return _constant(lowest if is_regression else (count * lowest + 1) / (count + 2))
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str = "delay_probability") -> DataFrame:
@@ -116,6 +119,11 @@ def with_probability(model: PipelineModel, rows: DataFrame, name: str = "delay_p
     return model.transform(rows).withColumn(name, probability).selectExpr(*rows.columns, name)
 
 
+def _constant(value: float) -> PipelineModel:
+    outcomes = {"complement": f"{1 - value!r}D", "prediction": f"{value!r}D"}
+    return PipelineModel([_deriving(outcomes), VectorAssembler(inputCols=list(outcomes), outputCol="probability")])
+
+
 def _inputs(groups: Iterable[str]) -> tuple[dict[str, str], dict[str, str]]:
     chosen = [FEATURE_GROUPS[group] for group in groups]
     numbers = {f"x_{name}": f"coalesce(double({sql}), 0)" for group in chosen for name, sql in group.numbers.items()}

@@ -7,6 +7,7 @@ import logging
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -83,9 +84,11 @@ def explain(model: PipelineModel, background: DataFrame, flights: DataFrame) ->
     means = _with_terms(model, background).selectExpr(*(f"coalesce(avg({group}_term), 0)" for group in groups)).first()
     parts = {f"{group}_log_odds": F.col(f"{group}_term") - mean for group, mean in zip(groups, means)}
     ranked = ", ".join(f"struct({group}_log_odds AS part, '{group}' AS name)" for group in groups)
+    constant = F.expr("ln(delay_probability / (1 - delay_probability))")
+    baseline = F.lit(model.stages[-1].intercept + sum(means)) if _has_learned(model) else constant
     return (
         _with_terms(model, estimators.with_probability(model, flights))
-        .withColumns({"baseline_log_odds": F.lit(model.stages[-1].intercept + sum(means)), **parts})
+        .withColumns({"baseline_log_odds": baseline, **parts})
         .withColumn("largest", F.expr(f"greatest({ranked})"))
         .selectExpr(
             "flight_key",
@@ -98,8 +101,14 @@ def explain(model: PipelineModel, background: DataFrame, flights: DataFrame) ->
     )
 
 
+def _has_learned(model: PipelineModel) -> bool:
+    return isinstance(model.stages[-1], LogisticRegressionModel)
+
+
 def _with_terms(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add `<group>_term` for each group, by scoring a vector that holds only that group's inputs."""
+    if not _has_learned(model):
+        return rows.withColumns({f"{group}_term": F.lit(0.0) for group in estimators.FEATURE_GROUPS})
     regression = model.stages[-1]
     for group in estimators.FEATURE_GROUPS:
         scored = PipelineModel([*estimators.hashed_features([group]), regression]).transform(rows)

@@ -42,7 +42,7 @@ def delay_effects(training_rows: DataFrame) -> DataFrame:
     rows_used, has_both_labels = complete.selectExpr("count(*)", "min(label) < max(label)").first()
     coefficients = [None] * (1 + len(EFFECT_TERMS))
     if has_both_labels:
-        regression = LogisticRegression(regParam=_EFFECT_PENALTY, standardization=False, tol=1e-8, maxIter=200)
+        regression = LogisticRegression(regParam=_EFFECT_PENALTY, standardization=False, tol=1e-10, maxIter=200)
         model = regression.fit(standardized(complete, EFFECT_TERMS))
         coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
     terms = [
@@ -68,4 +68,4 @@ def regimes(lake: Lakehouse, observations: DataFrame) -> DataFrame:
 
 
 def _cluster(points: DataFrame, seed: int) -> KMeansModel:
-    return KMeans(k=REGIMES, seed=seed, maxIter=40, tol=0.01, predictionCol="regime").fit(points)
+    return KMeans(k=REGIMES, seed=seed, maxIter=1000, tol=1e-4, predictionCol="regime").fit(points)

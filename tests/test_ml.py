@@ -100,6 +100,24 @@ def test_models_stay_defined_with_nothing_to_learn_from(lake, examples):
     assert all(map(math.isfinite, values(minutes, "predicted_delay_min")))
 
 
+def test_a_single_outcome_gives_a_constant_that_can_be_explained(examples):
+    delayed = examples.where(f"{DELAY_LABEL} = 1").orderBy("flight_key").limit(8)
+    reasons = forecasts.explain(estimators.fit(estimators.logistic(), delayed, DELAY_LABEL), delayed, examples)
+    (found,) = set(values(reasons, "delay_probability", "baseline_log_odds", "weather_log_odds", "main_reason"))
+    assert found == (0.9, pytest.approx(math.log(9)), 0, None)
+
+
+@pytest.mark.parametrize(
+    ("pipeline", "label"),
+    [(estimators.logistic, DELAY_LABEL), (estimators.logistic, "is_cancelled"), (estimators.ridge, "final.dep_delay_min")],
+)
+def test_a_fit_sees_only_its_examples_and_runs_until_it_has_converged(examples, pipeline, label):
+    learning = LAST_WEEK.learning(examples)
+    fitted = estimators.fit(pipeline(), learning, label).stages[-1]
+    assert 0 < fitted.summary.totalIterations < fitted.getMaxIter()
+    assert fitted.summary.predictions.count() == learning.count()
+
+
 def test_reasons_add_up_to_the_prediction_and_point_at_the_causes(examples):
     learning, test = LAST_WEEK.learning(examples), LAST_WEEK.test(examples)
     reasons = forecasts.explain(estimators.fit(estimators.logistic(), learning, DELAY_LABEL), learning, test)
