@@ -58,20 +58,17 @@ def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each flight's snapshots into status periods with the times they were valid."""
-    history = History(spark, data_dir)
-    return statuses.status_history(history.snapshots(), history.snapshot_order())
+    return statuses.status_history(History(spark, data_dir).snapshots())
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how flights move between statuses at each airport."""
-    history = History(spark, data_dir)
-    return statuses.status_transitions(history.snapshots(), history.snapshot_order())
+    return statuses.status_transitions(History(spark, data_dir).snapshots())
 
 
 def delay_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe how each flight's announced delay changed, and how much notice was given."""
-    history = History(spark, data_dir)
-    return statuses.delay_revisions(history.snapshots(), history.snapshot_order())
+    return statuses.delay_revisions(History(spark, data_dir).snapshots())
 
 
 def estimate_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:

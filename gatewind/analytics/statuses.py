@@ -1,8 +1,4 @@
-"""How flights change from snapshot to snapshot.
-
-The functions take the snapshots of keyed flights. Those that walk through a flight's history accept an
-`order` from `silver.snapshot_order`; the default is safe for histories of any length.
-"""
+"""How flights change from snapshot to snapshot. The functions take the snapshots of keyed flights."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,20 +8,19 @@ from gatewind.functions.times import HOUR, MINUTE, elapsed, floor_time, minutes_
 from gatewind.models.silver import SNAPSHOT_ORDER, flight_precedence
 from gatewind.operators.hints import fenced
 from gatewind.operators.latest import latest_per_key, top_per_key
-from gatewind.operators.timeline import Timeline
 from gatewind.rules import DELAY_THRESHOLD_MIN, IS_CANCELLED, IS_COMPLETED, IS_LATE, POLL_WINDOW
 
 _STARTS_PERIOD = "(previous.status_normalized IS DISTINCT FROM status_normalized)"
 
 
-def _in_sequence(snapshots: DataFrame, order: Timeline, *columns: str) -> DataFrame:
+def _in_sequence(snapshots: DataFrame, *columns: str) -> DataFrame:
     compared = ["status_normalized", "loaded_at_ts_utc"]
-    return order.with_adjacent(snapshots.selectExpr("flight_key", *compared, *columns), compared)
+    return SNAPSHOT_ORDER.with_adjacent(snapshots.selectExpr("flight_key", *compared, *columns), compared)
 
 
-def status_history(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> DataFrame:
+def status_history(snapshots: DataFrame) -> DataFrame:
     """One row per run of snapshots with the same status, with the load times between which it held."""
-    starts = _in_sequence(snapshots, order).selectExpr(
+    starts = _in_sequence(snapshots).selectExpr(
         "flight_key",
         "loaded_at_ts_utc",
         "status_normalized",
@@ -34,7 +29,7 @@ def status_history(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> Da
         "IF(next.status_normalized != status_normalized, next.loaded_at_ts_utc, NULL) AS valid_to",
     )
     return (
-        order.running(starts, {"period_no": F.sum})
+        SNAPSHOT_ORDER.running(starts, {"period_no": F.sum})
         .groupBy("flight_key", F.expr("int(period_no) AS period_no"), "status_normalized")
         .agg(
             F.expr("max(previous_status) AS previous_status"),
@@ -45,10 +40,10 @@ def status_history(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> Da
     )
 
 
-def status_changes(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> DataFrame:
+def status_changes(snapshots: DataFrame) -> DataFrame:
     """Every snapshot whose status differs from that of the one loaded before it."""
     return (
-        _in_sequence(snapshots, order, "dep_delay_min", "sched_dep_ts_utc")
+        _in_sequence(snapshots, "dep_delay_min", "sched_dep_ts_utc")
         .where("previous.status_normalized != status_normalized")
         .selectExpr(
             "flight_key",
@@ -62,12 +57,12 @@ def status_changes(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> Da
     )
 
 
-def status_transitions(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> DataFrame:
+def status_transitions(snapshots: DataFrame) -> DataFrame:
     """Per airport, how often flights move from one status to another, and how long they stayed before."""
     # The last snapshot stays even if it starts no period, because it names the flight's airport.
-    starts = _in_sequence(snapshots, order, "departure_airport_iata").where(f"{_STARTS_PERIOD} OR next IS NULL")
+    starts = _in_sequence(snapshots, "departure_airport_iata").where(f"{_STARTS_PERIOD} OR next IS NULL")
     per_flight = (
-        _in_sequence(starts, order, "departure_airport_iata")
+        _in_sequence(starts, "departure_airport_iata")
         .withColumn("minutes", elapsed("previous.loaded_at_ts_utc", "loaded_at_ts_utc", MINUTE))
         .withColumns({"from_status": F.col("previous.status_normalized"), "to_status": F.col("status_normalized")})
         .groupBy("flight_key", "from_status", "to_status")
@@ -90,11 +85,11 @@ def status_transitions(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -
     )
 
 
-def delay_revisions(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> DataFrame:
+def delay_revisions(snapshots: DataFrame) -> DataFrame:
     """Per flight, how its announced delay changed and how much notice of a delay was given."""
     reported_late_at = f"IF({IS_LATE}, loaded_at_ts_utc, NULL)"
     return (
-        order.with_adjacent(snapshots, ["dep_delay_min"])
+        SNAPSHOT_ORDER.with_adjacent(snapshots, ["dep_delay_min"])
         .withColumn("notice_min", minutes_between("loaded_at_ts_utc", "sched_dep_ts_utc"))
         .groupBy("flight_key")
         .agg(

@@ -33,12 +33,9 @@ def recent_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def congestion_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the other departures planned around each flight, and those already running late."""
-    history = History(spark, data_dir)
-    return traffic.congestion(history.early_snapshots(traffic.CONGESTION_SPAN), history.snapshot_order())
+    return traffic.congestion(History(spark, data_dir).early_snapshots(traffic.CONGESTION_SPAN))
 
 
 def inbound_aircraft_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the status and delay of the aircraft's previous leg, as known at each flight's cutoff."""
-    history = History(spark, data_dir)
-    snapshots = history.early_snapshots(traffic.INBOUND_SPAN, operations=True)
-    return traffic.inbound_aircraft(snapshots, history.snapshot_order())
+    return traffic.inbound_aircraft(History(spark, data_dir).early_snapshots(traffic.INBOUND_SPAN, operations=True))

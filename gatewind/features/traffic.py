@@ -15,7 +15,6 @@ from gatewind.models.gold import flights_at_cutoff
 from gatewind.models.silver import FLIGHT_STATE, SNAPSHOT_ORDER
 from gatewind.operators.hints import fenced
 from gatewind.operators.intervals import fold_covering, sum_covering
-from gatewind.operators.timeline import Timeline
 from gatewind.rules import IS_CANCELLED, IS_LATE, LABEL_HORIZON, PREDICTION_LEAD
 from gatewind.sources.scratch import materialize
 
@@ -54,12 +53,12 @@ def recent_delay_rates(labelled_flights: DataFrame) -> DataFrame:
     )
 
 
-def congestion(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> DataFrame:
+def congestion(snapshots: DataFrame) -> DataFrame:
     """How many other departures were planned around each flight at its airport, and how many ran late.
 
     All states that count at an airport and cutoff are summed, and the flight's own is then taken out.
     """
-    history = _state_changes(snapshots, order)
+    history = _state_changes(snapshots)
     states = (
         _relevant_cutoffs(history, -CONGESTION_SPAN, CONGESTION_SPAN)
         .where(f"NOT {IS_CANCELLED}")
@@ -90,13 +89,13 @@ def congestion(snapshots: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> DataFr
     )
 
 
-def inbound_aircraft(snapshot_operations: DataFrame, order: Timeline = SNAPSHOT_ORDER) -> DataFrame:
+def inbound_aircraft(snapshot_operations: DataFrame) -> DataFrame:
     """The known status and delay of the leg that each flight's aircraft was to fly before it.
 
     Aircraft get swapped, so a leg counts only while its known state names the aircraft. The latest
     scheduled minute wins, then the smallest key.
     """
-    history = _state_changes(snapshot_operations, order, "aircraft_reg")
+    history = _state_changes(snapshot_operations, "aircraft_reg")
     leg = "struct(TIMESTAMP_NTZ '1970-01-01' - own_cutoff AS age, flight_key, status_normalized, dep_delay_min)"
     states = (
         _relevant_cutoffs(history, MINUTE, INBOUND_SPAN)
@@ -115,12 +114,13 @@ def inbound_aircraft(snapshot_operations: DataFrame, order: Timeline = SNAPSHOT_
     )
 
 
-def _state_changes(snapshots: DataFrame, order: Timeline, *carry: str) -> DataFrame:
+def _state_changes(snapshots: DataFrame, *carry: str) -> DataFrame:
     """The snapshots that changed their flight's state, each with the time `replaced_at` of the next change."""
     state = [*FLIGHT_STATE, *carry]
     narrow = snapshots.selectExpr("flight_key", "loaded_at_ts_utc", *state)
-    changes = order.with_adjacent(narrow, state).where(f"previous IS DISTINCT FROM struct({', '.join(state)})")
-    in_order = order.with_adjacent(changes, ["loaded_at_ts_utc"])
+    has_changed = f"previous IS DISTINCT FROM struct({', '.join(state)})"
+    changes = SNAPSHOT_ORDER.with_adjacent(narrow, state).where(has_changed)
+    in_order = SNAPSHOT_ORDER.with_adjacent(changes, ["loaded_at_ts_utc"])
     return materialize(in_order.selectExpr(*narrow.columns, "next.loaded_at_ts_utc AS replaced_at"), "state_changes")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gatewind.bronze.feeds import FEEDS, FLIGHTS, WEATHER, Feed
 from gatewind.models import gold, silver
 from gatewind.operators.reshape import concat_batches
-from gatewind.operators.timeline import Timeline
 from gatewind.rules import PREDICTION_LEAD
 from gatewind.sources.inputs import read_input
 from gatewind.sources.lakehouse import Lakehouse
@@ -53,10 +52,6 @@ class History:
         """The flights of the training rows in their state at the cutoff, without weather or label."""
         return gold.flights_at_cutoff(self.early_snapshots())
 
-    def snapshot_order(self) -> Timeline:
-        """How to line up the snapshots of each flight."""
-        return silver.snapshot_order(self.bronze(FLIGHTS).selectExpr("loaded_at AS loaded_at_ts_utc"))
-
     def latest_flights(self, operations: bool = False) -> DataFrame:
         """The current state of each flight."""
         if not operations and (stored := self._stored("silver.flight_latest", FLIGHTS)):

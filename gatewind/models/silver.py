@@ -21,12 +21,9 @@ from gatewind.operators.timeline import Timeline
 # Bronze rows that cannot be given a flight key although they have a scheduled time.
 IS_KEYLESS = "(number IS NULL OR departure_airport_iata IS NULL)"
 
-# A flight's snapshots in load order. See `snapshot_order` for a cheaper form.
+# A flight's snapshots in load order.
 SNAPSHOT_ORDER = Timeline(["flight_key"], ["loaded_at_ts_utc"])
 
-# One task sorts a history of up to this many snapshots without becoming a straggler.
-_SHORT_HISTORY = 100_000
-
 LINEAGE = ("loaded_at_ts_utc", "source_file", "row_hash")
 
 # The columns that most jobs read. They settle ties before any other column does, so a job that
@@ -139,16 +136,6 @@ def flight_snapshots(flights: DataFrame) -> DataFrame:
     return latest_per_key(flights, ["flight_key", "loaded_at_ts_utc"], flight_precedence(flights)[1:])
 
 
-def snapshot_order(flights: DataFrame) -> Timeline:
-    """The cheapest safe way to line up the snapshots of these cleaned rows.
-
-    A flight has at most one snapshot per load. While loads are few, no flight can have a long history,
-    however many bronze rows it holds, and its timeline need not be sliced.
-    """
-    loads = flights.selectExpr("approx_count_distinct(loaded_at_ts_utc)").first()[0]
-    return SNAPSHOT_ORDER._replace(slice_length=None) if loads <= _SHORT_HISTORY else SNAPSHOT_ORDER
-
-
 def flight_latest(flights: DataFrame) -> DataFrame:
     """The last-loaded snapshot of every flight, from cleaned rows or from snapshots alike."""
     return latest_per_key(flights, ["flight_key"], flight_precedence(flights))

@@ -25,14 +25,11 @@ _CAN_MATCH = "key IS NOT NULL AND at IS NOT NULL"
 
 
 class Timeline(NamedTuple):
-    """How rows line up: by `keys`, in an `order` that starts with a time that is never null.
-
-    `slice_length` may be None only where every key is known to have few rows.
-    """
+    """How rows line up: by `keys`, in an `order` that starts with a time that is never null."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_length: timedelta | None = HOUR
+    slice_length: timedelta = HOUR
 
     def with_adjacent(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add the structs `previous` and `next` with `columns` of the neighbouring rows. No two rows may tie.
@@ -42,8 +39,6 @@ class Timeline(NamedTuple):
         """
         value = F.expr(f"struct({', '.join(columns)})")
         neighbours = {"previous": F.lag(value), "next": F.lead(value)}
-        if self.slice_length is None:
-            return rows.withColumns(_over(neighbours, self._window()))
         across = _over(neighbours, self._window("_inner_slice"))
         return (
             self._sliced(rows)
@@ -60,8 +55,6 @@ class Timeline(NamedTuple):
         time, the seed sorts first and is dropped afterwards.
         """
         totals, start = {name: fold(name) for name, fold in folds.items()}, Window.unboundedPreceding
-        if self.slice_length is None:
-            return rows.withColumns(_over(totals, self._window().rowsBetween(start, 0)))
         sliced = self._sliced(fenced(rows))
         earlier_slices = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(start, -1)
         seeds = sliced.groupBy(*self.keys, "_slice").agg(*folded(folds)).withColumns(_over(totals, earlier_slices))

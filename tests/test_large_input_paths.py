@@ -28,12 +28,12 @@ HISTORY_JOBS = {
 
 @pytest.fixture(scope="module")
 def sliced(spark, tmp_path_factory):
-    """A data folder, and each job's rows when flight histories are sliced as they are after many loads."""
+    """A data folder, and each job's rows when it is given whole flight histories."""
     data_dir = write_tables(tmp_path_factory.mktemp("sliced"), **odd_tables.build(seed=3))
     snapshots = silver.flight_snapshots(History(spark, data_dir).flight_rows(operations=True))
 
     def run(job):
-        return job, job(snapshots, silver.SNAPSHOT_ORDER).collect()
+        return job, job(snapshots).collect()
 
     return data_dir, dict(in_parallel(spark, *(partial(run, job) for job in HISTORY_JOBS)))
 

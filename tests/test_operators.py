@@ -44,7 +44,7 @@ def test_latest_per_key_keeps_whole_rows_and_treats_null_as_a_key(spark):
     assert_same_rows(latest_per_key(stored, ["key"], null_wins("rank")), [rows[1], rows[3]])
 
 
-@pytest.mark.parametrize("slice_length", [HOUR, DAY, None])
+@pytest.mark.parametrize("slice_length", [HOUR, DAY, 1000 * DAY])
 def test_timelines_do_not_depend_on_their_slices(spark, chance, slice_length):
     expected = []
     for key, count in {"hot": 300, "sparse": 6, "single": 1, None: 3}.items():

@@ -87,11 +87,9 @@ def test_the_timeline_of_a_single_key_is_spread_over_all_tasks(spark):
         assert max(task.rows for task in tasks.collect()) < 80_000 / 4
 
 
-def test_flight_histories_are_sliced_once_they_can_be_long(spark):
-    def slice_length(loads):
-        return silver.snapshot_order(spark.range(loads).toDF("loaded_at_ts_utc")).slice_length
-
-    assert (slice_length(1_000), slice_length(200_000)) == (None, timedelta(hours=1))
+@pytest.mark.parametrize("name", ["status_history", "status_transitions", "delay_revisions"])
+def test_flight_histories_are_sliced_even_on_the_smallest_tables(spark, plan, name):
+    assert re.search(r"hashpartitioning\(flight_key#\d+, _slice#", plan(QUERIES[name](spark, shared_tables("sf0.001"))))
 
 
 def test_only_a_side_counted_as_small_is_broadcast(spark, plan):
