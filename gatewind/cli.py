@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import warnings
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
@@ -16,7 +17,7 @@ from gatewind.ml.examples import label_closed_by
 from gatewind.models.history import History
 from gatewind.plans import layers, runs
 from gatewind.plans.steps import run_steps
-from gatewind.quality.checks import QualityError
+from gatewind.quality.checks import QualityError, StaleFeedWarning
 from gatewind.queries import QUERIES
 from gatewind.session import start_session
 from gatewind.sources.csv import write_csv
@@ -90,7 +91,14 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder or a lakehouse."""
-    _emit(QUERIES[args.name](spark, args.data), args)
+    with warnings.catch_warnings(record=True) as issued:
+        warnings.simplefilter("always", StaleFeedWarning)
+        rows = QUERIES[args.name](spark, args.data)
+    _emit(rows, args)
+    for warning in issued:
+        if warning.category is StaleFeedWarning:
+            raise QualityError(warning.message)
+        log.warning("%s", warning.message)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:

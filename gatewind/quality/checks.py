@@ -16,6 +16,10 @@ class QualityError(RuntimeError):
     """A model failed a check that its consumers rely on."""
 
 
+class StaleFeedWarning(RuntimeWarning):
+    """A freshness report, which is returned all the same, shows a stale model."""
+
+
 class Expectations(NamedTuple):
     """What must hold for one model."""
 

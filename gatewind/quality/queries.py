@@ -29,9 +29,10 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def freshness_check(spark: SparkSession, data_dir: str, clock: datetime | None = None) -> DataFrame:
-    """Test that both silver histories hold a row loaded in the last 75 minutes, and warn if one does not.
+    """Test that both silver histories hold a row loaded in the last 75 minutes.
 
-    The clock defaults to the newest load of either feed.
+    The clock defaults to the newest load of either feed. Both rows are always returned. A stale model also
+    issues a `StaleFeedWarning`, on which the command line exits with status 3.
     """
     history = History(spark, data_dir)
     clock = clock or max(history.newest_loads(), default=None)
@@ -46,7 +47,7 @@ def freshness_check(spark: SparkSession, data_dir: str, clock: datetime | None =
     try:
         checks.require_fresh(report)
     except checks.QualityError as stale:
-        warnings.warn(str(stale), RuntimeWarning, stacklevel=2)
+        warnings.warn(str(stale), checks.StaleFeedWarning, stacklevel=2)
     return report
 
 

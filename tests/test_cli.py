@@ -7,7 +7,7 @@ import pytest
 
 from gatewind import cli
 from gatewind.queries import QUERIES
-from tests.rows import AIRPORTS, board, board_entry, flight, parquet_bytes, weather_response
+from tests.rows import AIRPORTS, at, board, board_entry, flight, parquet_bytes, reading, weather_response
 from tests.support import values, write_file, write_tables
 
 
@@ -61,6 +61,14 @@ def test_a_run_against_a_later_clock_fails_its_freshness_checks(gatewind, lake,
     assert lake.read("gold.training_rows").count() == 1
 
 
+@pytest.mark.parametrize(("last_reading", "status"), [("07:45", 0), ("07:44:59", 3)])
+def test_a_stale_feed_is_reported_and_fails_the_freshness_query(gatewind, tmp_path, last_reading, status):
+    bronze = {"bronze_flights": [flight(loaded=at("09:00"))], "bronze_weather": [reading(observed=at(last_reading))]}
+    options = ("--data", write_tables(tmp_path, **bronze), "--csv", tmp_path / "report")
+    assert gatewind("query", "freshness_check", *options) == status
+    assert sorted(row["is_stale"] for row in csv_rows(tmp_path / "report")) == ["false", "true" if status else "false"]
+
+
 def test_a_stream_takes_what_has_arrived(gatewind, lake, tmp_path):
     write_file(tmp_path / "dt=2026-03-08/a.parquet", "bronze_flights", [flight()])
     assert gatewind("stream", "airport_punctuality", tmp_path) == 0

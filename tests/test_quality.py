@@ -42,7 +42,7 @@ def test_freshness_includes_its_boundary_and_the_future(spark):
 
 def test_the_freshness_query_takes_a_clock_and_warns_of_a_stale_feed(spark, tmp_path):
     data_dir = write_tables(tmp_path, bronze_flights=[flight(loaded=at("09:00"))] * 2, bronze_weather=[reading()])
-    with pytest.warns(RuntimeWarning, match="weather_observations"):
+    with pytest.warns(checks.StaleFeedWarning, match="weather_observations"):
         report = queries.freshness_check(spark, data_dir, clock=at("08:00"))
     assert values(report, "model", "rows_last_75m") == [("flight_snapshots", 1), ("weather_observations", 0)]
 
