@@ -49,6 +49,11 @@ class Feed:
         """The table of the feed's rejected rows in a lakehouse."""
         return f"quarantine.landed_{self.subject}"
 
+    @property
+    def unreadable_files(self) -> str:
+        """The table of the feed's files that could not be opened, in a lakehouse."""
+        return f"quarantine.unreadable_{self.subject}"
+
     @property
     def load_history(self) -> str:
         """The table of the feed's loaded files in a lakehouse."""
@@ -92,6 +97,12 @@ class Feed:
         judged = fenced(self._as_text(landed).withColumn("fault", self._first_fault))
         return judged.where("fault IS NOT NULL").selectExpr(*LANDING_LINEAGE, *self.fields, "fault.*")
 
+    def undecodable(self, records: DataFrame) -> DataFrame:
+        """The records of staged files that name an `undecodable` field, in the form of rejected rows."""
+        text = " ".join(f"WHEN '{name}' THEN string({name})" for name in self.fields)
+        fault = ["undecodable AS bad_column", f"CASE undecodable {text} END AS raw_value", "'undecodable' AS reason"]
+        return records.where("undecodable IS NOT NULL").selectExpr(*LANDING_LINEAGE, *self.fields, *fault)
+
     @property
     def _strict_fields(self) -> list[str]:
         return [name for name, type_ in self.fields.items() if type_.startswith(("boolean", *_NUMERIC_TYPES))]

@@ -2,12 +2,14 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.bronze.feeds import FEEDS, Feed
+from gatewind.functions.times import naive_utc, time_literal
 from gatewind.operators.hints import BROADCAST_ROW_LIMIT, sized
 from gatewind.schemas import INPUT_TABLES, LANDING_LINEAGE, untyped
 from gatewind.session import in_parallel
@@ -56,21 +58,15 @@ def unloaded(lake: Lakehouse, feed: Feed, landed: DataFrame) -> DataFrame:
     return without_files(landed, load_history(lake, feed)) if lake.table(feed.table).version().folders else landed
 
 
-def load_files(lake: Lakehouse, feed: Feed, landed: DataFrame, progress: Progress | None = None) -> DataFrame:
+def load_files(
+    lake: Lakehouse, feed: Feed, landed: DataFrame, progress: Progress | None = None, clock: datetime | None = None
+) -> DataFrame:
     """Append the accepted rows of whole files in one commit, and return them as read back.
 
-    Rejected rows are quarantined before that commit and once per delivery of a file, so a load that stops
-    at any point can simply be run again.
+    Their load time is the `clock`, or without one the time at which they landed. Rejected rows are quarantined
+    before that commit and once per delivery of a file, so a load that stops at any point can simply be run again.
     """
-    bronze = lake.table(feed.table)
-    before = bronze.version().number
-    commit, _ = in_parallel(
-        lake.spark,
-        lambda: bronze.prepare_append(feed.accepted(landed), progress),
-        lambda: lake.table(feed.quarantine).append_missing(feed.rejected(landed), list(LANDING_LINEAGE)),
-    )
-    commit()
-    return bronze.added_after(before)
+    return _append(lake, feed, _accepted(feed, landed, clock), feed.rejected(landed), progress)
 
 
 def load_new_files(lake: Lakehouse, feed: Feed, landed: DataFrame) -> DataFrame:
@@ -84,19 +80,43 @@ def load_waiting_files(lake: Lakehouse, data_dir: str, feeds: Sequence[Feed] = F
     return in_parallel(lake.spark, *(partial(load_new_files, lake, feed, rows) for feed, rows in landed.items()))
 
 
-def load_drifting_files(lake: Lakehouse, feed: Feed, stage_files: DataFrame) -> DataFrame:
+def load_due_rows(lake: Lakehouse, feed: Feed, landed: DataFrame, clock: datetime) -> DataFrame:
+    """Load what had landed by the clock and is still waiting, stamp it with the clock, and return it as read back.
+
+    A file may come in several deliveries, told apart by `landed_at`, and each is loaded once. Only a file
+    that got into bronze by another way is skipped as a whole.
+    """
+    name, delivery = f"state.delivered_{feed.subject}_files", list(LANDING_LINEAGE)
+    due = landed.where(F.col("landed_at") <= time_literal(clock))
+    skipped = load_history(lake, feed)
+    if lake.table(name).exists():
+        skipped = skipped.join(lake.read(name), "source_file", "left_anti")
+    lake.table(name).append_missing(due.select(*delivery).distinct().join(skipped, "source_file", "left_anti"), delivery)
+    waiting, progress = lake.unseen(name, by=feed.table)
+    return load_files(lake, feed, due.join(sized(waiting, waiting.count()), delivery, "left_semi"), progress, clock)
+
+
+def load_drifting_files(
+    lake: Lakehouse, feed: Feed, stage_files: DataFrame, clock: datetime | None = None, listed: DataFrame | None = None
+) -> DataFrame:
     """Load a feed's new staged files whatever their columns and types, and return the rows appended.
 
-    Files that cannot be read are listed in `quarantine.unreadable_<subject>` and do not stop the load.
+    Their load time is the `clock`, or without one the time at which the file was written. Files that cannot be
+    read are listed with a `reason` in `quarantine.unreadable_<subject>` and do not stop the load. A scan of a
+    real folder passes over files of zero bytes; they show as the files that are `listed` but were not scanned.
     """
     staged = stage_files.where(F.col("feed") == feed.name).withColumn("source_file", F.col("file_path"))
     records = materialize(read_records(unloaded(lake, feed, staged), untyped(feed.provider_fields)), "records")
-    unreadable = records.where("NOT readable").select(*LANDING_LINEAGE)
+    unreadable = records.where("file_fault != 'no_records'").selectExpr(*LANDING_LINEAGE, "file_fault AS reason")
+    if listed is not None:
+        unscanned = unloaded(lake, feed, listed).join(records.select("source_file").distinct(), "source_file", "left_anti")
+        unreadable = unreadable.union(unscanned.selectExpr(*LANDING_LINEAGE, "'zero_bytes'"))
     if count := unreadable.count():
-        report = f"quarantine.unreadable_{feed.subject}"
-        lake.table(report).append_missing(unreadable, list(LANDING_LINEAGE))
-        log.warning("%d %s files are not readable Parquet; see %s", count, feed.name, report)
-    return load_files(lake, feed, records.where("readable"))
+        lake.table(feed.unreadable_files).append_missing(unreadable, list(LANDING_LINEAGE))
+        log.warning("%d %s files are not readable Parquet; see %s", count, feed.name, feed.unreadable_files)
+    landed = records.where("file_fault IS NULL AND undecodable IS NULL")
+    rejected = feed.rejected(landed).unionByName(feed.undecodable(records))
+    return _append(lake, feed, _accepted(feed, landed, clock), rejected, None)
 
 
 def reload_by_poll_time(lake: Lakehouse, feed: Feed, landed: DataFrame) -> None:
@@ -111,3 +131,19 @@ def reload_by_poll_time(lake: Lakehouse, feed: Feed, landed: DataFrame) -> None:
     in_parallel(lake.spark, *(partial(lake.table(name).overwrite, rows) for name, rows in outputs.items()))
     if history.exists():
         history.overwrite(history.read().limit(0))
+
+
+def _accepted(feed: Feed, landed: DataFrame, clock: datetime | None) -> DataFrame:
+    return feed.accepted(landed, f"TIMESTAMP_NTZ '{naive_utc(clock)}'") if clock else feed.accepted(landed)
+
+
+def _append(lake: Lakehouse, feed: Feed, accepted: DataFrame, rejected: DataFrame, progress: Progress | None) -> DataFrame:
+    bronze = lake.table(feed.table)
+    before = bronze.version().number
+    commit, _ = in_parallel(
+        lake.spark,
+        lambda: bronze.prepare_append(accepted, progress),
+        lambda: lake.table(feed.quarantine).append_missing(rejected, list(LANDING_LINEAGE)),
+    )
+    commit()
+    return bronze.added_after(before)

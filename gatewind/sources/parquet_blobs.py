@@ -5,6 +5,7 @@ whose types were guessed one by one are therefore opened with Arrow inside the t
 `file_bytes` at a time. Only the decoding happens here; typing and validation stay in Spark.
 """
 
+import json
 import sys
 from collections.abc import Iterator, Mapping
 
@@ -53,14 +54,17 @@ def describe_files(stage_files: DataFrame) -> DataFrame:
 
 
 def read_records(stage_files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """The records of all files as landed rows: `source_file`, `landed_at`, `readable` and the fields.
+    """The records of all files as landed rows: `source_file`, `landed_at`, `file_fault`, `undecodable` and the fields.
 
     `fields` maps exact column names to `string` or `array<string>`; the output names are lower case.
-    An absent or untyped column is null, and others are ignored. An unreadable file gives one row in
-    which `readable` is false.
+    An absent or untyped column is null, and others are ignored. No stored value becomes null: a nested one
+    turns into JSON text, and a single one into a list of one where a list is due. Bytes that are not UTF-8
+    are escaped, and `undecodable` names the record's first such field. A file without records gives one row
+    in which `file_fault` says why: 'zero_bytes', 'not_parquet' or 'no_records'.
     """
     declared = ", ".join(f"`{name.lower()}` {type_}" for name, type_ in fields.items())
-    schema = StructType.fromDDL(f"source_file string, landed_at timestamp_ntz, readable boolean, {declared}")
+    lineage = "source_file string, landed_at timestamp_ntz, file_fault string, undecodable string"
+    schema = StructType.fromDDL(f"{lineage}, {declared}")
     arrow_schema, names = to_arrow_schema(schema), list(fields)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,26 +94,58 @@ def _records(
     path: pa.Scalar, modified_at: pa.Scalar, content: pa.BinaryScalar, names: list[str], schema: pa.Schema
 ) -> pa.Table:
     table = _open(content)
-    count = 1 if table is None else table.num_rows
-    stored = {} if table is None else dict(zip(table.column_names, table.columns))
-    lineage = [pa.repeat(value, count) for value in (path, modified_at, table is not None)]
-    values = [
-        _as_text(stored[name], type_) if name in stored else pa.nulls(count, type_)
-        for name, type_ in zip(names, schema.types[len(lineage) :])
-    ]
-    return pa.table([*lineage, *values], schema=schema)
-
-
-def _as_text(values: pa.ChunkedArray, text_type: pa.DataType) -> pa.ChunkedArray | pa.Array:
-    """Values as text or lists of text: numbers in their shortest form, and times as UTC readings."""
-    if values.type == text_type:
-        return values
+    if table:
+        count, stored, fault = table.num_rows, dict(zip(table.column_names, table.columns)), None
+    else:
+        unreadable = "not_parquet" if content.as_buffer() else "zero_bytes"
+        count, stored, fault = 1, {}, unreadable if table is None else "no_records"
+    lineage = [pa.repeat(value, count) for value in (path, modified_at, pa.scalar(fault, pa.string()))]
+    values, undecodable = [], pa.nulls(count, pa.string())
+    for name, type_ in zip(names, schema.types[-len(names) :]):
+        if name not in stored:
+            values.append(pa.nulls(count, type_))
+        elif (text := _cast_to_text(stored[name], type_)) is not None:
+            values.append(text)
+        else:
+            text, is_damaged = _spelled_out(stored[name].combine_chunks(), type_)
+            values.append(text)
+            undecodable = pc.coalesce(undecodable, pc.if_else(is_damaged, name.lower(), None))
+    return pa.table([*lineage, undecodable, *values], schema=schema)
+
+
+def _cast_to_text(values: pa.ChunkedArray, text_type: pa.DataType) -> pa.ChunkedArray | None:
+    """Values as text or lists of text, numbers in their shortest form and times in UTC; None if any resists."""
     if pa.types.is_timestamp(values.type):
         values = values.cast(pa.timestamp(values.type.unit))
     try:
-        return pc.cast(values, text_type)
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
-        return pa.nulls(len(values), text_type)
+        text = values.cast(text_type)
+        text.validate(full=True)
+        return text
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, pa.ArrowTypeError):
+        return None
+
+
+def _spelled_out(values: pa.Array, text_type: pa.DataType) -> tuple[pa.Array, pa.Array]:
+    """Values as text or lists of text, one by one, and whether each had bytes that are not UTF-8."""
+    texts, is_damaged = [], []
+    for value in values:
+        try:
+            texts.append(_text_of(value.as_py(), text_type))
+            is_damaged.append(False)
+        except UnicodeDecodeError as error:
+            texts.append(_text_of(error.object.decode(errors="backslashreplace"), text_type))
+            is_damaged.append(True)
+    return pa.array(texts, text_type), pa.array(is_damaged, pa.bool_())
+
+
+def _text_of(value: object, text_type: pa.DataType = pa.string()) -> str | list | None:
+    if value is None:
+        return None
+    if pa.types.is_list(text_type):
+        return list(map(_text_of, value if isinstance(value, list) else [value]))
+    if isinstance(value, bool | list | dict):
+        return json.dumps(value, ensure_ascii=False, separators=(",", ":"), default=_text_of)
+    return value.decode() if isinstance(value, bytes) else str(value)
 
 
 def _in_batches(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:

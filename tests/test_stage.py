@@ -106,6 +106,37 @@ def test_a_column_loads_alike_from_every_physical_type(spark, lake):
     assert values(lake.read("quarantine.unreadable_weather"), "source_file") == ["cut"]
 
 
+def test_one_bad_value_costs_only_its_own_row_and_no_value_turns_null(spark, lake):
+    numbers = pa.array([b"XA1", b"\xff", b"XA3"])
+    files = {
+        "bytes": {"number": numbers},
+        "text": {"number": numbers.view(pa.string())},
+        "scalar": {"number": ["XA4", "XA5"], "movement__quality": ["Live", None]},
+        "nested": {"number": [{"n": 6}, {"n": 7}], "isCargo": [None, [True]], "movement__quality": [[{"a": "é"}], []]},
+    }
+    staged = table(spark, "stage_files", [stage_file(name, columns, "departures") for name, columns in files.items()])
+    assert values(loads.load_drifting_files(lake, FLIGHTS, staged), "source_file", "number", "movement__quality") == [
+        ("bytes", "XA1", None),
+        ("bytes", "XA3", None),
+        ("nested", '{"n":6}', ['{"a":"é"}']),
+        ("scalar", "XA4", ["Live"]),
+        ("scalar", "XA5", None),
+        ("text", "XA1", None),
+        ("text", "XA3", None),
+    ]
+    assert values(lake.read(FLIGHTS.quarantine), "source_file", "bad_column", "raw_value", "reason") == [
+        ("bytes", "number", "\\xff", "undecodable"),
+        ("nested", "iscargo", "[true]", "invalid"),
+        ("text", "number", "\\xff", "undecodable"),
+    ]
+
+
+def test_a_nested_measurement_rejects_its_reading(spark, lake):
+    staged = table(spark, "stage_files", [stage_file("a", {"city_id": [1, 2], "temp_c": [None, {"value": 3}]})])
+    assert values(loads.load_drifting_files(lake, WEATHER, staged), "city_id") == [1]
+    assert values(lake.read(WEATHER.quarantine), "raw_value", "reason") == [('{"value":3}', "invalid")]
+
+
 def test_stored_times_of_any_unit_and_zone_become_utc_microseconds(spark, lake):
     columns = {
         "window_start_utc": pa.array([pd.Timestamp("2026-03-08 02:30:00.123456789")], pa.timestamp("ns")),
