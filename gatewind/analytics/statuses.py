@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.analytics.delays import SCHED_DATE
 from gatewind.functions.times import HOUR, MINUTE, elapsed, floor_time, minutes_between, whole_periods
 from gatewind.models.silver import SNAPSHOT_ORDER, flight_precedence
 from gatewind.operators.hints import fenced
@@ -160,7 +159,7 @@ def disruption_reports(flights: DataFrame) -> DataFrame:
     """One row per cleaned flight row and alert that it triggers: 'delayed', 'cancelled' or both."""
     triggers = f"stack(2, 'delayed', {IS_LATE}, 'cancelled', {IS_CANCELLED}) AS (alert_type, triggered)"
     reports = flights.selectExpr(
-        "flight_key", triggers, "loaded_at_ts_utc AS first_reported_at", "dep_delay_min", SCHED_DATE
+        "flight_key", triggers, "loaded_at_ts_utc AS first_reported_at", "dep_delay_min", "sched_dep_ts_utc"
     )
     return reports.where("triggered").drop("triggered")
 

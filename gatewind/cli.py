@@ -37,6 +37,8 @@ STREAM_JOBS = {job.name: job for job in (*ingest.JOBS, *tables.JOBS)}
 def init(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create a lakehouse with empty bronze tables, and optionally store the airport dimension in it."""
     lake = _lake(spark, args)
+    if args.hourly:
+        lake.split_by_hour()
     create_bronze(lake)
     runs.publish_bronze(lake)
     if args.airports:
@@ -52,13 +54,19 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the new Parquet files of two landing folders, whatever their types, and build silver and gold."""
+    """Load the new Parquet files of two landing folders, whatever their types, dated by the clock; build silver and gold."""
     lake = _lake(spark, args)
-    steps = runs.stage_steps(lake, {FLIGHTS: args.flights, WEATHER: args.weather})
+    steps = runs.stage_steps(lake, {FLIGHTS: args.flights, WEATHER: args.weather}, args.clock)
     steps |= runs.build_steps(lake, args.clock, quarantine_keyless=not args.strict)
     run_steps(lake, steps, args.run_id, retry_delay=args.retry_delay)
 
 
+def update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the landed rows that are due by the clock, build and check silver and gold, and log the outcome."""
+    landed = read_inputs(spark, args.data, FLIGHTS.landed_input, WEATHER.landed_input)
+    runs.clocked_run(_lake(spark, args), *landed, args.clock)
+
+
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring silver up to date with bronze, check it, and bring gold up to date if it passes."""
     lake = _lake(spark, args)
@@ -190,11 +198,15 @@ def _parser() -> argparse.ArgumentParser:
             add_options(parser)
         return parser
 
-    add(init, _lake_options).add_argument("--airports", help="Parquet table of airport_code, lat and lon")
+    creator = add(init, _lake_options)
+    creator.add_argument("--airports", help="Parquet table of airport_code, lat and lon")
+    creator.add_argument("--hourly", action="store_true", help="keep silver and gold in hourly, not daily, folders")
     add(run, _lake_options, _data_options, _run_options)
     loader = add(load, _lake_options, _run_options, _gate_options)
     loader.add_argument("--flights", required=True, help="folder of departure files")
     loader.add_argument("--weather", required=True, help="folder of weather files")
+    updater = add(update, _lake_options, _data_options)
+    updater.add_argument("--clock", type=_moment, default="now", help="the time of the run; default: now")
     builder = add(build, _lake_options, _run_options, _gate_options)
     builder.add_argument("--rebuild", action="store_true", help="derive silver from all of bronze, as after a new rule")
     add(backfill, _lake_options, _data_options)

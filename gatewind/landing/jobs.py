@@ -1,8 +1,12 @@
-"""The three landing tasks: departures, the airports they mention, and those airports' weather."""
+"""The three landing tasks: departures, the airports they mention, and those airports' weather.
+
+Decoded responses are stored before they are split into rows and quarantine, so each body is read once.
+"""
 
 import logging
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +20,7 @@ from gatewind.operators.reshape import concat_batches
 from gatewind.rules import DEPARTURE_PROVIDER, RUN_INTERVAL
 from gatewind.schemas import FLIGHT_FIELDS, WEATHER_FIELDS, untyped
 from gatewind.session import in_parallel
+from gatewind.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -63,13 +68,14 @@ def land_departures(zone: LandingZone, responses: DataFrame) -> DataFrame:
 
     Misshapen responses go to quarantine. An input without a single departure is an error.
     """
-    rows = decode.departure_rows(responses)
+    boards = materialize(decode.decode_boards(responses), "boards")
+    rows = decode.departure_rows(boards)
 
     def land() -> DataFrame:
         require_rows(rows.select("response_id"), "departure")
-        return zone.land(DEPARTURES, rows, "polled_at", dates_in(responses, "polled_at"))
+        return zone.land(DEPARTURES, rows, "polled_at", dates_in(boards, "polled_at"))
 
-    return _beside_quarantine(zone, land, departure_responses=decode.misshapen_boards(responses))
+    return _beside_quarantine(zone, land, departure_responses=boards)
 
 
 def land_weather(zone: LandingZone, responses: DataFrame) -> DataFrame:
@@ -77,13 +83,11 @@ def land_weather(zone: LandingZone, responses: DataFrame) -> DataFrame:
 
     Bodies that are not JSON objects go to quarantine. An empty input is an error.
     """
-    rows = decode.weather_rows(responses)
+    require_columns(responses, list(_PLACE), "weather requests")
     require_rows(responses, "weather response")
-    return _beside_quarantine(
-        zone,
-        lambda: zone.land(WEATHER, rows, "polled_at", dates_in(responses, "polled_at")),
-        weather_responses=decode.misshapen_weather(responses),
-    )
+    reports = materialize(decode.decode_weather(responses), "reports")
+    land = partial(zone.land, WEATHER, decode.weather_rows(reports), "polled_at", dates_in(reports, "polled_at"))
+    return _beside_quarantine(zone, land, weather_responses=reports)
 
 
 def land_airports_in_use(zone: LandingZone, landed_flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -104,13 +108,14 @@ def poll_and_land(
     each task reads what the one before it wrote. Runs without departures or airports are recorded as
     failed in `RUN_REPORT`; they do not stop the others.
     """
-    polls = _with_run_start(departure_responses.select("polled_at").union(weather_responses.select("polled_at")))
-    _beside_quarantine(
-        zone,
-        lambda: _land_runs(zone, departure_responses, weather_responses, airports, dates_in(polls, "run_start")),
-        departure_responses=decode.misshapen_boards(departure_responses),
-        weather_responses=decode.misshapen_weather(weather_responses),
+    boards, reports = in_parallel(
+        zone.lake.spark,
+        partial(materialize, decode.decode_boards(departure_responses), "boards"),
+        partial(materialize, decode.decode_weather(weather_responses), "reports"),
     )
+    polls = _with_run_start(boards.select("polled_at").union(reports.select("polled_at")))
+    land = partial(_land_runs, zone, boards, reports, airports, dates_in(polls, "run_start"))
+    _beside_quarantine(zone, land, departure_responses=boards, weather_responses=reports)
     batches = (
         zone.lake.read(MANIFEST)
         .groupBy("folder_time", "feed", "folder", "parent")
@@ -150,11 +155,11 @@ def _report_runs(zone: LandingZone, polls: DataFrame, batches: DataFrame) -> Non
         log.warning("%d runs have landed no departures or no airports; see %s", failed, RUN_REPORT)
 
 
-def _beside_quarantine(zone: LandingZone, land: Callable[[], DataFrame], **misshapen: DataFrame) -> DataFrame:
-    """Run a landing task while the responses that it cannot use go to their quarantine tables."""
+def _beside_quarantine(zone: LandingZone, land: Callable[[], DataFrame], **decoded: DataFrame) -> DataFrame:
+    """Run a landing task while the decoded responses that it cannot use go to their quarantine tables."""
 
     def set_aside() -> None:
-        for name, responses in misshapen.items():
-            zone.lake.table(f"quarantine.{name}").append_missing(responses, ["response_id"])
+        for name, responses in decoded.items():
+            zone.lake.table(f"quarantine.{name}").append_missing(decode.misshapen(responses), ["response_id"])
 
     return in_parallel(zone.lake.spark, land, set_aside)[0]

@@ -40,12 +40,12 @@ def poll_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell sound, empty and broken departure responses apart."""
-    return responses.board_shapes(read_input(spark, data_dir, "departure_responses")).drop("body")
+    return responses.board_shapes(read_input(spark, data_dir, "departure_responses"))
 
 
 def weather_response_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell sound and broken weather responses apart."""
-    shapes = responses.weather_shapes(read_input(spark, data_dir, "weather_responses"))
+    shapes = responses.decode_weather(read_input(spark, data_dir, "weather_responses"))
     return shapes.select("response_id", "airport_code", "polled_at", "verdict")
 
 

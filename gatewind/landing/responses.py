@@ -1,4 +1,8 @@
-"""Decoding the stored answers of the departure and weather services into flat rows."""
+"""Decoding the stored answers of the departure and weather services into flat rows.
+
+`decode_boards` and `decode_weather` parse a body and judge it in one pass. The rows to land and the responses
+to quarantine are both taken from their result.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +36,8 @@ WEATHER_BODY = """
     visibility: string, weather: array<string>, id: string
 """
 
+_IS_SOUND = "(verdict IN ('ok', 'empty'))"
+
 # Each landed measurement with its path in the weather body.
 _MEASUREMENT_PATHS = {
     "temp_c": "main.temp",
@@ -44,13 +50,13 @@ _MEASUREMENT_PATHS = {
 }
 
 
-def board_shapes(responses: DataFrame) -> DataFrame:
-    """Departure responses with a `verdict` on their shape and the `element_count` of their list.
+def decode_boards(responses: DataFrame, fields: str = DEPARTURES_BODY) -> DataFrame:
+    """Departure responses with their parsed `board`, a `verdict` on its shape and its `element_count`.
 
-    'ok' and 'empty' are sound answers. 'unreadable', 'not_object', 'not_list' and 'bad_element' are not.
-    The branches are ordered so that only broken bodies are parsed more than once.
+    'ok' and 'empty' are sound answers. 'unreadable', 'not_object', 'not_list' and 'bad_element' are not, and
+    only those keep their `body`. The branches are ordered so that only broken bodies are parsed more than once.
     """
-    boards = with_json_object(responses, "body", "departures: array<struct<number: string>>", "board")
+    boards = with_json_object(responses, "body", fields, "board")
     any_list = "from_json(body, 'departures array<string>').departures"
     counted = boards.withColumn(
         "element_count",
@@ -67,20 +73,27 @@ def board_shapes(responses: DataFrame) -> DataFrame:
         .when(_holds_only_objects(), "ok")
         .otherwise("bad_element")
     )
-    return counted.select(*responses.columns, verdict.alias("verdict"), "element_count")
+    return _with_verdict(counted, verdict)
+
+
+def board_shapes(responses: DataFrame) -> DataFrame:
+    """Each departure response's `verdict` and `element_count`, for which hardly a field has to be kept."""
+    return decode_boards(responses, "departures: array<struct<number: string>>").selectExpr(
+        "* EXCEPT (body, board, element_count)", "element_count"
+    )
 
 
-def misshapen_boards(responses: DataFrame) -> DataFrame:
-    """The departure responses that cannot be landed, whole and with their `verdict`."""
-    return board_shapes(responses).where("verdict NOT IN ('ok', 'empty')").drop("element_count")
+def misshapen(decoded: DataFrame) -> DataFrame:
+    """The decoded responses of either service that cannot be landed, whole and with their `verdict`."""
+    return decoded.where(f"NOT {_IS_SOUND}").drop("board", "element_count", "report")
 
 
-def departure_rows(responses: DataFrame) -> DataFrame:
-    """One row per element of every well-shaped board: the 30 flight fields, stamped with their poll.
+def departure_rows(boards: DataFrame) -> DataFrame:
+    """One row per element of every well-shaped decoded board: the 30 flight fields, stamped with their poll.
 
-    `response_id` and `position` identify the row, and `polled_at` is kept beside it.
+    `response_id` and `position` identify the row, and `polled_at` is kept beside it. A number in a text field
+    becomes its digits if it is whole, and otherwise the text of the nearest double, so `1.50` gives `1.5`.
     """
-    boards = with_json_object(responses, "body", DEPARTURES_BODY, "board")
     listed = F.posexplode(F.when(_holds_only_objects(), F.expr("board.departures"))).alias("position", "flight")
     elements = boards.select("response_id", "airport", "polled_at", listed)
     poll = {
@@ -102,34 +115,40 @@ def weather_targets(airports: DataFrame) -> DataFrame:
     return airports.dropna(subset=["lat", "lon"]).where(F.coalesce(has_text("airport_code"), F.lit(True)))
 
 
-def weather_rows(responses: DataFrame) -> DataFrame:
-    """One row of the 14 weather fields per answer that is a JSON object, with `response_id` and `polled_at`.
+def decode_weather(responses: DataFrame) -> DataFrame:
+    """Weather responses with their parsed `report` and a `verdict`: 'ok', 'not_object' or 'unreadable'.
+
+    Only those that are not a JSON object keep their `body`.
+    """
+    reports = with_json_object(responses, "body", WEATHER_BODY, "report")
+    verdict = F.when(F.isnotnull("report"), "ok").when(is_json("body"), "not_object").otherwise("unreadable")
+    # Read as text, an object looks like a string that spells one. Only a body with escapes can hold such a string.
+    first_condition = r"""IF(contains(body, '\\') AND get_json_object(body, '$.weather[0].main') IS NULL
+                             AND get_json_object(body, '$.weather[0].description') IS NULL,
+                             NULL, from_json(get(report.weather, 0), 'main string, description string'))"""
+    report = F.col("report").withField("weather", F.expr(first_condition))
+    return _with_verdict(reports.withColumn("report", report), verdict)
+
+
+def weather_rows(reports: DataFrame) -> DataFrame:
+    """One row of the 14 weather fields per decoded answer that is a JSON object, with `response_id` and `polled_at`.
 
     The poll time serves as observation time. Missing parts give nulls, and nothing is range-checked.
     """
-    reports = with_json_object(weather_targets(responses), "body", WEATHER_BODY, "report").where("report IS NOT NULL")
-    condition = F.expr("from_json(get(report.weather, 0), 'main string, description string')")
     city_id = F.expr("report.id")
     fields = {
         "obs_ts_utc": iso_seconds("polled_at"),
         **{name: parse_double(F.expr(f"report.{path}")) for name, path in _MEASUREMENT_PATHS.items()},
-        "weather_main": F.expr("condition.main"),
-        "weather_desc": F.expr("condition.description"),
+        "weather_main": F.expr("report.weather.main"),
+        "weather_desc": F.expr("report.weather.description"),
         "city_id": F.when(parse_double(city_id) % 1 == 0, parse_bigint(city_id)),
     }
-    flat = reports.withColumn("condition", condition).withColumns(fields)
+    flat = weather_targets(reports).where("report IS NOT NULL").withColumns(fields)
     return flat.selectExpr(*WEATHER_FIELDS, "response_id", "polled_at")
 
 
-def weather_shapes(responses: DataFrame) -> DataFrame:
-    """Weather responses with a `verdict` on their body: 'ok' for a JSON object, 'not_object' or 'unreadable'."""
-    verdict = F.when(F.isnotnull("report"), "ok").when(is_json("body"), "not_object").otherwise("unreadable")
-    return with_json_object(responses, "body", "id: string", "report").withColumn("verdict", verdict).drop("report")
-
-
-def misshapen_weather(responses: DataFrame) -> DataFrame:
-    """The weather responses that cannot be landed, whole and with their `verdict`."""
-    return weather_shapes(responses).where("verdict != 'ok'")
+def _with_verdict(decoded: DataFrame, verdict: Column) -> DataFrame:
+    return decoded.withColumn("verdict", verdict).withColumn("body", F.expr(f"IF({_IS_SOUND}, NULL, body)"))
 
 
 def _holds_only_objects() -> Column:

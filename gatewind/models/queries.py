@@ -1,4 +1,8 @@
-"""The silver and gold models over a folder of bronze tables, each published in a scratch lakehouse."""
+"""The silver and gold models over a folder of bronze tables.
+
+The six whole models are published as ordinary Parquet tables named `<prefix><layer>.<model>`, such as
+`adhoc_silver.flight_latest`. Their files go under `root`, or without one to the checkpoint folder.
+"""
 
 import logging
 
@@ -8,11 +12,15 @@ from gatewind.models import gold, silver
 from gatewind.models.history import History
 from gatewind.operators.latest import first_rows
 from gatewind.operators.reshape import plain_types
+from gatewind.sources.catalog import publish_model
 from gatewind.sources.inputs import read_input
-from gatewind.sources.lakehouse import Lakehouse
+from gatewind.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
+# By default the models keep clear of the names that a lakehouse publishes.
+PREFIX = "adhoc_"
+
 LEADS_MIN = (60, 180, 360)
 PREVIEW_ROWS = 5
 
@@ -27,24 +35,28 @@ def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_types(_readings(spark, data_dir))
 
 
-def flight_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_snapshots(spark: SparkSession, data_dir: str, root: str = "", prefix: str = PREFIX) -> DataFrame:
     """Build the history of flight snapshots, one per flight and load."""
-    return _published("silver.flight_snapshots", silver.flight_snapshots(_flights(spark, data_dir)))
+    rows = silver.flight_snapshots(_flights(spark, data_dir))
+    return _published(rows, root, prefix, "silver.flight_snapshots")
 
 
-def flight_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_latest(spark: SparkSession, data_dir: str, root: str = "", prefix: str = PREFIX) -> DataFrame:
     """Build the current state of every flight."""
-    return _published("silver.flight_latest", silver.flight_latest(_flights(spark, data_dir)))
+    rows = silver.flight_latest(_flights(spark, data_dir))
+    return _published(rows, root, prefix, "silver.flight_latest")
 
 
-def weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_observations(spark: SparkSession, data_dir: str, root: str = "", prefix: str = PREFIX) -> DataFrame:
     """Build the weather history, keeping the last-loaded copy of each observation."""
-    return _published("silver.weather_observations", silver.weather_observations(_readings(spark, data_dir)))
+    rows = silver.weather_observations(_readings(spark, data_dir))
+    return _published(rows, root, prefix, "silver.weather_observations")
 
 
-def weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_latest(spark: SparkSession, data_dir: str, root: str = "", prefix: str = PREFIX) -> DataFrame:
     """Build the current weather at every airport."""
-    return _published("silver.weather_latest", silver.weather_latest(_readings(spark, data_dir)))
+    rows = silver.weather_latest(_readings(spark, data_dir))
+    return _published(rows, root, prefix, "silver.weather_latest")
 
 
 def snapshot_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +76,11 @@ def weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_types(matched.where("wx_obs_ts_utc IS NOT NULL").selectExpr("flight_key", *gold.WEATHER_FEATURES))
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_rows(spark: SparkSession, data_dir: str, root: str = "", prefix: str = PREFIX) -> DataFrame:
     """Build what was known about each flight three hours ahead, and whether it was then delayed."""
     snapshots = silver.flight_snapshots(silver.flight_states(_flights(spark, data_dir)))
-    return _published("gold.training_rows", gold.training_rows(snapshots, History(spark, data_dir).observations()))
+    rows = gold.training_rows(snapshots, History(spark, data_dir).observations())
+    return _published(rows, root, prefix, "gold.training_rows")
 
 
 def training_rows_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +89,11 @@ def training_rows_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_types(gold.training_rows_by_lead(history.snapshots(), history.observations(), LEADS_MIN))
 
 
-def departure_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def departure_facts(spark: SparkSession, data_dir: str, root: str = "", prefix: str = PREFIX) -> DataFrame:
     """Build every flight's delay and cancellation indicators, with the weather at both ends."""
     history = History(spark, data_dir)
-    return _published("gold.departure_facts", gold.departure_facts(history.latest_flights(), history.observations()))
+    rows = gold.departure_facts(history.latest_flights(), history.observations())
+    return _published(rows, root, prefix, "gold.departure_facts")
 
 
 def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +111,5 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.clean_weather(read_input(spark, data_dir, "bronze_weather"))
 
 
-def _published(name: str, rows: DataFrame) -> DataFrame:
-    lake = Lakehouse.scratch(rows.sparkSession, name.partition(".")[2])
-    stored = lake.save(name, rows)
-    lake.publish(name)
-    return plain_types(stored)
+def _published(rows: DataFrame, root: str, prefix: str, name: str) -> DataFrame:
+    return plain_types(publish_model(rows, root or scratch_path(rows.sparkSession, "models"), prefix, name))

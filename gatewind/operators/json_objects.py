@@ -8,9 +8,9 @@ from gatewind.operators.hints import fenced
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 # Spark stops reading after a body's first value. To notice text behind it, the body is parsed as the
-# first of two list items, and is whole only if this marker comes out as the second.
+# first of two list items, and is whole only if a marker comes out as the second. The marker holds the body's
+# hash, so no body can contain its own.
 _END_FIELD = "__end_of_body"
-_END_ITEM = f'{{"{_END_FIELD}":true}}'
 
 
 def with_json_object(rows: DataFrame, body: str, fields: str, name: str) -> DataFrame:
@@ -19,10 +19,10 @@ def with_json_object(rows: DataFrame, body: str, fields: str, name: str) -> Data
     A field of the wrong type is null and does not spoil the others. A regular body is parsed once. Only
     one that raised an error is read again, to tell a wrong type from broken syntax.
     """
-    items = f"array<struct<{fields}, {_END_FIELD}: boolean>>"
+    items = f"array<struct<{fields}, {_END_FIELD}: bigint>>"
     envelope = F.concat(F.lit('{"items":'), _as_list(body), F.lit("}"))
     parsed = rows.withColumn("_parsed", F.from_json(envelope, f"items {items}, error string", _STRICT))
-    is_whole = F.expr(f"size(_parsed.items) = 2 AND get(_parsed.items, 1).{_END_FIELD}")
+    is_whole = F.expr(f"size(_parsed.items) = 2 AND get(_parsed.items, 1).{_END_FIELD} = xxhash64({body})")
     is_sound = F.expr("_parsed.error IS NULL") | is_json(body)
     document = F.when(is_whole & is_sound, F.expr("_parsed.items[0]"))
     return fenced(parsed.withColumn(name, document).drop("_parsed"))
@@ -31,8 +31,12 @@ def with_json_object(rows: DataFrame, body: str, fields: str, name: str) -> Data
 def is_json(body: str) -> Column:
     """Whether a body is exactly one valid JSON value."""
     items = F.from_json(_as_list(body), "array<string>", _STRICT)
-    return F.slice(items, 2, 2).eqNullSafe(F.array(F.lit(_END_ITEM)))
+    return F.slice(items, 2, 2).eqNullSafe(F.array(_end_item(body)))
+
+
+def _end_item(body: str) -> Column:
+    return F.concat(F.lit(f'{{"{_END_FIELD}":'), F.xxhash64(body).cast("string"), F.lit("}"))
 
 
 def _as_list(body: str) -> Column:
-    return F.concat(F.lit("["), body, F.lit(f",{_END_ITEM}]"))
+    return F.concat(F.lit("["), body, F.lit(","), _end_item(body), F.lit("]"))

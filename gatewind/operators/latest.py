@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in the column `rank`. Null is a key too.
 
@@ -18,7 +18,7 @@ def top_per_key(
     return rows.withColumn(rank, position).where(f"{rank} <= {count}")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[Column | str], precedence: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by the SQL expressions in `precedence`, null being lowest."""
     order = [F.expr(term).desc() for term in precedence]
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")

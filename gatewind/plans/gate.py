@@ -24,7 +24,7 @@ def silver_tables(lake: Lakehouse) -> dict[str, DataFrame]:
 def check_layer(lake: Lakehouse, report: str, tables: Sequence[str], clock: datetime | None) -> dict[str, int]:
     """Run the checks of some tables, store the report, and return how many checks each model failed.
 
-    A key lies within one day, so only the days rewritten since the layer last passed are checked again.
+    A key lies within one period, so only the periods rewritten since the layer last passed are checked again.
     """
     models, unchecked, progress = {}, {}, {}
     for table in tables:

@@ -1,10 +1,11 @@
 """Building and refreshing the silver and gold tables of a lakehouse.
 
 Every table records which version of its inputs it has seen. A refresh reads only what came after
-that and rewrites only the days it can affect, and one that has nothing to read does nothing.
+that and rewrites only the periods it can affect, and one that has nothing to read does nothing.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -12,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.bronze.feeds import FLIGHTS, WEATHER
+from gatewind.functions.times import MICROSECOND
 from gatewind.models import gold, silver
 from gatewind.operators.changes import with_change_type
 from gatewind.operators.latest import latest_per_key
 from gatewind.rules import PREDICTION_LEAD
 from gatewind.session import in_parallel
 from gatewind.sources.lakehouse import Lakehouse
-from gatewind.sources.table import NO_DAY, Table, Version
+from gatewind.sources.table import NO_PERIOD, Table, Version
 
 
 class SilverModel(NamedTuple):
@@ -47,6 +49,7 @@ SILVER_MODELS = (FLIGHT_SNAPSHOTS, FLIGHT_LATEST, WEATHER_OBSERVATIONS, WEATHER_
 HISTORIES = (FLIGHT_SNAPSHOTS, WEATHER_OBSERVATIONS)
 
 TRAINING_ROWS = "gold.training_rows"
+LAST_OBSERVATIONS = "state.last_observations"
 KEYLESS_FLIGHTS = "quarantine.keyless_flights"
 
 
@@ -98,19 +101,33 @@ def build_gold(lake: Lakehouse) -> None:
 
 
 def refresh_gold(lake: Lakehouse) -> None:
-    """Recompute the training rows of the days that new snapshots or observations can change, and publish."""
+    """Recompute the training rows of the periods that new snapshots or observations can change, and publish."""
     target, progress = lake.table(TRAINING_ROWS), _history_versions(lake)
     seen = target.version()
     if not seen.covers(progress):
-        days = _stale_gold_days(lake, seen) if seen.number else None
-        observations = lake.read(WEATHER_OBSERVATIONS.table)
-        if days is not None:
-            observations = _weather_for_days(observations, days)
-        rows = gold.training_rows(lake.table(FLIGHT_SNAPSHOTS.table).read(days), observations)
-        target.replace_days(rows, days, progress)
+        periods = _stale_gold_periods(lake, seen) if seen.number else None
+        observations = lake.read(WEATHER_OBSERVATIONS.table) if periods is None else weather_for_periods(lake, periods)
+        rows = gold.training_rows(lake.table(FLIGHT_SNAPSHOTS.table).read(periods), observations)
+        target.replace_periods(rows, periods, progress)
     lake.publish(TRAINING_ROWS)
 
 
+def weather_for_periods(lake: Lakehouse, periods: set[str]) -> DataFrame:
+    """The observations that the flights of some periods can match.
+
+    The history is read only for the periods in which their cutoffs lie. Every earlier one is stood in for by
+    `LAST_OBSERVATIONS`, which holds just its last observation of each airport.
+    """
+    history, summary = lake.table(WEATHER_OBSERVATIONS.table), lake.table(LAST_OBSERVATIONS)
+    summary.follow(history, lambda rows: latest_per_key(rows, ["airport_iata", F.expr(history.period)], ["obs_ts_utc"]))
+    starts = [max(datetime.fromisoformat(period), datetime.min + PREDICTION_LEAD) for period in periods - {NO_PERIOD}]
+    offsets = (-PREDICTION_LEAD, lake.period_length - MICROSECOND - PREDICTION_LEAD)
+    near = {lake.period_of(start + offset) for start in starts for offset in offsets}
+    newest = max(near, default="")
+    earlier = {folder.period for folder in summary.version().folders if folder.period < newest} - near
+    return history.read(near).unionByName(summary.read(earlier))
+
+
 def changes_since(table: Table, earlier: Version, keys: Sequence[str]) -> DataFrame:
     """The current rows of a table with their `change_type` against an earlier version.
 
@@ -133,33 +150,34 @@ def _history_versions(lake: Lakehouse) -> dict[str, int]:
     return {model.table: lake.table(model.table).version().number for model in HISTORIES}
 
 
-def _stale_gold_days(lake: Lakehouse, seen: Version) -> set[str] | None:
-    """The days of gold that silver has changed under; None for all, after a rebuild of silver."""
-    flight_days, weather_days = (
-        lake.table(model.table).version().days_changed_after(seen.progress.get(model.table, 0)) for model in HISTORIES
+def _stale_gold_periods(lake: Lakehouse, seen: Version) -> set[str] | None:
+    """The periods of gold that silver has changed under; None for all, after a rebuild of silver."""
+    flight_periods, weather_periods = (
+        lake.table(model.table).version().periods_changed_after(seen.progress.get(model.table, 0)) for model in HISTORIES
     )
-    if flight_days is None or weather_days is None:
+    if flight_periods is None or weather_periods is None or not all(folder.period for folder in seen.folders):
         return None
-    if not weather_days:
-        return flight_days
-    other_days = [folder for folder in seen.folders if folder.day not in flight_days]
-    later = [folder for folder in other_days if folder.day is None or folder.day >= min(weather_days)]
+    if not weather_periods:
+        return flight_periods
+    other_periods = [folder for folder in seen.folders if folder.period not in flight_periods]
+    later = [folder for folder in other_periods if folder.period >= min(weather_periods)]
     observations, _ = lake.unseen(WEATHER_OBSERVATIONS.table, by=TRAINING_ROWS)
-    return flight_days | _days_reached(lake.table(TRAINING_ROWS).read_folders(seen, later), observations)
+    training_rows = lake.table(TRAINING_ROWS).read_folders(seen, later)
+    return flight_periods | _periods_reached(lake, training_rows, observations)
 
 
-def _days_reached(training_rows: DataFrame, observations: DataFrame) -> set[str]:
-    """The days with a flight for which one of the observations may be the match.
+def _periods_reached(lake: Lakehouse, training_rows: DataFrame, observations: DataFrame) -> set[str]:
+    """The periods with a flight for which one of the observations may be the match.
 
     That takes an observation between the flight's present match and its cutoff. Both sides are reduced
-    to one time span per airport and day before they are compared.
+    to one time span per airport and period before they are compared.
     """
-    changed = observations.groupBy("airport_iata", F.expr("date(obs_ts_utc)")).agg(
+    changed = observations.groupBy("airport_iata", F.expr(lake.table(WEATHER_OBSERVATIONS.table).period)).agg(
         F.expr("min(obs_ts_utc) AS first_obs"), F.expr("max(obs_ts_utc) AS last_obs")
     )
     exposed = (
         silver.keyed(training_rows)
-        .groupBy("departure_airport_iata", F.expr("string(date(sched_dep_ts_utc)) AS day"))
+        .groupBy("departure_airport_iata", F.expr(f"{lake.table(TRAINING_ROWS).period} AS period"))
         .agg(
             F.expr("IF(count(wx_obs_ts_utc) = count(*), min(wx_obs_ts_utc), NULL) AS oldest_match"),
             F.expr("max(cutoff_ts_utc) AS last_cutoff"),
@@ -167,14 +185,4 @@ def _days_reached(training_rows: DataFrame, observations: DataFrame) -> set[str]
     )
     reaches = F.expr("""departure_airport_iata = airport_iata AND first_obs <= last_cutoff
                         AND (oldest_match IS NULL OR last_obs >= oldest_match)""")
-    return {row.day for row in exposed.join(changed, reaches, "left_semi").select("day").distinct().collect()}
-
-
-def _weather_for_days(observations: DataFrame, days: set[str]) -> DataFrame:
-    """The observations that flights of these days can match: those of the span and each airport's last before it."""
-    dates = sorted(days - {NO_DAY})
-    if not dates:
-        return observations.limit(0)
-    is_earlier = F.col("obs_ts_utc") < F.lit(dates[0]).cast("timestamp_ntz") - F.lit(PREDICTION_LEAD)
-    within = observations.where(~is_earlier).where(f"date(obs_ts_utc) <= DATE '{dates[-1]}'")
-    return within.unionByName(latest_per_key(observations.where(is_earlier), ["airport_iata"], ["obs_ts_utc"]))
+    return {row.period for row in exposed.join(changed, reaches, "left_semi").select("period").distinct().collect()}

@@ -16,8 +16,11 @@ from gatewind.plans import gate, layers, runs
 from gatewind.plans.steps import run_steps
 from gatewind.quality.checks import QualityError, run_checks
 from gatewind.quality.monitors import load_stats
+from gatewind.schemas import INPUT_TABLES
 from gatewind.session import in_parallel
-from gatewind.sources.inputs import read_inputs, working_copy
+from gatewind.sources import files
+from gatewind.sources.catalog import publish_model, register_parquet
+from gatewind.sources.inputs import input_paths, read_input, read_inputs, working_copy
 from gatewind.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
@@ -33,17 +36,35 @@ def responses_to_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         return plain_types(gold.training_rows(*(lake.read(model.table) for model in layers.HISTORIES)).limit(0))
 
 
-def layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the bronze, silver and gold tables in the catalog, and size each by reading it under its name."""
-    lake = working_copy(spark, data_dir, "layer_tables")
-    in_parallel(spark, partial(runs.publish_bronze, lake), partial(layers.build_silver, lake))
-    layers.build_gold(lake)
+def layer_tables(spark: SparkSession, data_dir: str, root: str = "", prefix: str | None = None) -> DataFrame:
+    """Publish the bronze, silver and gold tables in the catalog, and size each by reading it under its name.
+
+    All are ordinary Parquet tables named `<prefix><layer>.<table>`, and each layer is built from the names of the
+    one below. Without a root and prefix they get a scratch folder and namespaces named after it, which are logged.
+    """
+    scratch = Lakehouse.scratch(spark, "layer_tables")
+    root, prefix = root or scratch.root, scratch.prefix if prefix is None else prefix
+
+    def named(name: str) -> DataFrame:
+        return spark.table(f"{prefix}{name}")
+
+    def build(model: layers.SilverModel) -> None:
+        publish_model(model.reduce(model.clean(named(model.source))), root, prefix, model.table)
+
+    for feed in FEEDS:
+        if paths := [files.qualified(spark, path) for path in input_paths(spark, data_dir, feed.bronze_input)]:
+            register_parquet(spark, root, prefix, feed.table, INPUT_TABLES[feed.bronze_input], files.any_of(paths))
+        else:
+            publish_model(read_input(spark, data_dir, feed.bronze_input), root, prefix, feed.table)
+    in_parallel(spark, *(partial(build, model) for model in layers.SILVER_MODELS))
+    histories = (named(model.table) for model in layers.HISTORIES)
+    publish_model(gold.training_rows(*histories), root, prefix, layers.TRAINING_ROWS)
 
-    def size(name: str) -> DataFrame:
-        rows = spark.table(lake.catalog_name(name))
+    def size(rows: DataFrame) -> DataFrame:
         return rows.selectExpr(f"{len(rows.columns)} AS column_count", "count(*) AS row_count")
 
-    return labelled("table_name", {name: size(name) for name in lake.table_names() if lake.is_published(name)})
+    names = [*(source.table for source in (*FEEDS, *layers.SILVER_MODELS)), layers.TRAINING_ROWS]
+    return labelled("table_name", {name: size(named(name)) for name in names})
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

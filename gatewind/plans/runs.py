@@ -5,22 +5,26 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gatewind.bronze import loads
 from gatewind.bronze.feeds import FEEDS, FLIGHTS, WEATHER, Feed
+from gatewind.functions.times import time_literal
 from gatewind.landing import jobs as landing
 from gatewind.landing.zone import MANIFEST, LandedFeed, LandingZone
 from gatewind.operators.reshape import concat_batches
 from gatewind.plans import layers
-from gatewind.plans.gate import gate_gold
+from gatewind.plans.gate import GOLD_REPORT, SILVER_REPORT, gate_gold
 from gatewind.plans.steps import Steps, run_steps
 from gatewind.quality.checks import QualityError
 from gatewind.quality.monitors import load_stats
 from gatewind.session import in_parallel
+from gatewind.sources import files
 from gatewind.sources.lakehouse import Lakehouse
-from gatewind.streaming.ingest import watch_stage
+from gatewind.streaming.stage import watch_stage
 
 LOAD_AUDIT = "quality.load_audit"
+RUN_LOG = "quality.run_log"
 
 
 def scheduled_run(
@@ -49,11 +53,46 @@ def scheduled_run(
     return lake.read(layers.TRAINING_ROWS)
 
 
-def stage_steps(lake: Lakehouse, folders: Mapping[Feed, str]) -> Steps:
-    """The steps that load the new Parquet files which another program has put under each feed's folder."""
+def clocked_run(lake: Lakehouse, landed_flights: DataFrame, landed_weather: DataFrame, clock: datetime) -> None:
+    """One run of the schedule: load what had landed by the clock, refresh and check silver, and then gold.
+
+    Rows are stamped with the clock, and freshness is tested against it. Every attempt adds a row to `RUN_LOG`.
+    A failed check then raises a QualityError. After a failed silver check, the last good gold table stays
+    readable under its name, and the next run that passes catches up.
+    """
+    loads.create_bronze(lake)
+
+    def load(feed: Feed, landed: DataFrame) -> int:
+        return loads.load_due_rows(lake, feed, landed, clock).count()
+
+    loaded = in_parallel(lake.spark, partial(load, FLIGHTS, landed_flights), partial(load, WEATHER, landed_weather))
+    layers.refresh_silver(lake, quarantine_keyless=True)
+    failed = gate_gold(lake, clock)
+
+    reports = [SILVER_REPORT, GOLD_REPORT] if "training_rows" in failed else [SILVER_REPORT]
+    failures = concat_batches(map(lake.read, reports)).where("NOT passed")
+    entry = failures.select(
+        time_literal(clock).alias("run_at"),
+        *(F.expr(f"bigint({count}) AS {feed.subject}_loaded") for feed, count in zip(FEEDS, loaded)),
+        F.expr("count(*) AS failed_checks"),
+        F.expr("IF(count(*) = 0, 'succeeded', 'failed') AS outcome"),
+        F.expr("sort_array(collect_list(concat_ws(' ', model, check_name, column_names))) AS failures"),
+    )
+    lake.table(RUN_LOG).append(entry)
+    _require_passed(failed)
+
+
+def stage_steps(
+    lake: Lakehouse, folders: Mapping[Feed, str], clock: datetime | None = None, relative_to: str | None = None
+) -> Steps:
+    """The steps that load the new Parquet files which another program has put under each feed's folder.
+
+    A folder that does not exist yet holds no files. See `watch_stage` for the other arguments.
+    """
 
     def load(feed: Feed) -> None:
-        watch_stage(lake, feed, folders[feed]).awaitTermination()
+        if files.exists(lake.spark, folders[feed]):
+            watch_stage(lake, feed, folders[feed], clock=clock, relative_to=relative_to).awaitTermination()
 
     side_by_side = partial(in_parallel, lake.spark, *(partial(load, feed) for feed in folders))
     return {"create": partial(loads.create_bronze, lake), "load": side_by_side}
@@ -87,9 +126,7 @@ def build_steps(
     """
 
     def gate() -> None:
-        failed = gate_gold(lake, clock or _end_of_history(lake))
-        if models := [model for model, count in failed.items() if count]:
-            raise QualityError(f"checks failed on: {', '.join(models)}")
+        _require_passed(gate_gold(lake, clock or _end_of_history(lake)))
 
     return {**silver_steps(lake, quarantine_keyless, rebuild), "gold": gate}
 
@@ -118,6 +155,11 @@ def backfill(lake: Lakehouse, landed_flights: DataFrame, landed_weather: DataFra
     return lake.read(layers.TRAINING_ROWS)
 
 
+def _require_passed(failed: Mapping[str, int]) -> None:
+    if models := [model for model, count in failed.items() if count]:
+        raise QualityError(f"checks failed on: {', '.join(models)}")
+
+
 def _load_arrivals(zone: LandingZone, landed: LandedFeed, feed: Feed) -> None:
     """Load the files that the manifest has gained since the bronze table last followed it."""
     seen = zone.lake.table(feed.table).version()

@@ -1,40 +1,86 @@
-"""Making a table's rows available to any Spark session under a catalog name."""
+"""Making rows available to any Spark session under a catalog name."""
 
 import hashlib
-from collections.abc import Sequence
+import logging
+import uuid
+from urllib.parse import unquote
 
-from gatewind.schemas import ddl
+from pyspark.sql import DataFrame, SparkSession
+
+from gatewind.schemas import Fields, ddl
 from gatewind.sources import files
 from gatewind.sources.table import Table
 
+log = logging.getLogger(__name__)
+
+
+def create_namespace(spark: SparkSession, name: str, location: str) -> None:
+    """Create a namespace unless it exists."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {location!r}")
+
+
+def publish_model(rows: DataFrame, root: str, prefix: str, name: str) -> DataFrame:
+    """Write a whole model `<layer>.<model>` as the ordinary Parquet table `<prefix><layer>.<model>`, and read it back.
+
+    The rows go to a new folder under `<root>/<layer>/<model>`, so a table of that name keeps its earlier rows
+    until the new ones are complete.
+    """
+    spark = rows.sparkSession
+    location = files.qualified(spark, f"{root}/{name.replace('.', '/')}/{uuid.uuid4().hex[:12]}")
+    rows.write.parquet(location)
+    register_parquet(spark, root, prefix, name, dict(rows.dtypes), location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def register_parquet(spark: SparkSession, root: str, prefix: str, name: str, fields: Fields, location: str) -> None:
+    """Point the external Parquet table `<prefix><name>` at existing files, creating it and its namespace if absent."""
+    layer = name.partition(".")[0]
+    create_namespace(spark, f"{prefix}{layer}", files.qualified(spark, f"{root}/{layer}"))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}{name} ({ddl(fields)}) USING parquet LOCATION {location!r}")
+    spark.sql(f"ALTER TABLE {prefix}{name} SET LOCATION {location!r}")
+    log.info("published %s%s at %s", prefix, name, location)
+
 
 def publish_view(table: Table, name: str) -> None:
-    """Create or replace a view of the table's current rows.
+    """Create or replace a view of the current rows of a table that is loaded or merged piece by piece.
 
-    The table's folders become partitions of an external catalog table, and the view selects the current
-    ones. Readers therefore switch from one version to the next at once, and no file has to be listed.
+    The table's folders are the partitions of an external catalog table. New ones are added while the view
+    still hides them, and replaced ones are dropped once it does. Readers therefore switch from one version to
+    the next at once, and the statements name only the folders that have changed.
     """
-    version, inside = table.existing_version(), f"{table.path}/"
-    own = [folder.path.removeprefix(inside) for folder in version.folders if folder.path.startswith(inside)]
-    shared = [folder.path for folder in version.folders if not folder.path.startswith(inside)]
+    spark, version, inside = table.spark, table.existing_version(), f"{table.path}/"
+    registry = _create_registry(table, name, ddl(version.fields))
+    own = {folder.path.removeprefix(inside): folder for folder in version.folders if folder.path.startswith(inside)}
+    current = {(folder.added_in, relative) for relative, folder in own.items()}
+    registered = {_parse_partition(text) for (text,) in spark.sql(f"SHOW PARTITIONS {registry}").collect()}
+    if added := [f"{_partition(*entry)} LOCATION {inside + entry[1]!r}" for entry in current - registered]:
+        spark.sql(f"ALTER TABLE {registry} ADD {' '.join(added)}")
 
-    registry = _register_folders(table, name, ddl(version.fields), own)
-    sources = [f"{registry} WHERE stored_in IN ({', '.join(map(repr, own)) or 'NULL'})"]
-    sources += [f"parquet.`{path}`" for path in shared]
+    replaced = registered - current
+    hidden = ", ".join(repr(path) for _, path in replaced) or "''"
+    sources = [f"{registry} WHERE added_in <= {version.number} AND stored_in NOT IN ({hidden})"]
+    sources += [f"parquet.`{folder.path}`" for folder in version.folders if not folder.path.startswith(inside)]
     scans = " UNION ALL ".join(f"SELECT {', '.join(version.fields)} FROM {source}" for source in sources)
-    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {scans}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {scans}")
+    if replaced:
+        spark.sql(f"ALTER TABLE {registry} DROP {', '.join(_partition(*entry) for entry in replaced)}")
 
 
-def _register_folders(table: Table, name: str, columns: str, folders: Sequence[str]) -> str:
-    """Add folders to the external table behind a view, and return that table's name."""
+def _create_registry(table: Table, name: str, columns: str) -> str:
     # Named after its place and columns, so that neither ever has to be altered.
     registry = f"{name}_folders_{hashlib.sha256((table.path + columns).encode()).hexdigest()[:8]}"
     location = f"{table.path}/catalog"
     files.make_folder(table.spark, location)
     table.spark.sql(f"""
-        CREATE TABLE IF NOT EXISTS {registry} ({columns}, stored_in string)
-        USING parquet PARTITIONED BY (stored_in) LOCATION {location!r}""")
-    if folders:
-        partitions = (f"PARTITION (stored_in = {folder!r}) LOCATION {f'{table.path}/{folder}'!r}" for folder in folders)
-        table.spark.sql(f"ALTER TABLE {registry} ADD IF NOT EXISTS {' '.join(partitions)}")
+        CREATE TABLE IF NOT EXISTS {registry} ({columns}, added_in int, stored_in string)
+        USING parquet PARTITIONED BY (added_in, stored_in) LOCATION {location!r}""")
     return registry
+
+
+def _partition(added_in: int, stored_in: str) -> str:
+    return f"PARTITION (added_in = {added_in}, stored_in = {stored_in!r})"
+
+
+def _parse_partition(text: str) -> tuple[int, str]:
+    added_in, stored_in = (unquote(part.partition("=")[2]) for part in text.split("/"))
+    return int(added_in), stored_in

@@ -1,8 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop-compatible store."""
 
+import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -28,13 +29,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in store.listStatus(location))
 
 
-def any_of(folder: str, names: Iterable[str]) -> str:
-    """A glob pattern that matches exactly the given paths inside a folder."""
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The files at or under a path that Spark's readers would see. Folders are listed only as they are reached."""
+    store, location = _locate(spark, path)
+    for entry in store.listStatus(location):
+        found = entry.getPath()
+        if not found.getName().startswith(("_", ".")):
+            yield from data_files(spark, found.toString()) if entry.isDirectory() else [found.toString()]
+
+
+def any_of(paths: Sequence[str], always_glob: bool = False) -> str:
+    """A pattern that matches exactly the given paths, which lie on one file system.
+
+    A single path stands for itself, unless `always_glob` is set: a stream takes a file only as a glob.
+    """
 
     def literal(text: str) -> str:
         return re.sub(r"([\\*?\[\]{},])", r"\\\1", text)
 
-    return f"{literal(folder)}/{{{','.join(map(literal, names))}}}"
+    if len(paths) == 1 and not always_glob:
+        return literal(paths[0])
+    folder = posixpath.commonprefix(list(paths)).rpartition("/")[0] + "/"
+    choices = [literal(path.removeprefix(folder)) for path in paths]
+    # Hadoop expands choices that span folders in a step of its own, which uses up one level of escapes.
+    if any("/" in choice for choice in choices):
+        choices = list(map(literal, choices))
+    return f"{literal(folder)}{{{','.join(choices)}}}"
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -1,11 +1,15 @@
 """The layers of one deployment: where their tables lie and the names they are published under."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatewind.functions.times import DAY, HOUR
 from gatewind.sources import files
-from gatewind.sources.catalog import publish_view
+from gatewind.sources.catalog import create_namespace, publish_view
 from gatewind.sources.scratch import scratch_path
 from gatewind.sources.table import Progress, Table
 
@@ -13,20 +17,33 @@ from gatewind.sources.table import Progress, Table
 LAYERS = ("landing", "bronze", "quarantine", "silver", "quality", "gold", "state", "live", "ml")
 
 # All null-key rows count as one flight whatever their schedule, so they share one folder.
-_FLIGHT_DAY = "IF(flight_key IS NULL, NULL, CAST(sched_dep_ts_utc AS date))"
-
-# The tables that are updated in place, each with the date by which it is split into folders.
-TABLE_DAYS: Mapping[str, str] = {
-    "silver.flight_snapshots": _FLIGHT_DAY,
-    "silver.flight_latest": _FLIGHT_DAY,
-    "silver.weather_observations": "CAST(obs_ts_utc AS date)",
-    "gold.training_rows": _FLIGHT_DAY,
-    "state.status_snapshots": _FLIGHT_DAY,
-    "state.punctuality_flights": _FLIGHT_DAY,
-    "live.status_changes": _FLIGHT_DAY,
-    "live.disruption_alerts": "sched_date",
-    "live.airport_punctuality": "CAST(sched_hour AS date)",
-    "live.weather_windows": "CAST(window_start AS date)",
+_FLIGHT_TIME = "IF(flight_key IS NULL, NULL, sched_dep_ts_utc)"
+
+# A period is named by this much of its start in ISO form.
+_NAME_LENGTH = {DAY: len("2026-03-08"), HOUR: len("2026-03-08T15")}
+
+
+class Layout(NamedTuple):
+    """How a table that is updated in place is split into folders, and the key by which it is merged."""
+
+    time: str
+    keys: Sequence[str] = ()
+
+
+LAYOUTS: Mapping[str, Layout] = {
+    "silver.flight_snapshots": Layout(_FLIGHT_TIME, ["flight_key", "loaded_at_ts_utc"]),
+    "silver.flight_latest": Layout(_FLIGHT_TIME, ["flight_key"]),
+    "silver.weather_observations": Layout("obs_ts_utc", ["airport_iata", "obs_ts_utc"]),
+    "gold.training_rows": Layout(_FLIGHT_TIME),
+    "state.last_observations": Layout("obs_ts_utc"),
+    "state.status_snapshots": Layout(_FLIGHT_TIME, ["flight_key", "loaded_at_ts_utc"]),
+    "state.punctuality_flights": Layout(_FLIGHT_TIME, ["flight_key"]),
+    "state.airport_mentions": Layout("polled_at", ["response_id"]),
+    "state.airport_totals": Layout("first_seen"),
+    "live.status_changes": Layout(_FLIGHT_TIME),
+    "live.disruption_alerts": Layout("sched_dep_ts_utc", ["flight_key", "alert_type"]),
+    "live.airport_punctuality": Layout("sched_hour"),
+    "live.weather_windows": Layout("window_start", ["airport_iata", "window_start"]),
 }
 
 
@@ -47,9 +64,30 @@ class Lakehouse:
         root = scratch_path(spark, label)
         return cls(spark, root, prefix=f"{root.rpartition('/')[2]}_")
 
+    @cached_property
+    def period_length(self) -> timedelta:
+        """How much time one folder of a table in `LAYOUTS` spans, which is the least that an update rewrites."""
+        return HOUR if files.exists(self.spark, f"{self.root}/_hourly") else DAY
+
+    def split_by_hour(self) -> None:
+        """Keep this lakehouse in hourly instead of daily folders, for good. It must not hold such folders yet."""
+        if self.period_length != HOUR:
+            if any(self.table(name).exists() for name in LAYOUTS):
+                raise ValueError(f"{self.root} already holds tables in daily folders")
+            files.create_text(self.spark, f"{self.root}/_hourly", "")
+            self.period_length = HOUR
+
+    def period_of(self, moment: datetime) -> str:
+        """The name of the period that holds a time."""
+        return moment.isoformat()[: _NAME_LENGTH[self.period_length]]
+
     def table(self, name: str) -> Table:
         """The table of that name, whether or not it exists yet."""
-        return Table(self.spark, f"{self.root}/{name.replace('.', '/')}", TABLE_DAYS.get(name))
+        path = f"{self.root}/{name.replace('.', '/')}"
+        if name not in LAYOUTS:
+            return Table(self.spark, path)
+        time, keys = LAYOUTS[name]
+        return Table(self.spark, path, f"replace(left(string({time}), {_NAME_LENGTH[self.period_length]}), ' ', 'T')", keys)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -79,8 +117,7 @@ class Lakehouse:
     def publish(self, name: str) -> None:
         """Point the catalog name of a table at its current rows, creating the namespace if absent."""
         layer = name.partition(".")[0]
-        location = f"{self.root}/{layer}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.catalog_name(layer)} LOCATION {location!r}")
+        create_namespace(self.spark, self.catalog_name(layer), f"{self.root}/{layer}")
         publish_view(self.table(name), self.catalog_name(name))
 
     def is_published(self, name: str) -> bool:

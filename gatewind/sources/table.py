@@ -18,22 +18,23 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewind.operators.hints import fenced
+from gatewind.operators.hints import fenced, sized
 from gatewind.schemas import Fields, ddl
 from gatewind.sources import files
+from gatewind.sources.scratch import materialize
 
 # The position reached in each input: a stream's batch number or another table's version.
 Progress = Mapping[str, int]
 
-# The day of rows for which a table's day expression is null. It sorts after every date.
-NO_DAY = "none"
+# The period of rows for which a table's period expression is null. It sorts after every date.
+NO_PERIOD = "none"
 
 
 class Folder(NamedTuple):
-    """Parquet files that belong to a table. Without a `day` they may hold rows of any day."""
+    """Parquet files that belong to a table. `period` is None where the table is not split by time."""
 
     path: str
-    day: str | None
+    period: str | None
     added_in: int
 
 
@@ -45,6 +46,7 @@ class Version:
     fields: Fields = field(default_factory=dict)
     folders: tuple[Folder, ...] = ()
     progress: Progress = field(default_factory=dict)
+    rebuilt_in: int = 0
 
     def covers(self, progress: Progress | None) -> bool:
         """Whether this state already includes the inputs up to the given positions."""
@@ -54,10 +56,10 @@ class Version:
         """The folders that were written after an earlier version."""
         return [folder for folder in self.folders if folder.added_in > number]
 
-    def days_changed_after(self, number: int) -> set[str] | None:
-        """The days that were written after an earlier version, or None if any day may have been."""
-        days = {folder.day for folder in self.added_after(number)}
-        return None if None in days else days
+    def periods_changed_after(self, number: int) -> set[str] | None:
+        """The periods that were written after an earlier version, or None if any period may have been."""
+        periods = {folder.period for folder in self.added_after(number)}
+        return None if None in periods or self.rebuilt_in > number else periods
 
 
 def no_rows(spark: SparkSession, fields: Fields) -> DataFrame:
@@ -69,14 +71,15 @@ def no_rows(spark: SparkSession, fields: Fields) -> DataFrame:
 class Table:
     """A table under `path`.
 
-    `day` is a SQL expression for a date that the table's key determines. Such a table is kept in one
-    folder per day, and an update rewrites only the days that it touches.
+    `period` is a SQL expression for a date or hour that the table's `keys` determine. Such a table is kept in one
+    folder per period, and an update rewrites only the periods that it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, day: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, period: str | None = None, keys: Sequence[str] = ()):
         self.spark = spark
         self.path = path
-        self._day = f"coalesce(CAST({day} AS string), '{NO_DAY}')" if day else None
+        self.period = f"coalesce(CAST({period} AS string), '{NO_PERIOD}')" if period else None
+        self._keys = keys
 
     def version(self) -> Version:
         """The newest committed state."""
@@ -96,9 +99,9 @@ class Table:
         """Whether any write has been committed."""
         return self.version().number > 0
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some days. Later writes do not affect the returned DataFrame."""
-        return self._read_days(self.existing_version(), days)
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some periods. Later writes do not affect the returned DataFrame."""
+        return self._read_periods(self.existing_version(), periods)
 
     def read_folders(self, version: Version, folders: Iterable[Folder]) -> DataFrame:
         """The rows in some folders of a version."""
@@ -107,14 +110,10 @@ class Table:
         return no_rows(self.spark, version.fields)
 
     def added_after(self, number: int) -> DataFrame:
-        """The rows of the folders written after a version: new rows, or all rows of rewritten days."""
+        """The rows of the folders written after a version: new rows, or all rows of rewritten periods."""
         version = self.existing_version()
         return self.read_folders(version, version.added_after(number))
 
-    def days_of(self, rows: DataFrame) -> set[str]:
-        """The days of this table on which the rows fall. The calendar bounds their number."""
-        return {day for (day,) in rows.selectExpr(self._day).distinct().collect()}
-
     def start_from(self, paths: Iterable[str], fields: Fields) -> None:
         """Create the table with the rows of existing Parquet files or folders, or empty for none.
 
@@ -145,77 +144,74 @@ class Table:
             self._commit(base, dict(rows.dtypes), [*base.folders, *folders], None)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Replace all rows. They are written as they come, without a shuffle into day folders."""
-        base = self.version()
-        self._commit(base, dict(rows.dtypes), self._write(base, rows), progress)
+        """Replace all rows."""
+        self.replace_periods(rows, None, progress)
 
-    def replace_days(self, rows: DataFrame, days: Collection[str] | None, progress: Progress | None = None) -> None:
-        """Replace the rows of some days, or of all days for None, with `rows`."""
-        self._replace_days(self.version(), rows, days, progress)
+    def replace_periods(self, rows: DataFrame, periods: Collection[str] | None, progress: Progress | None = None) -> None:
+        """Replace the rows of some periods, or of all periods for None, with `rows`."""
+        self._replace_periods(self.version(), rows, periods, progress)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Progress | None = None
     ) -> None:
         """Upsert changes, unless the table already covers `progress`.
 
-        `combine` gets the stored rows of the touched days together with the changes, and returns one
-        row per key.
+        `combine` gets the changes together with the stored rows of their keys, and returns one row per key.
+        The other rows of the touched periods are only copied. Without declared keys it gets them all.
         """
         base = self.version()
         if base.covers(progress):
             return
-        days = self.days_of(changes) if self._day and base.number else None
-        merged = combine(self._read_days(base, days).unionByName(changes) if base.number else changes)
-        self._replace_days(base, merged, days, progress)
+        if not (base.number and self.period and all(folder.period for folder in base.folders)):
+            merged = combine(self._read_periods(base, None).unionByName(changes) if base.number else changes)
+            self._replace_periods(base, merged, None, progress)
+            return
+        changes = materialize(changes, "changes")
+        rows_per_period = dict(changes.groupBy(F.expr(self.period)).count().collect())
+        stored = self._read_periods(base, rows_per_period)
+        touched, untouched = self._split(stored, changes, sum(rows_per_period.values()))
+        self._replace_periods(base, combine(touched.unionByName(changes)).unionByName(untouched), rows_per_period, progress)
 
     def follow(self, source: "Table", derive: Callable[[DataFrame], DataFrame]) -> None:
-        """Derive anew the days that changed in another table, whose days must be the same as this one's."""
+        """Derive anew the periods that changed in another table, whose periods must be the same as this one's."""
         name, upstream, seen = source.path.rpartition("/")[2], source.version(), self.version()
         if not seen.covers({name: upstream.number}):
-            days = upstream.days_changed_after(seen.progress.get(name, 0))
-            self.replace_days(derive(source.read(days)), days, {name: upstream.number})
+            periods = upstream.periods_changed_after(seen.progress.get(name, 0))
+            self.replace_periods(derive(source.read(periods)), periods, {name: upstream.number})
 
     def advance(self, progress: Progress) -> None:
         """Record that inputs have been dealt with, without changing a row."""
         base = self.version()
         self._commit(base, base.fields, base.folders, progress)
 
-    def _on_days(self, days: Collection[str]) -> str:
-        return f"({self._day} IN ({', '.join(map(repr, sorted(days)))}))" if days else "false"
+    def _split(self, stored: DataFrame, changes: DataFrame, change_count: int) -> tuple[DataFrame, DataFrame]:
+        """The stored rows whose key is among the changes, and the others."""
+        if not self._keys:
+            return stored, stored.limit(0)
+        changed = sized(changes.selectExpr(*(f"{key} AS _{key}" for key in self._keys)).distinct(), change_count)
+        same_key = F.expr(" AND ".join(f"{key} <=> _{key}" for key in self._keys))
+        return stored.join(changed, same_key, "left_semi"), stored.join(changed, same_key, "left_anti")
 
-    def _read_days(self, version: Version, days: Collection[str] | None) -> DataFrame:
-        if days is None:
-            return self.read_folders(version, version.folders)
-        folders = [folder for folder in version.folders if folder.day is None or folder.day in days]
-        rows = self.read_folders(version, folders)
-        return rows if all(folder.day for folder in folders) else rows.where(self._on_days(days))
+    def _read_periods(self, version: Version, periods: Collection[str] | None) -> DataFrame:
+        return self.read_folders(version, [folder for folder in version.folders if periods is None or folder.period in periods])
 
-    def _replace_days(
-        self, base: Version, rows: DataFrame, days: Collection[str] | None, progress: Progress | None
+    def _replace_periods(
+        self, base: Version, rows: DataFrame, periods: Collection[str] | None, progress: Progress | None
     ) -> None:
-        kept = []
-        if days is not None:
-            kept = [folder for folder in base.folders if folder.day and folder.day not in days]
-            if unsorted := [folder for folder in base.folders if folder.day is None]:
-                rows = rows.unionByName(self.read_folders(base, unsorted).where(f"NOT {self._on_days(days)}"))
-        written = self._write_by_day(base, rows) if self._day else self._write(base, rows)
-        self._commit(base, dict(rows.dtypes), [*kept, *written], progress)
-
-    def _new_folder(self, base: Version) -> str:
-        return f"{self.path}/v{base.number + 1}-{uuid.uuid4().hex[:8]}"
+        kept = [] if periods is None else [folder for folder in base.folders if folder.period not in periods]
+        written = self._write(base, rows)
+        self._commit(base, dict(rows.dtypes), [*kept, *written], progress, is_rebuild=periods is None and base.number > 0)
 
     def _write(self, base: Version, rows: DataFrame) -> list[Folder]:
-        target = self._new_folder(base)
-        rows.write.parquet(target)
-        return [Folder(target, None, base.number + 1)]
-
-    def _write_by_day(self, base: Version, rows: DataFrame) -> list[Folder]:
-        # Rebalancing gives small days one file each and splits a heavy day over many tasks.
-        target = self._new_folder(base)
-        dated = rows.withColumn("day", F.expr(self._day)).hint("rebalance", "day")
-        dated.write.partitionBy("day").parquet(target)
-        names = [name for name in files.list_names(self.spark, target) if name.startswith("day=")]
-        return [Folder(f"{target}/{name}", name.removeprefix("day="), base.number + 1) for name in names]
+        target = f"{self.path}/v{base.number + 1}-{uuid.uuid4().hex[:8]}"
+        if not self.period:
+            rows.write.parquet(target)
+            return [Folder(target, None, base.number + 1)]
+        # Rebalancing gives small periods one file each and splits a heavy period over many tasks.
+        dated = rows.withColumn("period", F.expr(self.period)).hint("rebalance", "period")
+        dated.write.partitionBy("period").parquet(target)
+        names = [name for name in files.list_names(self.spark, target) if name.startswith("period=")]
+        return [Folder(f"{target}/{name}", name.removeprefix("period="), base.number + 1) for name in names]
 
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/_commits/{number:010}.json"
@@ -231,6 +227,9 @@ class Table:
             free *= 2
         return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
 
-    def _commit(self, base: Version, fields: Fields, folders: Iterable[Folder], progress: Progress | None) -> None:
-        version = Version(base.number + 1, dict(fields), tuple(folders), {**base.progress, **(progress or {})})
+    def _commit(
+        self, base: Version, fields: Fields, folders: Iterable[Folder], progress: Progress | None, is_rebuild: bool = False
+    ) -> None:
+        number, progress = base.number + 1, {**base.progress, **(progress or {})}
+        version = Version(number, dict(fields), tuple(folders), progress, number if is_rebuild else base.rebuilt_in)
         files.create_text(self.spark, self._commit_path(version.number), json.dumps(asdict(version)))

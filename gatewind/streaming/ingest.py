@@ -1,36 +1,21 @@
 """Streaming jobs at the edge of the lakehouse: loading landed files and tracking airports in use."""
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from gatewind.bronze.feeds import FLIGHTS, WEATHER, Feed
-from gatewind.bronze.loads import load_drifting_files, without_files
+from gatewind.bronze.loads import without_files
 from gatewind.landing.airports import listed_only, mentions
-from gatewind.landing.responses import departure_rows, misshapen_boards
-from gatewind.landing.stage import scan_stage
+from gatewind.landing.responses import decode_boards, departure_rows, misshapen
 from gatewind.operators.reshape import concat_batches
 from gatewind.session import in_parallel
 from gatewind.sources.inputs import read_input
 from gatewind.sources.lakehouse import Lakehouse
+from gatewind.sources.scratch import materialize
 from gatewind.sources.table import Progress
-from gatewind.streaming.runner import StreamInput, StreamJob, arriving_files, for_each_batch
-
-
-def watch_stage(lake: Lakehouse, feed: Feed, folder: str, every: timedelta | None = None) -> StreamingQuery:
-    """Load a feed's Parquet files as they appear under a folder, whatever their columns and types.
-
-    The checkpoint remembers the files that were seen, so each is opened once however long it stays there.
-    """
-
-    def load(batch: DataFrame, _: int) -> None:
-        load_drifting_files(lake, feed, batch)
-
-    stream = scan_stage(arriving_files(lake.spark), folder, feed.name)
-    return for_each_batch(stream, lake, f"stage_{feed.subject}", load, every)
+from gatewind.streaming.runner import StreamInput, StreamJob
 
 
 def file_outcomes(lake: Lakehouse, feed: Feed) -> DataFrame:
@@ -84,28 +69,30 @@ def _load(feed: Feed, lake: Lakehouse, progress: Progress, landed: DataFrame) ->
 
 
 def _track_airports(lake: Lakehouse, progress: Progress, responses: DataFrame) -> None:
-    """Keep every airport of the lakehouse's dimension with when responses mentioned it, and how many did."""
-    airports = read_input(lake.spark, lake.root, "airports")
-
-    def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("airport_code").agg(
-            F.expr("min(first_seen) AS first_seen"),
-            F.expr("max(last_seen) AS last_seen"),
-            F.expr("sum(responses) AS responses"),
-        )
-
-    def with_coordinates(rows: DataFrame) -> DataFrame:
-        listed = listed_only(totals(rows), airports)
-        return listed.select("airport_code", "lat", "lon", "first_seen", "last_seen", "responses")
-
-    mentioned = mentions(departure_rows(responses), ["response_id", "polled_at"]).drop("is_origin").distinct()
-    seen = mentioned.selectExpr("airport_code", "polled_at AS first_seen", "polled_at AS last_seen", "1L AS responses")
+    """Keep every airport of the lakehouse's dimension with when responses mentioned it, and how many did.
+
+    Mentions are stored by poll time, so that a response which is delivered again counts once. The periods that a
+    batch touches are summed anew, and the list is the sum of those sums.
+    """
+    state, subtotals = lake.table("state.airport_mentions"), lake.table("state.airport_totals")
+    boards = materialize(decode_boards(responses), "boards")
+    mentioned = mentions(departure_rows(boards), ["response_id", "polled_at"]).drop("is_origin").distinct()
     in_parallel(
         lake.spark,
-        partial(lake.table("live.airports_in_use").merge, with_coordinates(seen), with_coordinates, progress),
-        partial(lake.table("quarantine.streamed_responses").append, misshapen_boards(responses), progress),
+        partial(state.merge, mentioned, lambda rows: rows.distinct(), progress),
+        partial(lake.table("quarantine.streamed_responses").append, misshapen(boards), progress),
     )
 
+    def per_period(rows: DataFrame) -> DataFrame:
+        seen = ["min(polled_at) AS first_seen", "max(polled_at) AS last_seen", "count(*) AS responses"]
+        return rows.groupBy("airport_code", F.expr(f"{state.period} AS period")).agg(*map(F.expr, seen)).drop("period")
+
+    subtotals.follow(state, per_period)
+    sums = ["min(first_seen) AS first_seen", "max(last_seen) AS last_seen", "sum(responses) AS responses"]
+    totals = subtotals.read().groupBy("airport_code").agg(*map(F.expr, sums))
+    listed = listed_only(totals, read_input(lake.spark, lake.root, "airports"))
+    lake.save("live.airports_in_use", listed.select("airport_code", "lat", "lon", *totals.columns[1:]))
+
 
 LOAD_FLIGHTS = StreamJob("load_flights", [StreamInput(FLIGHTS.landed_input, "landed_at")], partial(_load, FLIGHTS))
 LOAD_WEATHER = StreamJob("load_weather", [StreamInput(WEATHER.landed_input, "landed_at")], partial(_load, WEATHER))

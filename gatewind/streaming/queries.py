@@ -54,7 +54,7 @@ def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_disruption_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert when a flight is first reported delayed, and one when first reported cancelled."""
-    return _replayed(spark, data_dir, tables.DISRUPTION_ALERTS).read("live.disruption_alerts").drop("sched_date")
+    return _replayed(spark, data_dir, tables.DISRUPTION_ALERTS).read("live.disruption_alerts").drop("sched_dep_ts_utc")
 
 
 def stream_airport_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:

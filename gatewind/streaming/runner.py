@@ -9,6 +9,7 @@ import math
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,8 @@ from gatewind.sources.inputs import input_paths, read_input
 from gatewind.sources.lakehouse import Lakehouse
 from gatewind.sources.scratch import scratch_path
 
-# A backlog is worked off in batches of this many files, so that a failure repeats only one of them.
-FILES_PER_BATCH = 10_000
+# A backlog is worked off in batches of this many bytes, or of one larger file, so that a failure repeats only one.
+BYTES_PER_BATCH = 256 << 30
 
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
@@ -59,19 +60,24 @@ class StreamJob(NamedTuple):
     apply: Callable[..., None]
 
 
-def arriving_files(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+def arriving_files(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
     """A reader that takes every file under a folder once, however deep it lies and however old it is."""
-    options = {"recursiveFileLookup": True, "maxFileAge": _ANY_FILE_AGE, "maxFilesPerTrigger": files_per_batch}
+    options = {"recursiveFileLookup": True, "maxFileAge": _ANY_FILE_AGE, "maxBytesPerTrigger": bytes_per_batch}
     return spark.readStream.options(**options)
 
 
+def checkpoint_folder(lake: Lakehouse, name: str) -> str:
+    """Where the stream of that name keeps its progress."""
+    return f"{lake.root}/_checkpoints/{name}"
+
+
 def for_each_batch(
     stream: DataFrame, lake: Lakehouse, name: str, apply: Callable[[DataFrame, int], None], every: timedelta | None
 ) -> StreamingQuery:
     """Start or resume the stream of that name. It polls `every` so often, or takes what has arrived and ends."""
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{lake.root}/_checkpoints/{name}").start()
+    return writer.option("checkpointLocation", checkpoint_folder(lake, name)).start()
 
 
 def start(
@@ -79,7 +85,7 @@ def start(
     lake: Lakehouse,
     folders: Sequence[str],
     every: timedelta | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> StreamingQuery:
     """Start or resume a job on one folder per input.
 
@@ -89,7 +95,7 @@ def start(
         raise ValueError(f"{job.name} takes one folder each for: {', '.join(source.table for source in job.inputs)}")
 
     def watch(source: StreamInput, folder: str) -> DataFrame:
-        rows = arriving_files(lake.spark, files_per_batch).schema(ddl(source.fields)).parquet(folder)
+        rows = arriving_files(lake.spark, bytes_per_batch).schema(ddl(source.fields)).parquet(folder)
         return rows.selectExpr(f"struct(*) AS {source.table}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -106,24 +112,24 @@ def replay(job: StreamJob, lake: Lakehouse, data_dir: str) -> None:
     The job first runs on one file of each table and stops, so that a fault shows before the bulk is
     read. It then resumes from its checkpoint with all the others.
     """
-    spark = lake.spark
-    folders = in_parallel(spark, *(partial(_as_several_files, spark, data_dir, source) for source in job.inputs))
-    first_files = [files.any_of(folder, _visible_names(spark, folder)[:1]) for folder in folders]
-    start(job, lake, first_files).awaitTermination()
-    start(job, lake, folders).awaitTermination()
-
-
-def _as_several_files(spark: SparkSession, data_dir: str, source: StreamInput) -> str:
-    """A table that is a flat folder of files is streamed where it lies; any other is copied in arrival order."""
-    paths = input_paths(spark, data_dir, source.table)
-    names = _visible_names(spark, paths[0]) if len(paths) == 1 else []
-    if len(names) > 1 and all(name.endswith(".parquet") for name in names):
-        return paths[0]
+    inputs = in_parallel(lake.spark, *(partial(_locate_input, lake.spark, data_dir, source) for source in job.inputs))
+    for patterns in zip(*inputs):
+        start(job, lake, patterns).awaitTermination()
+
+
+def _locate_input(spark: SparkSession, data_dir: str, source: StreamInput) -> tuple[str, str]:
+    """Patterns for the first file of a table and for all of it. Any layout of folders is streamed where it lies."""
+    paths = [files.qualified(spark, path) for path in input_paths(spark, data_dir, source.table)]
+    first_files = list(islice((file for path in paths for file in files.data_files(spark, path)), 2))
+    if len(first_files) < 2:
+        paths = [_halved(spark, data_dir, source)]
+        first_files = sorted(files.data_files(spark, *paths))
+    return files.any_of(first_files[:1], always_glob=True), files.any_of(paths, always_glob=True)
+
+
+def _halved(spark: SparkSession, data_dir: str, source: StreamInput) -> str:
+    """A table that is one single file has no point at which to stop, so it is copied into two, in arrival order."""
     rows, copy = read_input(spark, data_dir, source.table), scratch_path(spark, source.table)
     in_order = rows.sortWithinPartitions(source.arrival_time).selectExpr(*source.fields)
     in_order.write.option("maxRecordsPerFile", math.ceil(rows.count() / 2)).parquet(copy)
     return copy
-
-
-def _visible_names(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in files.list_names(spark, folder) if not name.startswith(("_", "."))]

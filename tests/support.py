@@ -19,6 +19,8 @@ from gatewind.sources.lakehouse import Lakehouse
 
 def shared_tables(scale: str) -> str:
     """The folder of the shared test tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -65,11 +67,9 @@ def local_path(uri: str) -> Path:
 def run_sql(sql: str, data_dir: str, columns: Sequence[str] | None = None) -> list[tuple]:
     """The rows that DuckDB gives over the input tables of a folder, after checking the column names."""
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = database.sql(sql)
         assert columns is None or result.columns == list(columns), f"{result.columns} != {columns}"
         return result.fetchall()

@@ -80,7 +80,7 @@ def test_every_element_keeps_its_sound_fields(boards):
     stored, documents = boards
     paths = ["number", "status", "airline.iata", "aircraft.reg", "movement.airport.iata", "movement.scheduledTime.utc"]
     columns = [path.replace(".", "__") for path in paths]
-    rows = values(responses.departure_rows(stored), "response_id", "position", *columns)
+    rows = values(responses.departure_rows(responses.decode_boards(stored)), "response_id", "position", *columns)
     elements = [element for document in documents if verdict(document) == "ok" for element in document["departures"]]
     for row, element in zip(rows, elements, strict=True):
         for path, decoded in zip(paths, row[2:]):
@@ -91,7 +91,7 @@ def test_every_element_keeps_its_sound_fields(boards):
 def test_every_weather_object_keeps_its_sound_fields(spark):
     bodies = damaged_bodies(REPORT)
     stored = table(spark, "weather_responses", [weather_response(number, body) for number, body in enumerate(bodies)])
-    rows = responses.weather_rows(stored).orderBy("response_id").collect()
+    rows = responses.weather_rows(responses.decode_weather(stored)).orderBy("response_id").collect()
     reports = [report for report in map(parsed, bodies) if isinstance(report, dict)]
     for row, report in zip(rows, reports, strict=True):
         for decoded, path in [(row.temp_c, ("main", "temp")), (row.wind_speed, ("wind", "speed"))]:

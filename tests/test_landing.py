@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gatewind.landing import airports, jobs, responses
 from gatewind.landing.zone import MANIFEST, LandingZone
@@ -16,6 +17,8 @@ def test_every_board_gets_the_first_verdict_that_applies(spark):
         '{"departures": [{}]': ("unreadable", None),
         '{"departures": [{}]} x': ("unreadable", None),
         '{"departures": [{}]}, {}': ("unreadable", None),
+        '{"departures":[{"number":"X"}]},{"__end_of_body":true}]} junk': ("unreadable", None),
+        '{"departures":[{"number":"X"}]},{"__end_of_body":0}]} junk': ("unreadable", None),
         "{'departures': []}": ("unreadable", None),
         '[{"departures": [{}]}]': ("not_object", None),
         "null": ("not_object", None),
@@ -35,8 +38,8 @@ def test_every_board_gets_the_first_verdict_that_applies(spark):
     }
     stored = table(spark, "departure_responses", [board(number, body) for number, body in enumerate(cases)])
     shapes = responses.board_shapes(stored).collect()
-    assert {row.body: (row.verdict, row.element_count) for row in shapes} == cases
-    assert responses.departure_rows(stored).count() == 2
+    assert {list(cases)[row.response_id]: (row.verdict, row.element_count) for row in shapes} == cases
+    assert responses.departure_rows(responses.decode_boards(stored)).count() == 2
 
 
 def test_wrongly_typed_fields_spoil_nothing_else(spark):
@@ -45,7 +48,7 @@ def test_wrongly_typed_fields_spoil_nothing_else(spark):
         board_entry(2, movement={"quality": "x", "airport": [{"iata": "DEN"}], "terminal": 4}, airline={"iata": "XA"}),
         board_entry("XA 3", movement={"quality": ["Basic", "Live"], "runwayTime": ""}),
     ]
-    rows = responses.departure_rows(table(spark, "departure_responses", [board(1, elements)]))
+    rows = responses.departure_rows(responses.decode_boards(table(spark, "departure_responses", [board(1, elements)])))
     columns = ("number", "callsign", "movement__airport__iata", "movement__terminal", "airline__iata")
     assert values(rows, *columns, "movement__quality") == [
         (" xa 1", "XAA1", "DEN", None, None, None),
@@ -59,15 +62,44 @@ def test_missing_weather_parts_give_nulls_only_there(spark):
         {"main": {"temp": "3.5", "pressure": 1013}, "weather": [{"main": "Rain"}, {"main": "Fog"}]},
         {"main": {"temp": "warm", "pressure": 990.5}, "weather": []},
         {"main": None, "weather": {"main": "Fog"}},
+        {"weather": ['{"main": "Rain"}']},
+        {"weather": [{"main": 'Light "rain"'}, 7]},
     ]
     stored = table(spark, "weather_responses", [weather_response(number, body) for number, body in enumerate(bodies)])
-    assert values(responses.weather_rows(stored), "response_id", "temp_c", "pressure", "weather_main", "city_id") == [
+    rows = responses.weather_rows(responses.decode_weather(stored))
+    assert values(rows, "response_id", "temp_c", "pressure", "weather_main", "city_id") == [
         (0, 3.5, 1013, "Rain", 7),
         (1, None, 990.5, None, 7),
         (2, None, None, None, 7),
+        (3, None, None, None, 7),
+        (4, None, None, 'Light "rain"', 7),
     ]
 
 
+def test_a_whole_number_in_a_text_field_keeps_its_digits_and_a_fraction_its_value(spark):
+    written = ["4", "123456789012345678901234", "1.50", "1e3"]
+    bodies = [board(n, '{"departures": [{"number": ' + text + "}]}") for n, text in enumerate(written)]
+    rows = responses.departure_rows(responses.decode_boards(table(spark, "departure_responses", bodies)))
+    assert [number for _, number in values(rows, "response_id", "number")] == [*written[:2], "1.5", "1000.0"]
+
+
+def test_a_run_reads_each_body_once(spark, lake):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counting(body):
+        reads.add(1)
+        return body
+
+    stored = {
+        "departure_responses": [board(1, [board_entry()]), board(2, "{")],
+        "weather_responses": [weather_response(1, {}), weather_response(2, "[]")],
+    }
+    inputs = [table(spark, name, rows).withColumn("body", counting("body")) for name, rows in stored.items()]
+    assert jobs.poll_and_land(LandingZone(lake), *inputs, table(spark, "airports", AIRPORTS)).count() == 3
+    assert reads.value == 4
+
+
 def test_weather_targets_need_coordinates_but_not_a_code(spark):
     places = [{"airport_code": code, "lat": 1.0, "lon": 1.0} for code in (None, " ", " bos")] + AIRPORTS[-1:]
     assert values(responses.weather_targets(table(spark, "airports", places)), "airport_code") == [None, " bos"]

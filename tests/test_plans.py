@@ -82,7 +82,7 @@ def test_a_fault_stays_reported_until_its_day_is_repaired(spark, lake):
         schema = "flight_key string, sched_dep_ts_utc timestamp_ntz, cutoff_ts_utc timestamp_ntz, is_delayed_15 int"
         rows = frame(spark, schema, [(key, at("15:00", day), at("12:00", day), 0) for key in keys])
         target = lake.table(layers.TRAINING_ROWS)
-        target.replace_days(rows, target.days_of(rows))
+        target.replace_periods(rows, {lake.period_of(at("15:00", day))})
         return gate.check_layer(lake, gate.GOLD_REPORT, [layers.TRAINING_ROWS], None)["training_rows"]
 
     writes = [(0, ["a"]), (1, ["b", "b"]), (2, ["c"]), (1, ["b"])]
@@ -101,7 +101,7 @@ def test_a_refresh_equals_a_rebuild_but_rewrites_only_the_days_that_can_change(l
         snapshots = silver.flight_snapshots(silver.clean_flights(lake.read("bronze.flights")))
         observations = silver.weather_observations(silver.clean_weather(lake.read("bronze.weather")))
         assert_same_rows(target.read(), gold.training_rows(snapshots, observations))
-        return {day[-2:] for day in target.version().days_changed_after(before)}
+        return {day[-2:] for day in target.version().periods_changed_after(before)}
 
     # The cutoff of a flight at 01:00 lies on the day before.
     daily = [flight("XA1", at("01:00", day), loaded=at("12:00", day - 1)) for day in (0, 5, 10, 15)]
@@ -117,6 +117,72 @@ def test_a_refresh_equals_a_rebuild_but_rewrites_only_the_days_that_can_change(l
     assert versions(lake, "silver", "gold") == before
 
 
+@pytest.mark.parametrize(("hourly", "period", "rows"), [(False, "2026-03-13", 3), (True, "2026-03-13T15", 2)])
+def test_one_new_row_after_a_full_build_touches_only_its_own_folders(lake, monkeypatch, hourly, period, rows):
+    if hourly:
+        lake.split_by_hour()
+    flights = [flight("XA1", at(time, day), at("06:00", day)) for day in range(7) for time in ("15:00", "20:00")]
+    readings = [reading(observed=at(time, day)) for day in range(7) for time in ("03:00", "12:10")]
+    append(lake, flights, [*readings, reading("JFK", at("01:00")), reading("JFK", at("01:30"), temp_c=9)])
+    layers.build_silver(lake)
+    layers.build_gold(lake)
+    before, weather_files, training_rows = versions(lake, "silver", "gold"), [], gold.training_rows
+
+    def recording(snapshots, observations):
+        weather_files.extend(observations.inputFiles())
+        return training_rows(snapshots, observations)
+
+    monkeypatch.setattr(gold, "training_rows", recording)
+    append(lake, [flight("XA2", at("15:30", 5), at("07:00", 5), airport="JFK")])
+    layers.refresh_silver(lake)
+    layers.refresh_gold(lake)
+
+    for name in ("silver.flight_snapshots", "silver.flight_latest", layers.TRAINING_ROWS):
+        assert lake.table(name).version().periods_changed_after(before[name]) == {period}
+        assert lake.table(name).added_after(before[name]).count() == rows
+    read = {path.split("/")[-2] for path in weather_files if "/silver/" in path}
+    assert read == ({"period=2026-03-13T12"} if hourly else {"period=2026-03-12", "period=2026-03-13"})
+    assert values(lake.read(layers.TRAINING_ROWS).where("flight_number_clean = 'XA2'"), "temp_c") == [9]
+    assert_same_rows(lake.read(layers.TRAINING_ROWS), training_rows(*(lake.read(model.table) for model in layers.HISTORIES)))
+
+
+def test_gold_loses_the_days_that_a_rebuild_of_silver_no_longer_has(lake):
+    append(lake, [flight("XA1"), flight(None, loaded=at("07:00"))], [reading()])
+    for quarantine_keyless, flights in [(False, 2), (True, 1)]:
+        layers.build_silver(lake, quarantine_keyless)
+        layers.refresh_gold(lake)
+        assert lake.read(layers.TRAINING_ROWS).count() == flights
+    with pytest.raises(ValueError, match="daily folders"):
+        lake.split_by_hour()
+
+
+def test_a_stale_run_fails_keeps_the_last_good_gold_and_is_made_up_for_by_the_next(spark, lake):
+    # One file arrives in two deliveries.
+    flights = [landed_flight("a"), landed_flight("a", number="XA2", landed_at=at("08:00")), landed_flight("b", iscargo="?")]
+    flights += [landed_flight("c", number=None), landed_flight("d", number="XA3", landed_at=at("11:00"))]
+    readings = [landed_reading("a"), landed_reading("b", landed_at=at("08:00"), temp_c="5")]
+
+    def run(clock, weather):
+        runs.clocked_run(lake, table(spark, "landed_flights", flights), table(spark, "landed_weather", weather), at(clock))
+
+    def published():
+        rows = spark.table(lake.catalog_name(layers.TRAINING_ROWS))
+        return values(rows, "flight_number_clean", "hour(snapshot_loaded_at_ts_utc)", "temp_c")
+
+    run("07:00", readings)
+    with pytest.raises(QualityError, match="weather_observations"):
+        run("09:00", [])
+    assert published() == [("XA1", 7, 1.5)]
+    run("11:00", readings)
+    assert published() == [("XA1", 7, 5), ("XA2", 9, 5), ("XA3", 11, 5)]
+    assert values(lake.read(runs.RUN_LOG), "hour(run_at)", "flights_loaded", "weather_loaded", "outcome", "failures") == [
+        (7, 2, 1, "succeeded", []),
+        (9, 1, 0, "failed", ["weather_observations freshness loaded_at_ts_utc"]),
+        (11, 1, 1, "succeeded", []),
+    ]
+    assert [lake.read(f"quarantine.{name}").count() for name in ("landed_flights", "keyless_flights")] == [1, 1]
+
+
 def test_scheduled_runs_load_only_what_is_new(spark, lake):
     boards = [board(1, [board_entry(), board_entry(None)]), board(2, "{")]
     reports = [weather_response(1, {"main": {"temp": 2}}), weather_response(2, {"wind": {"speed": 120}})]
@@ -130,9 +196,11 @@ def test_scheduled_runs_load_only_what_is_new(spark, lake):
         assert lake.read(f"quarantine.{name}").count() == 1
 
     data_layers = ("landing.manifest", "bronze", "quarantine", "silver", "gold")
-    before = versions(lake, *data_layers)
+    before, rows_before = versions(lake, *data_layers), {name: lake.read(name) for name in lake.table_names()}
     assert run() == [("XA1", 2, 0)]
     assert versions(lake, *data_layers) == before
+    for name in lake.table_names():
+        assert_same_rows(lake.read(name), rows_before[name])
 
     boards.append(board(3, [board_entry(revised=at("15:30"))], polled=at("14:00")))
     assert run() == [("XA1", 2, 1)]

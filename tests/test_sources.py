@@ -26,7 +26,7 @@ def counts(spark):
 
 @pytest.fixture
 def daily(spark, tmp_path):
-    return Table(spark, str(tmp_path / "daily"), "on_date")
+    return Table(spark, str(tmp_path / "daily"), "on_date", keys=["on_date"])
 
 
 def summed(rows):
@@ -52,7 +52,7 @@ def test_a_merge_rewrites_only_the_days_it_touches(daily, counts):
     daily.merge(counts((MONDAY, 1), (TUESDAY, 1), (None, 1)), summed)
     earlier = daily.read()
     daily.merge(counts((TUESDAY, 5), (None, 2)), summed)
-    assert daily.version().days_changed_after(1) == {"2026-03-10", "none"}
+    assert daily.version().periods_changed_after(1) == {"2026-03-10", "none"}
     assert values(daily.read(), "on_date", "amount") == [(None, 3), (MONDAY, 1), (TUESDAY, 6)]
     assert values(earlier, "amount") == [1, 1, 1]
 
@@ -113,9 +113,8 @@ def test_a_catalog_name_moves_from_version_to_version_when_published(spark, lake
     def published():
         return values(spark.table(lake.catalog_name(name)), "alert")
 
-    def write(*rows, schema="sched_date date, alert string"):
-        changes = frame(spark, schema, rows)
-        lake.table(name).replace_days(changes, lake.table(name).days_of(changes))
+    def write(*rows, schema="sched_dep_ts_utc date, alert string"):
+        lake.table(name).replace_periods(frame(spark, schema, rows), {str(day) for day, _ in rows})
 
     write()
     lake.publish(name)
@@ -126,15 +125,18 @@ def test_a_catalog_name_moves_from_version_to_version_when_published(spark, lake
     write((TUESDAY, "c"))
     lake.publish(name)
     assert published() == ["a", "c"]
-    write((MONDAY, 1), (TUESDAY, 2), schema="sched_date date, alert int")
+    (registry,) = (entry.name for entry in spark.catalog.listTables(lake.catalog_name("live"), "*_folders_*"))
+    assert spark.sql(f"SHOW PARTITIONS {lake.catalog_name('live')}.{registry}").count() == 2
+    write((MONDAY, 1), (TUESDAY, 2), schema="sched_dep_ts_utc date, alert int")
     lake.publish(name)
     assert published() == [1, 2]
 
 
 def test_a_glob_matches_names_with_special_characters(spark, tmp_path):
-    for number, name in enumerate(["a,b", "[c]", "a"]):
+    for number, name in enumerate(["a,b", "deep/[c]", "a"]):
         spark.range(number, number + 1).write.parquet(str(tmp_path / name))
-    assert values(spark.read.schema("id long").parquet(files.any_of(str(tmp_path), ["a,b", "[c]"])), "id") == [0, 1]
+    pattern = files.any_of([f"{tmp_path}/a,b", f"{tmp_path}/deep/[c]"])
+    assert values(spark.read.schema("id long").parquet(pattern), "id") == [0, 1]
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):

@@ -13,10 +13,10 @@ from gatewind.session import in_parallel
 from gatewind.sources.inputs import working_copy
 from gatewind.sources.lakehouse import Lakehouse
 from gatewind.sources.table import Table
-from gatewind.streaming import duckdb_sql, ingest, runner, tables
+from gatewind.streaming import duckdb_sql, ingest, runner, stage, tables
 from tests import odd_tables
-from tests.rows import at, flight, landed_flight, parquet_bytes
-from tests.support import assert_same_rows, run_sql, values, versions, write_file, write_tables
+from tests.rows import AIRPORTS, at, board, board_entry, flight, landed_flight, parquet_bytes
+from tests.support import assert_same_rows, run_sql, table, values, versions, write_file, write_tables
 
 # Each job with the table that it maintains and the rows of it that SQL states.
 MAINTAINED = {
@@ -25,7 +25,7 @@ MAINTAINED = {
     "training_rows": ("gold.training_rows", "*", "flight_key IS NOT NULL"),
     "status_changes": ("live.status_changes", "* EXCEPT (sched_dep_ts_utc)", "true"),
     "airport_punctuality": ("live.airport_punctuality", "*", "true"),
-    "disruption_alerts": ("live.disruption_alerts", "* EXCEPT (sched_date)", "true"),
+    "disruption_alerts": ("live.disruption_alerts", "* EXCEPT (sched_dep_ts_utc)", "true"),
     "weather_windows": ("live.weather_windows", "*", "true"),
 }
 
@@ -56,7 +56,7 @@ def shuffled(spark, tmp_path_factory):
     def run(job):
         lake = Lakehouse.scratch(spark, job.name)
         inputs = [f"{folder}/{source.table}.parquet" for source in job.inputs]
-        runner.start(job, lake, inputs, files_per_batch=1).awaitTermination()
+        runner.start(job, lake, inputs, bytes_per_batch=1).awaitTermination()
         return job.name, lake
 
     return str(folder), dict(in_parallel(spark, *(partial(run, job) for job in tables.JOBS)))
@@ -136,10 +136,70 @@ def test_a_table_of_several_files_is_replayed_in_place_whatever_their_age(lake,
     assert list(lake.table("silver.flight_latest").version().progress.values()) == [1]
 
 
-def test_a_watched_stage_loads_each_file_once(lake, tmp_path):
-    for hour, city_id in enumerate([1, 2.0]):
-        (tmp_path / f"hr={hour}").mkdir()
-        (tmp_path / f"hr={hour}/weather.parquet").write_bytes(parquet_bytes({"city_id": [city_id]}))
-        ingest.watch_stage(lake, WEATHER, str(tmp_path)).awaitTermination()
-    loaded = values(lake.read(WEATHER.table), "city_id", "substring_index(source_file, '/', -2)")
-    assert loaded == [(1, "hr=0/weather.parquet"), (2, "hr=1/weather.parquet")]
+@pytest.mark.parametrize("layout", ["time folders", "two loads"])
+def test_nested_folders_and_a_lakehouse_table_are_streamed_without_a_copy(spark, lake, tmp_path, monkeypatch, layout):
+    for hour in range(2):
+        rows = [flight(f"XA{hour}")]
+        if layout == "two loads":
+            Lakehouse(spark, tmp_path).table(FLIGHTS.table).append(table(spark, "bronze_flights", rows))
+        else:
+            write_file(tmp_path / f"bronze_flights.parquet/dt=2026-03-08/hr=0{hour}/a.parquet", "bronze_flights", rows)
+    monkeypatch.setattr(runner, "scratch_path", lambda *_: pytest.fail("the input was copied"))
+    runner.replay(tables.FLIGHT_LATEST, lake, str(tmp_path))
+    assert values(lake.read("silver.flight_latest"), "flight_number_clean") == ["XA0", "XA1"]
+    assert list(lake.table("silver.flight_latest").version().progress.values()) == [1]
+
+
+def test_batches_are_bounded_by_bytes(lake, tmp_path):
+    for number in range(4):
+        write_file(tmp_path / f"{number}.parquet", "bronze_flights", [flight(f"XA{number}", status="Canceled")])
+    limit = 2 * (tmp_path / "0.parquet").stat().st_size
+    runner.start(tables.DISRUPTION_ALERTS, lake, [str(tmp_path)], bytes_per_batch=limit).awaitTermination()
+    assert (lake.table("live.disruption_alerts").version().number, lake.read("live.disruption_alerts").count()) == (2, 4)
+
+
+def test_a_response_that_is_delivered_again_counts_once(spark, lake, deliver):
+    lake.save("bronze.airports", table(spark, "airports", AIRPORTS))
+    first = board(1, [board_entry()])
+    deliver(ingest.AIRPORTS_IN_USE, lake, [first])
+    deliver(ingest.AIRPORTS_IN_USE, lake, [first, board(2, [board_entry(destination="JFK")], at("06:00", 3))])
+    assert values(lake.read("live.airports_in_use"), "airport_code", "responses", "last_seen") == [
+        ("BOS", 2, at("06:00", 3)),
+        ("DEN", 1, at("06:00")),
+        ("JFK", 1, at("06:00", 3)),
+    ]
+
+
+def test_a_watched_stage_loads_each_file_once_and_accounts_for_all(lake, tmp_path):
+    root = tmp_path / "the stage"
+
+    def run(clock, arriving):
+        for name, content in arriving.items():
+            (root / "weather" / name).parent.mkdir(parents=True, exist_ok=True)
+            (root / "weather" / name).write_bytes(content)
+        stage.watch_stage(lake, WEATHER, f"{root}/weather", clock=at(clock), relative_to=str(root)).awaitTermination()
+
+    def cities(*ids):
+        return parquet_bytes({"city_id": list(ids)})
+
+    run("06:00", {"hr=0/a+b %é.dat": cities(1, 1), "partial": cities(2.0, None), "failed": cities(None), "none": cities()})
+    run("12:00", {"hr=1/zero.parquet": b""})
+    # Made up for the test: a file that is not Parquet.
+    run("18:00", {"text.csv": b"city_id\n3\n"})
+    outcomes = stage.stage_outcomes(lake, WEATHER)
+    assert values(outcomes, "file_path", "outcome", "rows_loaded", "rows_rejected", "hour(loaded_at)") == [
+        ("weather/failed", "failed", 0, 1, 6),
+        ("weather/hr=0/a+b %é.dat", "loaded", 2, 0, 6),
+        ("weather/hr=1/zero.parquet", "unreadable", 0, 0, 12),
+        ("weather/none", "empty", 0, 0, 6),
+        ("weather/partial", "partial", 1, 1, 6),
+        ("weather/text.csv", "unreadable", 0, 0, 18),
+    ]
+    assert values(lake.read(WEATHER.table), "city_id", "loaded_at") == [(city, at("06:00")) for city in (1, 1, 2)]
+    assert values(lake.read(WEATHER.unreadable_files), "source_file", "reason") == [
+        ("weather/hr=1/zero.parquet", "zero_bytes"),
+        ("weather/text.csv", "not_parquet"),
+    ]
+    before = versions(lake, "")
+    run("23:00", {})
+    assert versions(lake, "") == before
