@@ -293,3 +293,33 @@ STORM_REGIONS = f"""
         SELECT c.obs_hour, c.airport_iata, l.other
         FROM connected c JOIN links l ON l.obs_hour = c.obs_hour AND l.airport_iata = c.other)
     SELECT obs_hour, airport_iata, min(other) AS region_id, count(*) AS region_size FROM connected GROUP BY ALL"""
+
+
+def _interpolated(name: str) -> str:
+    known = f"(FROM observations WHERE {name} IS NOT NULL)"
+    return f"""
+    JOIN (
+        SELECT g.*, CASE WHEN a.obs_ts_utc = hour_start THEN a.{name}
+                         WHEN a.obs_ts_utc - b.obs_ts_utc <= INTERVAL 6 HOUR
+                         THEN (b.{name} * epoch(a.obs_ts_utc - hour_start) + a.{name} * epoch(hour_start - b.obs_ts_utc))
+                              / epoch(a.obs_ts_utc - b.obs_ts_utc) END AS {name}
+        FROM grid g
+        ASOF LEFT JOIN {known} b ON g.airport_iata = b.airport_iata AND hour_start >= b.obs_ts_utc
+        ASOF LEFT JOIN {known} a ON g.airport_iata = a.airport_iata AND hour_start <= a.obs_ts_utc
+    ) USING (airport_iata, hour_start)"""
+
+
+AIRPORT_HOURLY_SERIES = f"""
+    WITH observations AS MATERIALIZED {OBSERVATIONS},
+    traffic AS (
+        SELECT departure_airport_iata AS airport_iata, date_trunc('hour', sched_dep_ts_utc) AS hour_start, {COUNTS}
+        FROM {LATEST}
+        GROUP BY ALL),
+    grid AS MATERIALIZED (
+        SELECT airport_iata, on_date + to_hours(hours) AS hour_start
+        FROM (SELECT airport_iata, obs_ts_utc::DATE AS on_date FROM observations
+              UNION SELECT airport_iata, hour_start::DATE FROM traffic), range(24) AS clock(hours)
+        WHERE airport_iata != '')
+    SELECT * REPLACE (ifnull(flights, 0) AS flights, ifnull(cancelled, 0) AS cancelled, ifnull(delayed, 0) AS delayed)
+    FROM grid {"".join(map(_interpolated, ("temp_c", "pressure", "humidity", "wind_speed_mps", "visibility_m")))}
+    LEFT JOIN traffic USING (airport_iata, hour_start)"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatewind.analytics import aircraft, delays, network, sketches, statuses, weather
+from gatewind.analytics import aircraft, delays, network, series, sketches, statuses, weather
 from gatewind.bronze.feeds import FLIGHTS
 from gatewind.models import gold, silver
 from gatewind.models.history import History
@@ -130,6 +130,12 @@ def storm_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.storm_regions(history.observations(), history.airports())
 
 
+def airport_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resample each airport's weather to full hours, filling short gaps, beside each hour's departures."""
+    history = History(spark, data_dir)
+    return series.hourly_series(history.observations(), history.latest_flights())
+
+
 def _origin_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     history = History(spark, data_dir)
     return gold.departure_facts(history.latest_flights(), history.observations(), ["origin"])

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewind.bronze.loads import load_waiting_files
-from gatewind.ml import estimators, forecasts, selection, weather
+from gatewind.ml import drift, estimators, forecasts, selection, weather
 from gatewind.ml.examples import DELAY_LABEL, TimeSplit, labelled_examples, weekly_folds
 from gatewind.models.history import History
 from gatewind.models.silver import keyed
@@ -80,6 +80,12 @@ def weather_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.regimes(Lakehouse.scratch(spark, "weather_regimes"), History(spark, data_dir).observations())
 
 
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day how far each input of the delay model has moved from the rows that it learned from."""
+    history = History(spark, data_dir)
+    return drift.input_drift(history.training_rows(), TimeSplit.weeks_back(history.clock()))
+
+
 def _examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TimeSplit]:
     """The labelled examples of a data folder, stored, and the split that tests on their last week."""
     history = History(spark, data_dir)

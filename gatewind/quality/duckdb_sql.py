@@ -83,3 +83,32 @@ TRAINING_ROWS_AUDIT = f"""
     LEFT JOIN ({models.WEATHER_OBSERVATIONS}) w
         ON w.airport_iata = t.departure_airport_iata AND w.obs_ts_utc = t.wx_obs_ts_utc
     GROUP BY l.departure_airport_iata"""
+
+
+def _reconciled(table: str, dropped: str, history: str, current: str, used_by_gold: str) -> str:
+    def count(rows: str) -> str:
+        return f"(SELECT count(*) FROM ({rows}) r WHERE r.source_file IS NOT DISTINCT FROM b.source_file)"
+
+    in_gold = f"SELECT h.source_file FROM {models.keyed(models.TRAINING_ROWS)} g JOIN ({history}) h ON {used_by_gold}"
+    return f"""
+    SELECT '{table}' AS table_name, b.*, bronze_rows - dropped_rows - {count(history)} AS replaced_rows,
+           {count(history)} AS history_rows, {count(current)} AS current_rows, {count(in_gold)} AS gold_rows
+    FROM (SELECT source_file, count(*) AS bronze_rows, count(*) FILTER ({dropped}) AS dropped_rows
+          FROM {table} GROUP BY source_file) b"""
+
+
+_RECONCILED_FLIGHTS = _reconciled(
+    "bronze_flights",
+    "movement__scheduledtime__utc IS NULL",
+    models.FLIGHT_SNAPSHOTS,
+    models.FLIGHT_LATEST,
+    "g.flight_key = h.flight_key AND snapshot_loaded_at_ts_utc = loaded_at_ts_utc",
+)
+_RECONCILED_WEATHER = _reconciled(
+    "bronze_weather",
+    "airport_code IS NULL OR obs_ts_utc IS NULL",
+    models.WEATHER_OBSERVATIONS,
+    models.WEATHER_LATEST,
+    "departure_airport_iata = airport_iata AND wx_obs_ts_utc = obs_ts_utc",
+)
+SOURCE_FILE_RECONCILIATION = f"{_RECONCILED_FLIGHTS} UNION ALL {_RECONCILED_WEATHER}"

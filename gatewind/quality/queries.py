@@ -13,6 +13,7 @@ from gatewind.models.history import History
 from gatewind.operators.reshape import labelled, plain_types
 from gatewind.quality import checks, monitors
 from gatewind.quality.gold_audit import audit_training_rows
+from gatewind.quality.reconciliation import reconcile_files
 from gatewind.sources.inputs import read_input
 from gatewind.sources.scratch import materialize
 
@@ -98,6 +99,11 @@ def training_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_training_rows(history.snapshots(), history.observations(), history.clock())
 
 
+def source_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per loaded file the rows that silver dropped, replaced or kept, and the gold rows that rest on them."""
+    return reconcile_files(*(_bronze(spark, data_dir, feed) for feed in FEEDS))
+
+
 def _bronze(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_input(spark, data_dir, feed.bronze_input)
 
