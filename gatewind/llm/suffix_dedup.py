@@ -1,11 +1,12 @@
 """Removing every passage that has occurred before, by a suffix order built through prefix-free parsing.
 
 1. Texts are parsed into phrases (`prefix_free`). Equal windows belong to phrases with the same closing trigger.
-2. Phrases are grouped by fingerprints of that trigger. One that is alone owns no repeat. If all of a group
-   agree in the bytes of their windows, all but the earliest are repeats. This settles the inside of every
+2. Phrases are grouped by fingerprints of that trigger. One that is alone owns no repeat. Of those whose
+   windows have the same 64-bit fingerprint, all but the earliest are repeats. This settles the inside of every
    copied passage without moving its text, which is what makes the method cheap for repetitive corpora.
-3. The other phrases are contested. Spark sorts them into the suffix array of the parse, and each task combines
-   its stretch with the suffix array of the phrases in it. Equal windows then stand side by side.
+3. Where several phrases of a group remain, they are contested. Spark sorts them into the suffix array of the
+   parse, and each task combines its stretch with the suffix array of the phrases in it. Equal windows then
+   stand side by side.
 4. A window whose equals may lie in another stretch is settled by a last grouping on its bytes.
 
 A trigger meets at most one phrase from each chunk of text in step 2, ranges divide it in step 3, and a window
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from gatewind.llm.batches import binary_array, flat_bytes, group_starts, list_array, mix, offsets_of, text_chunks
+from gatewind.llm.batches import binary_array, flat_bytes, group_starts, list_array, offsets_of, text_chunks
 from gatewind.llm.prefix_free import Parser
 from gatewind.llm.rows import texts
 from gatewind.operators.hints import fenced
@@ -29,6 +30,12 @@ from gatewind.operators.hints import fenced
 # Rows are ordered by `doc`, their id or this for a null one, and then by `copy`, their rank within that id.
 _LAST_ID = 2**63 - 1
 
+# Triggers are told apart by 48 bits. Two that collide are merely contested without need.
+_TRIGGER_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
+
+# There is a phrase for about every 24 bytes, so its two small numbers travel as one `place`. The columns that
+# are nearly always zero come first, where they compress to nothing.
+_FINGERPRINTS = "repeated int, contested boolean, copy int, trigger long, place long, content long, doc long"
 _RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept_bytes binary"
 
 
@@ -51,8 +58,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
         .selectExpr("*", "row_number() OVER (PARTITION BY doc ORDER BY doc_id NULLS LAST, text) - 1 AS copy")
     )
     phrases = fenced(_shared_phrases(corpus, parser).repartition("doc"))
-    copied = phrases.where("repeated").selectExpr("doc", "copy", "at - reach AS start", f"at + {min_length} AS stop")
-    repeats = copied.union(_contested_repeats(corpus, phrases.where("NOT repeated"), parser))
+    copied = phrases.where("repeated > 0").selectExpr("doc", "copy", "at - reach AS start", "start + repeated AS stop")
+    repeats = copied.union(_contested_repeats(corpus, phrases.where("repeated = 0"), parser))
 
     marked = _attach(corpus, repeats, "left", "collect_list(start) AS starts", "collect_list(stop) AS stops")
     result = marked.select("doc_id", "text", "starts", "stops").mapInArrow(_cut_repeats, _RESULT)
@@ -68,54 +75,63 @@ def _attach(corpus: DataFrame, details: DataFrame, how: str, *aggregates: str) -
 
 
 def _shared_phrases(corpus: DataFrame, parser: Parser) -> DataFrame:
-    """The phrases that are `repeated` as a whole or contested: `at` their trigger, and with `reach` bytes before it."""
+    """The phrases that may own a repeat: `at` their trigger, and with `reach` bytes before it.
+
+    `repeated` is the number of bytes that are known to repeat from there on, and 0 for a contested phrase.
+    """
 
     def parse_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_fingerprints(chunk, parser) for chunk in text_chunks(batches))
 
-    schema = "trigger long, content long, at int, reach int, repeated boolean, copy int, doc long"
-    group = "PARTITION BY trigger ORDER BY doc, copy, at"
+    # Phrases without a trigger have been judged in their chunk and only pass through, spread by document.
+    parsed = corpus.select("doc", "copy", "text").mapInArrow(parse_texts, _FINGERPRINTS)
+    group = "PARTITION BY trigger ORDER BY content, doc, copy, place"
     whole = f"OVER ({group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    judged = corpus.select("doc", "copy", "text").mapInArrow(parse_texts, schema).selectExpr(
+    judged = parsed.withColumn("trigger", F.expr("coalesce(trigger, xxhash64(doc) | 1)")).selectExpr(
         "*",
-        f"row_number() OVER ({group}) > 1 AS later",
-        f"max(content IS NULL) {whole} OR min(content) {whole} != max(content) {whole} AS contested",
+        f"content = lag(content) OVER ({group}) AS is_copy",
+        f"max(contested) {whole} OR min(content) {whole} != max(content) {whole} AS has_rival",
+    )
+    # Unpacked only now, or the parts of `place` would be shuffled beside it.
+    return judged.where("repeated > 0 OR is_copy OR has_rival").selectExpr(
+        "doc",
+        "copy",
+        f"int(place div {parser.gap}) AS at",
+        f"int(place % {parser.gap}) AS reach",
+        f"IF(is_copy, reach + {parser.min_length}, repeated) AS repeated",
     )
-    shared = judged.where("repeated OR later OR contested")
-    return shared.selectExpr("doc", "copy", "at", "reach", "repeated OR NOT contested AS repeated")
 
 
 def _fingerprints(chunk: pa.RecordBatch, parser: Parser) -> pa.RecordBatch:
-    """The phrases of a chunk, already grouped by trigger within it.
+    """The phrases of a chunk, already judged within it.
 
-    Only the earliest phrase of a group keeps its `trigger` and so meets those of other chunks. The others get
-    keys of their own. They are `repeated` if the group agrees, and otherwise all have a null `content`.
+    Only one phrase for each `trigger` keeps its fingerprints and so meets those of other chunks. The others
+    are `contested` or `repeated` in any case, and a row of repeated ones is reported as its first.
     """
     data, offsets = flat_bytes(chunk["text"])
     phrases, raw = parser.phrases(data, offsets), data.tobytes()
-    triggers = _hash_ranges(raw, phrases.trigger, phrases.trigger + parser.trigger_length)
+    triggers = _hash_ranges(raw, phrases.trigger, phrases.trigger + parser.trigger_length) & _TRIGGER_BITS
     contents = _hash_ranges(raw, phrases.first, phrases.stop)
     doc, copy = (chunk[name].to_numpy()[phrases.text] for name in ("doc", "copy"))
-    at = phrases.trigger - offsets[phrases.text]
-
-    order = np.lexsort((copy, doc, triggers))
-    opens = group_starts(triggers[order])
-    earliest = np.empty(len(order), np.int64)
-    earliest[order] = order[opens][np.cumsum(opens) - 1]
-    contested = np.isin(earliest, earliest[contents != contents[earliest]])
-    later = earliest != np.arange(len(order))
-    own_keys = mix(mix(triggers + doc.view(np.uint64)) + phrases.trigger.view(np.uint64))
-    return pa.record_batch(
+
+    order = np.lexsort((copy, doc, contents, triggers))
+    leads, original = np.empty((2, len(order)), bool)
+    leads[order], original[order] = group_starts(triggers[order]), group_starts(triggers[order], contents[order])
+    contested = original & np.isin(triggers, triggers[original & ~leads])
+    opens = group_starts(original, phrases.text)
+    row_stop = phrases.stop[np.roll(opens, -1)][np.cumsum(opens) - 1]
+    judged = pa.record_batch(
         {
-            "trigger": np.where(later, own_keys, triggers).view(np.int64),
-            "content": pa.array(contents.view(np.int64), mask=contested | later),
-            "at": at.astype(np.int32),
-            "reach": (phrases.trigger - phrases.first).astype(np.int32),
-            "repeated": later & ~contested,
+            "repeated": np.where(original, 0, row_stop - phrases.first).astype(np.int32),
+            "contested": contested,
             "copy": copy,
+            "trigger": pa.array(triggers.view(np.int64), mask=~leads),
+            "place": (phrases.trigger - offsets[phrases.text]) * parser.gap + (phrases.trigger - phrases.first),
+            "content": pa.array(contents.view(np.int64), mask=~leads),
             "doc": doc,
         }
     )
+    return judged.filter(original | opens)
 
 
 def _hash_ranges(raw: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
