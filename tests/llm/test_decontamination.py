@@ -1,4 +1,4 @@
-"""Benchmark leaks on planted cases, and against a search for the items' words. All questions are made up for the test."""
+"""Benchmark leaks on planted cases, and against a plain search. All questions are made up for the test."""
 
 import re
 from collections import Counter
@@ -14,7 +14,9 @@ QUESTION = (
 )
 ITEM = QUESTION.format("Alice", "Bob", 12, 7, "km")
 SHORT_ITEM = "which river flows through both capitals"
-ITEMS = [(7, ITEM), (7, ITEM), (9, ITEM), (3, SHORT_ITEM), (4, "yes or no"), (5, None), (6, ""), (None, prose(50, 5_000))]
+ITEMS = [
+    (7, ITEM), (7, ITEM), (9, ITEM), (3, SHORT_ITEM), (4, "yes or no"), (5, None), (6, ""), (None, prose(50, 5_000))
+]
 
 
 def benchmark(spark, items):
@@ -56,13 +58,17 @@ def test_the_shared_documents_leak_exactly_the_items_whose_words_they_hold(spark
         return [(number, re.sub(r"\W+", " ", f" {text.casefold()} ")) for number, text in rows]
 
     items = spelled("benchmark", "item_id")
-    expected = sorted((doc, item) for doc, text in spelled("documents", "doc_id") for item, words in items if words in text)
+    expected = sorted(
+        (doc, item) for doc, text in spelled("documents", "doc_id") for item, words in items if words in text
+    )
     tables = (read_table(spark, shared_tables("sf0.01"), name) for name in ("documents", "benchmark"))
     assert expected and values(find_leaks(*tables), "doc_id", "item_id") == expected
 
 
 def test_dropping_leaves_clean_rows_as_they_are(spark):
-    docs = documents(spark, [(1, ITEM), (1, "other"), (2, None), (2, None), (None, ITEM), (3, ITEM[:60]), (4, ITEM[60:90])])
+    docs = documents(
+        spark, [(1, ITEM), (1, "other"), (2, None), (2, None), (None, ITEM), (3, ITEM[:60]), (4, ITEM[60:90])]
+    )
     kept = drop_contaminated(docs, benchmark(spark, ITEMS[:3]))
     assert kept.dtypes == docs.dtypes and values(kept, "doc_id") == [1, 2, 2, 3, 4]
 

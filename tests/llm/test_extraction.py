@@ -35,11 +35,14 @@ LAYOUTS = [
     f"<nav>{LINKS}</nav><h1>Title</h1>{BODY}<form><p>{OTHER}</p><input></form><p hidden>{OTHER}</p>",
     f"<h1>Title</h1>{BODY}",
     f"""<div class="site-header"><div class="logo">Site</div><p>All the news</p></div><div id="container">
-        <h1 class="headline">Title</h1><div class="article-body">{BODY}</div><div class="newsletter"><p>{OTHER}</p></div>
+        <h1 class="headline">Title</h1><div class="article-body">{BODY}</div>
+        <div class="newsletter"><p>{OTHER}</p></div>
         <ol class="comment-list">{f"<li><p>{OTHER}</p>" * 300}</ol></div><div id="footer"><p>{OTHER}</p></div>""",
     f"""<main><div class="breadcrumbs">{LINKS}</div><article><h1>Title</h1><section><p>{FIRST}</p></section>
         <aside>{OTHER}</aside><section>{BODY.partition("</p>")[2]}</section></article></main>""",
-    f"""<div>{LINKS}</div><div><div>Title</div>{"".join(f"<div>{line}</div>" for line in MAIN_TEXT.splitlines()[1:])}</div>""",
+    f"<div>{LINKS}</div><div>" + "".join(f"<div>{line}</div>" for line in MAIN_TEXT.splitlines()),
+    f"<div><p>{OTHER}</p></div><article><h1>Title</h1>{BODY}</article><div><h3>Readers say</h3><p>{OTHER}<p>{OTHER}",
+    f"<div class='with-sidebar'><div class=content><h2>Title</h2>{BODY}</div><div class=sidebar>{OTHER}</div></div>",
 ]
 
 
@@ -91,7 +94,8 @@ def test_every_odd_row_gets_a_result(spark):
         None: "",
         "": "",
         "<html><head><title>Only a title": "",
-        "<article><p> caf&eacute; &amp;amp;\n&#x1F600;&nbsp;a<b>b</b> 1 < 2<br>next<a href='": "café &amp; \U0001f600 ab 1 < 2\nnext",
+        "<article><p> caf&eacute; &amp;amp;\n&#x1F600;&nbsp;end": "café &amp; \U0001f600 end",
+        "<article><p>a<b>b</b> 1 < 2<br>next<a href='": "ab 1 < 2\nnext",
         f"<article><p>{long_text}": long_text,
         f"<nav>{LINKS}</nav><article>{'<p>Short line' * 5_000}": "\n".join(["Short line"] * 5_000),
         f"{'<div>' * 3_000}<article><p>{FIRST}": FIRST,
@@ -103,15 +107,26 @@ def test_every_odd_row_gets_a_result(spark):
 
 
 def test_scripts_comments_and_attributes_leave_no_text():
-    page = """<script>a="</p>"</SCRIPT>A<!-- <p>b --><p title="c>d" x='>'>B<style>e{}</style><svg><text>f</text></svg>C<svg/>D"""
+    page = """<script>a="</p>"</SCRIPT>A<!-- <p>b --><p title="c>d" x='>'>B"""
+    page += "<style>e{}</style><svg><text>f</text></svg>C<svg/>D"
     assert [node.text for node in dom.parse(page) if node.text] == ["A", "BCD"]
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/='\"& x", "<p>", "</p>", "<li>", "</div>", "<div", "<a>", "<!--", "<select>", "&#" + "9" * 5000])))
+@given(
+    st.lists(
+        st.sampled_from(
+            [*"<>/='\"& x", "<p>", "</p>", "<li>", "</div>", "<div", "<a>", "<!--", "<select>", "&#" + "9" * 5000]
+        )
+    )
+)
 def test_any_markup_gives_a_tree(parts):
     nodes = dom.parse("".join(parts))
-    assert all(node.parent < number and node.depth == nodes[node.parent].depth + 1 for number, node in enumerate(nodes) if number)
+    assert all(
+        node.parent < number and node.depth == nodes[node.parent].depth + 1
+        for number, node in enumerate(nodes)
+        if number
+    )
 
 
 def test_message_passing_gives_the_marginals_of_all_labellings():

@@ -53,7 +53,14 @@ def test_held_out_documents_get_their_language_and_hardly_any_is_rejected(corpus
 def test_unknown_languages_and_texts_without_letters_are_rejected(spark, model):
     known = max((text for (text,) in shared_rows("documents", "text", scale="sf0.01")), key=len)
     # Made up for the test: a sentence in another script, and random keys.
-    texts = [known, known.upper(), "Это предложение написано на другом языке. " * 9, "qxzj kwvp jjqz xkcv " * 30, "1 2 3", None]
+    texts = [
+        known,
+        known.upper(),
+        "Это предложение написано на другом языке. " * 9,
+        "qxzj kwvp jjqz xkcv " * 30,
+        "1 2 3",
+        None,
+    ]
     docs = documents(spark, enumerate(texts))
     kept = language.drop_rejected(docs, model)
     assert kept.dtypes == docs.dtypes and values(kept, "doc_id") == [0, 1]
@@ -78,7 +85,9 @@ def test_only_labelled_rows_outside_the_held_out_fold_are_learned_and_ties_go_by
 
 def test_a_model_without_examples_determines_nothing_and_no_rows_give_no_rows(spark):
     model = language.train(labelled(spark, []))
-    assert values(language.identify(documents(spark, [(1, "text")]), model), "lang_pred", "rejected") == [("und", False)]
+    assert values(
+        language.identify(documents(spark, [(1, "text")]), model), "lang_pred", "rejected"
+    ) == [("und", False)]
     assert language.identify(documents(spark, []), model).collect() == []
 
 

@@ -20,13 +20,19 @@ def matches(words, template, stride=48):
     if template.verbatim:
         starts = (start for start, word in enumerate(words) if word == wording[0])
         return [(start, 1.0) for start in starts if words[start : start + len(wording)] == wording]
-    overlaps = ((start, len(members.intersection(words[start : start + 2 * stride]))) for start in range(0, len(words), stride))
-    return [(start, shared / len(members)) for start, shared in overlaps if 100 * shared >= template.percent * len(members)]
+    overlaps = (
+        (start, len(members.intersection(words[start : start + 2 * stride]))) for start in range(0, len(words), stride)
+    )
+    return [
+        (start, shared / len(members)) for start, shared in overlaps if 100 * shared >= template.percent * len(members)
+    ]
 
 
 def brute_force(doc_id, text):
     words = words_of(text)
-    base, other = ([(t.label, *match) for t in group for match in matches(words, t)] for group in (BASE_PHRASES, NOTICES))
+    base, other = (
+        [(t.label, *match) for t in group for match in matches(words, t)] for group in (BASE_PHRASES, NOTICES)
+    )
     places = [start for _, start, _ in base]
     labels = [",".join(sorted({label for label, _, _ in found})) for found in (base, base + other)]
     score = max((share for _, _, share in base + other), default=0.0)
@@ -55,7 +61,9 @@ def test_the_scan_finds_every_place_and_nothing_else(spark):
 
 def test_the_filters_lose_no_block_at_any_threshold(spark):
     generator = random.Random(0)
-    templates = [Template(f"t{n}", prose(n, generator.randint(1, 10), 25), generator.randint(30, 100)) for n in range(25)]
+    templates = [
+        Template(f"t{n}", prose(n, generator.randint(1, 10), 25), generator.randint(30, 100)) for n in range(25)
+    ]
     docs = [(n, prose(100 + n, generator.randrange(70), 30)) for n in range(60)]
     expected = [
         (doc_id, number, template.label, *match)

@@ -85,7 +85,9 @@ def test_nodes_under_one_root_are_paired_or_both_crowded_whatever_borders_lie_be
     pairs, sizes = set(values(found.pairs, "b", "a")), Counter(roots)
 
     assert values(found.crowded, "node") == [node for node, root in enumerate(roots) if sizes[root] > 4]
-    assert pairs >= {(i, j) for i, j in combinations(range(len(roots)), 2) if roots[i] == roots[j] and sizes[roots[i]] <= 4}
+    assert pairs >= {
+        (i, j) for i, j in combinations(range(len(roots)), 2) if roots[i] == roots[j] and sizes[roots[i]] <= 4
+    }
     assert all(roots[i] == roots[j] for i, j in pairs)
     assert 149 <= sum(roots[i] == 0 for i, _ in pairs) < 3 * 150
 

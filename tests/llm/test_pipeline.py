@@ -40,7 +40,9 @@ def test_each_stage_drops_its_cases_and_the_rest_is_tokenized(spark, tmp_path, s
     tokens = corpus_pipeline.run(spark, data_folder(tmp_path, clean + planted))
 
     assert all(docs.columns == SCHEMA.names for docs in stage_inputs.values())
-    assert {name: values(docs.where("doc_id >= 300 OR doc_id = 2"), "doc_id") for name, docs in stage_inputs.items()} == {
+    assert {
+        name: values(docs.where("doc_id >= 300 OR doc_id = 2"), "doc_id") for name, docs in stage_inputs.items()
+    } == {
         "language_id": [2, 2, 300, 301, 302, 310, 320, 330],
         "exact_dedup": [2, 2, 310, 320, 330],
         "near_dedup": [2, 320, 330],

@@ -30,7 +30,9 @@ def brute_force(docs, length):
 
 def assert_like_brute_force(spark, docs, length):
     rows = remove_repeats(documents(spark, docs), length).collect()
-    found = [(row.doc_id, row.n_bytes, row.n_removed, list(map(tuple, row.spans)), bytes(row.kept_bytes)) for row in rows]
+    found = [
+        (row.doc_id, row.n_bytes, row.n_removed, list(map(tuple, row.spans)), bytes(row.kept_bytes)) for row in rows
+    ]
     assert_same_rows(found, brute_force(docs, length))
     return {row.doc_id: row for row in rows}
 
@@ -66,7 +68,9 @@ def test_no_rows_give_no_rows(spark):
 
 
 @settings(deadline=None)
-@given(st.binary(min_size=40, max_size=300) | st.text("ab", min_size=40, max_size=300).map(str.encode), st.integers(9, 40))
+@given(
+    st.binary(min_size=40, max_size=300) | st.text("ab", min_size=40, max_size=300).map(str.encode), st.integers(9, 40)
+)
 def test_every_window_belongs_to_one_phrase_and_holds_its_trigger(data, length):
     parser = Parser(length)
     phrases = parser.phrases(np.frombuffer(data, np.uint8), np.array([0, len(data)]))

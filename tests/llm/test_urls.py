@@ -30,8 +30,12 @@ def brute_force(page_id, url, sites):
 
 def test_the_longest_fitting_site_rule_decides(spark):
     generator = random.Random(0)
-    sites = [*SITE_RULES, (BLOCK, "a.org/e"), (ALLOW, "a.org/en-"), (BLOCK, "é.org/"), (ALLOW, "é.org/"), (BLOCK, "b.a.org")]
-    hosts = ["com", "example.com", "WWW.Example.COM", "badexample.com", "example.com:80", "example.com.org", "x.net", "net"]
+    sites = [
+        *SITE_RULES, (BLOCK, "a.org/e"), (ALLOW, "a.org/en-"), (BLOCK, "é.org/"), (ALLOW, "é.org/"), (BLOCK, "b.a.org")
+    ]
+    hosts = [
+        "com", "example.com", "WWW.Example.COM", "badexample.com", "example.com:80", "example.com.org", "x.net", "net"
+    ]
     hosts += ["a.org", "b.a.org", "é.org", "É.org", "", "example.com\n"]
     paths = ["", "/", "/en", "/en/", "/EN/", "/en/x?q=/fr/", "?/en/", "#/es/", "/es/a#b", "/fr/", "/x/en/", "/en-gb"]
     urls = [f"{generator.choice(['http', 'x', ''])}://{host}{path}" for host in hosts for path in paths]
@@ -43,7 +47,9 @@ def test_the_longest_fitting_site_rule_decides(spark):
 
 
 def test_patterns_decide_where_no_site_rule_fits(spark):
-    rules = [site_rule(ALLOW, "com/"), *default_patterns(), host_pattern(BLOCK, "*track*"), path_pattern(BLOCK, "/ad*.gif")]
+    rules = [
+        site_rule(ALLOW, "com/"), *default_patterns(), host_pattern(BLOCK, "*track*"), path_pattern(BLOCK, "/ad*.gif")
+    ]
     expected = {
         "http://free-bets.example.com/": (ALLOW, "host:bets"),
         "http://free-bets.example.org/": (BLOCK, "host:bets"),
