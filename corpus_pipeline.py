@@ -45,7 +45,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's `doc_id`, `token_ids`, `n_tokens` and the `text` that they decode to. Null counts as empty."""
     encoded = bpe.encode(docs, byte_bpe(), decoded=True)
-    return encoded.selectExpr("doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "string(decoded_bytes) AS text")
+    return encoded.selectExpr(
+        "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "string(decoded_bytes) AS text"
+    )
 
 
 STAGES = [
