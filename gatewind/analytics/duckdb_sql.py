@@ -301,7 +301,8 @@ def _interpolated(name: str) -> str:
     JOIN (
         SELECT g.*, CASE WHEN a.obs_ts_utc = hour_start THEN a.{name}
                          WHEN a.obs_ts_utc - b.obs_ts_utc <= INTERVAL 6 HOUR
-                         THEN (b.{name} * epoch(a.obs_ts_utc - hour_start) + a.{name} * epoch(hour_start - b.obs_ts_utc))
+                         THEN (b.{name} * epoch(a.obs_ts_utc - hour_start)
+                               + a.{name} * epoch(hour_start - b.obs_ts_utc))
                               / epoch(a.obs_ts_utc - b.obs_ts_utc) END AS {name}
         FROM grid g
         ASOF LEFT JOIN {known} b ON g.airport_iata = b.airport_iata AND hour_start >= b.obs_ts_utc

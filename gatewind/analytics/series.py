@@ -27,8 +27,9 @@ def hourly_series(observations: DataFrame, latest: DataFrame) -> DataFrame:
         for pick in ("min", "max")
     ]
     weather = observations.groupBy("airport_iata", floor_time("obs_ts_utc", HOUR).alias("hour_start")).agg(*extremes)
-    departing = F.col("departure_airport_iata").alias("airport_iata")
-    traffic = latest.groupBy(departing, floor_time("sched_dep_ts_utc", HOUR).alias("hour_start")).agg(*figures(*_COUNTS))
+    departing = latest.withColumnRenamed("departure_airport_iata", "airport_iata")
+    hourly = departing.groupBy("airport_iata", floor_time("sched_dep_ts_utc", HOUR).alias("hour_start"))
+    traffic = hourly.agg(*figures(*_COUNTS))
     active = fenced(weather.join(traffic, _KEY, "full").where("airport_iata != ''"))
 
     dates = active.select("airport_iata", floor_time("hour_start", DAY).alias("midnight")).distinct()

@@ -91,7 +91,8 @@ def load_due_rows(lake: Lakehouse, feed: Feed, landed: DataFrame, clock: datetim
     skipped = load_history(lake, feed)
     if lake.table(name).exists():
         skipped = skipped.join(lake.read(name), "source_file", "left_anti")
-    lake.table(name).append_missing(due.select(*delivery).distinct().join(skipped, "source_file", "left_anti"), delivery)
+    deliveries = due.select(*delivery).distinct().join(skipped, "source_file", "left_anti")
+    lake.table(name).append_missing(deliveries, delivery)
     waiting, progress = lake.unseen(name, by=feed.table)
     return load_files(lake, feed, due.join(sized(waiting, waiting.count()), delivery, "left_semi"), progress, clock)
 
@@ -109,7 +110,8 @@ def load_drifting_files(
     records = materialize(read_records(unloaded(lake, feed, staged), untyped(feed.provider_fields)), "records")
     unreadable = records.where("file_fault != 'no_records'").selectExpr(*LANDING_LINEAGE, "file_fault AS reason")
     if listed is not None:
-        unscanned = unloaded(lake, feed, listed).join(records.select("source_file").distinct(), "source_file", "left_anti")
+        scanned = records.select("source_file").distinct()
+        unscanned = unloaded(lake, feed, listed).join(scanned, "source_file", "left_anti")
         unreadable = unreadable.union(unscanned.selectExpr(*LANDING_LINEAGE, "'zero_bytes'"))
     if count := unreadable.count():
         lake.table(feed.unreadable_files).append_missing(unreadable, list(LANDING_LINEAGE))
@@ -137,7 +139,9 @@ def _accepted(feed: Feed, landed: DataFrame, clock: datetime | None) -> DataFram
     return feed.accepted(landed, f"TIMESTAMP_NTZ '{naive_utc(clock)}'") if clock else feed.accepted(landed)
 
 
-def _append(lake: Lakehouse, feed: Feed, accepted: DataFrame, rejected: DataFrame, progress: Progress | None) -> DataFrame:
+def _append(
+    lake: Lakehouse, feed: Feed, accepted: DataFrame, rejected: DataFrame, progress: Progress | None
+) -> DataFrame:
     bronze = lake.table(feed.table)
     before = bronze.version().number
     commit, _ = in_parallel(

@@ -54,7 +54,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the new Parquet files of two landing folders, whatever their types, dated by the clock; build silver and gold."""
+    """Load the new Parquet files of two landing folders, dated by the clock, and build silver and gold."""
     lake = _lake(spark, args)
     steps = runs.stage_steps(lake, {FLIGHTS: args.flights, WEATHER: args.weather}, args.clock)
     steps |= runs.build_steps(lake, args.clock, quarantine_keyless=not args.strict)

@@ -58,6 +58,7 @@ def _shares(counts: DataFrame, side: str, *within: str) -> DataFrame:
     """Each value's share of one side, alone and with all below it, beside the side's size. Null has no shares."""
     group = f"PARTITION BY {', '.join(['feature_name', *within])}"
     known = "IF(value.number IS NULL AND value.text IS NULL, NULL, n)"
+    running = f"IF(known IS NULL, NULL, sum(known) OVER ({group} ORDER BY value))"
     return counts.withColumn("known", F.expr(known)).selectExpr(
         "feature_name",
         *within,
@@ -65,5 +66,5 @@ def _shares(counts: DataFrame, side: str, *within: str) -> DataFrame:
         f"sum(n) OVER ({group}) AS {side}_rows",
         f"sum(n - coalesce(known, 0)) OVER ({group}) AS {side}_nulls",
         f"try_divide(known, sum(known) OVER ({group})) AS {side}_share",
-        f"try_divide(nvl2(known, sum(known) OVER ({group} ORDER BY value), NULL), sum(known) OVER ({group})) AS {side}_through",
+        f"try_divide({running}, sum(known) OVER ({group})) AS {side}_through",
     )

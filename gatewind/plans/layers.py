@@ -153,7 +153,8 @@ def _history_versions(lake: Lakehouse) -> dict[str, int]:
 def _stale_gold_periods(lake: Lakehouse, seen: Version) -> set[str] | None:
     """The periods of gold that silver has changed under; None for all, after a rebuild of silver."""
     flight_periods, weather_periods = (
-        lake.table(model.table).version().periods_changed_after(seen.progress.get(model.table, 0)) for model in HISTORIES
+        lake.table(model.table).version().periods_changed_after(seen.progress.get(model.table, 0))
+        for model in HISTORIES
     )
     if flight_periods is None or weather_periods is None or not all(folder.period for folder in seen.folders):
         return None

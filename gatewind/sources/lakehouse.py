@@ -87,7 +87,8 @@ class Lakehouse:
         if name not in LAYOUTS:
             return Table(self.spark, path)
         time, keys = LAYOUTS[name]
-        return Table(self.spark, path, f"replace(left(string({time}), {_NAME_LENGTH[self.period_length]}), ' ', 'T')", keys)
+        period = f"replace(left(string({time}), {_NAME_LENGTH[self.period_length]}), ' ', 'T')"
+        return Table(self.spark, path, period, keys)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""

@@ -147,7 +147,9 @@ class Table:
         """Replace all rows."""
         self.replace_periods(rows, None, progress)
 
-    def replace_periods(self, rows: DataFrame, periods: Collection[str] | None, progress: Progress | None = None) -> None:
+    def replace_periods(
+        self, rows: DataFrame, periods: Collection[str] | None, progress: Progress | None = None
+    ) -> None:
         """Replace the rows of some periods, or of all periods for None, with `rows`."""
         self._replace_periods(self.version(), rows, periods, progress)
 
@@ -170,7 +172,8 @@ class Table:
         rows_per_period = dict(changes.groupBy(F.expr(self.period)).count().collect())
         stored = self._read_periods(base, rows_per_period)
         touched, untouched = self._split(stored, changes, sum(rows_per_period.values()))
-        self._replace_periods(base, combine(touched.unionByName(changes)).unionByName(untouched), rows_per_period, progress)
+        merged = combine(touched.unionByName(changes)).unionByName(untouched)
+        self._replace_periods(base, merged, rows_per_period, progress)
 
     def follow(self, source: "Table", derive: Callable[[DataFrame], DataFrame]) -> None:
         """Derive anew the periods that changed in another table, whose periods must be the same as this one's."""
@@ -193,14 +196,18 @@ class Table:
         return stored.join(changed, same_key, "left_semi"), stored.join(changed, same_key, "left_anti")
 
     def _read_periods(self, version: Version, periods: Collection[str] | None) -> DataFrame:
-        return self.read_folders(version, [folder for folder in version.folders if periods is None or folder.period in periods])
+        return self.read_folders(
+            version, [folder for folder in version.folders if periods is None or folder.period in periods]
+        )
 
     def _replace_periods(
         self, base: Version, rows: DataFrame, periods: Collection[str] | None, progress: Progress | None
     ) -> None:
         kept = [] if periods is None else [folder for folder in base.folders if folder.period not in periods]
         written = self._write(base, rows)
-        self._commit(base, dict(rows.dtypes), [*kept, *written], progress, is_rebuild=periods is None and base.number > 0)
+        self._commit(
+            base, dict(rows.dtypes), [*kept, *written], progress, is_rebuild=periods is None and base.number > 0
+        )
 
     def _write(self, base: Version, rows: DataFrame) -> list[Folder]:
         target = f"{self.path}/v{base.number + 1}-{uuid.uuid4().hex[:8]}"
@@ -228,7 +235,12 @@ class Table:
         return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
 
     def _commit(
-        self, base: Version, fields: Fields, folders: Iterable[Folder], progress: Progress | None, is_rebuild: bool = False
+        self,
+        base: Version,
+        fields: Fields,
+        folders: Iterable[Folder],
+        progress: Progress | None,
+        is_rebuild: bool = False,
     ) -> None:
         number, progress = base.number + 1, {**base.progress, **(progress or {})}
         version = Version(number, dict(fields), tuple(folders), progress, number if is_rebuild else base.rebuilt_in)

@@ -70,7 +70,9 @@ def stage_outcomes(lake: Lakehouse, feed: Feed) -> DataFrame:
         feed.table: ["true AS loaded", "row_hash"],
         feed.quarantine: ["true AS rejected"],
     }
-    written = [lake.read(name).selectExpr("source_file", *sources[name]) for name in sources if lake.table(name).exists()]
+    written = [
+        lake.read(name).selectExpr("source_file", *sources[name]) for name in sources if lake.table(name).exists()
+    ]
     per_file = concat_batches([no_rows(lake.spark, _TALLIES), *written]).groupBy("source_file")
     totals = per_file.agg(
         F.expr("min(found_at) AS loaded_at"),

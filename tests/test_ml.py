@@ -109,7 +109,11 @@ def test_a_single_outcome_gives_a_constant_that_can_be_explained(examples):
 
 @pytest.mark.parametrize(
     ("pipeline", "label"),
-    [(estimators.logistic, DELAY_LABEL), (estimators.logistic, "is_cancelled"), (estimators.ridge, "final.dep_delay_min")],
+    [
+        (estimators.logistic, DELAY_LABEL),
+        (estimators.logistic, "is_cancelled"),
+        (estimators.ridge, "final.dep_delay_min"),
+    ],
 )
 def test_a_fit_sees_only_its_examples_and_runs_until_it_has_converged(examples, pipeline, label):
     learning = LAST_WEEK.learning(examples)

@@ -77,7 +77,9 @@ def test_the_minutes_model_beats_both_baselines(result_of):
 
 
 def test_the_reasons_add_up_to_the_classifiers_own_predictions(result_of):
-    reasons, predicted = (result_of(name).sort_values("flight_key") for name in ("delay_prediction_reasons", "delay_classifier"))
+    reasons, predicted = (
+        result_of(name).sort_values("flight_key") for name in ("delay_prediction_reasons", "delay_classifier")
+    )
     log_odds = reasons.filter(like="_log_odds").sum(axis=1).to_numpy()
     assert 1 / (1 + np.exp(-log_odds)) == pytest.approx(predicted.delay_probability.to_numpy(), abs=0.01)
 

@@ -143,7 +143,9 @@ def test_one_new_row_after_a_full_build_touches_only_its_own_folders(lake, monke
     read = {path.split("/")[-2] for path in weather_files if "/silver/" in path}
     assert read == ({"period=2026-03-13T12"} if hourly else {"period=2026-03-12", "period=2026-03-13"})
     assert values(lake.read(layers.TRAINING_ROWS).where("flight_number_clean = 'XA2'"), "temp_c") == [9]
-    assert_same_rows(lake.read(layers.TRAINING_ROWS), training_rows(*(lake.read(model.table) for model in layers.HISTORIES)))
+    assert_same_rows(
+        lake.read(layers.TRAINING_ROWS), training_rows(*(lake.read(model.table) for model in layers.HISTORIES))
+    )
 
 
 def test_gold_loses_the_days_that_a_rebuild_of_silver_no_longer_has(lake):
@@ -158,12 +160,16 @@ def test_gold_loses_the_days_that_a_rebuild_of_silver_no_longer_has(lake):
 
 def test_a_stale_run_fails_keeps_the_last_good_gold_and_is_made_up_for_by_the_next(spark, lake):
     # One file arrives in two deliveries.
-    flights = [landed_flight("a"), landed_flight("a", number="XA2", landed_at=at("08:00")), landed_flight("b", iscargo="?")]
+    flights = [
+        landed_flight("a"), landed_flight("a", number="XA2", landed_at=at("08:00")), landed_flight("b", iscargo="?")
+    ]
     flights += [landed_flight("c", number=None), landed_flight("d", number="XA3", landed_at=at("11:00"))]
     readings = [landed_reading("a"), landed_reading("b", landed_at=at("08:00"), temp_c="5")]
 
     def run(clock, weather):
-        runs.clocked_run(lake, table(spark, "landed_flights", flights), table(spark, "landed_weather", weather), at(clock))
+        runs.clocked_run(
+            lake, table(spark, "landed_flights", flights), table(spark, "landed_weather", weather), at(clock)
+        )
 
     def published():
         rows = spark.table(lake.catalog_name(layers.TRAINING_ROWS))
@@ -175,7 +181,9 @@ def test_a_stale_run_fails_keeps_the_last_good_gold_and_is_made_up_for_by_the_ne
     assert published() == [("XA1", 7, 1.5)]
     run("11:00", readings)
     assert published() == [("XA1", 7, 5), ("XA2", 9, 5), ("XA3", 11, 5)]
-    assert values(lake.read(runs.RUN_LOG), "hour(run_at)", "flights_loaded", "weather_loaded", "outcome", "failures") == [
+    assert values(
+        lake.read(runs.RUN_LOG), "hour(run_at)", "flights_loaded", "weather_loaded", "outcome", "failures"
+    ) == [
         (7, 2, 1, "succeeded", []),
         (9, 1, 0, "failed", ["weather_observations freshness loaded_at_ts_utc"]),
         (11, 1, 1, "succeeded", []),

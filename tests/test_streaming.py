@@ -155,7 +155,9 @@ def test_batches_are_bounded_by_bytes(lake, tmp_path):
         write_file(tmp_path / f"{number}.parquet", "bronze_flights", [flight(f"XA{number}", status="Canceled")])
     limit = 2 * (tmp_path / "0.parquet").stat().st_size
     runner.start(tables.DISRUPTION_ALERTS, lake, [str(tmp_path)], bytes_per_batch=limit).awaitTermination()
-    assert (lake.table("live.disruption_alerts").version().number, lake.read("live.disruption_alerts").count()) == (2, 4)
+    assert (
+        lake.table("live.disruption_alerts").version().number, lake.read("live.disruption_alerts").count()
+    ) == (2, 4)
 
 
 def test_a_response_that_is_delivered_again_counts_once(spark, lake, deliver):
@@ -182,7 +184,10 @@ def test_a_watched_stage_loads_each_file_once_and_accounts_for_all(lake, tmp_pat
     def cities(*ids):
         return parquet_bytes({"city_id": list(ids)})
 
-    run("06:00", {"hr=0/a+b %é.dat": cities(1, 1), "partial": cities(2.0, None), "failed": cities(None), "none": cities()})
+    run(
+        "06:00",
+        {"hr=0/a+b %é.dat": cities(1, 1), "partial": cities(2.0, None), "failed": cities(None), "none": cities()},
+    )
     run("12:00", {"hr=1/zero.parquet": b""})
     # Made up for the test: a file that is not Parquet.
     run("18:00", {"text.csv": b"city_id\n3\n"})

@@ -1,6 +1,7 @@
 """Queries on a few made-up rows that sit on the boundaries of their rules, with results worked out by hand."""
 
 import math
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, timedelta
 from typing import NamedTuple
@@ -19,8 +20,8 @@ class Example(NamedTuple):
 
     columns: str
     expected: list[tuple]
-    flights: list[dict] = []
-    readings: list[dict] = []
+    flights: Sequence[dict] = ()
+    readings: Sequence[dict] = ()
     where: str = "true"
 
 
@@ -67,8 +68,17 @@ EXAMPLES = {
     "worst_routes": Example(
         "route_rank, arrival_airport_iata, flights, delayed, delay_minutes",
         [(1, "RIC", 1, 1, 31), (2, "DEN", 3, 2, 30), (3, "JFK", 1, 1, 30)],
-        [leg("A", delay=15), leg("B", delay=15), leg("C", delay=14), cancelled("D"), leg("E", delay=14, airline__iata="XB")]
-        + [leg(code, delay=delay, movement__airport__iata=code) for code, delay in {"JFK": 30, "PHL": 30, "RIC": 31, "": 99}.items()],
+        [
+            leg("A", delay=15),
+            leg("B", delay=15),
+            leg("C", delay=14),
+            cancelled("D"),
+            leg("E", delay=14, airline__iata="XB"),
+        ]
+        + [
+            leg(code, delay=delay, movement__airport__iata=code)
+            for code, delay in {"JFK": 30, "PHL": 30, "RIC": 31, "": 99}.items()
+        ],
     ),
     "delay_by_local_hour": Example(
         "local_dow, local_hour, flights, delayed, mean_delay_min",
@@ -81,7 +91,11 @@ EXAMPLES = {
         "total_level, airline_iata, flights, cancelled, delayed, mean_delay_min",
         [(level, *group) for level in (0, 1, 4, 5) for group in [(None, 2, 0, 1, 14.5), ("", 1, 1, 0, None)]]
         + [(level, None, 3, 1, 1, 14.5) for level in (2, 3, 6, 7)],
-        [leg("A", delay=15, airline__iata=None), leg("B", delay=14, airline__iata=None), cancelled("C", airline__iata="")],
+        [
+            leg("A", delay=15, airline__iata=None),
+            leg("B", delay=14, airline__iata=None),
+            cancelled("C", airline__iata=""),
+        ],
     ),
     "cancellation_trend": Example(
         "day(sched_date), flights, cancelled, cancelled_share, prior_flights, prior_share, share_change",
@@ -136,19 +150,36 @@ EXAMPLES = {
             ("B", 1, 0, 20, 20, 20, at("15:10"), -10, False),
             ("C", 1, 0, 14, 14, 14, None, None, False),
         ],
-        [leg("A"), leg("A", delay=15, seen="12:00:59"), leg("A", delay=15, seen="13:00"), leg("A", delay=14, seen="14:00")]
+        [
+            leg("A"),
+            leg("A", delay=15, seen="12:00:59"),
+            leg("A", delay=15, seen="13:00"),
+            leg("A", delay=14, seen="14:00"),
+        ]
         + [leg("B", delay=20, seen="15:10"), leg("C", delay=14)],
     ),
     "estimate_error_by_lead": Example(
         "* EXCEPT (airline_iata)",
         [(3, 1, -20.0, 20.0, 0.0), (2, 2, -0.5, 14.5, 0.5), (0, 1, 0.0, 0.0, 1.0)],
-        [leg("A", delay=delay, seen=seen) for seen, delay in {"12:00": 0, "12:00:01": 5, "13:00": 34, "15:00": 20, "15:01": 9}.items()]
-        + [leg("A", delay=20, seen="16:00", status="Departed"), leg("B", seen="12:00"), leg("B", delay=50, seen="16:00")],
+        [
+            leg("A", delay=delay, seen=seen)
+            for seen, delay in {"12:00": 0, "12:00:01": 5, "13:00": 34, "15:00": 20, "15:01": 9}.items()
+        ]
+        + [
+            leg("A", delay=20, seen="16:00", status="Departed"),
+            leg("B", seen="12:00"),
+            leg("B", delay=50, seen="16:00"),
+        ],
     ),
     "board_as_of": Example(
         f"{NUMBER}, hour(board_at), dep_delay_min",
         [("A", 13, 0), ("A", 14, 5), ("A", 15, 9), ("B", 14, 500)],
-        [leg("A"), leg("A", delay=5, seen="14:00"), leg("A", delay=9, seen="14:00:01"), leg("A", delay=99, seen="15:00:01")]
+        [
+            leg("A"),
+            leg("A", delay=5, seen="14:00"),
+            leg("A", delay=9, seen="14:00:01"),
+            leg("A", delay=99, seen="15:00:01"),
+        ]
         + [cancelled("B", "14:59", seen="13:00:01")],
     ),
     "open_flights_with_weather": Example(
@@ -156,7 +187,11 @@ EXAMPLES = {
         [("A", True, "Rain", "Snow"), ("B", False, "Rain", None)],
         [leg("A", delay=9), leg("B", delay=10, status="?", movement__airport__iata=None), cancelled("C")]
         + [leg("D", seen="15:10", status="Departed")],
-        [observed("01:00"), observed("02:00", weather_main="Rain"), observed("01:00", -90, "den ", weather_main="Snow")],
+        [
+            observed("01:00"),
+            observed("02:00", weather_main="Rain"),
+            observed("01:00", -90, "den ", weather_main="Snow"),
+        ],
     ),
     "weather_impact_by_condition": Example(
         "*",
@@ -172,9 +207,17 @@ EXAMPLES = {
     ),
     "weather_delay_correlation": Example(
         "*",
-        [("BOS", "temp_c", 3, math.sqrt(3) / 2, 15.0), ("BOS", "wind_speed_mps", 3, None, None), ("BOS", "visibility_m", 2, None, 0.0)],
+        [
+            ("BOS", "temp_c", 3, math.sqrt(3) / 2, 15.0),
+            ("BOS", "wind_speed_mps", 3, None, None),
+            ("BOS", "visibility_m", 2, None, 0.0),
+        ],
         [leg("A", "10:00"), leg("B", "11:00"), leg("C", "12:00", 30), cancelled("D")],
-        [observed("10:00", temp_c=0, visibility=10), observed("11:00", temp_c=1), observed("12:00", temp_c=2, visibility=None)],
+        [
+            observed("10:00", temp_c=0, visibility=10),
+            observed("11:00", temp_c=1),
+            observed("12:00", temp_c=2, visibility=None),
+        ],
     ),
     "weather_daily_summary": Example(
         "day(obs_date), * EXCEPT (airport_iata, obs_date)",
@@ -189,7 +232,11 @@ EXAMPLES = {
     ),
     "bad_weather_spells": Example(
         "* EXCEPT (airport_iata)",
-        [(at("00:00"), at("07:00"), 2, 3, 1, 1), (at("08:00"), at("14:00"), 1, 0, 0, 0), (at("14:00:01"), at("20:00:01"), 1, 0, 0, 0)],
+        [
+            (at("00:00"), at("07:00"), 2, 3, 1, 1),
+            (at("08:00"), at("14:00"), 1, 0, 0, 0),
+            (at("14:00:01"), at("20:00:01"), 1, 0, 0, 0),
+        ],
         [leg("A", "00:00", 15), leg("B", "06:59", 14), cancelled("C", "03:00"), leg("D", "07:00"), leg("E", "14:00")],
         [
             observed("00:00", wind_speed=12),
@@ -203,16 +250,31 @@ EXAMPLES = {
         "day(hour_start), hour(hour_start), temp_c, flights, cancelled, delayed",
         [(8, 23, 1.0, 0, 0, 0), (9, 12, 50.0, 0, 0, 0), (11, 15, None, 3, 1, 1), (11, 16, None, 1, 0, 0)]
         + [(9, hour, 3.0 + 2 * hour, 0, 0, 0) for hour in range(5)],
-        [leg("A", "15:00", 15, 3), leg("B", "15:59", 14, 3), cancelled("C", day=3), leg("D", "16:00", day=3), leg("E", airport="")],
+        [
+            leg("A", "15:00", 15, 3),
+            leg("B", "15:59", 14, 3),
+            cancelled("C", day=3),
+            leg("D", "16:00", day=3),
+            leg("E", airport=""),
+        ],
         [observed("16:29:59", temp_c=9), observed("22:30", temp_c=0), observed("01:00", 1, temp_c=None)]
         + [observed("04:30", 1, temp_c=12), observed("12:00", 1, temp_c=50)],
         where="temp_c IS NOT NULL OR flights > 0",
     ),
     "weather_known_at_cutoff": Example(
         f"{NUMBER}, wx_obs_ts_utc, temp_c, differs_from_gold",
-        [("A", None, None, False), ("B", at("10:00"), 1.0, True), ("C", at("11:00"), 2.0, True), ("D", at("11:00"), None, False)],
+        [
+            ("A", None, None, False),
+            ("B", at("10:00"), 1.0, True),
+            ("C", at("11:00"), 2.0, True),
+            ("D", at("11:00"), None, False),
+        ],
         [leg("A", "12:59"), leg("B", "14:59"), leg("C", "15:00"), leg("D", "16:00")],
-        [observed("10:00"), observed("11:00", loaded=at("12:00"), temp_c=2), observed("11:00", loaded=at("13:00"), temp_c=None)],
+        [
+            observed("10:00"),
+            observed("11:00", loaded=at("12:00"), temp_c=2),
+            observed("11:00", loaded=at("13:00"), temp_c=None),
+        ],
     ),
     "weather_trend_features": Example(
         f"{NUMBER}, * EXCEPT (flight_key, cutoff_ts_utc)",
@@ -229,8 +291,20 @@ EXAMPLES = {
     # The label of A closes at 12:00, which is the cutoff of C and lies exactly a week before that of E.
     "recent_delay_features": Example(
         f"{NUMBER}, * EXCEPT (flight_key, cutoff_ts_utc)",
-        [("A", 0, None, 0, None), ("B", 0, None, 0, None), ("C", 1, 1.0, 0, None), ("D", 3, 1 / 3, 2, 0.5), ("E", 2, 0.0, 1, 0.0)],
-        [leg("A", "06:00", 15), leg("B", "14:59"), leg("C", airline__iata=None), leg("D", "14:59", day=7), leg("E", day=7)],
+        [
+            ("A", 0, None, 0, None),
+            ("B", 0, None, 0, None),
+            ("C", 1, 1.0, 0, None),
+            ("D", 3, 1 / 3, 2, 0.5),
+            ("E", 2, 0.0, 1, 0.0),
+        ],
+        [
+            leg("A", "06:00", 15),
+            leg("B", "14:59"),
+            leg("C", airline__iata=None),
+            leg("D", "14:59", day=7),
+            leg("E", day=7),
+        ],
     ),
     "congestion_features": Example(
         "nearby_flights, nearby_delayed",
@@ -244,28 +318,52 @@ EXAMPLES = {
         "aircraft_reg, split(inbound_flight_key, '[|]')[1], inbound_status, inbound_delay_min",
         [("N1", "B", "scheduled", 25), ("N2", None, None, None), ("N3", "F", "cancelled", 500)],
         [leg(f"A{n}", aircraft__reg=f"n{n}") for n in (1, 2, 3)]
-        + [leg("B", "03:00", 25, seen="12:00", aircraft__reg="N1"), leg("B", "03:00", 99, seen="12:00:01", aircraft__reg="N1")]
+        + [
+            leg("B", "03:00", 25, seen="12:00", aircraft__reg="N1"),
+            leg("B", "03:00", 99, seen="12:00:01", aircraft__reg="N1"),
+        ]
         + [leg("C", "02:59:59", aircraft__reg="N2"), leg("D", "15:00", aircraft__reg="N2")]
-        + [leg("E", "10:00", aircraft__reg="N3"), cancelled("F", "14:59", aircraft__reg="N3"), leg("G", "14:59", aircraft__reg="N3")],
+        + [
+            leg("E", "10:00", aircraft__reg="N3"),
+            cancelled("F", "14:59", aircraft__reg="N3"),
+            leg("G", "14:59", aircraft__reg="N3"),
+        ],
         where=f"{NUMBER} LIKE 'A_'",
     ),
     "departure_facts": Example(
         f"{NUMBER}, is_cancelled, is_delayed, origin_obs_ts_utc, origin_temp_c, dest_temp_c",
-        [("A", False, False, at("01:00", -50), 1.0, None), ("B", False, True, at("15:00"), None, 7.0), ("C", True, False, None, None, 7.0)],
+        [
+            ("A", False, False, at("01:00", -50), 1.0, None),
+            ("B", False, True, at("15:00"), None, 7.0),
+            ("C", True, False, None, None, 7.0),
+        ],
         [leg("A", "14:59", 14), leg("B", "15:00", 15), cancelled("C", airport="JFK")],
-        [observed("01:00", -50), observed("15:00", temp_c=None, loaded=at("15:00", 9)), observed("15:00", airport="DEN", temp_c=7)],
+        [
+            observed("01:00", -50),
+            observed("15:00", temp_c=None, loaded=at("15:00", 9)),
+            observed("15:00", airport="DEN", temp_c=7),
+        ],
     ),
     "training_rows_by_lead": Example(
         f"{NUMBER}, lead_min, delay_so_far_min, temp_c, is_delayed_15",
         [("A", 360, 1, None, 1), ("A", 180, 2, 5.0, 1), ("A", 60, 3, 6.0, 1), ("B", 60, 0, 6.0, 0)],
-        [leg("A", delay=delay, seen=seen) for seen, delay in {"09:00": 1, "12:00": 2, "14:00": 3, "14:00:01": 4, "21:00": 15}.items()]
+        [
+            leg("A", delay=delay, seen=seen)
+            for seen, delay in {"09:00": 1, "12:00": 2, "14:00": 3, "14:00:01": 4, "21:00": 15}.items()
+        ]
         + [leg("B", seen="12:00:01"), leg("B", delay=15, seen="21:00:01"), leg("C", seen="14:00:01")],
         [observed("12:00", temp_c=5), observed("12:00:01", temp_c=6)],
     ),
     "training_rows_audit": Example(
         "*",
         [("BOS", 5, 1, 1, 2, 1, 1, 1)],
-        [leg("A", seen="21:00"), leg("B", "10:00", 14), leg("C", "14:00", 15), leg("D", "15:00"), leg("E", "15:01", status="Canceled")],
+        [
+            leg("A", seen="21:00"),
+            leg("B", "10:00", 14),
+            leg("C", "14:00", 15),
+            leg("D", "15:00"),
+            leg("E", "15:01", status="Canceled"),
+        ],
         [observed("11:00", loaded=at("12:01"))],
     ),
     "dataset_preview": Example(
@@ -285,7 +383,13 @@ EXAMPLES = {
         "*",
         [("weather", "BOS", at("06:00"), at("12:00:59"), 360), ("departures", "BOS", at("23:00"), at("06:00", 1), 420)],
         [leg("A", seen="17:00"), leg("A", seen="23:00"), leg("B", seen="23:00"), leg("A", day=1, seen="06:00")],
-        [observed("00:00"), observed("06:00"), observed("12:00:59"), observed("00:00", airport=""), observed("20:00", airport="")],
+        [
+            observed("00:00"),
+            observed("06:00"),
+            observed("12:00:59"),
+            observed("00:00", airport=""),
+            observed("20:00", airport=""),
+        ],
     ),
     "not_null_violations": Example(
         "table_name, column_name, row_hash",
@@ -313,7 +417,11 @@ EXAMPLES = {
     # The last load, on the 15th, puts the split at the start of the 8th. E falls between the two sides.
     "model_input_drift": Example(
         "day(cutoff_date), * EXCEPT (cutoff_date)",
-        [(8, "delay_so_far_min", 4, 0, 2, 0, 0.75), (8, "airline_iata", 4, 1, 2, 0, 0.5), (8, "temp_c", 4, 4, 2, 0, None)],
+        [
+            (8, "delay_so_far_min", 4, 0, 2, 0, 0.75),
+            (8, "airline_iata", 4, 1, 2, 0, 0.5),
+            (8, "temp_c", 4, 4, 2, 0, None),
+        ],
         [leg("A", "18:00", 0, -1), leg("B", "18:00", 1, -1), leg("C", "18:00", 2, -1, airline__iata="XB")]
         + [leg("D", "18:00", 9, -1, airline__iata=None), leg("E", "18:01", day=-1), leg("F", "03:00", 5)]
         + [leg("G", "02:59", 9, 1, airline__iata=""), leg("H", day=7, seen="15:00")],
@@ -324,7 +432,11 @@ EXAMPLES = {
         "hour(window_start), hour(window_end), min_temp_c, max_wind_speed_mps, last_obs_ts_utc",
         [(7, 10, -5.0, 3.0, at("09:59:59")), (10, 13, None, 9.0, at("10:00"))]
         + [(start, start + 3, -5.0, 9.0, at("10:00")) for start in (8, 9)],
-        readings=[observed("09:59:59", temp_c=-5), observed("09:59:59", loaded=at("20:00")), observed("10:00", temp_c=None, wind_speed=9)],
+        readings=[
+            observed("09:59:59", temp_c=-5),
+            observed("09:59:59", loaded=at("20:00")),
+            observed("10:00", temp_c=None, wind_speed=9),
+        ],
     ),
 }
 
@@ -335,7 +447,9 @@ def results(spark, request, tmp_path_factory):
 
     def run(name, folder):
         example = EXAMPLES[name]
-        rows = QUERIES[name](spark, write_tables(folder, bronze_flights=example.flights, bronze_weather=example.readings))
+        rows = QUERIES[name](
+            spark, write_tables(folder, bronze_flights=example.flights, bronze_weather=example.readings)
+        )
         return spark.sql(f"SELECT {example.columns} FROM {{rows}} WHERE {example.where}", rows=rows).collect()
 
     names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
