@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gatewind.llm import language
 from gatewind.llm.char_models import ORDER, KneserNey, as_points, as_text, ngrams_of
@@ -66,6 +67,17 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(spark, model):
     assert kept.dtypes == docs.dtypes and values(kept, "doc_id") == [0, 1]
 
 
+def test_a_language_left_out_of_training_is_rejected_but_a_mixture_of_known_ones_is_not(spark, corpus):
+    long_texts = {lang: [] for lang in ("en", "de", "fr", "es")}
+    for text, lang in shared_rows("documents", "text", "lang", scale="sf0.01"):
+        long_texts[lang] += [text[:1000]] * (len(text) >= 1000)
+    mixtures = [" ".join(parts) for parts in zip(long_texts["en"], long_texts["de"], long_texts["fr"])]
+    docs = documents(spark, [*((0, text) for text in long_texts["es"]), *((1, text) for text in mixtures)])
+    judged = language.identify(docs, language.train(corpus.where("lang != 'es'")))
+    shares = dict(judged.groupBy("doc_id").agg(F.expr("avg(int(rejected))")).collect())
+    assert shares[0] >= 0.95 and shares[1] == 0
+
+
 def test_every_odd_row_gets_a_result(spark, model):
     docs = odd_documents()
     rows = language.identify(documents(spark, docs), model).collect()
