@@ -109,19 +109,19 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFra
     )
     # An alignment has at most one token for each of the item's.
     alignments = aligned.groupBy(*pair, "shift").agg(F.collect_set("token").alias("tokens"))
-    bindings = "array_distinct(transform(filter(tokens, t -> t.is_slot), t -> struct(t.theirs AS theirs, t.ours AS ours)))"
-    consistent = alignments.withColumn("bindings", F.expr(bindings)).where(
+    bindings = "transform(filter(tokens, t -> t.is_slot), t -> struct(t.theirs AS theirs, t.ours AS ours))"
+    consistent = alignments.withColumn("bindings", F.array_distinct(F.expr(bindings))).where(
         "least(size(array_distinct(bindings.theirs)), size(array_distinct(bindings.ours)))"
         f" >= {criteria.consistency} * size(bindings)"
     )
 
     positions = consistent.select(*pair, F.inline("tokens")).groupBy(*pair)
     totals = positions.agg(
-        F.expr("size(collect_set(at)) AS covered"), F.expr("size(collect_set(IF(ours = theirs, at, NULL))) AS identical")
-    )
-    enough = (
-        f"covered >= least({criteria.covered}, n_tokens / 2) AND identical >= least({criteria.identical}, n_plain)"
+        F.expr("size(collect_set(at)) AS covered"), F.expr(
+            "size(collect_set(IF(ours = theirs, at, NULL))) AS identical"
+        )
     )
+    enough = f"covered >= least({criteria.covered}, n_tokens / 2) AND identical >= least({criteria.identical}, n_plain)"
     return totals.where(enough).selectExpr(
         "key", "item", "covered / n_tokens AS coverage", "identical < covered AS reparameterised"
     )

@@ -140,7 +140,7 @@ class _TreeBuilder:
             while self._innermost() == "p" and tag not in CONTROLS or self._innermost() in _IMPLIED_ENDS.get(tag, ()):
                 self._close()
             self._push(tag, cues)
-        elif tag not in _VOID and (cues & HIDDEN_CUE or cues and not self._run and self._innermost() not in _RUNNING_TEXT):
+        elif tag not in _VOID and (cues & HIDDEN_CUE or cues and self._is_between_blocks()):
             # A marked inline element that stands between blocks acts as one.
             self._push(tag, cues)
 
@@ -156,12 +156,16 @@ class _TreeBuilder:
     def end_run(self) -> None:
         if self._run:
             if text := " ".join("".join(self._run).split()):
-                self.nodes.append(Node(self._open[-1], len(self._open), TEXT, 0, text, min(self._link_chars, len(text))))
+                link_chars = min(self._link_chars, len(text))
+                self.nodes.append(Node(self._open[-1], len(self._open), TEXT, 0, text, link_chars))
             self._run, self._link_chars = [], 0
 
     def _innermost(self) -> str:
         return self.nodes[self._open[-1]].tag
 
+    def _is_between_blocks(self) -> bool:
+        return not self._run and self._innermost() not in _RUNNING_TEXT
+
     def _push(self, tag: str, cues: int) -> None:
         self.end_run()
         self.nodes.append(Node(self._open[-1], len(self._open), tag, cues))

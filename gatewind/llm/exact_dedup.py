@@ -39,7 +39,8 @@ def exact_duplicates(docs: DataFrame, fan_in: int = 8, digest: Callable[[Column]
     A null text counts as empty, and texts of any length are read whole. Exactly one row of each group is
     kept, also where rows are repeated. A null id ranks after all others. No rows give no rows.
     """
-    return _verdicts(docs, fan_in, digest).selectExpr("key.id AS doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    verdicts = _verdicts(docs, fan_in, digest)
+    return verdicts.selectExpr("key.id AS doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame, fan_in: int = 8) -> DataFrame:

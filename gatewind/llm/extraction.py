@@ -73,7 +73,9 @@ def extract_main_text(pages: DataFrame, model: TreeCrf | None = None, threshold:
             )
 
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), or_empty("html").alias("text"))
-    extracted = rows.mapInArrow(extract_pages, "page_id long, url string, text string, n_blocks long, confidence double")
+    extracted = rows.mapInArrow(
+        extract_pages, "page_id long, url string, text string, n_blocks long, confidence double"
+    )
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_blocks", "confidence")
 
 

@@ -8,6 +8,7 @@ import random
 import string
 from collections.abc import Iterator
 
+_BLOCK_KINDS = ("p",) * 14 + ("h2", "h3", "list", "quote", "pre", "table", "figure", "div", "br", "link")
 _ARTICLE_MARKS = ('class="post"', 'id="content"', 'class="entry-content"', 'role="main"', 'class="story-body"')
 
 
@@ -71,7 +72,7 @@ class _Page:
         return self._box(title + body, *markup)
 
     def _block(self, longest: int) -> str:
-        kind = self._random.choice(("p",) * 14 + ("h2", "h3", "list", "quote", "pre", "table", "figure", "div", "br", "link"))
+        kind = self._random.choice(_BLOCK_KINDS)
         if kind == "list":
             tag = self._random.choice(("ul", "ol"))
             return f"<{tag}>{''.join(f'<li>{self._line(1, 12)}</li>' for _ in range(3))}</{tag}>"
@@ -82,7 +83,8 @@ class _Page:
         if kind == "link":
             words = line.split()
             cut = self._random.randrange(len(words))
-            return f"<p>{' '.join(words[:cut])} <a href='/'>{' '.join(words[cut : cut + 5])}</a> {' '.join(words[cut + 5 :])}</p>"
+            before, linked, after = map(" ".join, (words[:cut], words[cut : cut + 5], words[cut + 5 :]))
+            return f"<p>{before} <a href='/'>{linked}</a> {after}</p>"
         forms = {
             "quote": "<blockquote><p>{}</p></blockquote>",
             "figure": "<figure><img src='a.png'><figcaption>{}</figcaption></figure>",

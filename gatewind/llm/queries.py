@@ -103,7 +103,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as a packed token stream, and give each one's place and checksum as read back."""
-    path, definition = scratch_path(spark, "tokens"), vocabularies.read_definition(vocabularies.tokenizer_file(WORD_BPE))
+    path = scratch_path(spark, "tokens")
+    definition = vocabularies.read_definition(vocabularies.tokenizer_file(WORD_BPE))
     token_files.write_tokens(read_table(spark, data_dir, "documents"), path, definition, END_OF_DOCUMENT)
     stored = token_files.read_tokens(spark, path, as_bytes=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))

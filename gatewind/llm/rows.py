@@ -26,7 +26,8 @@ def texts(docs: DataFrame) -> DataFrame:
 
 def row_key(identifier: str = "doc_id", content: str = "text") -> Column:
     """A join key that is never null, and that separates different rows even where an id is null or repeated."""
-    return F.struct(F.col(identifier).cast("long").alias("id"), F.xxhash64(or_empty(content)).alias("hash")).alias("key")
+    parts = F.col(identifier).cast("long").alias("id"), F.xxhash64(or_empty(content)).alias("hash")
+    return F.struct(*parts).alias("key")
 
 
 def lower_ascii(text: Column) -> Column:

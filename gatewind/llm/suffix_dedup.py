@@ -165,9 +165,13 @@ def _later_windows(stretch: pa.RecordBatch, parser: Parser) -> Iterator[pa.Recor
     doc, copy, at = (stretch[name].to_numpy() for name in ("doc", "copy", "at"))
     age = np.argsort(np.lexsort((at, copy, doc)))
 
-    def covering(phrase: np.ndarray, farthest: np.ndarray | int, nearest: np.ndarray | int, data: pa.Array) -> pa.RecordBatch:
+    def covering(
+        phrase: np.ndarray, farthest: np.ndarray | int, nearest: np.ndarray | int, data: pa.Array
+    ) -> pa.RecordBatch:
         start, stop = at[phrase] - farthest, at[phrase] - nearest + parser.min_length
-        return pa.record_batch({"doc": doc[phrase], "copy": copy[phrase], "start": start, "stop": stop, "unsettled": data})
+        return pa.record_batch(
+            {"doc": doc[phrase], "copy": copy[phrase], "start": start, "stop": stop, "unsettled": data}
+        )
 
     # The windows of one phrase all overlap, so its first and last repeated window give the range of them all.
     nearest, farthest = np.full(len(at), parser.gap, np.int32), np.full(len(at), -1, np.int32)
