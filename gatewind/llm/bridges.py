@@ -1,4 +1,4 @@
-"""An exact search for the similar sets that would join known components, by prefix and positional filters."""
+"""An exact search for the similar sets that would join known components, by prefix, position and parity filters."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from gatewind.operators.hints import fenced
 from gatewind.sources.scratch import materialize
 
+# The 64-bit words in a set's parity bitmap.
+_PARITY_WORDS = 16
+
 
 def bridge_candidates(postings: DataFrame, percent: int) -> DataFrame:
     """Pairs `a` > `b` of different components, among them all whose Jaccard similarity is `percent` or more.
@@ -16,24 +19,44 @@ def bridge_candidates(postings: DataFrame, percent: int) -> DataFrame:
     shingle is the first that two sets share, their overlap is at most what is left of either list from there
     on. That limits the size of a partner, the entry's `capacity`. A set with enough text of its own has no
     capacity at all, and the members of a shingle's largest component are never compared with each other.
-    """
-    spread = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.expr("min(component) < max(component) AS bridges"))
-    lists = (
-        postings.join(fenced(spread.where("bridges")), "shingle")
-        .groupBy("node", "component", "size")
-        .agg(F.expr("sort_array(collect_list(struct(n, shingle))).shingle AS shingles"))
-    )
-    prefix = f"slice(shingles, 1, int(greatest(size(shingles) - (size * {percent} + 99) div 100 + 1, 0)))"
-    entries = lists.selectExpr("*", "size(shingles) AS listed", f"posexplode({prefix}) AS (position, shingle)")
-    capacity = f"(listed - position) * {100 + percent}L div {percent} - size AS capacity"
-    entries = materialize(entries.selectExpr("shingle", "node", "component", "size", capacity), "prefixes")
 
+    Each listed shingle also flips one bit of the set's `parity`. Two sets differ in at least as many listed
+    shingles as their parities differ in bits, which rules out most pairs that only just miss the threshold.
+    """
+    entries = materialize(_prefix_entries(postings, percent), "prefixes")
     members = entries.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.min("size").alias("smallest"))
     summary = members.groupBy("shingle").agg(
         F.expr("max(struct(n, component)).component AS largest"), F.min("smallest").alias("smallest")
     )
-    viable = entries.join(fenced(summary), "shingle").where("capacity >= smallest")
-    outsiders = viable.where("component != largest").selectExpr("shingle", "struct(node, component, size, capacity) AS other")
-    fitting = "component != other.component AND capacity >= other.size AND other.capacity >= size"
-    pairs = fenced(viable).join(fenced(outsiders), "shingle").where(fitting)
+    viable = fenced(entries.join(fenced(summary), "shingle").where("capacity >= smallest"))
+    outsiders = viable.where("component != largest").selectExpr("shingle", "struct(*) AS other")
+
+    flipped = " + ".join(f"bit_count(parity[{word}] ^ other.parity[{word}])" for word in range(_PARITY_WORDS))
+    pairs = viable.join(outsiders, "shingle").where(
+        "component != other.component AND capacity >= other.size AND other.capacity >= size"
+        f" AND {100 + percent} * (unlisted + other.unlisted + {flipped}) <= {100 - percent} * (size + other.size)"
+    )
     return pairs.selectExpr("greatest(node, other.node) AS a", "least(node, other.node) AS b").distinct()
+
+
+def _prefix_entries(postings: DataFrame, percent: int) -> DataFrame:
+    spread = postings.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.expr("min(component) < max(component) AS bridges")
+    )
+    parity = ", ".join(
+        f"bit_xor(IF(pmod(shiftright(shingle, 6), {_PARITY_WORDS}) = {word}, shiftleft(1L, int(shingle & 63)), 0))"
+        for word in range(_PARITY_WORDS)
+    )
+    lists = (
+        postings.join(fenced(spread.where("bridges")), "shingle")
+        .groupBy("node", "component", "size")
+        .agg(
+            F.expr("sort_array(collect_list(struct(n, shingle))).shingle AS shingles"),
+            F.expr("size - count(*) AS unlisted"),
+            F.expr(f"array({parity}) AS parity"),
+        )
+    )
+    prefix = f"slice(shingles, 1, int(greatest(size - unlisted - (size * {percent} + 99) div 100 + 1, 0)))"
+    capacity = f"(size - unlisted - position) * {100 + percent} div {percent} - size AS capacity"
+    entries = lists.selectExpr("*", f"posexplode({prefix}) AS (position, shingle)")
+    return entries.selectExpr("shingle", "node", "component", "size", "unlisted", "parity", capacity)

@@ -93,9 +93,12 @@ def _components(keyed: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
 
     known = connected_components(materialize(_confirmed(_promising(pairs, similarity), texts, similarity), "links"))
     unsettled = _with_component(_with_component(pairs, "a", known), "b", known).where("a_component != b_component")
-    crowd = _with_component(texts.join(counted(forest.crowded), "node"), "node", known)
-    bridges = _plausible(bridge_candidates(_postings(crowd, similarity), similarity.percent), nodes, similarity)
-    remaining = materialize(unsettled.select("a", "b").union(bridges.select("a", "b")).distinct(), "pairs")
+    crowded = counted(forest.crowded)
+    crowd = _with_component(texts.join(crowded, "node"), "node", known)
+    bridges = bridge_candidates(_postings(crowd, similarity), similarity.percent)
+    # Between two crowded nodes the exact search has the last word.
+    uncrowded = unsettled.selectExpr("a", "b", "explode(array(a, b)) AS node").join(crowded, "node", "left_anti")
+    remaining = materialize(uncrowded.select("a", "b").union(bridges).distinct(), "pairs")
     return connected_components(materialize(_confirmed(remaining, texts, similarity).union(known), "links"))
 
 
