@@ -95,7 +95,13 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFra
     readers = PerWorker(docs.sparkSession, SlotReader, UNITS)
     items = materialize(_item_windows(benchmark, readers, criteria), "benchmark_windows")
     sought = items.selectExpr(
-        "window", "key AS item", "start AS item_start", "token_values AS item_values", "token_kinds", "n_tokens", "n_plain"
+        "window",
+        "key AS item",
+        "start AS item_start",
+        "token_values AS item_values",
+        "token_kinds",
+        "n_tokens",
+        "n_plain",
     )
     found = _document_windows(docs, readers, items).select("window", "key", "start", "token_values")
     pair = ["key", "item", "n_tokens", "n_plain"]

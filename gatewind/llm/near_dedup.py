@@ -28,6 +28,7 @@ from gatewind.llm.components import connected_components
 from gatewind.llm.lsh_forest import search_forest
 from gatewind.llm.minhash import LABEL_BITS, LABELS_PER_WORD, shingle_sets, signatures
 from gatewind.llm.rows import counted, keep_rows, or_empty, row_key
+from gatewind.operators.hints import fenced
 from gatewind.sources.scratch import materialize
 
 # By how many standard errors the signatures of a pair must fall short of the threshold to rule a link out.
@@ -68,14 +69,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     keyed = docs.select(row_key(), or_empty("text"))
     # Stored, so that row numbers stay the same when a lost task is computed again.
-    holder = "struct(key.id IS NULL AS no_id, key.id AS doc_id, key.hash, monotonically_increasing_id() AS row) AS holder"
-    rows = materialize(_sign(keyed, similarity).selectExpr("*", holder), "signatures")
-    firsts = rows.where("size > 0").groupBy("digest").agg(F.min(F.struct("holder", "key", "size", "signature")).alias("set"))
+    holder = "struct(key.id IS NULL AS no_id, key.id AS doc_id, key.hash, monotonically_increasing_id() AS row)"
+    rows = materialize(_sign(keyed, similarity).withColumn("holder", F.expr(holder)), "signatures")
+    firsts = rows.where("size > 0").groupBy("digest").agg(F.expr("min(struct(holder, key, size, signature)) AS set"))
     nodes = materialize(firsts.selectExpr("digest", "set.holder.row AS node", "set.*"), "sets")
 
     grouped = _with_component(nodes, "node", _components(keyed, nodes, similarity))
     keepers = grouped.groupBy("node_component").agg(F.min("holder").alias("keeper"))
-    outcome = grouped.select("digest", "node_component").join(keepers, "node_component")
+    outcome = grouped.select("digest", "node_component").join(fenced(keepers), "node_component")
     return rows.join(outcome, "digest", "left").selectExpr(
         "key",
         "size AS n_shingles",
@@ -122,7 +123,9 @@ def _sign(keyed: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    return keyed.mapInArrow(sign_texts, "key struct<id: long, hash: long>, size long, digest binary, signature array<long>")
+    return keyed.mapInArrow(
+        sign_texts, "key struct<id: long, hash: long>, size long, digest binary, signature array<long>"
+    )
 
 
 def _plausible(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -144,9 +147,13 @@ def _promising(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each node, the pair with the highest estimate, and the likely link to the smallest partner."""
     sides = pairs.selectExpr("stack(2, a, b, b, a) AS (node, partner)", "estimate")
     likely = f"IF(100 * estimate >= {similarity.percent}, partner, NULL)"
-    choices = sides.groupBy("node").agg(F.expr(f"array(max(struct(estimate, partner)).partner, min({likely})) AS chosen"))
+    choices = sides.groupBy("node").agg(
+        F.expr(f"array(max(struct(estimate, partner)).partner, min({likely})) AS chosen")
+    )
     chosen = choices.selectExpr("node", "explode(array_compact(chosen)) AS partner")
-    return materialize(chosen.selectExpr("greatest(node, partner) AS a", "least(node, partner) AS b").distinct(), "pairs")
+    return materialize(
+        chosen.selectExpr("greatest(node, partner) AS a", "least(node, partner) AS b").distinct(), "pairs"
+    )
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
