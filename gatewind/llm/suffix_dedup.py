@@ -146,10 +146,11 @@ def _contested_repeats(corpus: DataFrame, contested: DataFrame, parser: Parser)
         for batch in filter(len, batches):
             yield from _later_windows(batch, parser)
 
-    excerpts = f"""inline(transform(phrases, p -> named_struct(
+    # Spark copies a binary column whenever it is read, so the text is bound to a variable first.
+    excerpts = f"""inline(flatten(transform(array(text), bytes -> transform(phrases, p -> named_struct(
         'at', p.at,
-        'head', substring(text, p.at - p.reach + 1, p.reach),
-        'parse_suffix', substring(text, p.at + 1, {parser.min_length}))))"""
+        'head', substring(bytes, p.at - p.reach + 1, p.reach),
+        'parse_suffix', substring(bytes, p.at + 1, {parser.min_length}))))))"""
     phrases = _attach(corpus, contested, "inner", "collect_list(struct(at, reach)) AS phrases")
     order = ["parse_suffix", "doc", "copy", "at"]
     parse_order = phrases.selectExpr("doc", "copy", excerpts).repartitionByRange(*order).sortWithinPartitions(*order)
