@@ -86,9 +86,10 @@ def _matches(docs: DataFrame, base: Sequence[Template], others: Sequence[Templat
     order = _rarest_first(docs, {word for template in templates for word in template.words})
     index = _prefix_index(docs.sparkSession, templates, len(base), order)
 
-    probes = _blocks(docs, stride).withColumn("token", F.explode_outer("block"))
+    probes = _blocks(docs, stride).select("*", F.posexplode_outer("block").alias("offset", "token"))
+    hits = fenced(probes.join(F.broadcast(index), "token")).where("array_position(block, token) = offset + 1")
     # `present` lists the block's template words in the global order.
-    pairs = probes.join(F.broadcast(index), "token").withColumn("present", F.array_intersect(F.lit(order), "block"))
+    pairs = hits.withColumn("present", F.array_intersect(F.lit(order), "block"))
     position = F.array_position("present", F.col("token"))
     shared = F.array_intersect("members", "present")
     verified = (
