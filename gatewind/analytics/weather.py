@@ -25,13 +25,14 @@ _CORRELATED = ("temp_c", "wind_speed_mps", "visibility_m")
 def open_flights(latest: DataFrame, current_weather: DataFrame, clock: datetime | None) -> DataFrame:
     """The flights without a final status, whether they are overdue, and the weather at both ends."""
     current = materialize(current_weather.select("airport_iata", *_CURRENT_WEATHER), "current_weather")
-    airport_count = current.count()
+    text_bytes = "coalesce(sum(octet_length(concat_ws('', airport_iata, condition_main))), 0)"
+    size = current.selectExpr("count(*)", text_bytes).first()
     flights = latest.where(f"NOT {IS_CANCELLED} AND NOT {IS_COMPLETED}").selectExpr(
         "flight_key", "departure_airport_iata", "arrival_airport_iata", "status_normalized", "dep_best_ts_utc"
     )
     flights = flights.withColumn("is_overdue", F.col("dep_best_ts_utc") < time_literal(clock))
     for end, airport in {"origin": "departure_airport_iata", "dest": "arrival_airport_iata"}.items():
-        weather = sized(current.withColumnsRenamed({name: f"{end}_{name}" for name in _CURRENT_WEATHER}), airport_count)
+        weather = sized(current.withColumnsRenamed({name: f"{end}_{name}" for name in _CURRENT_WEATHER}), *size)
         flights = flights.join(weather, F.expr(f"{airport} = airport_iata"), "left").drop("airport_iata")
     return flights
 

@@ -5,10 +5,14 @@ from pyspark.sql import DataFrame
 # The most rows that `sized` broadcasts. Such rows are a key and a few short values each.
 BROADCAST_ROW_LIMIT = 500_000
 
+# The most free text that it broadcasts beside them.
+BROADCAST_TEXT_BYTES = 64 << 20
 
-def sized(rows: DataFrame, row_count: int) -> DataFrame:
-    """A join side that has been counted: broadcast if its rows are few, and shuffled if they are not."""
-    return rows.hint("broadcast" if row_count <= BROADCAST_ROW_LIMIT else "merge")
+
+def sized(rows: DataFrame, row_count: int, text_bytes: int = 0) -> DataFrame:
+    """A join side that has been measured: broadcast if it is small, and shuffled if it is not."""
+    is_small = row_count <= BROADCAST_ROW_LIMIT and text_bytes <= BROADCAST_TEXT_BYTES
+    return rows.hint("broadcast" if is_small else "merge")
 
 
 def fenced(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from gatewind.bronze.feeds import FEEDS
 from gatewind.functions.times import time_literal
 from gatewind.models import gold
 from gatewind.models.history import History
-from gatewind.operators.hints import BROADCAST_ROW_LIMIT, sized
+from gatewind.operators.hints import BROADCAST_ROW_LIMIT, BROADCAST_TEXT_BYTES, sized
 from gatewind.operators.timeline import Timeline
 from gatewind.queries import QUERIES
 from gatewind.sources.inputs import read_input
@@ -93,8 +93,9 @@ def test_flight_histories_are_sliced_even_on_the_smallest_tables(spark, plan, na
 
 
 def test_only_a_side_counted_as_small_is_broadcast(spark, plan):
-    def joined(row_count):
-        return plan(spark.range(10).join(sized(spark.range(10), row_count), "id"))
+    def joined(*size):
+        return plan(spark.range(10).join(sized(spark.range(10), *size), "id"))
 
     assert "BroadcastHashJoin" in joined(BROADCAST_ROW_LIMIT)
     assert "SortMergeJoin" in joined(BROADCAST_ROW_LIMIT + 1)
+    assert "SortMergeJoin" in joined(1, BROADCAST_TEXT_BYTES + 1)
