@@ -1,5 +1,6 @@
 """Working through Arrow batches of text in pieces of bounded size, with NumPy."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -23,6 +24,9 @@ class PerWorker:
         """The object of this worker."""
         shared = self._shared.value
         if "built" not in shared:
+            # What an earlier job built is garbage by now, but holds too few containers ever to trigger a collection.
+            gc.collect()
+            pa.default_memory_pool().release_unused()
             shared["built"] = self._build(shared["argument"])
         return shared["built"]
 
