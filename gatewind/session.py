@@ -32,7 +32,7 @@ SETTINGS = {
 def start_session(name: str = "gatewind") -> SparkSession:
     """A session for the command line. Master, memory and shuffle width come from `spark-submit`.
 
-    The library itself changes no setting and gives the same results in any session time zone.
+    The lakehouse jobs change no setting and give the same results in any session time zone.
     """
     return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 

@@ -1,7 +1,7 @@
 """Running a streaming job on folders of arriving Parquet files.
 
 No row may be dropped for being late, so no watermark could ever expire a state store. The jobs keep
-their state in day-partitioned tables instead and touch only the days of each batch. Spark replays a
+their state in tables split by day or hour instead, and touch only the periods of each batch. Spark replays a
 batch after a failure; every table records the last batch it took, so the replay changes nothing.
 """
 
