@@ -172,8 +172,10 @@ def test_a_response_that_is_delivered_again_counts_once(spark, lake, deliver):
     ]
 
 
-def test_a_watched_stage_loads_each_file_once_and_accounts_for_all(lake, tmp_path):
-    root = tmp_path / "the stage"
+def test_a_watched_stage_loads_each_file_once_and_accounts_for_all(spark, tmp_path):
+    lake, root = Lakehouse.scratch(spark.newSession(), "stage"), tmp_path / "the stage"
+    # The second batch is then logged together with the first.
+    lake.spark.conf.set("spark.sql.streaming.fileSource.log.compactInterval", 2)
 
     def run(clock, arriving):
         for name, content in arriving.items():
