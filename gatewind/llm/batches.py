@@ -7,11 +7,30 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # How much text a task has in work at once. A longer document is a chunk of its own, and is never cut.
 CHUNK_BYTES = 1 << 20
 
+# How much Spark sends to a Python worker at once. Its default of 64 MB is held several times over, outside the heap.
+BATCH_BYTES = 4 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the size of the session's Arrow batches to `BATCH_BYTES`, unless its owner has chosen one."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
+    """`mapInArrow` for rows that may be large, in batches of bounded size."""
+    bound_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
 
 class PerWorker:
     """An object that each Python worker builds once from a broadcast argument, and keeps from task to task."""

@@ -12,7 +12,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.llm.batches import PerWorker, binary_array, flat_bytes, list_array, offsets_of, slices, text_chunks
+from gatewind.llm.batches import (
+    PerWorker,
+    binary_array,
+    flat_bytes,
+    list_array,
+    map_batches,
+    offsets_of,
+    slices,
+    text_chunks,
+)
 from gatewind.llm.rows import texts
 from gatewind.llm.vocabularies import Encoder, byte_characters
 
@@ -78,7 +87,7 @@ def encode(docs: DataFrame, definition: str, offsets: bool = False, decoded: boo
     schema = "doc_id long, token_ids array<int>"
     schema += ", token_starts array<int>, token_ends array<int>" if offsets else ""
     schema += ", decoded_bytes binary" if decoded else ""
-    return texts(docs).mapInArrow(encode_texts, schema)
+    return map_batches(texts(docs), encode_texts, schema)
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
@@ -98,5 +107,5 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "decoded_bytes": data})
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
-    data = rows.mapInArrow(decode_ids, "doc_id long, decoded_bytes binary")
+    data = map_batches(rows, decode_ids, "doc_id long, decoded_bytes binary")
     return data.withColumn("text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))

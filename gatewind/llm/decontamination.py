@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.llm.batches import PerWorker, list_array, offsets_of, text_chunks, window_hashes
+from gatewind.llm.batches import PerWorker, list_array, map_batches, offsets_of, text_chunks, window_hashes
 from gatewind.llm.rows import counted, keep_rows, or_empty, row_key
 from gatewind.llm.slots import UNITS, WORD, SlotReader, Tokens
 from gatewind.sources.scratch import materialize
@@ -141,7 +141,7 @@ def _item_windows(benchmark: DataFrame, readers: PerWorker, criteria: Criteria)
                 for windows in _windows(chunk["key"], tokens, width, lambda hashes: np.ones(len(hashes), bool)):
                     yield windows.filter(np.minimum(windows["n_tokens"].to_numpy(), criteria.window) == width)
 
-    return benchmark.select(row_key("item_id"), or_empty("text")).mapInArrow(cut_items, _WINDOWS)
+    return map_batches(benchmark.select(row_key("item_id"), or_empty("text")), cut_items, _WINDOWS)
 
 
 def _document_windows(docs: DataFrame, readers: PerWorker, items: DataFrame) -> DataFrame:
@@ -159,7 +159,7 @@ def _document_windows(docs: DataFrame, readers: PerWorker, items: DataFrame) ->
             for width in widths:
                 yield from _windows(chunk["key"], tokens, width, may_match)
 
-    return docs.select(row_key(), or_empty("text")).mapInArrow(cut_documents, _WINDOWS)
+    return map_batches(docs.select(row_key(), or_empty("text")), cut_documents, _WINDOWS)
 
 
 def _bitmap(items: DataFrame) -> np.ndarray:

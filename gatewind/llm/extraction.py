@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.llm.batches import text_chunks
+from gatewind.llm.batches import map_batches, text_chunks
 from gatewind.llm.page_features import N_FEATURES, Pages
 from gatewind.llm.page_layouts import labelled_layouts
 from gatewind.llm.rows import or_empty
@@ -73,8 +73,8 @@ def extract_main_text(pages: DataFrame, model: TreeCrf | None = None, threshold:
             )
 
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), or_empty("html").alias("text"))
-    extracted = rows.mapInArrow(
-        extract_pages, "page_id long, url string, text string, n_blocks long, confidence double"
+    extracted = map_batches(
+        rows, extract_pages, "page_id long, url string, text string, n_blocks long, confidence double"
     )
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_blocks", "confidence")
 

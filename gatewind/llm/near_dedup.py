@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from gatewind.llm.batches import list_array, offsets_of, slices, text_chunks
+from gatewind.llm.batches import list_array, map_batches, offsets_of, slices, text_chunks
 from gatewind.llm.bridges import bridge_candidates
 from gatewind.llm.components import connected_components
 from gatewind.llm.lsh_forest import search_forest
@@ -123,8 +123,8 @@ def _sign(keyed: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    return keyed.mapInArrow(
-        sign_texts, "key struct<id: long, hash: long>, size long, digest binary, signature array<long>"
+    return map_batches(
+        keyed, sign_texts, "key struct<id: long, hash: long>, size long, digest binary, signature array<long>"
     )
 
 
@@ -170,7 +170,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
                 yield batch[part].select(["a", "b"]).filter(list(map(is_link, *sets)))
 
     both = texts.toDF("a", "a_text").join(counted(pairs), "a").join(texts.toDF("b", "b_text"), "b")
-    return both.mapInArrow(confirm_links, "a long, b long")
+    return map_batches(both, confirm_links, "a long, b long")
 
 
 def _postings(crowd: DataFrame, similarity: Similarity) -> DataFrame:
@@ -180,5 +180,5 @@ def _postings(crowd: DataFrame, similarity: Similarity) -> DataFrame:
             shingles = list_array(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))
             yield pa.record_batch({"node": chunk["node"], "component": chunk["node_component"], "shingles": shingles})
 
-    sets = crowd.mapInArrow(list_shingles, "node long, component long, shingles array<long>")
+    sets = map_batches(crowd, list_shingles, "node long, component long, shingles array<long>")
     return sets.selectExpr("node", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")

@@ -22,7 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from gatewind.llm.batches import binary_array, flat_bytes, group_starts, list_array, offsets_of, text_chunks
+from gatewind.llm.batches import (
+    binary_array,
+    flat_bytes,
+    group_starts,
+    list_array,
+    map_batches,
+    offsets_of,
+    text_chunks,
+)
 from gatewind.llm.prefix_free import Parser
 from gatewind.llm.rows import texts
 from gatewind.operators.hints import fenced
@@ -62,7 +70,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
     repeats = copied.union(_contested_repeats(corpus, phrases.where("repeated = 0"), parser))
 
     marked = _attach(corpus, repeats, "left", "collect_list(start) AS starts", "collect_list(stop) AS stops")
-    result = marked.select("doc_id", "text", "starts", "stops").mapInArrow(_cut_repeats, _RESULT)
+    result = map_batches(marked.select("doc_id", "text", "starts", "stops"), _cut_repeats, _RESULT)
     return result.withColumn("text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
@@ -84,7 +92,7 @@ def _shared_phrases(corpus: DataFrame, parser: Parser) -> DataFrame:
         return (_fingerprints(chunk, parser) for chunk in text_chunks(batches))
 
     # Phrases without a trigger have been judged in their chunk and only pass through, spread by document.
-    parsed = corpus.select("doc", "copy", "text").mapInArrow(parse_texts, _FINGERPRINTS)
+    parsed = map_batches(corpus.select("doc", "copy", "text"), parse_texts, _FINGERPRINTS)
     group = "PARTITION BY trigger ORDER BY content, doc, copy, place"
     whole = f"OVER ({group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     judged = parsed.withColumn("trigger", F.expr("coalesce(trigger, xxhash64(doc) | 1)")).selectExpr(

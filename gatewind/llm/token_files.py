@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatewind.llm.batches import PerWorker, binary_array, list_array, offsets_of, text_chunks
+from gatewind.llm.batches import PerWorker, binary_array, list_array, map_batches, offsets_of, text_chunks
 from gatewind.llm.pfor import BLOCK, pack, unpack
 from gatewind.llm.rows import counted, texts
 from gatewind.llm.vocabularies import Encoder
@@ -67,7 +67,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, perce
 
     by_id = F.asc_nulls_last("doc_id")
     ordered = texts(docs).repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
-    ordered.mapInArrow(pack_segments, _SEGMENTS).write.options(**_ENVELOPE).parquet(f"{path}/segments")
+    map_batches(ordered, pack_segments, _SEGMENTS).write.options(**_ENVELOPE).parquet(f"{path}/segments")
 
     # The running total is over one row per shard, and reads no blocks.
     totals = _segments(docs.sparkSession, path).groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
@@ -96,7 +96,7 @@ def read_tokens(spark: SparkSession, path: str, as_bytes: bool = False) -> DataF
             )
 
     schema = f"doc_id long, start long, n_tokens long, token_ids {'binary' if as_bytes else 'array<long>'}"
-    return _placed_segments(spark, path).mapInArrow(unpack_documents, schema)
+    return map_batches(_placed_segments(spark, path), unpack_documents, schema)
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
@@ -114,7 +114,7 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
 
     end = F.col("start") + F.col("n_tokens")
     overlapping = _placed_segments(spark, path).where(F.greatest("start", F.lit(start)) < F.least(end, F.lit(stop)))
-    return overlapping.mapInArrow(unpack_overlap, "start long, token_ids array<long>")
+    return map_batches(overlapping, unpack_overlap, "start long, token_ids array<long>")
 
 
 def _segments(spark: SparkSession, path: str) -> DataFrame:

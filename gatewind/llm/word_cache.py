@@ -1,14 +1,15 @@
 """Running a costly per-word function over a corpus while paying for each distinct word about once."""
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from gatewind.llm.batches import distinct_pieces, flat_bytes, offsets_of, ranges
 
-# A full cache takes about 100 MB. It keeps the pieces that it saw first, among them all frequent ones.
+# A full cache takes about 30 MB. It keeps the pieces that it saw first, among them all frequent ones.
 CACHED_PIECES = 600_000
 LONGEST_CACHED_PIECE = 64
 
@@ -45,26 +46,38 @@ class WordCache:
     def __init__(self, compute: Callable[[Sequence[str]], Iterable[bytes]], record: np.dtype):
         self._compute = compute
         self._record = np.dtype(record)
-        self._known: dict[bytes, bytes] = {}
+        # Known pieces and their records, in order of arrival. The sorted hashes of the pieces lead to their slots.
+        self._pieces = self._records = pa.array([None], pa.binary())
+        self._hashes, self._slots = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
     def apply(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The records of all texts, one text after the other, and the offsets of the texts among them."""
         data, text_offsets = flat_bytes(texts)
         cuts = piece_offsets(data, text_offsets)
         pieces, which = distinct_pieces(data, cuts)
-        packed = self._look_up(pieces)
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // self._record.itemsize
-        records = np.frombuffer(b"".join(packed), self._record)
-        starts, sizes = offsets_of(sizes)[which], sizes[which]
-        return records.take(ranges(starts, sizes)), offsets_of(sizes)[np.searchsorted(cuts, text_offsets)]
-
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, pieces))
-        missing = [number for number, records in enumerate(packed) if records is None]
-        computed = self._compute([pieces[number].decode(errors="replace") for number in missing])
-        for number, records in zip(missing, computed, strict=True):
-            packed[number] = records
-        short = (number for number in missing if len(pieces[number]) <= LONGEST_CACHED_PIECE)
-        for number in islice(short, CACHED_PIECES - len(self._known)):
-            self._known[pieces[number]] = packed[number]
-        return packed
+        packed, offsets = flat_bytes(self._look_up(pieces))
+        records, offsets = packed.view(self._record), offsets // self._record.itemsize
+        sizes = np.diff(offsets)[which]
+        return records.take(ranges(offsets[which], sizes)), offsets_of(sizes)[np.searchsorted(cuts, text_offsets)]
+
+    def _look_up(self, pieces: list[bytes]) -> pa.Array:
+        hashes = np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(pieces))
+        order = np.argsort(hashes)
+        wanted, slots = pa.array(pieces, pa.binary()).take(order), self._slots[self._hashes.searchsorted(hashes[order])]
+        is_known = pc.equal(self._pieces.take(slots), wanted).fill_null(False).to_numpy(zero_copy_only=False)
+
+        missing = order[~is_known]
+        computed = self._compute([pieces[number].decode(errors="replace") for number in missing.tolist()])
+        computed = pa.array(list(computed), pa.binary())
+        found = pa.concat_arrays([self._records.take(slots[is_known]), computed])
+        self._remember(hashes[missing], wanted.filter(~is_known), computed)
+        return found.take(np.argsort(np.concatenate([order[is_known], missing])))
+
+    def _remember(self, sorted_hashes: np.ndarray, pieces: pa.Array, records: pa.Array) -> None:
+        is_short = pc.binary_length(pieces).to_numpy() <= LONGEST_CACHED_PIECE
+        if len(kept := np.flatnonzero(is_short)[: CACHED_PIECES - len(self._pieces)]):
+            places = self._hashes.searchsorted(sorted_hashes[kept])
+            self._hashes = np.insert(self._hashes, places, sorted_hashes[kept])
+            self._slots = np.insert(self._slots, places, len(self._pieces) + np.arange(len(kept)))
+            self._pieces = pa.concat_arrays([self._pieces, pieces.take(kept)])
+            self._records = pa.concat_arrays([self._records, records.take(kept)])
