@@ -123,9 +123,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFra
 
     positions = consistent.select(*pair, F.inline("tokens")).groupBy(*pair)
     totals = positions.agg(
-        F.expr("size(collect_set(at)) AS covered"), F.expr(
-            "size(collect_set(IF(ours = theirs, at, NULL))) AS identical"
-        )
+        F.expr("size(collect_set(at)) AS covered"),
+        F.expr("size(collect_set(IF(ours = theirs, at, NULL))) AS identical"),
     )
     enough = f"covered >= least({criteria.covered}, n_tokens / 2) AND identical >= least({criteria.identical}, n_plain)"
     return totals.where(enough).selectExpr(
