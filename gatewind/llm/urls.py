@@ -57,9 +57,13 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """Each rule with the `token` of its own that is rarest in `url_tokens`, which has a row per URL and token."""
     own = F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.lit([_ANY_URL]))
     choices = rules.withColumn("token", F.explode(own))
+    literals = counted(materialize(choices.select("token").distinct(), "url_literals"))
+    # Catalyst moves a broadcast semi join below the count, so the crawl's other tokens are never shuffled.
+    # A list too long for that is joined after the count, where frequent tokens no longer skew it.
+    frequencies = url_tokens.groupBy("token").count().join(literals, "token", "left_semi")
     rarity = F.struct(F.coalesce("count", F.lit(0)), "token")
     return (
-        choices.join(url_tokens.groupBy("token").count(), "token", "left")
+        choices.join(frequencies, "token", "left")
         .groupBy("name", "verdict", "is_site", "host_regex", "path_regex")
         .agg(F.min(rarity)["token"].alias("token"))
     )
