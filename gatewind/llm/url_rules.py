@@ -4,9 +4,10 @@ import re
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatewind.llm.rows import literal_table
+from gatewind.llm.rows import literal_table, lower_ascii
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -16,6 +17,7 @@ RULE_SCHEMA = (
 
 _ANYTHING = ""
 _NO_TOKEN_BEFORE, _NO_TOKEN_AFTER = "(?<![a-z0-9])", "(?![a-z0-9])"
+_WHOLE_TOKEN = "(?<![a-z0-9*])[a-z0-9]+(?![a-z0-9*])"
 
 # Words and word pairs that mark gambling, pill-selling, adult and piracy hosts.
 SPAM_HOST_WORDS = (
@@ -70,17 +72,41 @@ def default_patterns() -> list[UrlRule]:
 
 
 def rule_table(spark: SparkSession, rules: Iterable[UrlRule]) -> DataFrame:
-    """Rules as a table. A long list is better stored in the columns of `RULE_SCHEMA` and read from there."""
+    """A short list of rules as a table. For a long list of sites there is `site_rule_table`."""
     return literal_table(spark, RULE_SCHEMA, map(asdict, rules))
 
 
+def site_rule_table(sites: DataFrame) -> DataFrame:
+    """The `site_rule` of each row's `verdict` and `site`, compiled by Spark so that a list may have any length.
+
+    The result can be united with a `rule_table`. A null or empty site gives no rule, and repeated rows act as
+    one. A null or unknown verdict fails the job.
+    """
+    host = lower_ascii(F.substring_index("site", "/", 1))
+    path = F.regexp_extract("site", "(?s)/.*", 0)
+    tokens = F.regexp_extract_all(F.format_string("%s/%s*", host, lower_ascii(path)), F.lit(_WHOLE_TOKEN), 0)
+    refusal = F.raise_error(F.format_string(f"rule '%s' must {ALLOW} or {BLOCK}, not '%s'", "site", "verdict"))
+    return sites.where(F.col("site") != "").select(
+        F.concat(host, path).alias("name"),
+        F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(refusal).alias("verdict"),
+        F.lit(True).alias("is_site"),
+        F.format_string(r"(?:\A|\.)%s\z", _escaped(host)).alias("host_regex"),
+        F.format_string(r"\A%s", _escaped(path)).alias("path_regex"),
+        tokens.alias("tokens"),
+    )
+
+
+def _escaped(text: Column) -> Column:
+    return F.regexp_replace(text, r"\p{Punct}", r"\\$0")
+
+
 def _lower(text: str) -> str:
     return text.encode().lower().decode()
 
 
 def _whole_tokens(pattern: str) -> tuple[str, ...]:
     """The tokens that every fitting URL has. One beside a `*` may be only part of a URL's token."""
-    return tuple(re.findall(r"(?<![a-z0-9*])[a-z0-9]+(?![a-z0-9*])", _lower(pattern)))
+    return tuple(re.findall(_WHOLE_TOKEN, _lower(pattern)))
 
 
 def _pattern_regex(pattern: str) -> str:

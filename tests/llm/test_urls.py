@@ -3,9 +3,22 @@
 import random
 import re
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 from gatewind.llm.queries import SITE_RULES
-from gatewind.llm.url_rules import ALLOW, BLOCK, default_patterns, host_pattern, path_pattern, rule_table, site_rule
+from gatewind.llm.url_rules import (
+    ALLOW,
+    BLOCK,
+    default_patterns,
+    host_pattern,
+    path_pattern,
+    rule_table,
+    site_rule,
+    site_rule_table,
+)
 from gatewind.llm.urls import index_rules, judge_urls
+from gatewind.operators import hints
 from tests.llm.corpora import shared_rows, with_clashes
 from tests.support import assert_same_rows, frame, values
 
@@ -28,21 +41,32 @@ def brute_force(page_id, url, sites):
     return page_id, host, path, site, verdict, None
 
 
-def test_the_longest_fitting_site_rule_decides(spark):
+@pytest.fixture(params=["short list", "table too long to broadcast"])
+def compile_sites(spark, request, monkeypatch):
+    if request.param == "short list":
+        return lambda sites: rule_table(spark, [site_rule(*site) for site in sites])
+    monkeypatch.setattr(hints, "BROADCAST_ROW_LIMIT", 0)
+    blank = [(BLOCK, None), (BLOCK, "")]
+    return lambda sites: site_rule_table(frame(spark, "verdict string, site string", sites * 2 + blank))
+
+
+def test_the_longest_fitting_site_rule_decides(spark, compile_sites):
     generator = random.Random(0)
     sites = [
         *SITE_RULES, (BLOCK, "a.org/e"), (ALLOW, "a.org/en-"), (BLOCK, "é.org/"), (ALLOW, "é.org/"), (BLOCK, "b.a.org")
     ]
+    sites.append((BLOCK, "a.org/c++(\\E$"))
     hosts = [
         "com", "example.com", "WWW.Example.COM", "badexample.com", "example.com:80", "example.com.org", "x.net", "net"
     ]
     hosts += ["a.org", "b.a.org", "é.org", "É.org", "", "example.com\n"]
     paths = ["", "/", "/en", "/en/", "/EN/", "/en/x?q=/fr/", "?/en/", "#/es/", "/es/a#b", "/fr/", "/x/en/", "/en-gb"]
     urls = [f"{generator.choice(['http', 'x', ''])}://{host}{path}" for host in hosts for path in paths]
+    urls += ["http://a.org/c++(\\E$/x", "http://a.org/cc(", "http://a-org/e"]
     urls += [None, "", "example.com/en/", "a?b://x.net/es/://y", f"https://x.net/fr/{'long/' * 40_000}"]
     rows = shared_rows("pages", "page_id", "url") + list(enumerate(urls, 500))
     rows += [(None, "http://x.net/es/"), (None, None), (9, "http://x.net/fr/"), (9, "http://x.net/fr/")]
-    judged = judge_urls(pages(spark, rows), rule_table(spark, [site_rule(*site) for site in sites]))
+    judged = judge_urls(pages(spark, rows), compile_sites(sites))
     assert_same_rows(judged, [brute_force(*row, sites) for row in rows])
 
 
@@ -72,6 +96,11 @@ def test_a_rule_is_filed_under_its_rarest_token(spark):
     }
 
 
+def test_a_table_of_sites_with_an_unknown_verdict_is_refused(spark):
+    with pytest.raises(SparkRuntimeException, match="must allow or block, not 'maybe'"):
+        site_rule_table(frame(spark, "verdict string, site string", [("maybe", "a.org/")])).collect()
+
+
 def test_no_rows_give_no_rows_and_no_rules_give_the_default(spark):
     assert judge_urls(pages(spark, []), rule_table(spark, default_patterns())).collect() == []
     assert values(judge_urls(pages(spark, [(1, "http://a/")]), rule_table(spark, []), BLOCK), "verdict") == [BLOCK]
