@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from gatewind.llm.batches import mix, offsets_of
 
@@ -18,7 +19,9 @@ ORDER = 4
 _BLANK = ord(" ")
 
 # Below the unigrams lies a uniform distribution over about as many letters as Unicode has.
-_ALPHABET = 1 << 17
+ALPHABET = 1 << 17
+
+DISCOUNT_RANGE = (0.1, 0.9)
 
 
 class Ngrams(NamedTuple):
@@ -100,13 +103,30 @@ class KneserNey:
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The cost of each n-gram's last character after the others, as -log2 of its probability."""
-        probability = np.full(len(grams), 1 / _ALPHABET)
+        probability = np.full(len(grams), 1 / ALPHABET)
         for first in reversed(range(ORDER)):
             share = self.shares.get(_hashes(grams[:, first:]), 0)
             probability = share + self.weights.get(_hashes(grams[:, first:-1]), 1) * probability
         return -np.log2(probability)
 
 
+class Costs:
+    """What some n-grams cost, from their texts and one list of bits for each, in the order of the `languages`."""
+
+    def __init__(self, languages: Sequence[str], grams: pa.Array, bits: pa.Array):
+        self.languages = languages
+        self._keys, rows = np.unique(_hashes(as_points(grams.to_pylist())), return_index=True)
+        self.bits = bits.flatten().to_numpy().reshape(len(grams), len(languages))[rows]
+
+    def places(self, grams: np.ndarray) -> np.ndarray:
+        """Each n-gram's row in `bits`, or -1 if it has none."""
+        if not len(self._keys):
+            return np.full(len(grams), -1)
+        keys = _hashes(grams)
+        at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        return np.where(self._keys[at] == keys, at, -1)
+
+
 def _continuations(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams one order below. Those that start a word can have nothing before them, and keep their counts."""
     shorter = grams[:, 1:]
@@ -118,7 +138,7 @@ def _continuations(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, n
 def _discount(counts: np.ndarray) -> float:
     """Ney's estimate from the numbers of n-grams seen once and twice, kept away from 0 and 1."""
     once, twice = np.sum(counts == 1), np.sum(counts == 2)
-    return float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9))
+    return float(np.clip(once / max(once + 2 * twice, 1), *DISCOUNT_RANGE))
 
 
 def _hashes(grams: np.ndarray) -> np.ndarray:

@@ -119,3 +119,22 @@ def test_probabilities_follow_the_kneser_ney_recursion_and_sum_to_one():
         found = np.exp2(-model.bits(as_points(grams)))
         assert found == pytest.approx([probability(counts, gram) for gram in grams], rel=1e-5)
         assert math.isclose(found[:-1].sum() + found[-1] * (2**17 - 6), 1, rel_tol=1e-5)
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_results(spark, corpus, model):
+    stored = language.train(corpus.where(f"NOT {HELD_OUT}"), max_ngrams=4000)
+    assert sorted(stored.models) == sorted(model.models) and stored.tolerances == model.tolerances
+    assert 0 < stored.models.frequent.bits.size <= 4000
+    # Made up for the test: letters that no training text has, some of them beyond 16 bits.
+    texts = ["Это 𐐀𐐁𐐂 qxzj", "Это 𐐀𐐁𐐂 qxzj", "the", "1 2", "", None]
+    docs = documents(spark, enumerate(texts + [text for (text,) in shared_rows("documents", "text")][:100]))
+    found, expected = (sorted(language.identify(docs, each).collect()) for each in (stored, model))
+    assert [tuple(row) for row in found] == [pytest.approx(tuple(row)) for row in expected]
+
+
+def test_no_language_is_lost_where_no_ngram_may_be_broadcast(spark):
+    model = language.train(labelled(spark, [(0, "abra cadabra", "xx"), (1, "hocus pocus", "yy")]), max_ngrams=1)
+    assert sorted(model.models) == ["xx", "yy"]
+    docs = documents(spark, [(1, "cadabra"), (2, "pocus"), (3, None)])
+    kept = language.drop_rejected(docs, model)
+    assert kept.dtypes == docs.dtypes and values(kept, "doc_id") == [1, 2]
