@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatewind.ml import warm_start
 from gatewind.models.gold import FLIGHT_FEATURES, WEATHER_FEATURES
 from gatewind.rules import DELAY_THRESHOLD_MIN
 
@@ -107,10 +108,14 @@ def fit(pipeline: Pipeline, examples: DataFrame, label: str) -> PipelineModel:
     """
     known = examples.selectExpr(*FLIGHT_FEATURES, *WEATHER_FEATURES, f"double({label}) AS label")
     count, lowest, highest = known.selectExpr("count(*)", "coalesce(min(label), 0)", "coalesce(max(label), 0)").first()
-    if lowest < highest:
-        return pipeline.fit(known)
-    is_regression = isinstance(pipeline.getStages()[-1], LinearRegression)
-    return _constant(lowest if is_regression else (count * lowest + 1) / (count + 2))
+    *preparation, learner = pipeline.getStages()
+    if not lowest < highest:
+        return _constant(lowest if isinstance(learner, LinearRegression) else (count * lowest + 1) / (count + 2))
+    is_hashed = bool(preparation) and isinstance(preparation[-1], FeatureHasher)
+    if is_hashed and warm_start.helps(learner, count):
+        prepared = Pipeline(stages=preparation).fit(known)
+        return PipelineModel([*prepared.stages, warm_start.fit(learner, prepared.transform(known), count)])
+    return pipeline.fit(known)
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str = "delay_probability") -> DataFrame:

@@ -205,3 +205,30 @@ def test_regimes_recover_planted_kinds_of_weather(spark, lake):
     assert (sorted(kind for kind, _ in pairs), {regime for _, regime in pairs}) == (sorted(kinds), set(range(6)))
     assert values(lake.read("ml.regime_centres"), "round(temp_c, -1)") == [-10, -10, 10, 10, 30, 30]
     assert weather.regimes(lake, observations.limit(0)).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def many_examples(spark, examples):
+    # Made up for the test: airports whose traffic falls from thousands of flights to a single one.
+    airport = "string(int(pow(5000, pow(pmod(xxhash64(flight_key, id), 100000) / 100000, 2))))"
+    rows = spark.range(24).crossJoin(examples).withColumn("departure_airport_iata", F.expr(airport))
+    label = f"IF(pmod(hash(departure_airport_iata), 4) = 0 AND id < 12, 1, {DELAY_LABEL})"
+    return materialize(rows.withColumn(DELAY_LABEL, F.expr(label)).coalesce(2), "examples")
+
+
+def test_many_rows_with_rare_codes_reach_the_optimum_in_few_passes(many_examples):
+    fitted = estimators.fit(estimators.logistic(), many_examples, DELAY_LABEL).stages[-1]
+    assert fitted.summary.totalIterations <= 25
+    seen = fitted.summary.predictions.select("label", F.unwrap_udt("features").alias("vector")).toArrow().flatten()
+    assert len(seen) == many_examples.count()
+
+    # The optimum by accelerated gradient descent. The last coefficient is the intercept.
+    positions, inputs = (seen[f"vector.{name}"].combine_chunks() for name in ("indices", "values"))
+    row, position, x = (a.to_numpy() for a in (inputs.value_parent_indices(), positions.flatten(), inputs.flatten()))
+    best = ahead = np.zeros(estimators.HASH_BUCKETS + 1)
+    for _ in range(500):
+        errors = 1 / (1 + np.exp(-np.bincount(row, ahead[position] * x) - ahead[-1])) - seen["label"].to_numpy()
+        slopes = np.bincount(position, errors[row] * x, len(best) - 1) / len(seen) + estimators.PENALTY * ahead[:-1]
+        previous, best = best, ahead - 0.5 * np.append(slopes, errors.mean())
+        ahead = best + 0.96 * (best - previous)
+    assert fitted.coefficients.toArray() == pytest.approx(best[:-1], abs=0.02)
