@@ -98,7 +98,12 @@ def load_due_rows(lake: Lakehouse, feed: Feed, landed: DataFrame, clock: datetim
 
 
 def load_drifting_files(
-    lake: Lakehouse, feed: Feed, stage_files: DataFrame, clock: datetime | None = None, listed: DataFrame | None = None
+    lake: Lakehouse,
+    feed: Feed,
+    stage_files: DataFrame,
+    clock: datetime | None = None,
+    listed: DataFrame | None = None,
+    progress: Progress | None = None,
 ) -> DataFrame:
     """Load a feed's new staged files whatever their columns and types, and return the rows appended.
 
@@ -118,7 +123,7 @@ def load_drifting_files(
         log.warning("%d %s files are not readable Parquet; see %s", count, feed.name, feed.unreadable_files)
     landed = records.where("file_fault IS NULL AND undecodable IS NULL")
     rejected = feed.rejected(landed).unionByName(feed.undecodable(records))
-    return _append(lake, feed, _accepted(feed, landed, clock), rejected, None)
+    return _append(lake, feed, _accepted(feed, landed, clock), rejected, progress)
 
 
 def reload_by_poll_time(lake: Lakehouse, feed: Feed, landed: DataFrame) -> None:

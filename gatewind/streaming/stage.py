@@ -12,9 +12,11 @@ from gatewind.bronze.loads import load_drifting_files
 from gatewind.functions.times import naive_utc, time_literal, utc_reading
 from gatewind.landing.stage import scan_stage
 from gatewind.operators.reshape import concat_batches
+from gatewind.schemas import LANDING_LINEAGE
 from gatewind.sources import files
+from gatewind.sources.file_tree import FileTree
 from gatewind.sources.lakehouse import Lakehouse
-from gatewind.sources.table import no_rows
+from gatewind.sources.table import Table, no_rows
 from gatewind.streaming.runner import arriving_files, checkpoint_folder, for_each_batch
 
 _SCHEME_AND_HOST = r"^[\w+.-]+:(//[^/]*)?"
@@ -40,11 +42,17 @@ def watch_stage(
     """Load a feed's Parquet files as they appear under a folder, whatever their depth, extension, columns and types.
 
     Rows are stamped with the `clock`, by default the time of their batch, and with their file's path
-    `relative_to` a folder above it, by default the top of the file system. The checkpoint remembers the files
+    `relative_to` a folder above it, by default the top of the file system. A table remembers the files
     that were seen, so each is opened once however long it stays there. Names that start with `_` or `.` mark
     unfinished files and are passed over.
+
+    The tasks list and read the folder, so no file name reaches the driver. Only a store that Arrow cannot open
+    is left to Spark's file stream, which holds all names there.
     """
     name = f"stage_{feed.subject}"
+    location = files.qualified(lake.spark, folder)
+    scheme_and_host = re.match(_SCHEME_AND_HOST, location)[0]
+    tree = FileTree.open(scheme_and_host, location.removeprefix(scheme_and_host))
     root = re.sub(_SCHEME_AND_HOST, "", files.qualified(lake.spark, relative_to)).rstrip("/") if relative_to else ""
 
     def with_relative(rows: DataFrame, path: str) -> DataFrame:
@@ -55,7 +63,19 @@ def watch_stage(
         lake.table(_found_files(feed)).append_missing(listed.withColumn("found_at", time_literal(now)), ["source_file"])
         load_drifting_files(lake, feed, with_relative(scanned, "file_path"), now, listed)
 
-    return for_each_batch(scan_stage(arriving_files(lake.spark), folder, feed.name), lake, name, load, every)
+    def poll(_tick: DataFrame, _batch_id: int) -> None:
+        now, listed = naive_utc(clock), with_relative(tree.files(lake.spark), "path").toDF(*LANDING_LINEAGE)
+        _record_new_files(lake.table(_found_files(feed)), listed.withColumn("found_at", time_literal(now)))
+        waiting, progress = lake.unseen(_found_files(feed), by=feed.table)
+        if count := waiting.count():
+            paths = waiting.selectExpr("source_file AS file_path", f"'{feed.name}' AS feed", "landed_at AS modified_at")
+            scanned = tree.with_bytes(paths.withColumn("path", F.concat(F.lit(f"{root}/"), "file_path")), count)
+            load_drifting_files(lake, feed, scanned, now, waiting, progress)
+
+    if tree is None:
+        return for_each_batch(scan_stage(arriving_files(lake.spark), folder, feed.name), lake, name, load, every)
+    ticks = lake.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return for_each_batch(ticks, lake, f"{name}_polls", poll, every)
 
 
 def stage_outcomes(lake: Lakehouse, feed: Feed) -> DataFrame:
@@ -96,6 +116,16 @@ def _found_files(feed: Feed) -> str:
     return f"state.found_{feed.subject}_files"
 
 
+def _record_new_files(found: Table, listed: DataFrame) -> None:
+    """Add the files that the table lacks. A poll that finds none writes nothing, not even an empty folder."""
+    if not found.exists():
+        found.append(listed)
+        return
+    new = listed.join(found.read().select("source_file").hint("merge"), "source_file", "left_anti")
+    if not new.isEmpty():
+        found.append(new)
+
+
 def _files_of_batch(lake: Lakehouse, name: str, batch_id: int) -> DataFrame:
     """The files that a stream's checkpoint lists for a batch. Unlike the batch itself, it has those of zero bytes."""
     # A version line, then one JSON line per file. Every few batches the log of all earlier ones is folded in.

@@ -210,3 +210,47 @@ def test_a_watched_stage_loads_each_file_once_and_accounts_for_all(spark, tmp_pa
     before = versions(lake, "")
     run("23:00", {})
     assert versions(lake, "") == before
+
+
+def land_cities(folder, ids):
+    for city in ids:
+        path = folder / f"dt={city % 2}/hr={city % 5}/min={city}/weather.parquet.gz"
+        path.parent.mkdir(parents=True)
+        path.write_bytes(parquet_bytes({"city_id": [city]}))
+
+
+def test_a_watched_stage_needs_no_task_per_file_and_keeps_names_off_the_driver(spark, tmp_path):
+    lake, folder = Lakehouse(spark, tmp_path / "lake"), tmp_path / "weather"
+    land_cities(folder, range(150))
+    for hidden in ("_temporary", ".staging"):
+        land_cities(folder / hidden, [999])
+    query = stage.watch_stage(lake, WEATHER, str(folder))
+    query.awaitTermination()
+    assert values(lake.read(WEATHER.table), "city_id") == list(range(150))
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    stages = [tracker.getStageInfo(number) for job in jobs for number in job.stageIds]
+    assert max(info.numTasks for info in stages if info) < 150
+    logs = [path for path in (tmp_path / "lake/_checkpoints").rglob("*") if path.is_file()]
+    assert logs and not any(b"weather.parquet" in path.read_bytes() for path in logs)
+
+
+def test_files_found_by_a_run_that_failed_are_loaded_by_the_next(lake, tmp_path, monkeypatch):
+    land_cities(tmp_path, [1, 2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(stage, "load_drifting_files", lambda *_: 1 / 0)
+        stage.watch_stage(lake, WEATHER, str(tmp_path)).awaitTermination()
+    land_cities(tmp_path, [3])
+    stage.watch_stage(lake, WEATHER, str(tmp_path)).awaitTermination()
+    assert values(lake.read(WEATHER.table), "city_id") == [1, 2, 3]
+
+
+def test_a_store_that_only_spark_can_open_is_watched_too(spark, tmp_path, monkeypatch):
+    lake = Lakehouse.scratch(spark.newSession(), "stage")
+    lake.spark.conf.set("spark.sql.streaming.fileSource.log.compactInterval", 2)
+    monkeypatch.setattr(stage.FileTree, "open", lambda *_: None)
+    for name, content in {"a": parquet_bytes({"city_id": [1]}), "b": b""}.items():
+        (tmp_path / name).write_bytes(content)
+        stage.watch_stage(lake, WEATHER, str(tmp_path), relative_to=str(tmp_path)).awaitTermination()
+    assert values(stage.stage_outcomes(lake, WEATHER), "file_path", "outcome") == [("a", "loaded"), ("b", "unreadable")]
