@@ -232,3 +232,12 @@ def test_many_rows_with_rare_codes_reach_the_optimum_in_few_passes(many_examples
         previous, best = best, ahead - 0.5 * np.append(slopes, errors.mean())
         ahead = best + 0.96 * (best - previous)
     assert fitted.coefficients.toArray() == pytest.approx(best[:-1], abs=0.02)
+
+
+def test_a_model_of_many_flights_is_trained_in_few_passes_and_reloads_alike(lake, many_examples, examples, monkeypatch):
+    saved = []
+    monkeypatch.setattr(forecasts, "save_model", lambda *args: (saved.append(args[-1]), registry.save_model(*args)))
+    forecasts.train_delay_model(lake, many_examples, CLOCK)
+    assert saved[0].stages[-1].summary.totalIterations <= 25
+    scores = forecasts.score_flights(lake, examples)
+    assert_same_rows(scores, estimators.with_probability(saved[0], examples).select(*scores.columns))
