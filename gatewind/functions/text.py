@@ -38,9 +38,10 @@ def title_status(status: Column | str) -> Column:
 
 def normalize_status(status: Column | str) -> Column:
     """One of the statuses in `STATUS_SPELLINGS`, or 'other' for anything else, null included."""
-    spelling = F.lower(F.trim(as_column(status)))
-    matches = [F.when(spelling.isin(*spellings), name) for name, spellings in STATUS_SPELLINGS.items()]
-    return F.coalesce(*matches, F.lit(OTHER_STATUS))
+    pairs = [(spelling, name) for name, spellings in STATUS_SPELLINGS.items() for spelling in spellings]
+    # A lookup lower-cases the text once, where a chain of conditions would for each.
+    names = F.create_map(*(F.lit(word) for pair in pairs for word in pair))
+    return F.coalesce(F.try_element_at(names, F.lower(F.trim(as_column(status)))), F.lit(OTHER_STATUS))
 
 
 def flight_key(airport: Column | str, number: Column | str, scheduled: Column | str) -> Column:

@@ -4,6 +4,8 @@ Bronze has no keys, so each model picks one whole row among the copies of a key.
 greater `row_hash` wins, then the greater `source_file`, null beating every value in both. What is
 still tied goes to the row with the greater values, filled ones beating null, so the winner never depends
 on how rows are partitioned.
+
+Where rows are already partitioned by columns that the key determines, naming these as `within` saves a shuffle.
 """
 
 from collections.abc import Sequence
@@ -131,14 +133,14 @@ def flight_precedence(flights: DataFrame) -> list[str]:
     return _precedence(flights, (*FLIGHT_STATE, *FLIGHT_DETAILS, *OPERATIONS))
 
 
-def flight_snapshots(flights: DataFrame) -> DataFrame:
+def flight_snapshots(flights: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The history of cleaned flight rows: one snapshot per flight and load. Null keys are one flight."""
-    return latest_per_key(flights, ["flight_key", "loaded_at_ts_utc"], flight_precedence(flights)[1:])
+    return latest_per_key(flights, ["flight_key", "loaded_at_ts_utc", *within], flight_precedence(flights)[1:])
 
 
-def flight_latest(flights: DataFrame) -> DataFrame:
+def flight_latest(flights: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The last-loaded snapshot of every flight, from cleaned rows or from snapshots alike."""
-    return latest_per_key(flights, ["flight_key"], flight_precedence(flights))
+    return latest_per_key(flights, ["flight_key", *within], flight_precedence(flights))
 
 
 def clean_weather(bronze_weather: DataFrame) -> DataFrame:
@@ -178,14 +180,14 @@ def weather_precedence(readings: DataFrame) -> list[str]:
     return ["obs_ts_utc", *_precedence(readings, (*WEATHER_STATE, *WEATHER_DETAILS))]
 
 
-def weather_observations(readings: DataFrame) -> DataFrame:
+def weather_observations(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One observation per airport and time: the last-loaded copy, however late it came."""
-    return latest_per_key(readings, ["airport_iata", "obs_ts_utc"], weather_precedence(readings)[1:])
+    return latest_per_key(readings, ["airport_iata", "obs_ts_utc", *within], weather_precedence(readings)[1:])
 
 
-def weather_latest(readings: DataFrame) -> DataFrame:
+def weather_latest(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The newest observation of every airport, from cleaned readings or from observations alike."""
-    return latest_per_key(readings, ["airport_iata"], weather_precedence(readings))
+    return latest_per_key(readings, ["airport_iata", *within], weather_precedence(readings))
 
 
 def _precedence(rows: DataFrame, values: Sequence[str]) -> list[str]:

@@ -29,7 +29,7 @@ class SilverModel(NamedTuple):
     name: str
     source: str
     clean: Callable[[DataFrame], DataFrame]
-    reduce: Callable[[DataFrame], DataFrame]
+    reduce: Callable[..., DataFrame]
 
     @property
     def table(self) -> str:
@@ -81,7 +81,7 @@ def refresh_silver(
 
     def refresh(model: SilverModel) -> None:
         rows, progress = lake.unseen(model.source, by=model.table)
-        lake.table(model.table).merge(_cleaned(model, rows, quarantine_keyless), model.reduce, progress)
+        lake.table(model.table).merge_backlog(_cleaned(model, rows, quarantine_keyless), model.reduce, progress)
         lake.publish(model.table)
 
     def set_aside() -> None:
@@ -119,7 +119,8 @@ def weather_for_periods(lake: Lakehouse, periods: set[str]) -> DataFrame:
     `LAST_OBSERVATIONS`, which holds just its last observation of each airport.
     """
     history, summary = lake.table(WEATHER_OBSERVATIONS.table), lake.table(LAST_OBSERVATIONS)
-    summary.follow(history, lambda rows: latest_per_key(rows, ["airport_iata", F.expr(history.period)], ["obs_ts_utc"]))
+    keys = ["airport_iata", F.expr(history.period_value)]
+    summary.follow(history, lambda rows: latest_per_key(rows, keys, ["obs_ts_utc"]))
     starts = [max(datetime.fromisoformat(period), datetime.min + PREDICTION_LEAD) for period in periods - {NO_PERIOD}]
     offsets = (-PREDICTION_LEAD, lake.period_length - MICROSECOND - PREDICTION_LEAD)
     near = {lake.period_of(start + offset) for start in starts for offset in offsets}
@@ -173,7 +174,7 @@ def _periods_reached(lake: Lakehouse, training_rows: DataFrame, observations: Da
     That takes an observation between the flight's present match and its cutoff. Both sides are reduced
     to one time span per airport and period before they are compared.
     """
-    changed = observations.groupBy("airport_iata", F.expr(lake.table(WEATHER_OBSERVATIONS.table).period)).agg(
+    changed = observations.groupBy("airport_iata", F.expr(lake.table(WEATHER_OBSERVATIONS.table).period_value)).agg(
         F.expr("min(obs_ts_utc) AS first_obs"), F.expr("max(obs_ts_utc) AS last_obs")
     )
     exposed = (

@@ -87,8 +87,8 @@ class Lakehouse:
         if name not in LAYOUTS:
             return Table(self.spark, path)
         time, keys = LAYOUTS[name]
-        period = f"replace(left(string({time}), {_NAME_LENGTH[self.period_length]}), ' ', 'T')"
-        return Table(self.spark, path, period, keys)
+        hour = f"replace(left(string({time}), {_NAME_LENGTH[HOUR]}), ' ', 'T')"
+        return Table(self.spark, path, hour if self.period_length == HOUR else f"date({time})", keys)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""

@@ -18,9 +18,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewind.operators.hints import fenced, sized
+from gatewind.operators.hints import BROADCAST_ROW_LIMIT, fenced, sized
 from gatewind.schemas import Fields, ddl
-from gatewind.sources import files
+from gatewind.sources import files, shards
 from gatewind.sources.scratch import materialize
 
 # The position reached in each input: a stream's batch number or another table's version.
@@ -29,6 +29,9 @@ Progress = Mapping[str, int]
 # The period of rows for which a table's period expression is null. It sorts after every date.
 NO_PERIOD = "none"
 
+# What Spark calls the folder of those rows.
+_NULL_FOLDER = "period=__HIVE_DEFAULT_PARTITION__"
+
 
 class Folder(NamedTuple):
     """Parquet files that belong to a table. `period` is None where the table is not split by time."""
@@ -79,6 +82,8 @@ class Table:
         self.spark = spark
         self.path = path
         self.period = f"coalesce(CAST({period} AS string), '{NO_PERIOD}')" if period else None
+        # Rows are grouped and sorted by the value, which for a date costs far less than by its name.
+        self.period_value = period
         self._keys = keys
 
     def version(self) -> Version:
@@ -170,10 +175,35 @@ class Table:
             return
         changes = materialize(changes, "changes")
         rows_per_period = dict(changes.groupBy(F.expr(self.period)).count().collect())
-        stored = self._read_periods(base, rows_per_period)
-        touched, untouched = self._split(stored, changes, sum(rows_per_period.values()))
-        merged = combine(touched.unionByName(changes)).unionByName(untouched)
-        self._replace_periods(base, merged, rows_per_period, progress)
+        self._merge_by_key(base, changes, rows_per_period, combine, progress)
+
+    def merge_backlog(
+        self, changes: DataFrame, combine: Callable[..., DataFrame], progress: Progress | None = None
+    ) -> None:
+        """`merge` for changes that may be many, and that come from stored rows, so that they can be read twice.
+
+        A first or large merge shuffles whole rows once, to the task that both combines and writes them. For that,
+        `combine` takes `within`: columns that the key determines, which it adds to its grouping.
+        """
+        base = self.version()
+        if base.covers(progress) or not (self.period and self._keys and all(folder.period for folder in base.folders)):
+            self.merge(changes, combine, progress)
+            return
+        rows, sizes, periods = changes, shards.measure(self._dated(changes), self._keys), None
+        if base.number:
+            periods = {name or NO_PERIOD: count for name, count in sizes.periods.items()}
+            if sizes.total <= BROADCAST_ROW_LIMIT:
+                self._merge_by_key(base, changes, periods, combine, progress)
+                return
+            stored = self._read_periods(base, periods)
+            rows, sizes = stored.unionByName(changes), sizes.plus(shards.measure(self._dated(stored), self._keys))
+        if sizes.is_crowded:
+            # With a shuffle of its own, `combine` thins out a hot key before its rows meet.
+            self._replace_periods(base, combine(rows), periods, progress)
+            return
+        placed = shards.spread(self._dated(rows), self._keys, sizes).drop("period")
+        merged = combine(placed, within=["_shard"]).drop("_shard")
+        self._commit_periods(base, merged, self._write_dated(base, self._dated(merged)), periods, progress)
 
     def follow(self, source: "Table", derive: Callable[[DataFrame], DataFrame]) -> None:
         """Derive anew the periods that changed in another table, whose periods must be the same as this one's."""
@@ -187,6 +217,19 @@ class Table:
         base = self.version()
         self._commit(base, base.fields, base.folders, progress)
 
+    def _merge_by_key(
+        self,
+        base: Version,
+        changes: DataFrame,
+        rows_per_period: Mapping[str, int],
+        combine: Callable[[DataFrame], DataFrame],
+        progress: Progress | None,
+    ) -> None:
+        stored = self._read_periods(base, rows_per_period)
+        touched, untouched = self._split(stored, changes, sum(rows_per_period.values()))
+        merged = combine(touched.unionByName(changes)).unionByName(untouched)
+        self._replace_periods(base, merged, rows_per_period, progress)
+
     def _split(self, stored: DataFrame, changes: DataFrame, change_count: int) -> tuple[DataFrame, DataFrame]:
         """The stored rows whose key is among the changes, and the others."""
         if not self._keys:
@@ -202,23 +245,42 @@ class Table:
 
     def _replace_periods(
         self, base: Version, rows: DataFrame, periods: Collection[str] | None, progress: Progress | None
+    ) -> None:
+        self._commit_periods(base, rows, self._write(base, rows), periods, progress)
+
+    def _commit_periods(
+        self,
+        base: Version,
+        rows: DataFrame,
+        written: Sequence[Folder],
+        periods: Collection[str] | None,
+        progress: Progress | None,
     ) -> None:
         kept = [] if periods is None else [folder for folder in base.folders if folder.period not in periods]
-        written = self._write(base, rows)
         self._commit(
             base, dict(rows.dtypes), [*kept, *written], progress, is_rebuild=periods is None and base.number > 0
         )
 
     def _write(self, base: Version, rows: DataFrame) -> list[Folder]:
-        target = f"{self.path}/v{base.number + 1}-{uuid.uuid4().hex[:8]}"
         if not self.period:
+            target = self._new_folder(base)
             rows.write.parquet(target)
             return [Folder(target, None, base.number + 1)]
         # Rebalancing gives small periods one file each and splits a heavy period over many tasks.
-        dated = rows.withColumn("period", F.expr(self.period)).hint("rebalance", "period")
+        return self._write_dated(base, self._dated(rows).hint("rebalance", "period"))
+
+    def _write_dated(self, base: Version, dated: DataFrame) -> list[Folder]:
+        target = self._new_folder(base)
         dated.write.partitionBy("period").parquet(target)
         names = [name for name in files.list_names(self.spark, target) if name.startswith("period=")]
-        return [Folder(f"{target}/{name}", name.removeprefix("period="), base.number + 1) for name in names]
+        periods = {name: NO_PERIOD if name == _NULL_FOLDER else name.removeprefix("period=") for name in names}
+        return [Folder(f"{target}/{name}", period, base.number + 1) for name, period in periods.items()]
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("period", F.expr(self.period_value))
+
+    def _new_folder(self, base: Version) -> str:
+        return f"{self.path}/v{base.number + 1}-{uuid.uuid4().hex[:8]}"
 
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/_commits/{number:010}.json"
